@@ -1,0 +1,15 @@
+"""Put every core to work on inputs that are small on disk but costly per row."""
+
+from pyspark.sql import DataFrame
+
+SMALL_BYTES_PER_CORE = 16 * 2**20
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal a small input out by ``key``; leave a large one as it is, since its scan already fills the cluster.
+
+    Pages compress so well that thousands of them fit in one row group, which a single task would have to read.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.repartition(cores, key) if size < cores * SMALL_BYTES_PER_CORE else rows
