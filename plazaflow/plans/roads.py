@@ -36,12 +36,10 @@ def plaza_spacing(listing: DataFrame) -> DataFrame:
 
 def town_links(listing: DataFrame) -> DataFrame:
     """The distinct pairs of towns ``a`` and ``b`` (the smaller first), each with a plaza on the stretch between."""
-    stretch = F.col("section_stretch")
-    # The first and the last separator are the same one only if these two ends make up the rest of the text.
-    ends = [F.substring_index(stretch, TOWN_SEPARATOR, side) for side in (1, -1)]
-    towns = [F.trim(end) for end in ends]
+    ends = F.split("section_stretch", TOWN_SEPARATOR)
+    towns = [F.trim(F.get(ends, side)) for side in (0, 1)]
     return (
-        listing.where(F.concat_ws(TOWN_SEPARATOR, *ends) == stretch)
+        listing.where(F.array_size(ends) == 2)
         .select(F.least(*towns).alias("a"), F.greatest(*towns).alias("b"), F.col("toll_plaza_num").alias("plaza_num"))
         .where((F.col("a") != "") & (F.col("a") != F.col("b")))
         .distinct()

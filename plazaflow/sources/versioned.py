@@ -18,6 +18,7 @@ class Ledger:
     """A lasting set of numbers, each kept as an empty file of that name."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._folder = Location(spark, path)
 
     def entries(self) -> list[int]:

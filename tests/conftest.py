@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from plazaflow.settings import EDGES_PER_BLOCK, ROWS_PER_BLOCK, build_session
-from tests.helpers import settings
+from tests.awkward import awkward_tables
+from tests.helpers import settings, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +33,21 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make small inputs take the paths of large ones: many blocks, many partitions and no broadcast by size."""
