@@ -1,7 +1,7 @@
 """Read elements and their text out of HTML with native expressions.
 
-The patterns use possessive loops and anchors, so a page costs time in proportion to its length even when it
-is cut off or full of tags that never close.
+The patterns are anchored and never give back what they have passed, so a page costs time in proportion to its
+length even when it is cut off or full of tags that never close.
 """
 
 import json
@@ -10,20 +10,26 @@ from html.entities import name2codepoint
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plazaflow.functions.text import all_groups, first_group, once, squeeze
+from plazaflow.functions import sheets
+from plazaflow.functions.text import all_groups, first_group, if_contains, matches_whole, once, replace_each
 
 # The entities that the site escapes names with. The ampersand comes last, so that it starts no new entity.
-BASIC_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": " ", "&amp;": "&"}
+BASIC_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": "\N{NO-BREAK SPACE}", "&amp;": "&"}
 
 # Cell texts that stand for "no value".
-MISSING_VALUE_TEXTS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
+MISSING_VALUE_TEXTS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
 ANY_NAME = r"[a-z][^\s/<>]*+"
 CELL = "t[dh]"
 
-_ENTITIES = {**BASIC_ENTITIES, "&apos;": "'", **{f"&{name};": chr(code) for name, code in name2codepoint.items()}}
+# A map is searched from its start, so the commonest entities come first.
+_NAMED_ENTITIES = {"amp": "&", "nbsp": "\N{NO-BREAK SPACE}", "apos": "'"}
+_NAMED_ENTITIES |= {name: chr(code) for name, code in name2codepoint.items()}
 _QUOTED = r""""[^"]*+"|'[^']*+'"""
+_TAG_START = r"<(?:/?[A-Za-z]|[!?])"
 _REST_OF_TAG = rf"(?:[^<>=]++|=\s*+(?:{_QUOTED})?+)*+>"
+# The same inside a sheet, where a tag cannot reach into the next cell.
+_REST_OF_TAG_IN_CELL = r"""(?:[^<>=\t]++|=[^\S\t]*+(?:"[^"\t]*+"|'[^'\t]*+')?+)*+>"""
 
 
 def opening_tag(name: str, class_token: str | None = None) -> str:
@@ -39,7 +45,7 @@ def opening_tag(name: str, class_token: str | None = None) -> str:
 
 def closing_tag(name: str) -> str:
     """Pattern of a closing tag in any case."""
-    return rf"</(?i:{name})\s*+>"
+    return rf"</(?i:{name})\s*>"
 
 
 def up_to(tag: str) -> str:
@@ -47,46 +53,58 @@ def up_to(tag: str) -> str:
     return rf"(?>[^<]*)(?:(?!{tag})<[^<]*)*+"
 
 
+def _skipping_to(initials: str) -> str:
+    """Pattern of any text, as little as will do. Unlike ``.*?`` it stops only before one of these characters."""
+    return f"(?>[^{initials}]*)(?>[{initials}][^{initials}]*)*?"
+
+
+def _through(tag: str) -> str:
+    """Pattern of everything up to and including the next ``tag``."""
+    return f"(?>{_skipping_to('<')}{tag})"
+
+
+def _content(name: str) -> str:
+    """Pattern of an element's content, as a group, and of its closing tag."""
+    return f"({_skipping_to('<')}){closing_tag(name)}"
+
+
 def without_comments(markup: Column) -> Column:
     """Remove comments. One that is never closed hides the rest of the page."""
-    return F.when(markup.contains("<!--"), F.regexp_replace(markup, r"(?s)<!--.*?(?:-->|\z)", "")).otherwise(markup)
+    return if_contains(markup, "<!--", lambda page: F.regexp_replace(page, r"(?s)<!--.*?(?:-->|\z)", ""))
 
 
 def elements(markup: Column, name: str, class_token: str | None = None) -> Column:
     """The content of each such element, from its opening tag to the next closing tag. Unclosed ones don't count."""
-    start, end = opening_tag(name, class_token), closing_tag(name)
-    return all_groups(markup, rf"\G{up_to(start)}{start}({up_to(end)}){end}")
+    return all_groups(markup, rf"\G{_through(opening_tag(name, class_token))}{_content(name)}")
 
 
 def element_after(markup: Column, landmarks: list[str], name: str) -> Column:
     """The content of the first ``name`` element once each of the ``landmarks`` tag patterns was passed in turn."""
-    passed = "".join(up_to(tag) + tag for tag in [*landmarks, opening_tag(name)])
-    end = closing_tag(name)
-    return first_group(markup, rf"\A{passed}({up_to(end)}){end}")
+    passed = "".join(map(_through, [*landmarks, opening_tag(name)]))
+    return first_group(markup, rf"\A{passed}{_content(name)}")
 
 
 def decode_basic_entities(text: Column) -> Column:
     """Decode just the ``BASIC_ENTITIES``, once."""
-    for entity, character in BASIC_ENTITIES.items():
-        text = F.replace(text, F.lit(entity), F.lit(character))
-    return text
+    return replace_each(text, BASIC_ENTITIES)
 
 
 def decode_entities(text: Column) -> Column:
     """Decode numeric entities and the named ones of HTML 4, once. Unknown ones stay as they are."""
-    named = F.from_json(F.lit(json.dumps(_ENTITIES)), "map<string,string>")
+    named = F.from_json(F.lit(json.dumps(_NAMED_ENTITIES)), "map<string,string>")
 
-    def decode(piece: Column) -> Column:
-        character = F.coalesce(F.try_element_at(named, piece), _numeric_entity(piece))
-        return F.coalesce(F.when(piece.startswith("&"), character), piece)
+    def decode(piece: Column, position: Column) -> Column:
+        end = F.instr(piece, ";")
+        name = F.left(piece, end - 1)
+        decoded = F.concat(F.coalesce(F.try_element_at(named, name), _numeric_entity(name)), F.substr(piece, end + 1))
+        return F.when(position == 0, piece).otherwise(F.coalesce(decoded, F.concat(F.lit("&"), piece)))
 
-    pieces = F.split(text, "(?=&)|(?<=;)")
-    return F.when(text.contains("&"), F.array_join(F.transform(pieces, decode), "")).otherwise(text)
+    return F.array_join(F.transform(F.split(text, "&"), decode), "")
 
 
-def _numeric_entity(piece: Column) -> Column:
-    decimal = first_group(piece, r"\A&#0*([0-9]{1,7});")
-    hexadecimal = first_group(piece, r"(?i)\A&#x0*([0-9a-f]{1,6});")
+def _numeric_entity(name: Column) -> Column:
+    decimal = first_group(name, r"\A#0*([0-9]{1,7})\z")
+    hexadecimal = first_group(name, r"(?i)\A#x0*([0-9a-f]{1,6})\z")
     code = F.coalesce(decimal, F.conv(hexadecimal, 16, 10)).cast("int")
     is_character = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
     return F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
@@ -94,17 +112,41 @@ def _numeric_entity(piece: Column) -> Column:
 
 def inner_text(markup: Column) -> Column:
     """The markup without tags and with entities decoded; white space stays as it is."""
-    return once(F.regexp_replace(markup, rf"<(?:/?[A-Za-z]|[!?]){_REST_OF_TAG}", ""), decode_entities)
+    return decode_entities(F.regexp_replace(markup, _TAG_START + _REST_OF_TAG, ""))
+
+
+def on_one_line(markup: Column) -> Column:
+    """The markup with spaces for the two characters that a sheet reserves."""
+    return replace_each(markup, {sheets.ROW_START: " ", sheets.CELL_END: " "})
+
+
+def visible_text(sheet: Column) -> Column:
+    """From a sheet of cell markup, the sheet of what a reader sees.
+
+    A line break is a space, other tags go, entities are decoded, white space is squeezed and trimmed, and the
+    ``MISSING_VALUE_TEXTS`` are emptied.
+    """
+    text = if_contains(sheet, "<", _without_tags_in_cells)
+    # An escaped tab or line feed is white space too, and must not become a separator.
+    text = if_contains(text, "&#", lambda cells: F.regexp_replace(cells, "(?i)&#(?:0*+(?:9|10)|x0*+[9a]);", " "))
+    text = once(if_contains(text, "&", decode_entities), _with_single_spaces)
+    text = replace_each(text, {" \t": "\t", "\t ": "\t", "\n ": "\n"})
+    missing_value = rf"(?<=[\t\n])(?:{'|'.join(MISSING_VALUE_TEXTS)})(?=\t)"
+    initials = "".join(sorted({missing[0] for missing in MISSING_VALUE_TEXTS}))
+    return F.regexp_replace(text, rf"({_skipping_to(initials)})(?:{missing_value}|\z)", "$1")
+
+
+def _without_tags_in_cells(sheet: Column) -> Column:
+    spaced = F.regexp_replace(sheet, rf"<(?i:br)(?=[\s/>]){_REST_OF_TAG_IN_CELL}", " ")
+    return F.regexp_replace(spaced, _TAG_START + _REST_OF_TAG_IN_CELL, "")
 
 
-def cell_text(markup: Column) -> Column:
-    """What a reader sees in a table cell, on one line; null where that stands for "no value"."""
-    cleaned = squeeze(inner_text(F.regexp_replace(markup, opening_tag("br"), " ")))
-    # Most cells are printable ASCII without markup, and need nothing but a trim.
-    text = F.when(markup.rlike("[^ -%'-;=-~]") | markup.contains("  "), cleaned).otherwise(F.trim(markup))
-    return once(text, lambda value: F.when(~value.isin(*MISSING_VALUE_TEXTS), value))
+def _with_single_spaces(sheet: Column) -> Column:
+    is_tidy = matches_whole(sheet, r"(?>[ -~\t\n]*)") & ~sheet.contains("  ")
+    return F.when(is_tidy, sheet).otherwise(F.regexp_replace(sheet, r"(?U)[^\S\t\n]+", " "))
 
 
-def table_cells(table: Column) -> Column:
-    """A table's content as an array of rows, each an array of cell texts."""
-    return F.transform(elements(table, "tr"), lambda row: F.transform(elements(row, CELL), cell_text))
+def table_sheet(table: Column) -> Column:
+    """A table's content as a sheet of ``visible_text``."""
+    rows = F.transform(elements(on_one_line(table), "tr"), lambda row: sheets.join_cells(elements(row, CELL)))
+    return visible_text(sheets.join_rows(rows))

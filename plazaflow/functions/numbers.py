@@ -50,8 +50,9 @@ def truncated_int(text: Column) -> Column:
 
     A plain cast won't do: under ANSI rules it rejects fractions, and by way of ``double`` it accepts ``1e3``.
     """
-    whole_part = F.regexp_extract(text, r"\A\s*+([+-]?[0-9]++)", 1)
-    return F.when(is_decimal(text), F.when(whole_part == "", 0).otherwise(whole_part.try_cast("int")))
+    whole_part = F.regexp_extract(text, r"\A\s*+([+-]?[0-9]++)(?:\.[0-9]*+)?\s*+\z", 1)
+    is_fraction = matches_whole(text, r"\s*+[+-]?\.[0-9]++\s*+")
+    return F.coalesce(F.nullif(whole_part, F.lit("")).try_cast("int"), F.when(is_fraction, 0))
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:

@@ -1,7 +1,7 @@
 """Pattern matching and white space handling that tell "no match" (null) from an empty match."""
 
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 import pandas as pd
 from pyspark.sql import Column
@@ -13,6 +13,11 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def if_contains(text: Column, clue: str, change: Callable[[Column], Column]) -> Column:
+    """``change(text)``, for a change that cannot affect a text without the clue and is costly to try."""
+    return once(text, lambda bound: F.when(bound.contains(clue), change(bound)).otherwise(bound))
+
+
 def matches_whole(text: Column, pattern: str) -> Column:
     """Whether the pattern covers the whole text. Unlike ``$``, this allows no trailing line break."""
     return text.rlike(rf"\A(?:{pattern})\z")
@@ -38,6 +43,13 @@ def last_group(text: Column, pattern: str) -> Column:
     return F.try_element_at(all_groups(text, pattern), F.lit(-1))
 
 
+def replace_each(text: Column, replacements: Mapping[str, str]) -> Column:
+    """Replace literal texts, one after the other."""
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 def strip(text: Column) -> Column:
     """Remove outer Unicode white space; Spark's ``trim`` removes only spaces."""
     return F.regexp_replace(text, r"(?U)\A\s+|(?<!\s)\s++\z", "")

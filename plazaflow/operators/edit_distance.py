@@ -12,7 +12,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plazaflow.operators.spread import spread
+from plazaflow.operators.parsing import spread
 
 MAX_DISTANCE = 2
 SHORT_LENGTH = 40

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plazaflow.operators.joins import attach
+
 FETCH_ORDER = ("fetched_at", "page_id")
 
 
@@ -31,4 +33,4 @@ def newest_row(rows: DataFrame, keys: Sequence[str], then_by: Sequence[Column |
 def newest_page_rows(rows: DataFrame, key: str) -> DataFrame:
     """Per key, all distinct rows of its newest page."""
     newest_pages = newest_row(rows.select(key, *FETCH_ORDER), [key])
-    return rows.join(newest_pages, [key, *FETCH_ORDER], "left_semi").select(*rows.columns).distinct()
+    return attach(rows, newest_pages, [key, *FETCH_ORDER], "left_semi").distinct()

@@ -1,17 +1,16 @@
 """Look back along ordered groups of any size: previous values, as-of values, running totals and positions.
 
-A window puts a whole group into one task. Here the sort order is cut into blocks of about equal size, wherever
-the cuts happen to fall. The window runs inside each block, and a group that reaches across a cut is handed one
-summary row of all that came before. The rows are shuffled once, as for a plain window.
+A window puts a whole group into one task. Here a large group is cut into blocks of about equal size. The window runs
+inside each block, and each block is handed one summary row of all that came before it. Groups of ordinary size stay
+whole and cost no more than in a plain window.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from plazaflow.operators.joins import attach
 from plazaflow.settings import ROWS_PER_BLOCK
@@ -22,41 +21,52 @@ DRAWS_PER_BLOCK = 20
 
 @dataclass(frozen=True)
 class Ordering:
-    """Groups by ``keys``, each ascending by ``order``, with the places at which that order is cut into blocks."""
+    """Groups by ``keys``, each ascending by ``order``, with the places at which the large ones are cut.
+
+    ``cuts`` is a sorted array of places, and ``cut_groups`` has the hash of the group that each of them lies in.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: Column
-    cut_count: int
+    cuts: Column | None = None
+    cut_groups: Sequence[int] = ()
 
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordering":
-        """Choose cuts that divide ``rows`` evenly, from a bounded random draw of their places.
+        """Choose the cuts from a random draw of at most about ``MAX_BLOCKS * DRAWS_PER_BLOCK`` places.
 
         Cuts decide only how work is shared; any cuts give the same results. So ``rows`` may be the stored table
         that the rows to order are derived from, as long as it has the same key and order columns.
         """
-        places = rows.select(F.struct(*keys, *order).alias("place"))
-        cuts_type = ArrayType(places.schema["place"].dataType)
         count = rows.count()
         blocks = min(math.ceil(count / ROWS_PER_BLOCK.get(rows.sparkSession)), MAX_BLOCKS)
-        cuts_json, cut_count = "[]", 0
-        if blocks > 1:
-            drawn = places.sample(min(1.0, blocks * DRAWS_PER_BLOCK / count), seed=0)
-            stride = min(DRAWS_PER_BLOCK, math.ceil(count / blocks))
-            cuts = F.filter(F.sort_array(F.collect_list("place")), lambda _, index: (index + 1) % stride == 0)
-            cuts_json, cut_count = drawn.agg(F.to_json(cuts), F.size(cuts)).first()
-        return cls(keys, order, F.sort_array(F.from_json(F.lit(cuts_json), cuts_type)), cut_count)
+        if blocks <= 1:
+            return cls(keys, order)
+        stride = min(DRAWS_PER_BLOCK, math.ceil(count / blocks))
+
+        def group_of(place: Column) -> Column:
+            return _group_hash(*(place[key] for key in keys))
+
+        def ends_a_block(place: Column, index: Column) -> Column:
+            return (index > 0) & (index % stride == 0) & (group_of(place) == group_of(F.get("drawn", index - stride)))
+
+        places = rows.select(F.struct(*keys, *order).alias("place")).sample(min(1.0, blocks * stride / count), seed=0)
+        drawn = places.agg(F.sort_array(F.collect_list("place")).alias("drawn"))
+        chosen = drawn.select(F.filter("drawn", ends_a_block).alias("cuts"))
+        cuts, cut_groups = chosen.select(F.to_json("cuts"), F.transform("cuts", group_of)).first()
+        return cls(keys, order, F.sort_array(F.from_json(F.lit(cuts), chosen.schema["cuts"].dataType)), cut_groups)
 
     def block(self) -> Column:
-        """A row's block: the number of cuts at or before its place, found by binary search."""
+        """A row's block: in a group that is cut, the number of cuts at or before its place, found by binary search."""
+        if not self.cut_groups:
+            return F.lit(0)
         place = F.struct(*self.keys, *self.order)
-        steps = [2**power for power in reversed(range(self.cut_count.bit_length()))]
+        steps = [2**power for power in reversed(range(len(self.cut_groups).bit_length()))]
 
         def advance(passed: Column, step: Column) -> Column:
             return F.when(F.get(self.cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
 
-        return F.aggregate(F.lit(steps).cast("array<int>"), F.lit(0), advance)
+        return F.when(self._is_cut(), F.aggregate(F.lit(steps), F.lit(0), advance)).otherwise(0)
 
     def look_back(
         self, rows: DataFrame, last: Mapping[str, Column] | None = None, total: Mapping[str, Column] | None = None
@@ -68,46 +78,55 @@ class Ordering:
         No two rows of a group may be equal in ``order``.
         """
         last, total = last or {}, total or {}
-        blocked = rows.withColumn("_block", self.block())
-        earlier = _earlier_rows(["_block", *self.keys], self.order)
-        scanned = blocked.withColumns(
-            {name: F.last(value, ignorenulls=True).over(earlier) for name, value in last.items()}
-            | {name: F.coalesce(F.sum(value).over(earlier), F.lit(0)) for name, value in total.items()}
-        )
-        if self.cut_count:
-            carried = F.broadcast(self._carried_across_cuts(blocked, last, total))
-            scanned = attach(scanned, carried, ["_block", *self.keys], "left").withColumns(
-                {name: F.coalesce(name, f"_carried.{name}") for name in last}
-                | {name: F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0)) for name in total}
-            )
-        return scanned.drop("_block", "_carried")
-
-    def _carried_across_cuts(
+        if not self.cut_groups:
+            return _scan(rows, _earlier_rows(self.keys, self.order), last, total)
+        blocked, block = rows.withColumn("_block", self.block()), ["_block", *self.keys]
+        scanned = _scan(blocked, _earlier_rows(block, self.order), last, total)
+        # The broadcast holds at most two rows per cut, and MAX_BLOCKS limits the cuts however large the input is.
+        joined = attach(scanned, F.broadcast(self._carried_into_blocks(blocked, last, total)), block, "left")
+        return joined.withColumns(
+            {name: F.coalesce(name, f"_carried.{name}") for name in last}
+            | {name: F.col(name) + F.zeroifnull(f"_carried.{name}") for name in total}
+        ).drop("_block", "_carried")
+
+    def _is_cut(self) -> Column:
+        return _group_hash(*self.keys).isin(set(self.cut_groups))
+
+    def _carried_into_blocks(
         self, blocked: DataFrame, last: Mapping[str, Column], total: Mapping[str, Column]
     ) -> DataFrame:
-        """What earlier blocks hold of the groups that touch a cut: at most two rows per block."""
-        if self.keys:
-            cut_groups = (F.get(self.cuts, F.col("_block") + side).dropFields(*self.order) for side in (-1, 0))
-            blocked = blocked.where(F.struct(*self.keys).isin(*cut_groups))
+        """Per block of a group that is cut, what the group's earlier blocks hold."""
         place = F.struct(*self.order)
-        summaries = blocked.groupBy("_block", *self.keys).agg(
-            *(F.max_by(value, F.when(value.isNotNull(), place)).alias(name) for name, value in last.items()),
-            *(F.sum(value).alias(name) for name, value in total.items()),
-        )
-        earlier = _earlier_rows(self.keys, ["_block"])
-        carried = F.struct(
-            *(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in last),
-            *(F.sum(name).over(earlier).alias(name) for name in total),
+        summaries = (
+            blocked.where(self._is_cut())
+            .groupBy("_block", *self.keys)
+            .agg(
+                *(F.max_by(value, F.when(value.isNotNull(), place)).alias(name) for name, value in last.items()),
+                *(F.sum(value).alias(name) for name, value in total.items()),
+            )
         )
-        return summaries.select("_block", *self.keys, carried.alias("_carried"))
+        summarized = ({name: F.col(name) for name in columns} for columns in (last, total))
+        carried = _scan(summaries, _earlier_rows(self.keys, ["_block"]), *summarized)
+        return carried.select("_block", *self.keys, F.struct(*last, *total).alias("_carried"))
+
 
+def _group_hash(*keys: Column | str) -> Column:
+    return F.xxhash64(F.lit(0), *keys)
 
-def _earlier_rows(keys: Sequence[str], order: Sequence[str]):
+
+def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _scan(rows: DataFrame, earlier: WindowSpec, last: Mapping[str, Column], total: Mapping[str, Column]) -> DataFrame:
+    return rows.withColumns(
+        {name: F.last(value, ignorenulls=True).over(earlier) for name, value in last.items()}
+        | {name: F.zeroifnull(F.sum(value).over(earlier)) for name, value in total.items()}
+    )
+
+
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1, ascending by ``order``, without sorting them in one task.
+    """Number all rows from 1, ascending by ``order``. Only rows that fit in one block are sorted in one task.
 
     The rows are read more than once, so they should be stored or materialized.
     """

@@ -10,6 +10,7 @@ from plazaflow.operators.joins import attach
 from plazaflow.operators.medians import median_of_histogram
 from plazaflow.operators.newest import FETCH_ORDER, newest_row, smallest_wins
 from plazaflow.operators.ordering import Ordering
+from plazaflow.operators.parsing import with_computed
 from plazaflow.sources.dataset import Dataset
 from plazaflow.sources.scratch import materialize
 
@@ -19,8 +20,8 @@ CAR = "Car"
 
 def single_fees(fees: DataFrame) -> DataFrame:
     """The fee rows that name a vehicle type and a readable single-trip ``fee``."""
-    fee = money(F.col("single_fee")).alias("fee")
-    rows = fees.select("crawl_id", "plaza_num", "vehicle_type", *FETCH_ORDER, "row_index", fee)
+    priced = with_computed(fees, "fee", money(F.col("single_fee")))
+    rows = priced.select("crawl_id", "plaza_num", "vehicle_type", *FETCH_ORDER, "row_index", "fee")
     return rows.where(F.col("vehicle_type").isNotNull() & F.col("fee").isNotNull())
 
 

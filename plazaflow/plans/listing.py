@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plazaflow.functions.numbers import digits_value, first_digit_run
-from plazaflow.functions.text import all_groups, first_group, once
+from plazaflow.functions.text import all_groups, first_group
+from plazaflow.operators.parsing import with_computed
 from plazaflow.sources.dataset import Dataset
 
 # The layout of the site's grid: its tags, what each cell holds, and where the link cell shows the plaza's name.
@@ -62,27 +63,23 @@ def grid_rows(responses: DataFrame) -> DataFrame:
 
     Copies of a response are not removed here, so this also works on a stream.
     """
-
-    def split(row: Column) -> Column:
-        def numbered(cells: Column) -> Column:
-            number = once(first_digit_run(F.get(cells, GRID_CELLS.index("link"))), digits_value)
-            return F.struct(row.alias("row_text"), cells.alias("cells"), number.alias("toll_plaza_num"))
-
-        return once(_spans(row, CELL_TAG), numbered)
-
-    response = ["response_id", "crawl_id", "fetched_at"]
-    rows = F.posexplode(F.transform(_spans(F.col("grid"), ROW_TAG), split)).alias("row_pos", "row")
+    rows = F.posexplode(_spans(F.col("grid"), ROW_TAG)).alias("row_pos", "row_text")
     cell_count = F.array_size("cells")
     reason = (
         F.when(cell_count == 0, "no_cells")
         .when(cell_count < len(GRID_CELLS), "short")
         .when(cell_count > len(GRID_CELLS), "wide")
-        .when(F.col("toll_plaza_num").isNotNull(), None)
-        .when(first_digit_run(_cell("link")).isNull(), "no_number")
-        .otherwise("number_too_large")
+        .when(F.col("digits").isNull(), "no_number")
+        .when(F.col("toll_plaza_num").isNull(), "number_too_large")
+    )
+    return (
+        open_responses(responses)
+        .select("response_id", "crawl_id", "fetched_at", rows)
+        .transform(with_computed, "cells", _spans(F.col("row_text"), CELL_TAG))
+        .transform(with_computed, "digits", first_digit_run(_cell("link")))
+        .withColumn("toll_plaza_num", digits_value(F.col("digits")))
+        .withColumn("reason", reason)
     )
-    exploded = open_responses(responses).select(*response, rows).select(*response, "row_pos", "row.*")
-    return exploded.withColumn("reason", reason)
 
 
 def _cell(name: str) -> Column:

@@ -1,22 +1,26 @@
 """What detail pages show beyond the declared columns, and how that changes from fetch to fetch."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plazaflow.functions import sheets
 from plazaflow.functions.dates import DATE_TOKEN
 from plazaflow.functions.numbers import ratio
 from plazaflow.functions.text import first_match
 from plazaflow.operators.joins import attach
 from plazaflow.operators.newest import FETCH_ORDER
 from plazaflow.operators.ordering import Ordering
+from plazaflow.operators.parsing import with_computed
 from plazaflow.plans.pages import (
     REVENUE_LABEL,
     TARGET_TRAFFIC_LABEL,
     TRAFFIC_LABEL,
-    fact_value,
+    fee_header,
     parse_pages,
     per_page,
-    with_labels,
+    with_fee_cells,
 )
 from plazaflow.sources.dataset import Dataset
 from plazaflow.sources.scratch import materialize
@@ -27,37 +31,32 @@ FULL_FIGURE = r"[0-9]++(?:,[0-9]++)*+(?:\.[0-9]++)?"
 
 def all_facts(pages: DataFrame) -> DataFrame:
     """One row per page and label, whatever the label, with its first value and its number of rows."""
-
-    def first_of_label(row: Column, position: Column) -> Column:
-        label = F.get(row, 0)
-        occurrences = F.array_size("labels") - F.array_size(F.array_remove("labels", label))
-        fact = F.struct(
-            label.alias("fact_label"),
-            position.alias("row_pos"),
-            F.get(row, 1).alias("fact_value"),
-            occurrences.alias("occurrences"),
+    label, value = (sheets.value_of(F.get("cells", position)) for position in (0, 1))
+    return (
+        per_page(parse_pages(pages), "plaza_num", "fact_table")
+        .select("*", F.posexplode(sheets.rows_of(F.col("fact_table"))).alias("row_pos", "row"))
+        .transform(with_computed, "cells", sheets.cells_of(F.col("row")))
+        .where(label.isNotNull())
+        .groupBy("page_id", label.alias("fact_label"), "plaza_num")
+        .agg(
+            F.min("row_pos").alias("row_pos"),
+            F.min_by(value, "row_pos").alias("fact_value"),
+            F.count("*").cast("int").alias("occurrences"),
         )
-        return F.when(F.array_position("labels", label) == position + 1, fact)
-
-    facts = F.array_compact(F.transform("fact_table", first_of_label)).alias("facts")
-    exploded = per_page(with_labels(parse_pages(pages)), "plaza_num", facts).select("*", F.inline("facts"))
-    return exploded.select("page_id", "fact_label", "plaza_num", "row_pos", "fact_value", "occurrences")
+    )
 
 
 def all_fees(pages: DataFrame) -> DataFrame:
     """One row per fee shown, under whatever header the page puts above it."""
-    header = F.get("fee_table", 0).alias("header")
-    rows = per_page(parse_pages(pages), "plaza_num", header, "fee_table").select(
-        "page_id", "plaza_num", "header", F.posexplode("fee_table").alias("row_pos", "cells")
-    )
-    cells = rows.where(F.col("row_pos") > 0).select("*", F.posexplode("cells").alias("cell_pos", "fee_text"))
-    return cells.where((F.col("cell_pos") > 0) & F.col("fee_text").isNotNull()).select(
+    tables = per_page(parse_pages(pages), "plaza_num", "fee_table").withColumn("header", fee_header())
+    cells = with_fee_cells(tables).select("*", F.posexplode("cells").alias("cell_pos", "fee_text"))
+    return cells.where((F.col("cell_pos") > 0) & (F.col("fee_text") != "")).select(
         "page_id",
-        (F.col("row_pos") - 1).cast("bigint").alias("row_index"),
+        "row_index",
         "cell_pos",
         "plaza_num",
-        F.get("cells", 0).alias("vehicle_type"),
-        F.get("header", "cell_pos").alias("fee_header"),
+        sheets.value_of(F.get("cells", 0)).alias("vehicle_type"),
+        sheets.value_of(F.get("header", "cell_pos")).alias("fee_header"),
         "fee_text",
     )
 
@@ -67,14 +66,15 @@ def full_amounts(pages: DataFrame) -> DataFrame:
 
     The load keeps only a figure's first digit run, so ``1,234.56`` is stored as 1; ``is_shortened`` marks those.
     """
+    fact_table = F.col("fact_table")
     shown = (
         F.when(
-            F.array_contains("labels", label),
-            F.struct(F.lit(measure).alias("measure"), fact_value(label).alias("value")),
+            sheets.has_label(fact_table, label),
+            F.struct(F.lit(measure).alias("measure"), sheets.value_beside(fact_table, label).alias("value")),
         )
         for measure, label in AMOUNT_LABELS.items()
     )
-    values = per_page(with_labels(parse_pages(pages)), F.array_compact(F.array(*shown)).alias("shown"))
+    values = per_page(parse_pages(pages), F.array_compact(F.array(*shown)).alias("shown"))
     figures = values.select("page_id", F.inline("shown")).withColumn(
         "figure", first_match(F.substring_index("value", "(", 1), FULL_FIGURE)
     )
@@ -91,11 +91,11 @@ def label_drift(pages: DataFrame) -> DataFrame:
     """Per crawl, the fee headers and fact labels in use, on what share of its pages, and which are new."""
     texts = F.create_map(
         F.lit("header"),
-        F.array_distinct(F.array_compact(F.get("fee_table", 0))),
+        F.array_distinct(F.array_remove(fee_header(), "")),
         F.lit("label"),
-        F.array_distinct(F.array_compact("labels")),
+        F.array_distinct(sheets.labels_of(F.col("fact_table"))),
     )
-    kinds = per_page(with_labels(parse_pages(pages)), "crawl_id", texts.alias("by_kind")).select(
+    kinds = per_page(parse_pages(pages), "crawl_id", texts.alias("by_kind")).select(
         "crawl_id", F.explode("by_kind").alias("kind", "texts")
     )
     # A page has exactly one first text of a kind, so counting those counts the pages in the same pass.
@@ -118,27 +118,27 @@ def label_drift(pages: DataFrame) -> DataFrame:
     )
 
 
-def _differing_cells(new: Column, old: Column, depth: int = 3) -> Column:
-    """The positions at which two arrays nested ``depth`` deep differ. What one of them lacks counts as null."""
-    if depth == 0:
-        return (~new.eqNullSafe(old)).cast("int")
-    padded = (F.coalesce(side, F.array()) for side in (new, old))
-    counts = F.zip_with(*padded, lambda left, right: _differing_cells(left, right, depth - 1))
-    return F.aggregate(counts, F.lit(0), lambda total, count: total + count)
+def _differing_cells(new: Column, old: Column, splits: Sequence[Callable[[Column], Column]]) -> Column:
+    """The number of cells in which two arrays of texts differ, once each of the ``splits`` has divided them further."""
+
+    def count(left: Column, right: Column) -> Column:
+        left, right = F.coalesce(left, F.lit("")), F.coalesce(right, F.lit(""))
+        within = _differing_cells(splits[0](left), splits[0](right), splits[1:]) if splits else 1
+        return F.when(left == right, 0).otherwise(within)
+
+    return F.aggregate(F.zip_with(new, old, count), F.lit(0), lambda total, part: total + part)
 
 
 def content_changes(pages: DataFrame) -> DataFrame:
     """Compare each fetch of a plaza with the fetch before, by heading and cell texts rather than by markup."""
-    has_cells = F.exists(F.flatten("tables"), lambda row: F.array_size(row) > 0)
+    has_cells = F.exists("tables", lambda sheet: sheet.contains(sheets.CELL_END))
     contents = per_page(parse_pages(pages), "plaza_num", "fetched_at", "heading", "tables")
     contents = materialize(contents.where(F.col("plaza_num").isNotNull() & has_cells))
+    differing = _differing_cells(F.col("tables"), F.col("before.tables"), [sheets.rows_of, sheets.cells_of])
     compared = (
         Ordering.fit(contents, ["plaza_num"], FETCH_ORDER)
         .look_back(contents, last={"before": F.struct("page_id", "heading", "tables")})
-        .withColumn(
-            "changed_cells",
-            F.when(F.col("before").isNotNull(), _differing_cells(F.col("tables"), F.col("before.tables"))),
-        )
+        .withColumn("changed_cells", F.when(F.col("before").isNotNull(), differing))
     )
     change_kind = (
         F.when(F.col("before").isNull(), "first")

@@ -6,15 +6,17 @@ task that scans them, and copies are dropped afterwards, so only what a result n
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plazaflow.functions import html, plazas
+from plazaflow.functions import html, plazas, sheets
 from plazaflow.functions.dates import DATE_TOKEN_ANY_SCRIPT
 from plazaflow.functions.numbers import first_digit_run
 from plazaflow.functions.text import first_match
-from plazaflow.operators.spread import spread
+from plazaflow.operators.parsing import spread
 from plazaflow.sources import schemas
 from plazaflow.sources.dataset import Dataset
 
@@ -74,26 +76,36 @@ FACTS = {
 }
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add to every fetch its ``plaza_num``, its ``heading`` and its ``tables`` of rows of cell texts.
+def strict_tables(markup: Column) -> Column:
+    """A page's information tables as sheets. Tables, rows and cells that are never closed don't count."""
+    return F.transform(html.elements(markup, "table", TABLE_CLASS), html.table_sheet)
 
-    ``fee_table`` and ``fact_table`` are the first two of those, and ``markup`` is the page without comments.
+
+def parse_pages(pages: DataFrame, read_tables: Callable[[Column], Column] = strict_tables) -> DataFrame:
+    """Add to every fetch its ``plaza_num``, its ``heading`` and its information ``tables`` as sheets.
+
+    ``fee_table`` and ``fact_table`` are the first two of those, without rows if the page lacks them. ``markup`` is the
+    page without comments. Only the columns that a caller goes on to use are computed.
     """
     markup = F.col("markup")
     before_heading = [html.opening_tag(html.ANY_NAME, HEADING_CLASS), html.opening_tag("p")]
     contents = {
         "plaza_num": plazas.plaza_number(F.col("url")),
         "heading": html.inner_text(html.element_after(markup, before_heading, HEADING_TAG)),
-        "tables": F.transform(html.elements(markup, "table", TABLE_CLASS), html.table_cells),
+        "tables": read_tables(markup),
     }
     return (
         spread(pages, "page_id")
         .withColumn("markup", html.without_comments(F.col("html")))
         .withColumns(contents)
-        .withColumns({"fee_table": F.get("tables", FEE_TABLE), "fact_table": F.get("tables", FACT_TABLE)})
+        .withColumns({"fee_table": _table(FEE_TABLE), "fact_table": _table(FACT_TABLE)})
     )
 
 
+def _table(position: int) -> Column:
+    return F.coalesce(F.get("tables", position), F.lit(""))
+
+
 def per_page(parsed: DataFrame, *columns: Column | str) -> DataFrame:
     """These columns of each page, once however often the page was delivered."""
     return parsed.select("page_id", *columns).dropDuplicates(["page_id"])
@@ -106,51 +118,25 @@ def with_identity(parsed: DataFrame) -> DataFrame:
     return typed.withColumn("plaza_name", plazas.plaza_name(heading, F.col("operation_type")))
 
 
-def with_labels(parsed: DataFrame) -> DataFrame:
-    """Add ``labels``, the first cell of each fact row, which ``fact_value`` looks labels up in."""
-    return parsed.withColumn("labels", F.transform("fact_table", lambda row: F.get(row, 0)))
-
-
-def fact_value(label: str) -> Column:
-    """The value beside the first occurrence of a label."""
-    return F.get(cell_under(F.col("labels"), label, F.col("fact_table")), 1)
-
-
-def cell_under(names: Column, name: str, values: Column) -> Column:
-    """The element of ``values`` at the first position where ``names`` holds ``name``."""
-    return F.get(values, F.array_position(names, name).cast("int") - 1)
-
-
-def _fee_schedule() -> Column:
-    """The fee rows that aren't blank, under the declared headers, each with its position below the header."""
-    header = F.get("fee_table", 0)
-
-    def declared(row: Column, position: Column) -> Column:
-        cells = (cell_under(header, title, row).alias(name) for name, title in FEE_HEADERS.items())
-        is_fee_row = (position > 0) & F.exists(row, lambda cell: cell.isNotNull())
-        return F.when(is_fee_row, F.struct((position - 1).cast("bigint").alias("row_index"), *cells))
-
-    return F.array_compact(F.transform("fee_table", declared))
-
-
-def judge_pages(pages: DataFrame) -> DataFrame:
+def judge_pages(pages: DataFrame, read_tables: Callable[[Column], Column] = strict_tables) -> DataFrame:
     """One row per page with all that the load keeps of it, and the ``reason`` if it cannot be loaded.
 
     ``revenue_rows``, ``fee_rows`` and ``rejected_pages`` divide this among the three tables.
     """
-    required = F.lit(sorted({fact.label for fact in FACTS.values() if fact.required}))
+    fact_table = F.col("fact_table")
+    required = sorted({fact.label for fact in FACTS.values() if fact.required})
     reason = (
         F.when(F.col("plaza_num").isNull(), "no_id")
         .when(F.col("heading").isNull(), "no_heading")
-        .when(F.get("fees", 0).isNull(), "no_fee_table")
-        .when(~F.array_size(F.array_except(required, "labels")).eqNullSafe(0), "missing_label")
+        .when(~sheets.has_values(sheets.below_header(F.col("fee_table"))), "no_fee_table")
+        .when(~reduce(and_, (sheets.has_label(fact_table, label) for label in required)), "missing_label")
         .when(F.col("operation_type").isNull(), "no_type")
         .when(F.col("plaza_name").isNull(), "no_name")
     )
-    parsed = with_labels(with_identity(parse_pages(pages))).withColumn("fees", _fee_schedule())
-    facts = (fact.keep(fact_value(fact.label)).alias(name) for name, fact in FACTS.items())
+    facts = (fact.keep(sheets.value_beside(fact_table, fact.label)).alias(name) for name, fact in FACTS.items())
     identity = ("crawl_id", "fetched_at", "url", "plaza_num", "plaza_name", "operation_type")
-    return per_page(parsed, *identity, *facts, "fees", reason.alias("reason"))
+    parsed = with_identity(parse_pages(pages, read_tables))
+    return per_page(parsed, *identity, *facts, "fee_table", reason.alias("reason"))
 
 
 def revenue_rows(judged: DataFrame) -> DataFrame:
@@ -158,9 +144,27 @@ def revenue_rows(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNull()).select(*schemas.REVENUE.names)
 
 
+def with_fee_cells(pages: DataFrame) -> DataFrame:
+    """One row per row of the ``fee_table`` that isn't blank, with its ``cells`` and ``row_index`` below the header."""
+    rows = F.posexplode(sheets.rows_of(F.col("fee_table"))).alias("row_pos", "row")
+    return (
+        pages.select("*", rows)
+        .where((F.col("row_pos") > 0) & sheets.has_values(F.col("row")))
+        .withColumns({"row_index": (F.col("row_pos") - 1).cast("bigint"), "cells": sheets.cells_of(F.col("row"))})
+    )
+
+
+def fee_header() -> Column:
+    """The cells of the ``fee_table``'s first row."""
+    return sheets.cells_of(sheets.header_of(F.col("fee_table")))
+
+
 def fee_rows(judged: DataFrame) -> DataFrame:
-    """The fee rows of the accepted pages, each tagged with its page and plaza."""
-    return judged.where(F.col("reason").isNull()).select("*", F.inline("fees")).select(*schemas.FEES.names)
+    """The fee rows of the accepted pages, under the declared headers, each tagged with its page and plaza."""
+    accepted = judged.where(F.col("reason").isNull()).withColumn("header", fee_header())
+    positions = {f"{name}_pos": sheets.position_of(F.col("header"), title) for name, title in FEE_HEADERS.items()}
+    values = {name: sheets.value_of(F.get("cells", f"{name}_pos")) for name in FEE_HEADERS}
+    return with_fee_cells(accepted.withColumns(positions)).withColumns(values).select(*schemas.FEES.names)
 
 
 def rejected_pages(judged: DataFrame) -> DataFrame:
@@ -177,9 +181,10 @@ def all_cells(pages: DataFrame) -> DataFrame:
     """One row per cell of every information table, with its position."""
     return (
         per_page(parse_pages(pages), "tables")
-        .select("page_id", F.posexplode("tables").alias("table_pos", "rows"))
-        .select("page_id", "table_pos", F.posexplode("rows").alias("row_pos", "cells"))
-        .select("page_id", "table_pos", "row_pos", F.posexplode("cells").alias("cell_pos", "cell_text"))
+        .select("*", F.posexplode("tables").alias("table_pos", "sheet"))
+        .select("*", F.posexplode(sheets.rows_of(F.col("sheet"))).alias("row_pos", "row"))
+        .select("*", F.posexplode(sheets.cells_of(F.col("row"))).alias("cell_pos", "cell"))
+        .select("page_id", "table_pos", "row_pos", "cell_pos", sheets.value_of(F.col("cell")).alias("cell_text"))
     )
 
 

@@ -7,15 +7,15 @@ repeated in every position that it covers.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plazaflow.functions import html
+from plazaflow.functions import html, sheets
 from plazaflow.functions.text import all_groups, first_group, once
-from plazaflow.plans.pages import FACT_TABLE, FEE_HEADERS, FEE_TABLE, TABLE_CLASS, cell_under, parse_pages
+from plazaflow.plans.pages import FACT_TABLE, FEE_HEADERS, FEE_TABLE, TABLE_CLASS, judge_pages, parse_pages
 from plazaflow.sources.dataset import Dataset
 
 # The HTML standard's limits on spans.
 MAX_COLSPAN, MAX_ROWSPAN = 1000, 65534
 
-_SLOT = "struct<text:string,rows_left:int>"
+_SLOT = "struct<markup:string,rows_left:int>"
 
 
 def _loose_elements(markup: Column, name: str, class_token: str | None = None) -> Column:
@@ -48,7 +48,7 @@ def _slots(row: Column) -> Column:
 
     def repeated(cell: Column) -> Column:
         rows = F.coalesce(F.nullifzero(_span(cell, "rowspan", MAX_ROWSPAN)), F.lit(MAX_ROWSPAN))
-        slot = F.struct(html.cell_text(cell).alias("text"), (rows - 1).alias("rows_left"))
+        slot = F.struct(cell.alias("markup"), (rows - 1).alias("rows_left"))
         return F.array_repeat(slot, F.greatest(_span(cell, "colspan", MAX_COLSPAN), F.lit(1)))
 
     return F.flatten(F.transform(_loose_elements(row, html.CELL), repeated)).cast(f"array<{_SLOT}>")
@@ -66,16 +66,41 @@ def _with_cells_from_above(slots: Column, above: Column) -> Column:
     return F.coalesce(filled, slots)
 
 
-def forgiving_cells(table: Column) -> Column:
-    """A table as an array of rows, each an array of cell texts, with spans filled in."""
-    without_broken_tag = F.regexp_replace(table, r"<(?:/?[A-Za-z][^<>]*+|/)?\z", "")
+def forgiving_sheet(table: Column) -> Column:
+    """A table as a sheet of visible text, with spans filled in."""
+    without_broken_tag = F.regexp_replace(html.on_one_line(table), r"<(?:/?[A-Za-z][^<>]*+|/)?\z", "")
 
     def add_row(grid: Column, slots: Column) -> Column:
         return F.array_append(grid, _with_cells_from_above(slots, F.try_element_at(grid, F.lit(-1))))
 
+    def as_text(slots: Column) -> Column:
+        return sheets.join_cells(F.transform(slots, lambda slot: F.coalesce(slot["markup"], F.lit(""))))
+
     rows = F.transform(_loose_elements(without_broken_tag, "tr"), _slots)
     grid = F.aggregate(rows, F.array().cast(f"array<array<{_SLOT}>>"), add_row)
-    return F.transform(grid, lambda row: F.transform(row, lambda slot: slot["text"]))
+    return html.visible_text(sheets.join_rows(F.transform(grid, as_text)))
+
+
+def _ends_inside_row(table: Column) -> Column:
+    last_row = F.try_element_at(_loose_elements(table, "tr"), F.lit(-1))
+    return ~table.rlike(html.closing_tag("table")) & ~last_row.rlike(html.closing_tag("tr"))
+
+
+def forgiving_tables(markup: Column) -> Column:
+    """A page's information tables as sheets, without a row in which the page breaks off: its value may be cut."""
+
+    def whole_rows(table: Column) -> Column:
+        def trimmed(sheet: Column) -> Column:
+            return F.when(_ends_inside_row(table), sheets.without_last_row(sheet)).otherwise(sheet)
+
+        return once(forgiving_sheet(table), trimmed)
+
+    return F.transform(_loose_elements(markup, "table", TABLE_CLASS), whole_rows)
+
+
+def rejudge_pages(pages: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Judge the quarantined pages again, by the same rules but on their ``forgiving_tables``."""
+    return judge_pages(pages.join(quarantine, "page_id", "left_semi"), forgiving_tables)
 
 
 def recover_rows(pages: DataFrame) -> DataFrame:
@@ -98,7 +123,6 @@ def recover_rows(pages: DataFrame) -> DataFrame:
     place = ["page_id", "crawl_id", "plaza_num", "table_pos"]
     table = F.col("table")
     is_closed = ~F.col("defects").contains("cut_off")
-    last_row = F.try_element_at(_loose_elements(table, "tr"), F.lit(-1))
     tables = (
         parse_pages(pages)
         .select("page_id", "crawl_id", "plaza_num", F.inline(damaged))
@@ -106,30 +130,37 @@ def recover_rows(pages: DataFrame) -> DataFrame:
         .select(
             *place,
             "defects",
-            forgiving_cells(table).alias("grid"),
-            F.when(is_closed, html.table_cells(table)).alias("strict_grid"),
-            (~is_closed & ~last_row.rlike(html.closing_tag("tr"))).alias("ends_inside_row"),
+            sheets.rows_of(forgiving_sheet(table)).alias("rows"),
+            F.when(is_closed, sheets.rows_of(html.table_sheet(table))).alias("strict_rows"),
+            _ends_inside_row(table).alias("ends_inside_row"),
         )
+        .withColumn("header", sheets.cells_of(F.get("rows", 0)))
     )
 
-    cells = F.col("cells")
+    def value_at(position: Column | int) -> Column:
+        return sheets.value_of(F.get("cells", position))
+
+    row = F.col("row")
     is_fee, is_fact = F.col("table_pos") == FEE_TABLE, F.col("table_pos") == FACT_TABLE
-    is_content = F.exists(cells, lambda cell: cell.isNotNull()) & ~(is_fee & (F.col("row_pos") == 0))
-    rows = tables.select("*", F.posexplode_outer("grid").alias("row_pos", "cells")).where(is_content)
+    rows = (
+        tables.select("*", F.posexplode_outer("rows").alias("row_pos", "row"))
+        .where(sheets.has_values(row) & ~(is_fee & (F.col("row_pos") == 0)))
+        .withColumn("cells", sheets.cells_of(row))
+    )
     return rows.select(
         *place,
         "row_pos",
         F.when(is_fee, "fee").when(is_fact, "fact").otherwise("other").alias("row_kind"),
         *(
-            F.when(is_fee, cell_under(F.get("grid", 0), title, cells)).alias(name)
+            F.when(is_fee, value_at(sheets.position_of(F.col("header"), title))).alias(name)
             for name, title in FEE_HEADERS.items()
         ),
-        F.when(is_fact, F.get(cells, 0)).alias("fact_label"),
-        F.when(is_fact, F.get(cells, 1)).alias("fact_value"),
-        F.array_join(cells, " | ", "").alias("row_text"),
+        F.when(is_fact, value_at(0)).alias("fact_label"),
+        F.when(is_fact, value_at(1)).alias("fact_value"),
+        F.array_join("cells", " | ").alias("row_text"),
         "defects",
-        (~F.array_contains("strict_grid", cells).eqNullSafe(True)).alias("is_recovered"),
-        (F.col("ends_inside_row") & (F.col("row_pos") == F.array_size("grid") - 1)).alias("is_cut"),
+        (~F.array_contains("strict_rows", row).eqNullSafe(True)).alias("is_recovered"),
+        (F.col("ends_inside_row") & (F.col("row_pos") == F.array_size("rows") - 1)).alias("is_cut"),
     )
 
 
