@@ -24,7 +24,7 @@ def near_texts(probes: DataFrame, targets: DataFrame) -> DataFrame:
 
     Each input has a single column of distinct texts.
     """
-    probes, targets = spread(probes.toDF("probe"), "probe"), spread(targets.toDF("target"), "target")
+    probes, targets = spread(probes.toDF("probe")), spread(targets.toDF("target"))
     probe, target = F.col("probe"), F.col("target")
     signed_probes = _deletions(probes.where(F.length(probe) <= SHORT_LENGTH + MAX_DISTANCE), probe).union(
         _moved_pieces(probes.where(F.length(probe) > SHORT_LENGTH - MAX_DISTANCE), probe, MAX_DISTANCE)

@@ -3,18 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SMALL_BYTES_PER_CORE = 4 * 2**20
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out evenly; leave a large one as it is, since its scan already fills the cluster.
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal a small input out by ``key``; leave a large one as it is, since its scan already fills the cluster.
-
-    Pages compress so well that thousands of them fit in one row group, which a single task would have to read.
-    Rows with the same key are copies, and only one of them is dealt out.
+    Pages compress so well that thousands of them fit in one split, which a single task would have to parse.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.dropDuplicates([key]).repartition(cores, key) if size < cores * SMALL_BYTES_PER_CORE else rows
+    return rows if rows.isStreaming or rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -95,7 +95,7 @@ def parse_pages(pages: DataFrame, read_tables: Callable[[Column], Column] = stri
         "tables": read_tables(markup),
     }
     return (
-        spread(pages, "page_id")
+        spread(pages)
         .withColumn("markup", html.without_comments(F.col("html")))
         .withColumns(contents)
         .withColumns({"fee_table": _table(FEE_TABLE), "fact_table": _table(FACT_TABLE)})

@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from plazaflow.functions import dates, html, numbers, plazas, text
+from plazaflow.functions import dates, html, numbers, plazas, sheets, text
 from plazaflow.sources.schemas import TEXT, declare
 from tests.helpers import frame, settings
 
@@ -31,6 +31,16 @@ def random_texts(pieces, count: int, longest: int) -> list[str]:
     return ["".join(pick.choices(pieces, k=pick.randrange(longest + 1))) for _ in range(count)]
 
 
+def table_cells(table):
+    """A table's markup as rows of cell values."""
+    rows = sheets.rows_of(html.table_sheet(table))
+    return F.transform(rows, lambda row: F.transform(sheets.cells_of(row), sheets.value_of))
+
+
+def cell_value(content):
+    return table_cells(F.format_string("<tr><td>%s</td></tr>", content))[0][0]
+
+
 def test_no_match_is_null_and_an_empty_match_is_empty(apply):
     expected = {"a=1 a=2": "1", "a=": "", "b": None, None: None}
     assert apply(lambda value: text.first_group(value, "a=([0-9]*)"), expected) == expected
@@ -139,7 +149,7 @@ def test_cell_text_is_what_a_reader_sees(apply):
         "na": "na",
     }
     expected |= dict.fromkeys(["", " ", "&nbsp;", "<b> N/A </b>", "NA", "None", "nan"])
-    assert apply(html.cell_text, expected) == expected
+    assert apply(cell_value, expected) == expected
 
 
 def test_class_tokens_match_whole_and_in_their_case(apply):
@@ -152,7 +162,7 @@ def test_class_tokens_match_whole_and_in_their_case(apply):
 def test_table_cells_agree_with_a_plain_reading_of_random_markup(apply):
     def visible(cell: str) -> str | None:
         shown = " ".join(standard_html.unescape(re.sub("<[^>]*>", "", cell.replace("<br>", " "))).split())
-        return None if shown in html.MISSING_VALUE_TEXTS else shown
+        return None if shown in ("", *html.MISSING_VALUE_TEXTS) else shown
 
     def plain_reading(table: str) -> list:
         rows = re.findall(r"(?is)<tr(?: [^>]*)?>(.*?)</tr ?>", table)
@@ -161,12 +171,12 @@ def test_table_cells_agree_with_a_plain_reading_of_random_markup(apply):
     tags = ["<tr>", "<TR a='1'>", "</tr>", "</TR >", "<tr><td>", "</td><td>", "</td></tr>", "<td>", "<th b>", "</td>", "</TH>"]
     contents = ["<thead>", "<track>", "<br>", "<b>", "x", "NA", " ", "\t", "\n", "&nbsp;", "&amp;", "&#10;", "&#9;", "é"]
     tables = random_texts(tags + contents, 3_000, 24)
-    assert apply(html.table_cells, tables) == {table: plain_reading(table) for table in tables}
+    assert apply(table_cells, tables) == {table: plain_reading(table) for table in tables}
 
 
 def test_markup_full_of_unclosed_tags_is_read_in_linear_time(apply):
     tables = [f"<tr>{piece * 100_000}</tr>" for piece in ("<td>", "<tr>", "<td ", '<td a="')]
     tables += [f"<tr><td>{piece * 100_000}</td></tr>" for piece in ("<b ", "<b>", " ", "&amp;")] + ["<tr>" * 100_000]
     began = time.monotonic()
-    assert len(apply(html.table_cells, tables)) == len(tables)
+    assert len(apply(table_cells, tables)) == len(tables)
     assert time.monotonic() - began < 20

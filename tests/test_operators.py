@@ -41,7 +41,7 @@ def test_a_hot_group_is_shared_evenly_even_if_all_its_times_are_equal(spark):
     rows = spark.range(60_000).select(F.greatest("id", F.lit(40_000)).alias("key"), F.lit(0).alias("time"), "id")
     with settings(spark, {ROWS_PER_BLOCK.key: 2_000}):
         block = Ordering.fit(rows, ["key"], ["time", "id"]).block()
-    assert max(size for _, size in rows.groupBy(block).count().collect()) < 4_000
+    assert max(size for _, size in rows.groupBy("key", block).count().collect()) < 4_000
 
 
 @pytest.mark.usefixtures("as_if_large")
