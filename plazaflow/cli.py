@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plazaflow.catalog import named_queries
 from plazaflow.errors import JobError
-from plazaflow.jobs import database, extract, insights, merge, publish, source_load, upkeep
+from plazaflow.jobs import database, extract, insights, labelled, merge, publish, source_load, upkeep
 from plazaflow.settings import build_session
 from plazaflow.sources.addresses import open_table
 from plazaflow.streaming import fetch_monitors, loads, registers
@@ -28,6 +28,8 @@ JOBS = (
     extract.load_fees,
     extract.quarantine_listing_rows,
     extract.quarantine_pages,
+    extract.rescue_pages,
+    labelled.import_labelled,
     source_load.load_details,
     merge.merge_newest,
     database.merge_in_database,
@@ -54,6 +56,8 @@ JOBS = (
 # The job parameters that aren't plain text.
 TYPED_OPTIONS = {
     "strict": {"action": "store_true"},
+    "strip_thousands": {"action": "store_true", "help": "read 16,250 as 16250 instead of cutting it at the comma"},
+    "kind": {"choices": list(labelled.LAYOUTS)},
     "crawl": {"type": int},
     "crawls": {"type": int, "nargs": "+"},
 }

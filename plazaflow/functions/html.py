@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plazaflow.functions import sheets
-from plazaflow.functions.text import all_groups, first_group, if_contains, matches_whole, once, replace_each
+from plazaflow.functions.text import all_groups, changed_if, first_group, matches_whole, replace_each
 
 # The entities that the site escapes names with. The ampersand comes last, so that it starts no new entity.
 BASIC_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": "\N{NO-BREAK SPACE}", "&amp;": "&"}
@@ -30,6 +30,10 @@ _TAG_START = r"<(?:/?[A-Za-z]|[!?])"
 _REST_OF_TAG = rf"(?:[^<>=]++|=\s*+(?:{_QUOTED})?+)*+>"
 # The same inside a sheet, where a tag cannot reach into the next cell.
 _REST_OF_TAG_IN_CELL = r"""(?:[^<>=\t]++|=[^\S\t]*+(?:"[^"\t]*+"|'[^'\t]*+')?+)*+>"""
+# A table of nothing but rows, cells and text, as most are.
+_BARE_TABLE = r"(?:<tr>(?:<t[dh]>[^<\t\n]*</t[dh]>)++</tr>)*+"
+# Found in a sheet unless all its cells are printable ASCII with single spaces between the words.
+_UNTIDY_SHEET = r"\A(?>[!-~\t\n]*)(?:(?<=[!-~]) [!-~][!-~\t\n]*)*+(?!\z)"
 
 
 def opening_tag(name: str, class_token: str | None = None) -> str:
@@ -70,7 +74,7 @@ def _content(name: str) -> str:
 
 def without_comments(markup: Column) -> Column:
     """Remove comments. One that is never closed hides the rest of the page."""
-    return if_contains(markup, "<!--", lambda page: F.regexp_replace(page, r"(?s)<!--.*?(?:-->|\z)", ""))
+    return changed_if(markup, "<!--", lambda page: F.regexp_replace(page, r"(?s)<!--.*?(?:-->|\z)", ""))
 
 
 def elements(markup: Column, name: str, class_token: str | None = None) -> Column:
@@ -115,9 +119,14 @@ def inner_text(markup: Column) -> Column:
     return decode_entities(F.regexp_replace(markup, _TAG_START + _REST_OF_TAG, ""))
 
 
+def _any_of(characters: str) -> str:
+    """Pattern that finds one of the characters in a single sweep."""
+    return rf"\A(?>[^{characters}]*)(?!\z)"
+
+
 def on_one_line(markup: Column) -> Column:
     """The markup with spaces for the two characters that a sheet reserves."""
-    return replace_each(markup, {sheets.ROW_START: " ", sheets.CELL_END: " "})
+    return F.regexp_replace(markup, r"\G((?>[^\t\n]*))[\t\n]", "$1 ")
 
 
 def visible_text(sheet: Column) -> Column:
@@ -126,11 +135,9 @@ def visible_text(sheet: Column) -> Column:
     A line break is a space, other tags go, entities are decoded, white space is squeezed and trimmed, and the
     ``MISSING_VALUE_TEXTS`` are emptied.
     """
-    text = if_contains(sheet, "<", _without_tags_in_cells)
-    # An escaped tab or line feed is white space too, and must not become a separator.
-    text = if_contains(text, "&#", lambda cells: F.regexp_replace(cells, "(?i)&#(?:0*+(?:9|10)|x0*+[9a]);", " "))
-    text = once(if_contains(text, "&", decode_entities), _with_single_spaces)
-    text = replace_each(text, {" \t": "\t", "\t ": "\t", "\n ": "\n"})
+    text = changed_if(sheet, _any_of("<"), _without_tags_in_cells)
+    text = changed_if(text, _any_of("&"), _decode_cells)
+    text = changed_if(text, _UNTIDY_SHEET, _squeeze_cells)
     missing_value = rf"(?<=[\t\n])(?:{'|'.join(MISSING_VALUE_TEXTS)})(?=\t)"
     initials = "".join(sorted({missing[0] for missing in MISSING_VALUE_TEXTS}))
     return F.regexp_replace(text, rf"({_skipping_to(initials)})(?:{missing_value}|\z)", "$1")
@@ -141,12 +148,18 @@ def _without_tags_in_cells(sheet: Column) -> Column:
     return F.regexp_replace(spaced, _TAG_START + _REST_OF_TAG_IN_CELL, "")
 
 
-def _with_single_spaces(sheet: Column) -> Column:
-    is_tidy = matches_whole(sheet, r"(?>[ -~\t\n]*)") & ~sheet.contains("  ")
-    return F.when(is_tidy, sheet).otherwise(F.regexp_replace(sheet, r"(?U)[^\S\t\n]+", " "))
+def _decode_cells(sheet: Column) -> Column:
+    # An escaped tab or line feed is white space too, and must not become a separator.
+    return decode_entities(F.regexp_replace(sheet, "&#(?i:0*+(?:9|10)|x0*+[9a]);", " "))
+
+
+def _squeeze_cells(sheet: Column) -> Column:
+    return F.regexp_replace(F.regexp_replace(sheet, r"(?U)[^\S\t\n]+", " "), r" (?:(?=\t)|(?<=[\t\n] ))", "")
 
 
 def table_sheet(table: Column) -> Column:
     """A table's content as a sheet of ``visible_text``."""
+    cells_ended = F.regexp_replace(table, "<t[dh]>([^<]*)</t[dh]>(?:</tr>)?+", f"$1{sheets.CELL_END}")
+    bare = F.when(matches_whole(table, _BARE_TABLE), F.regexp_replace(cells_ended, "<tr>", sheets.ROW_START))
     rows = F.transform(elements(on_one_line(table), "tr"), lambda row: sheets.join_cells(elements(row, CELL)))
-    return visible_text(sheets.join_rows(rows))
+    return visible_text(bare.otherwise(sheets.join_rows(rows)))

@@ -17,6 +17,11 @@ def first_digit_run(text: Column) -> Column:
     return first_match(text, r"\p{Nd}+")
 
 
+def without_thousands_separators(text: Column) -> Column:
+    """Remove the commas inside figures, in groups of three (``1,234``) or by lakh and crore (``12,34,567``)."""
+    return F.regexp_replace(text, r"(?<=\p{Nd}),(?=\p{Nd}{2},\p{Nd}|\p{Nd}{3}(?!\p{Nd}))", "")
+
+
 def digits_value(digits: Column) -> Column:
     """The value of a run of decimal digits of any script; null beyond ``bigint``."""
     in_ascii = F.when(F.octet_length(digits) == F.length(digits), digits)

@@ -69,7 +69,7 @@ def labels_of(sheet: Column) -> Column:
 
 def has_label(sheet: Column, label: str) -> Column:
     """Whether the first cell of any row is exactly the label."""
-    return sheet.contains(ROW_START + label + CELL_END)
+    return sheet.rlike(rf"\n\Q{label}\E\t")
 
 
 def value_beside(sheet: Column, label: str) -> Column:

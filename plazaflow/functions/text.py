@@ -13,9 +13,9 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def if_contains(text: Column, clue: str, change: Callable[[Column], Column]) -> Column:
-    """``change(text)``, for a change that cannot affect a text without the clue and is costly to try."""
-    return once(text, lambda bound: F.when(bound.contains(clue), change(bound)).otherwise(bound))
+def changed_if(text: Column, pattern: str, change: Callable[[Column], Column]) -> Column:
+    """``change(text)``, for a change that is costly to try and cannot affect a text without the pattern."""
+    return once(text, lambda bound: F.when(bound.rlike(pattern), change(bound)).otherwise(bound))
 
 
 def matches_whole(text: Column, pattern: str) -> Column:

@@ -1,14 +1,16 @@
 """Turn landed responses and pages into one stored table at a time."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plazaflow.errors import NoInputError, logging_refusal
 from plazaflow.plans.listing import listed_plazas, rejected_rows, sightings
 from plazaflow.plans.pages import fee_rows, judge_pages, rejected_pages, revenue_rows
+from plazaflow.plans.recovery import rejudge_pages
 from plazaflow.sources import schemas
 from plazaflow.sources.addresses import Address, open_table
 from plazaflow.sources.dataset import Dataset
-from plazaflow.sources.scratch import scratch_table
+from plazaflow.sources.scratch import materialize, scratch_table, workspace
 
 
 def load_listing(spark: SparkSession, responses: Address, listing: Address) -> None:
@@ -24,9 +26,9 @@ def quarantine_listing_rows(spark: SparkSession, responses: Address, quarantine:
     open_table(spark, quarantine).append(rejected_rows(open_table(spark, responses, schemas.RESPONSES).read()))
 
 
-def load_revenue(spark: SparkSession, pages: Address, revenue: Address) -> None:
+def load_revenue(spark: SparkSession, pages: Address, revenue: Address, strip_thousands: bool = False) -> None:
     """Append one row of facts per acceptable page to the revenue table, creating it if needed."""
-    open_table(spark, revenue).append(revenue_rows(_judged(spark, pages)))
+    open_table(spark, revenue).append(revenue_rows(_judged(spark, pages, strip_thousands)))
 
 
 def load_fees(spark: SparkSession, pages: Address, fees: Address) -> None:
@@ -39,8 +41,23 @@ def quarantine_pages(spark: SparkSession, pages: Address, quarantine: Address) -
     open_table(spark, quarantine).append(rejected_pages(_judged(spark, pages)))
 
 
-def _judged(spark: SparkSession, pages: Address) -> DataFrame:
-    return judge_pages(open_table(spark, pages, schemas.PAGES).read())
+def rescue_pages(spark: SparkSession, pages: Address, quarantine: Address, revenue: Address, fees: Address) -> None:
+    """Load the quarantined pages that pass every check once their damaged tables are read as a browser would.
+
+    Neither table gets a page that it already has, so the job can be repeated or cut short. The quarantine stays
+    as it is, as the record of what the strict load refused.
+    """
+    landed = open_table(spark, pages, schemas.PAGES).read()
+    refused = open_table(spark, quarantine, schemas.QUARANTINE).read()
+    fees, revenue = open_table(spark, fees, schemas.FEES), open_table(spark, revenue, schemas.REVENUE)
+    with workspace(spark) as space:
+        judged = materialize(rejudge_pages(landed, refused), under=space)
+        for table, rows_for_table in ((fees, fee_rows), (revenue, revenue_rows)):
+            table.append(rows_for_table(judged.join(table.read_or_empty(), "page_id", "left_anti")))
+
+
+def _judged(spark: SparkSession, pages: Address, strip_thousands: bool = False) -> DataFrame:
+    return judge_pages(open_table(spark, pages, schemas.PAGES).read(), strip_thousands=strip_thousands)
 
 
 def listing_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +94,15 @@ def detail_page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = scratch_table(spark, "quarantine", schemas.QUARANTINE)
     quarantine_pages(spark, Dataset(spark, data_dir).pages, quarantine)
     return quarantine.read()
+
+
+def quarantine_rescue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load what can be saved of the quarantined pages, and report for each of them what was won back."""
+    pages, quarantine = Dataset(spark, data_dir).pages, scratch_table(spark, "quarantine", schemas.QUARANTINE)
+    revenue, fees = scratch_table(spark, "revenue", schemas.REVENUE), scratch_table(spark, "fees", schemas.FEES)
+    quarantine_pages(spark, pages, quarantine)
+    rescue_pages(spark, pages, quarantine, revenue, fees)
+    rescued = revenue.read().select("page_id", F.lit(True).alias("is_rescued"), "plaza_num", "plaza_name")
+    fee_counts = fees.read().groupBy("page_id").agg(F.count("*").alias("fee_rows"))
+    outcomes = quarantine.read().drop("url").join(rescued, "page_id", "left").join(fee_counts, "page_id", "left")
+    return outcomes.fillna({"is_rescued": False, "fee_rows": 0})

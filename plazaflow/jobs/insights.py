@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plazaflow.errors import CountColumnsError, logging_refusal
+from plazaflow.jobs.steps import together
 from plazaflow.operators.crawls import crawl_ids
 from plazaflow.plans.insights import long_insights, type_totals, unpivot_insights, wide_insights
 from plazaflow.plans.listing import listed_plazas
@@ -14,7 +15,7 @@ from plazaflow.plans.pages import fee_rows, judge_pages, rejected_pages, revenue
 from plazaflow.sources import schemas
 from plazaflow.sources.addresses import Address, open_table
 from plazaflow.sources.dataset import Dataset
-from plazaflow.sources.scratch import materialize, scratch_folder, scratch_table
+from plazaflow.sources.scratch import materialize, scratch_folder, scratch_table, workspace
 from plazaflow.sources.tables import CrawlTable
 
 
@@ -28,7 +29,12 @@ def build_insights(spark: SparkSession, merged: Address, destination: Address) -
 
 
 def crawl_to_insights(
-    spark: SparkSession, responses: Address, pages: Address, folder: str, crawls: Sequence[int] | None = None
+    spark: SparkSession,
+    responses: Address,
+    pages: Address,
+    folder: str,
+    crawls: Sequence[int] | None = None,
+    strip_thousands: bool = False,
 ) -> DataFrame:
     """Take landed crawls through every stage, into tables under ``folder``, and return their insights.
 
@@ -47,13 +53,23 @@ def crawl_to_insights(
         table.replace_crawls(rows, crawls)
         return table.read_or_empty().where(chosen)
 
-    listing = store("listing", listed_plazas(responses.where(chosen)))
-    judged = materialize(judge_pages(pages.where(chosen)))
-    store("fees", fee_rows(judged))
-    revenue = store("revenue", revenue_rows(judged))
-    store("quarantine", rejected_pages(judged))
-    merged = store("merged", merge(listing, revenue, within_crawl=True))
-    return store("insights", long_insights(materialize(type_totals(merged, ["crawl_id"])), ["crawl_id"]))
+    def merge_and_total(listing: DataFrame, revenue: DataFrame) -> DataFrame:
+        merged = store("merged", merge(listing, revenue, within_crawl=True))
+        return store("insights", long_insights(materialize(type_totals(merged, ["crawl_id"])), ["crawl_id"]))
+
+    with workspace(spark) as space:
+        listing, judged = together(
+            spark,
+            lambda: store("listing", listed_plazas(responses.where(chosen))),
+            lambda: materialize(judge_pages(pages.where(chosen), strip_thousands=strip_thousands), under=space),
+        )
+        insights, *_ = together(
+            spark,
+            lambda: merge_and_total(listing, store("revenue", revenue_rows(judged))),
+            lambda: store("fees", fee_rows(judged)),
+            lambda: store("quarantine", rejected_pages(judged)),
+        )
+    return insights
 
 
 def insights_job(spark: SparkSession, data_dir: str) -> DataFrame:

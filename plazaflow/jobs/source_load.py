@@ -2,10 +2,12 @@
 
 import logging
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plazaflow.jobs.steps import together
 from plazaflow.operators.crawls import crawl_ids, of_crawl
 from plazaflow.operators.joins import attach, stacked
 from plazaflow.plans.listing import listed_plazas
@@ -13,7 +15,7 @@ from plazaflow.plans.pages import fee_rows, judge_pages, rejected_pages, revenue
 from plazaflow.sources import schemas
 from plazaflow.sources.addresses import Address, open_table
 from plazaflow.sources.dataset import Dataset
-from plazaflow.sources.scratch import materialize, scratch_folder, working_copy
+from plazaflow.sources.scratch import materialize, scratch_folder, working_copy, workspace
 from plazaflow.sources.tables import CrawlTable
 from plazaflow.sources.versioned import Ledger
 
@@ -28,6 +30,7 @@ def load_sources(
     revenue: Address,
     fees: Address,
     quarantine: Address,
+    strip_thousands: bool = False,
 ) -> None:
     """For each landed crawl, replace the listing and append the fees and revenue of the plazas on it.
 
@@ -35,19 +38,23 @@ def load_sources(
     Appending is not repeatable; ``load_details`` is the load to use where runs may be repeated or cut short.
     """
     listing, revenue, fees, quarantine = (open_table(spark, table) for table in (listing, revenue, fees, quarantine))
-    listed = materialize(listed_plazas(open_table(spark, responses, schemas.RESPONSES).read()), "crawl_id")
-    crawls = crawl_ids(listed)
-    landed = open_table(spark, pages, schemas.PAGES).read().where(F.col("crawl_id").isin(crawls))
-    numbers = listed.select("crawl_id", F.col("toll_plaza_num").alias("plaza_num"), F.lit(True).alias("is_listed"))
-    judged = materialize(attach(judge_pages(landed), numbers.distinct(), ["crawl_id", "plaza_num"], "left"), "crawl_id")
-
-    for crawl_id in crawls:
-        details = of_crawl(judged, crawl_id).where("is_listed")
-        listing.overwrite(of_crawl(listed, crawl_id).select(*schemas.LISTING.names))
-        fees.append(fee_rows(details))
-        revenue.append(revenue_rows(details))
-        log.info("crawl %d is loaded", crawl_id)
-    quarantine.append(rejected_pages(judged))
+    responses = open_table(spark, responses, schemas.RESPONSES).read()
+    pages = open_table(spark, pages, schemas.PAGES).read()
+    with workspace(spark) as space:
+        listed, judged = together(
+            spark,
+            lambda: materialize(listed_plazas(responses), "crawl_id", under=space),
+            lambda: materialize(judge_pages(pages, strip_thousands=strip_thousands), "crawl_id", under=space),
+        )
+        quarantine.append(rejected_pages(judged))
+        for crawl_id in crawl_ids(listed):
+            plazas = of_crawl(listed, crawl_id).select(*schemas.LISTING.names)
+            numbers = plazas.select(F.col("toll_plaza_num").alias("plaza_num")).distinct()
+            details = attach(of_crawl(judged, crawl_id), numbers, ["plaza_num"], "left_semi")
+            listing.overwrite(plazas)
+            fees.append(fee_rows(details))
+            revenue.append(revenue_rows(details))
+            log.info("crawl %d is loaded", crawl_id)
     revenue.require()
     fees.require()
 
@@ -66,14 +73,13 @@ class DetailStore:
 
     def load_in_steps(self, pages: DataFrame) -> Iterator[tuple[int, CrawlTable]]:
         """Load the crawls that aren't complete, oldest first, yielding the crawl and table after each write."""
+        writes = ((self.fees, fee_rows), (self.revenue, revenue_rows), (self.quarantine, rejected_pages))
         for crawl_id in sorted(set(crawl_ids(pages)) - set(self.completed.entries())):
-            judged = judge_pages(of_crawl(pages, crawl_id)).persist()
-            try:
-                for table, rows in ((self.fees, fee_rows), (self.revenue, revenue_rows), (self.quarantine, rejected_pages)):
-                    table.replace_crawls(rows(judged), [crawl_id])
+            with workspace(pages.sparkSession) as space:
+                judged = materialize(judge_pages(of_crawl(pages, crawl_id)), under=space)
+                for table, rows_for_table in writes:
+                    table.replace_crawls(rows_for_table(judged), [crawl_id])
                     yield crawl_id, table
-            finally:
-                judged.unpersist()
             self.completed.record(crawl_id)
 
 
@@ -86,7 +92,8 @@ def load_details(spark: SparkSession, pages: Address, folder: str) -> None:
 def source_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed crawls into working copies of the source tables, and count each plaza's rows in them."""
     data = Dataset(spark, data_dir)
-    listing, revenue, fees = (working_copy(table) for table in (data.listing, data.revenue, data.fees))
+    copies = (partial(working_copy, table) for table in (data.listing, data.revenue, data.fees))
+    listing, revenue, fees = together(spark, *copies)
     load_sources(spark, data.responses, data.pages, listing, revenue, fees, scratch_folder(spark, "quarantine"))
 
     source = F.col("source")

@@ -5,7 +5,8 @@ WITH listed AS MATERIALIZED (
     UNION ALL SELECT toll_plaza_num, NULL, 'listing' FROM toll_summary WHERE NOT EXISTS (FROM listed)
     UNION ALL SELECT plaza_num, crawl_id, 'revenue' FROM toll_revenue
     UNION ALL SELECT plaza_num, crawl_id, 'fees' FROM toll_fees
-    UNION ALL SELECT plaza_num, crawl_id, 'revenue' FROM {{detail_revenue_job}} SEMI JOIN listed USING (crawl_id, plaza_num)
+    UNION ALL SELECT plaza_num, crawl_id, 'revenue' FROM {{detail_revenue_job}}
+        SEMI JOIN listed USING (crawl_id, plaza_num)
     UNION ALL SELECT plaza_num, crawl_id, 'fees' FROM {{detail_fee_job}} SEMI JOIN listed USING (crawl_id, plaza_num)
 )
 SELECT plaza_num, count(*) FILTER (source = 'listing') AS listing_rows,

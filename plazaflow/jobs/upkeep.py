@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plazaflow.operators.crawls import crawl_ids, each_crawl, of_crawl
-from plazaflow.operators.newest import FETCH_ORDER, newest_page_rows, newest_row
+from plazaflow.operators.newest import FETCH_ORDER, newest_row, with_newer_pages
 from plazaflow.plans.insights import state_totals
 from plazaflow.plans.listing import compare_listings, listed_plazas, sightings
 from plazaflow.plans.sketches import distinct_estimates, distinct_sketches
-from plazaflow.plans.states import current_rows
 from plazaflow.sources import schemas
 from plazaflow.sources.addresses import Address, open_table
 from plazaflow.sources.dataset import Dataset
@@ -34,7 +33,7 @@ def upsert_fee_schedules(spark: SparkSession, fees: Address, folder: str) -> Dat
     """Fold fee rows, crawl by crawl, into a table of each plaza's newest schedule, replaced whole; return it."""
     current = SnapshotTable(spark, folder, schemas.FEES)
     for batch in each_crawl(open_table(spark, fees, schemas.FEES).read()):
-        current.overwrite(newest_page_rows(current.read_or_empty().unionByName(batch), "plaza_num"))
+        current.overwrite(with_newer_pages(current.read_or_empty(), batch, "plaza_num"))
     return current.read_or_empty()
 
 
@@ -47,7 +46,7 @@ def refresh_state_totals(spark: SparkSession, merged: Address, folder: str) -> D
     contributions = SnapshotTable(spark, f"{folder}/contributions", schemas.MERGED)
     totals = SnapshotTable(spark, f"{folder}/totals", schemas.STATE_TOTALS)
     for batch in each_crawl(open_table(spark, merged, schemas.MERGED).read()):
-        contributions.overwrite(current_rows(contributions.read_or_empty().unionByName(batch)))
+        contributions.overwrite(with_newer_pages(contributions.read_or_empty(), batch, "plaza_num"))
         totals.overwrite(state_totals(contributions.read()))
     return totals.read_or_empty()
 
@@ -108,7 +107,8 @@ def insights_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFram
 
 def crawl_reload_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store revenue by crawl, reload the newest crawl in place, and describe what each crawl holds per plaza."""
-    revenue, stored = Dataset(spark, data_dir).revenue, CrawlTable(spark, scratch_folder(spark, "revenue"), schemas.REVENUE)
+    revenue = Dataset(spark, data_dir).revenue
+    stored = CrawlTable(spark, scratch_folder(spark, "revenue"), schemas.REVENUE)
     stored.append(revenue.read())
     reload_crawl(spark, revenue, stored.name)
     return (

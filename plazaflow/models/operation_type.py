@@ -46,12 +46,10 @@ def _tokens() -> Column:
 def predict_types(revenue: DataFrame) -> DataFrame:
     """One row per plaza with its ``known_type``, unless that holds a digit, and the ``predicted_type``."""
     stated = F.regexp_replace(merged_type(F.col("operation_type")), r"\s+", "")
-    plazas = materialize(
-        latest_facts(revenue, "operation_type", *INPUTS).select(
-            "plaza_num", F.when(~stated.rlike("[0-9]"), stated).alias("known_type"), "held_out", _tokens().alias("tokens")
-        )
-    )
+    facts = latest_facts(revenue, "operation_type", *INPUTS)
     result = ["plaza_num", "known_type", "held_out"]
+    described = facts.withColumns({"known_type": F.when(~stated.rlike("[0-9]"), stated), "tokens": _tokens()})
+    plazas = materialize(described.select(*result, "tokens"))
     training = plazas.where(F.col("known_type").isNotNull() & ~F.col("held_out"))
     if training.isEmpty():
         return plazas.select(*result, F.lit(None).cast("string").alias("predicted_type"))

@@ -24,9 +24,10 @@ def segment_plazas(merged: DataFrame, segments: int = 5) -> DataFrame:
     moments = plazas.agg(*(F.struct(F.avg(F.log(name)), F.stddev_pop(F.log(name))) for name in SIZES)).first()
     point = [(F.log(name) - mean) / (deviation or 1.0) for name, (mean, deviation) in zip(SIZES, moments, strict=True)]
     points = plazas.withColumn("features", array_to_vector(F.array(*point)))
+    k_means = KMeans(k=possible, initSteps=possible, maxIter=100, tol=0.01, predictionCol="segment")
     # A segment can end up empty from an unlucky start; another seed then fills it.
     for seed in SEEDS:
-        model = KMeans(k=possible, seed=seed, initSteps=possible, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
+        model = k_means.setSeed(seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == possible:
             break
     return model.transform(points).drop("features")

@@ -12,8 +12,6 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plazaflow.operators.parsing import spread
-
 MAX_DISTANCE = 2
 SHORT_LENGTH = 40
 PIECES = 12
@@ -24,7 +22,9 @@ def near_texts(probes: DataFrame, targets: DataFrame) -> DataFrame:
 
     Each input has a single column of distinct texts.
     """
-    probes, targets = spread(probes.toDF("probe")), spread(targets.toDF("target"))
+    # A text has hundreds of signatures, so the texts are dealt out more thinly than their own size calls for.
+    tasks = probes.sparkSession.sparkContext.defaultParallelism
+    probes, targets = probes.toDF("probe").repartition(tasks), targets.toDF("target").repartition(tasks)
     probe, target = F.col("probe"), F.col("target")
     signed_probes = _deletions(probes.where(F.length(probe) <= SHORT_LENGTH + MAX_DISTANCE), probe).union(
         _moved_pieces(probes.where(F.length(probe) > SHORT_LENGTH - MAX_DISTANCE), probe, MAX_DISTANCE)

@@ -96,10 +96,15 @@ def cheapest_routes(edges: DataFrame, origins: DataFrame, components: DataFrame)
 
 def _in_regions(edges: DataFrame, components: DataFrame) -> DataFrame:
     """Give each edge a ``block`` of bounded size, keeping edges that lie near each other together."""
-    blocks = max(1, math.ceil(edges.count() / EDGES_PER_BLOCK.get(edges.sparkSession)))
-    placed = edges.join(components.select(F.col("node").alias("a"), "leaders"), "a")
-    ranged = placed.repartitionByRange(blocks, "leaders", "a", "b")
-    return materialize(ranged.select("a", "b", "cost", F.spark_partition_id().alias("block")))
+    spark = edges.sparkSession
+    blocks = math.ceil(edges.count() / EDGES_PER_BLOCK.get(spark))
+    placed = edges.join(components.withColumnRenamed("node", "a"), "a")
+    if blocks > 1:
+        placed, block = placed.repartitionByRange(blocks, "leaders", "a", "b"), F.spark_partition_id()
+    else:
+        # No component has to be cut, so whole ones are dealt out to the cores.
+        block = F.pmod(F.hash("component"), spark.sparkContext.defaultParallelism)
+    return materialize(placed.select("a", "b", "cost", block.alias("block")))
 
 
 def _extend_in_blocks(edges: DataFrame, reached: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """Reduce appended rows to the current ones.
 
-These are aggregations rather than windows: every task first reduces its own rows, so a plaza that is fetched
-all day long sends one row per task into the shuffle.
+Every task first reduces its own rows, so a plaza that is fetched all day long sends one row, or one page, per task
+into the shuffle on its key.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plazaflow.operators.joins import attach
@@ -34,3 +34,13 @@ def newest_page_rows(rows: DataFrame, key: str) -> DataFrame:
     """Per key, all distinct rows of its newest page."""
     newest_pages = newest_row(rows.select(key, *FETCH_ORDER), [key])
     return attach(rows, newest_pages, [key, *FETCH_ORDER], "left_semi").distinct()
+
+
+def with_newer_pages(current: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The ``newest_page_rows`` of both inputs together, where ``current`` is an earlier result.
+
+    Each input is read once. Spark applies the rank limit in every task, before the shuffle.
+    """
+    newest_first = Window.partitionBy(key).orderBy(*map(F.desc, FETCH_ORDER))
+    ranked = current.unionByName(batch.distinct()).withColumn("_rank", F.rank().over(newest_first))
+    return ranked.where(F.col("_rank") == 1).drop("_rank").distinct()

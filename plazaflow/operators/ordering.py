@@ -32,14 +32,14 @@ class Ordering:
     cut_groups: Sequence[int] = ()
 
     @classmethod
-    def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordering":
+    def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_blocks: int = 1) -> "Ordering":
         """Choose the cuts from a random draw of at most about ``MAX_BLOCKS * DRAWS_PER_BLOCK`` places.
 
         Cuts decide only how work is shared; any cuts give the same results. So ``rows`` may be the stored table
         that the rows to order are derived from, as long as it has the same key and order columns.
         """
         count = rows.count()
-        blocks = min(math.ceil(count / ROWS_PER_BLOCK.get(rows.sparkSession)), MAX_BLOCKS)
+        blocks = min(max(math.ceil(count / ROWS_PER_BLOCK.get(rows.sparkSession)), min_blocks), count, MAX_BLOCKS)
         if blocks <= 1:
             return cls(keys, order)
         stride = min(DRAWS_PER_BLOCK, math.ceil(count / blocks))
@@ -126,9 +126,10 @@ def _scan(rows: DataFrame, earlier: WindowSpec, last: Mapping[str, Column], tota
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1, ascending by ``order``. Only rows that fit in one block are sorted in one task.
+    """Number all rows from 1, ascending by ``order``, with every core sorting a share of them.
 
     The rows are read more than once, so they should be stored or materialized.
     """
-    counted = Ordering.fit(rows, [], order).look_back(rows, total={name: F.lit(1)})
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    counted = Ordering.fit(rows, [], order, min_blocks=cores).look_back(rows, total={name: F.lit(1)})
     return counted.withColumn(name, F.col(name) + 1)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out evenly; leave a large one as it is, since its scan already fills the cluster.
+    """Deal the scan of a small table out evenly; leave that of a large one, which already fills the cluster.
 
     Pages compress so well that thousands of them fit in one split, which a single task would have to parse.
     """

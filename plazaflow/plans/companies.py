@@ -32,7 +32,7 @@ _UNACCENTED = "".join(unicodedata.normalize("NFD", character)[0] for character i
 
 def company_key(name: Column) -> Column:
     """What all spellings of a company have in common; empty if the text names none."""
-    plain = F.regexp_replace(F.translate(F.lower(name), _ACCENTED, _UNACCENTED), r"[̀-ͯ']", "")
+    plain = F.regexp_replace(F.translate(F.lower(name), _ACCENTED, _UNACCENTED), r"[\u0300-\u036f']", "")
     words = F.trim(F.regexp_replace(F.replace(plain, F.lit("&"), F.lit(" and ")), r"[^\p{L}\p{M}\p{N}]+", " "))
     return F.replace(F.regexp_replace(words, rf"\Athe |(?: and)?(?:(?:\A| ){_LEGAL_FORM}\b)++\z", ""), F.lit(" "))
 
@@ -64,7 +64,8 @@ def resolve_operators(revenue: DataFrame) -> DataFrame:
         .withColumn("keys", F.col("members.company_key"))
         .select("*", F.posexplode_outer("members").alias("position", "member"))
         .where(F.col("position").eqNullSafe(F.array_position("keys", F.col("member.company_key")) - 1))
-        .select("concessionaire", "plazas", "position", "member.*", F.array_size(F.array_distinct("keys")).alias("size"))
+        .withColumn("size", F.array_size(F.array_distinct("keys")))
+        .select("concessionaire", "plazas", "position", "member.*", "size")
     )
     written_as = F.col("written_as")
     preference = F.struct(-F.col("plazas"), written_as == F.upper(written_as), written_as)

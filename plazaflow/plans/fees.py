@@ -36,10 +36,6 @@ def latest_fee(priced: DataFrame, keys: Sequence[str]) -> DataFrame:
     return newest_row(rows, keys, then_by=[smallest_wins("row_index")]).select(*keys, "fee")
 
 
-def _fee_per_page(priced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return priced.groupBy(*keys, *FETCH_ORDER).agg(F.min_by("fee", "row_index").alias("fee"))
-
-
 def rate_table(fees: DataFrame) -> DataFrame:
     """One row per fee shown, with its amount and the number of single trips that it equals."""
     row = ["page_id", "row_index", "plaza_num", "vehicle_type"]
@@ -77,8 +73,10 @@ def fees_by_state(listing: DataFrame, fees: DataFrame) -> DataFrame:
 def revisions(fees: DataFrame) -> DataFrame:
     """Every page whose single-trip fee for a vehicle type differs from that on the plaza's page before."""
     series = ["plaza_num", "vehicle_type"]
+    first_row = (F.min_by(name, "row_index").alias(name) for name in ("fetched_at", "fee"))
+    observations = single_fees(fees).groupBy(*series, "page_id").agg(*first_row)
     compared = Ordering.fit(fees, series, FETCH_ORDER).look_back(
-        _fee_per_page(single_fees(fees), series), last={"old_fee": F.col("fee"), "old_at": F.col("fetched_at")}
+        observations, last={"old_fee": F.col("fee"), "old_at": F.col("fetched_at")}
     )
     return compared.where(F.col("fee") != F.col("old_fee")).select(
         *series,
@@ -152,7 +150,8 @@ def estimate_takings(revenue: DataFrame, fees: DataFrame) -> DataFrame:
     """
     traffic = whole_number(F.col("traffic_pcu_day")).alias("traffic")
     readings = revenue.select("plaza_num", *FETCH_ORDER, traffic, F.lit(True).alias("is_reading"))
-    prices = _fee_per_page(car_fees(fees), ["plaza_num"]).withColumn("is_reading", F.lit(False))
+    pages = car_fees(fees).groupBy("plaza_num", *FETCH_ORDER)
+    prices = pages.agg(F.min_by("fee", "row_index").alias("fee"), F.lit(False).alias("is_reading"))
     timeline = materialize(readings.distinct().unionByName(prices, allowMissingColumns=True))
     known = Ordering.fit(timeline, ["plaza_num"], ["fetched_at", "is_reading", "page_id"]).look_back(
         timeline, last={"fee_page_id": F.when(~F.col("is_reading"), F.col("page_id")), "car_fee": F.col("fee")}

@@ -59,11 +59,13 @@ def check_responses(responses: DataFrame) -> DataFrame:
 
 
 def grid_rows(responses: DataFrame) -> DataFrame:
-    """Every grid row with its ``cells`` and plaza number, and the ``reason`` if it cannot be loaded.
-
-    Copies of a response are not removed here, so this also works on a stream.
-    """
+    """The position and text of every grid row, once per delivery of its response."""
     rows = F.posexplode(_spans(F.col("grid"), ROW_TAG)).alias("row_pos", "row_text")
+    return open_responses(responses).select("response_id", "crawl_id", "fetched_at", rows)
+
+
+def _judged(rows: DataFrame) -> DataFrame:
+    """Add to ``grid_rows`` their ``cells`` and plaza number, and the ``reason`` if a row cannot be loaded."""
     cell_count = F.array_size("cells")
     reason = (
         F.when(cell_count == 0, "no_cells")
@@ -73,9 +75,7 @@ def grid_rows(responses: DataFrame) -> DataFrame:
         .when(F.col("toll_plaza_num").isNull(), "number_too_large")
     )
     return (
-        open_responses(responses)
-        .select("response_id", "crawl_id", "fetched_at", rows)
-        .transform(with_computed, "cells", _spans(F.col("row_text"), CELL_TAG))
+        rows.transform(with_computed, "cells", _spans(F.col("row_text"), CELL_TAG))
         .transform(with_computed, "digits", first_digit_run(_cell("link")))
         .withColumn("toll_plaza_num", digits_value(F.col("digits")))
         .withColumn("reason", reason)
@@ -86,10 +86,9 @@ def _cell(name: str) -> Column:
     return F.get("cells", GRID_CELLS.index(name))
 
 
-def sightings(responses: DataFrame) -> DataFrame:
-    """The loadable grid rows under their column names, with the time they were seen. Works on a stream."""
-    loadable = grid_rows(responses).where(F.col("reason").isNull())
-    return loadable.select(
+def _loadable(rows: DataFrame) -> DataFrame:
+    accepted = _judged(rows).where(F.col("reason").isNull())
+    return accepted.select(
         "response_id",
         "row_pos",
         "crawl_id",
@@ -100,14 +99,22 @@ def sightings(responses: DataFrame) -> DataFrame:
     )
 
 
+def sightings(responses: DataFrame) -> DataFrame:
+    """The loadable grid rows with the time they were seen. Copies stay, so this needs no shuffle and suits a stream."""
+    return _loadable(grid_rows(responses))
+
+
 def listed_plazas(responses: DataFrame) -> DataFrame:
-    """One row per loadable grid row of each response. Cell texts stay exactly as the site sent them."""
-    return sightings(responses.dropDuplicates(["response_id"])).drop("fetched_at")
+    """One row per loadable grid row of each response. Cell texts stay exactly as the site sent them.
+
+    Copies are dropped row by row, which also deals the rows of a very long response out before their cells are read.
+    """
+    return _loadable(grid_rows(responses).distinct()).drop("fetched_at")
 
 
 def rejected_rows(responses: DataFrame) -> DataFrame:
     """The grid rows that ``listed_plazas`` leaves out, each with its text and the reason."""
-    rejected = grid_rows(responses).where(F.col("reason").isNotNull())
+    rejected = _judged(grid_rows(responses)).where(F.col("reason").isNotNull())
     cell_count = F.array_size("cells").alias("cell_count")
     return rejected.select("response_id", "row_pos", cell_count, "reason", "row_text").distinct()
 

@@ -12,16 +12,20 @@ from plazaflow.sources.scratch import materialize
 
 
 def match_folded_names(listing: DataFrame, revenue: DataFrame) -> DataFrame:
-    """Pair pages with listing entries of the same number whose names are equal once folded."""
+    """Pair pages with listing entries of the same number whose names are equal once folded.
+
+    A name is folded once per plaza, not once per page.
+    """
     entries = (
         listing.select(F.col("toll_plaza_num").alias("plaza_num"), "toll_plaza_name", "state_name")
         .dropna(subset=["toll_plaza_name"])
         .distinct()
         .withColumn("folded_name", folded_name(F.col("toll_plaza_name")))
     )
-    pages = revenue.select("page_id", "plaza_num", "plaza_name").distinct()
-    folded_pages = pages.withColumn("folded_name", folded_name(F.col("plaza_name")))
-    return attach(folded_pages, entries, ["plaza_num", "folded_name"]).select(
+    plaza = ["plaza_num", "plaza_name"]
+    names = revenue.select(*plaza).distinct().withColumn("folded_name", folded_name(F.col("plaza_name")))
+    matches = attach(entries, names, ["plaza_num", "folded_name"])
+    return attach(revenue.select("page_id", *plaza).distinct(), matches, plaza).select(
         "page_id",
         "toll_plaza_name",
         "state_name",

@@ -1,12 +1,13 @@
 """From landed detail pages to revenue rows, fee rows and quarantined pages.
 
 A page has a heading that names the plaza, a table of fees and a table of labelled facts. Pages are parsed in the
-task that scans them, and copies are dropped afterwards, so only what a result needs of a page is shuffled.
+task that scans them, and copies are dropped afterwards, so only what a result needs of a page is shuffled. The
+large expressions take a second to build, so they are built once and not again for every crawl or batch.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from plazaflow.functions import html, plazas, sheets
 from plazaflow.functions.dates import DATE_TOKEN_ANY_SCRIPT
-from plazaflow.functions.numbers import first_digit_run
+from plazaflow.functions.numbers import first_digit_run, without_thousands_separators
 from plazaflow.functions.text import first_match
 from plazaflow.operators.parsing import spread
 from plazaflow.sources import schemas
@@ -38,6 +39,8 @@ TRAFFIC_LABEL = "Traffic (PCU/day)"
 TARGET_TRAFFIC_LABEL = "Target Traffic (PCU/day)"
 CONTACT_LABEL = "Name / Contact Details of Incharge"
 
+TableReader = Callable[[Column], Column]
+
 
 def _as_shown(value: Column) -> Column:
     return value
@@ -58,18 +61,23 @@ class Fact:
     label: str
     keep: Callable[[Column], Column] = _as_shown
     required: bool = False
+    is_figure: bool = False
+
+    def value(self, fact_table: Column, strip_thousands: bool = False) -> Column:
+        shown = sheets.value_beside(fact_table, self.label)
+        return self.keep(without_thousands_separators(shown) if strip_thousands and self.is_figure else shown)
 
 
 FACTS = {
     "date_of_fee_notification": Fact("Date of fee notification", _first_date, required=True),
     "commercial_operation_data": Fact("Commercial Operation Data"),
     "fee_rule": Fact("Fee Rule", first_digit_run, required=True),
-    "capital_cost_cr": Fact("Capital Cost of Project (in Rs. Cr.)"),
-    "cumulative_toll_revenue_cr": Fact(REVENUE_LABEL, first_digit_run, required=True),
+    "capital_cost_cr": Fact("Capital Cost of Project (in Rs. Cr.)", is_figure=True),
+    "cumulative_toll_revenue_cr": Fact(REVENUE_LABEL, first_digit_run, required=True, is_figure=True),
     "concessions_period": Fact("Concessions Period"),
-    "design_capacity_pcu": Fact("Design Capacity (PCU)"),
-    "traffic_pcu_day": Fact(TRAFFIC_LABEL, first_digit_run, required=True),
-    "target_traffic_pcu_day": Fact(TARGET_TRAFFIC_LABEL, first_digit_run, required=True),
+    "design_capacity_pcu": Fact("Design Capacity (PCU)", is_figure=True),
+    "traffic_pcu_day": Fact(TRAFFIC_LABEL, first_digit_run, required=True, is_figure=True),
+    "target_traffic_pcu_day": Fact(TARGET_TRAFFIC_LABEL, first_digit_run, required=True, is_figure=True),
     "concessionaire": Fact("Name of Concessionaire / OMT Contractor"),
     "contact_name": Fact(CONTACT_LABEL, _before_slash, required=True),
     "contact_phone": Fact(CONTACT_LABEL, first_digit_run, required=True),
@@ -81,29 +89,33 @@ def strict_tables(markup: Column) -> Column:
     return F.transform(html.elements(markup, "table", TABLE_CLASS), html.table_sheet)
 
 
-def parse_pages(pages: DataFrame, read_tables: Callable[[Column], Column] = strict_tables) -> DataFrame:
-    """Add to every fetch its ``plaza_num``, its ``heading`` and its information ``tables`` as sheets.
+def open_pages(pages: DataFrame) -> DataFrame:
+    """Add to every fetch the ``plaza_num`` in its address, its ``markup`` without comments, and its ``heading``."""
+    return spread(pages).withColumn("markup", html.without_comments(F.col("html"))).withColumns(_number_and_heading())
 
-    ``fee_table`` and ``fact_table`` are the first two of those, without rows if the page lacks them. ``markup`` is the
-    page without comments. Only the columns that a caller goes on to use are computed.
-    """
-    markup = F.col("markup")
+
+@cache
+def _number_and_heading() -> dict[str, Column]:
     before_heading = [html.opening_tag(html.ANY_NAME, HEADING_CLASS), html.opening_tag("p")]
-    contents = {
+    return {
         "plaza_num": plazas.plaza_number(F.col("url")),
-        "heading": html.inner_text(html.element_after(markup, before_heading, HEADING_TAG)),
-        "tables": read_tables(markup),
+        "heading": html.inner_text(html.element_after(F.col("markup"), before_heading, HEADING_TAG)),
     }
-    return (
-        spread(pages)
-        .withColumn("markup", html.without_comments(F.col("html")))
-        .withColumns(contents)
-        .withColumns({"fee_table": _table(FEE_TABLE), "fact_table": _table(FACT_TABLE)})
-    )
 
 
-def _table(position: int) -> Column:
-    return F.coalesce(F.get("tables", position), F.lit(""))
+def parse_pages(pages: DataFrame, read_tables: TableReader = strict_tables) -> DataFrame:
+    """Add to ``open_pages`` the information ``tables`` as sheets. Only what a caller goes on to use is computed.
+
+    ``fee_table`` and ``fact_table`` are the first two of them, without rows if the page lacks them.
+    """
+    positions = {"fee_table": FEE_TABLE, "fact_table": FACT_TABLE}
+    named = {name: F.coalesce(F.get("tables", position), F.lit("")) for name, position in positions.items()}
+    return open_pages(pages).withColumn("tables", _tables(read_tables)).withColumns(named)
+
+
+@cache
+def _tables(read_tables: TableReader) -> Column:
+    return read_tables(F.col("markup"))
 
 
 def per_page(parsed: DataFrame, *columns: Column | str) -> DataFrame:
@@ -118,25 +130,33 @@ def with_identity(parsed: DataFrame) -> DataFrame:
     return typed.withColumn("plaza_name", plazas.plaza_name(heading, F.col("operation_type")))
 
 
-def judge_pages(pages: DataFrame, read_tables: Callable[[Column], Column] = strict_tables) -> DataFrame:
+def judge_pages(pages: DataFrame, read_tables: TableReader = strict_tables, strip_thousands: bool = False) -> DataFrame:
     """One row per page with all that the load keeps of it, and the ``reason`` if it cannot be loaded.
 
-    ``revenue_rows``, ``fee_rows`` and ``rejected_pages`` divide this among the three tables.
+    ``revenue_rows``, ``fee_rows`` and ``rejected_pages`` divide this among the three tables. A figure such as
+    ``16,250`` is cut at its comma, unless ``strip_thousands`` is set.
     """
-    fact_table = F.col("fact_table")
+    identity = ("crawl_id", "fetched_at", "url", "plaza_num", "plaza_name", "operation_type")
+    parsed = with_identity(parse_pages(pages, read_tables))
+    return per_page(parsed, *identity, *_fact_values(strip_thousands), "fee_table", _reason().alias("reason"))
+
+
+@cache
+def _fact_values(strip_thousands: bool) -> tuple[Column, ...]:
+    return tuple(fact.value(F.col("fact_table"), strip_thousands).alias(name) for name, fact in FACTS.items())
+
+
+@cache
+def _reason() -> Column:
     required = sorted({fact.label for fact in FACTS.values() if fact.required})
-    reason = (
+    return (
         F.when(F.col("plaza_num").isNull(), "no_id")
         .when(F.col("heading").isNull(), "no_heading")
         .when(~sheets.has_values(sheets.below_header(F.col("fee_table"))), "no_fee_table")
-        .when(~reduce(and_, (sheets.has_label(fact_table, label) for label in required)), "missing_label")
+        .when(~reduce(and_, (sheets.has_label(F.col("fact_table"), label) for label in required)), "missing_label")
         .when(F.col("operation_type").isNull(), "no_type")
         .when(F.col("plaza_name").isNull(), "no_name")
     )
-    facts = (fact.keep(sheets.value_beside(fact_table, fact.label)).alias(name) for name, fact in FACTS.items())
-    identity = ("crawl_id", "fetched_at", "url", "plaza_num", "plaza_name", "operation_type")
-    parsed = with_identity(parse_pages(pages, read_tables))
-    return per_page(parsed, *identity, *facts, "fee_table", reason.alias("reason"))
 
 
 def revenue_rows(judged: DataFrame) -> DataFrame:
@@ -174,7 +194,7 @@ def rejected_pages(judged: DataFrame) -> DataFrame:
 
 def identify_pages(pages: DataFrame) -> DataFrame:
     """Per page, the plaza number in its address and what its heading says."""
-    return with_identity(per_page(parse_pages(pages), "plaza_num", "heading"))
+    return per_page(with_identity(open_pages(pages)), "plaza_num", "heading", "operation_type", "plaza_name")
 
 
 def all_cells(pages: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plazaflow.operators.graphs import connected_components
 from plazaflow.operators.joins import attach
-from plazaflow.operators.newest import FETCH_ORDER, newest_row
+from plazaflow.operators.newest import FETCH_ORDER, newest_page_rows, newest_row
 from plazaflow.plans.fees import CAR
 from plazaflow.sources.dataset import Dataset
 from plazaflow.sources.scratch import materialize
@@ -26,12 +26,16 @@ def profiles(listing: DataFrame, revenue: DataFrame, fees: DataFrame) -> DataFra
     facts = newest_row(revenue.select("plaza_num", *FETCH_ORDER, *PROFILE_FACTS), ["plaza_num"]).select(
         "plaza_num", F.col("fetched_at").alias("facts_at"), *PROFILE_FACTS
     )
-    pages = fees.groupBy("plaza_num", *FETCH_ORDER).agg(
-        F.countDistinct("row_index").alias("fee_rows"),
-        F.min_by("single_fee", F.when(F.col("vehicle_type") == CAR, F.col("row_index"))).alias("car_fee"),
-    )
-    schedules = newest_row(pages, ["plaza_num"]).select(
-        "plaza_num", F.col("fetched_at").alias("fees_at"), "fee_rows", "car_fee"
+    outline = fees.select("plaza_num", *FETCH_ORDER, "row_index", "vehicle_type", "single_fee")
+    car_row = F.when(F.col("vehicle_type") == CAR, F.col("row_index"))
+    schedules = (
+        newest_page_rows(outline, "plaza_num")
+        .groupBy("plaza_num")
+        .agg(
+            F.max("fetched_at").alias("fees_at"),
+            F.count("*").alias("fee_rows"),
+            F.min_by("single_fee", car_row).alias("car_fee"),
+        )
     )
     joined = entries.join(facts, "plaza_num", "left").join(schedules, "plaza_num", "left")
     return joined.fillna(0, ["fee_rows"]).withColumnRenamed("plaza_num", "toll_plaza_num")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from plazaflow.functions import html, sheets
 from plazaflow.functions.text import all_groups, first_group, once
-from plazaflow.plans.pages import FACT_TABLE, FEE_HEADERS, FEE_TABLE, TABLE_CLASS, judge_pages, parse_pages
+from plazaflow.plans.pages import FACT_TABLE, FEE_HEADERS, FEE_TABLE, TABLE_CLASS, judge_pages, open_pages
 from plazaflow.sources.dataset import Dataset
+from plazaflow.sources.scratch import materialize
 
 # The HTML standard's limits on spans.
 MAX_COLSPAN, MAX_ROWSPAN = 1000, 65534
@@ -81,9 +82,12 @@ def forgiving_sheet(table: Column) -> Column:
     return html.visible_text(sheets.join_rows(F.transform(grid, as_text)))
 
 
-def _ends_inside_row(table: Column) -> Column:
+def _breaks_off_in_row(markup: Column, table: Column) -> Column:
+    """Whether the page ends inside the table's last row: nothing closes that row or an element around it."""
     last_row = F.try_element_at(_loose_elements(table, "tr"), F.lit(-1))
-    return ~table.rlike(html.closing_tag("table")) & ~last_row.rlike(html.closing_tag("tr"))
+    closed_after_cell = rf"{html.closing_tag(html.CELL)}\s*+{html.closing_tag(html.ANY_NAME)}"
+    row_end = f"{html.closing_tag('tr|tbody|table|body|html')}|{closed_after_cell}"
+    return markup.endswith(table) & ~last_row.rlike(row_end)
 
 
 def forgiving_tables(markup: Column) -> Column:
@@ -91,7 +95,7 @@ def forgiving_tables(markup: Column) -> Column:
 
     def whole_rows(table: Column) -> Column:
         def trimmed(sheet: Column) -> Column:
-            return F.when(_ends_inside_row(table), sheets.without_last_row(sheet)).otherwise(sheet)
+            return F.when(_breaks_off_in_row(markup, table), sheets.without_last_row(sheet)).otherwise(sheet)
 
         return once(forgiving_sheet(table), trimmed)
 
@@ -99,8 +103,9 @@ def forgiving_tables(markup: Column) -> Column:
 
 
 def rejudge_pages(pages: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """Judge the quarantined pages again, by the same rules but on their ``forgiving_tables``."""
-    return judge_pages(pages.join(quarantine, "page_id", "left_semi"), forgiving_tables)
+    """Judge the pages quarantined for their tables again, by the same rules but on their ``forgiving_tables``."""
+    for_their_tables = quarantine.where(F.col("reason").isin("no_fee_table", "missing_label"))
+    return judge_pages(materialize(pages.join(for_their_tables, "page_id", "left_semi")), forgiving_tables)
 
 
 def recover_rows(pages: DataFrame) -> DataFrame:
@@ -114,7 +119,12 @@ def recover_rows(pages: DataFrame) -> DataFrame:
 
     def if_damaged(table: Column, position: Column) -> Column:
         def described(defects: Column) -> Column:
-            details = F.struct(position.alias("table_pos"), defects.alias("defects"), table.alias("table"))
+            details = F.struct(
+                position.alias("table_pos"),
+                defects.alias("defects"),
+                table.alias("table"),
+                _breaks_off_in_row(F.col("markup"), table).alias("breaks_off_in_row"),
+            )
             return F.when(defects != "", details)
 
         return once(_defects(table), described)
@@ -124,7 +134,7 @@ def recover_rows(pages: DataFrame) -> DataFrame:
     table = F.col("table")
     is_closed = ~F.col("defects").contains("cut_off")
     tables = (
-        parse_pages(pages)
+        open_pages(pages)
         .select("page_id", "crawl_id", "plaza_num", F.inline(damaged))
         .dropDuplicates(["page_id", "table_pos"])
         .select(
@@ -132,7 +142,7 @@ def recover_rows(pages: DataFrame) -> DataFrame:
             "defects",
             sheets.rows_of(forgiving_sheet(table)).alias("rows"),
             F.when(is_closed, sheets.rows_of(html.table_sheet(table))).alias("strict_rows"),
-            _ends_inside_row(table).alias("ends_inside_row"),
+            "breaks_off_in_row",
         )
         .withColumn("header", sheets.cells_of(F.get("rows", 0)))
     )
@@ -160,7 +170,7 @@ def recover_rows(pages: DataFrame) -> DataFrame:
         F.array_join("cells", " | ").alias("row_text"),
         "defects",
         (~F.array_contains("strict_rows", row).eqNullSafe(True)).alias("is_recovered"),
-        (F.col("ends_inside_row") & (F.col("row_pos") == F.array_size("rows") - 1)).alias("is_cut"),
+        (F.col("breaks_off_in_row") & (F.col("row_pos") == F.array_size("rows") - 1)).alias("is_cut"),
     )
 
 

@@ -154,7 +154,8 @@ def typed_dates(revenue: DataFrame) -> DataFrame:
 
 def concession_calendar(revenue: DataFrame) -> DataFrame:
     """Per year and type, the concessions that run, start and end, going by each plaza's newest page."""
-    latest = newest_row(revenue.select("plaza_num", *FETCH_ORDER, "operation_type", "concessions_period"), ["plaza_num"])
+    fetches = revenue.select("plaza_num", *FETCH_ORDER, "operation_type", "concessions_period")
+    latest = newest_row(fetches, ["plaza_num"])
     years = F.transform(_period_tokens(), lambda token: F.substring(token, -4, 4).cast("int"))
     terms = latest.groupBy(merged_type(F.col("operation_type")).alias("operation_type"), years.alias("years")).count()
     year, first, last, count = F.col("calendar_year"), F.get("years", 0), F.get("years", 1), F.col("count")

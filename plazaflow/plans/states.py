@@ -99,7 +99,8 @@ def top_plazas(merged: DataFrame, ranks: int = 10) -> DataFrame:
         .select("state_name", "plaza_num", "latest.*")
         .where(F.col(REVENUE) > 0)
     )
-    ranked = earning.withColumn("revenue_rank", F.rank().over(Window.partitionBy("state_name").orderBy(F.desc(REVENUE))))
+    best_first = Window.partitionBy("state_name").orderBy(F.desc(REVENUE))
+    ranked = earning.withColumn("revenue_rank", F.rank().over(best_first))
     state_revenue = earning.groupBy("state_name").agg(F.sum(REVENUE).alias("state_revenue"))
     top = attach(ranked.where(F.col("revenue_rank") <= ranks), state_revenue, ["state_name"])
     return top.withColumn("state_share", ratio(REVENUE, "state_revenue")).drop("state_revenue")

@@ -7,18 +7,19 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql.types import LongType, StructType
 
-from plazaflow.errors import JobError
-from plazaflow.sources.scratch import is_single_process
+from plazaflow.errors import JobError, WriteError
+from plazaflow.sources.scratch import is_single_process, materialize, workspace
 from plazaflow.sources.tables import Table, conform
 
 # SQLSTATE codes for "no such table" (ODBC and MySQL, PostgreSQL, Derby, DB2, SQL Server) and "database dropped".
 _NO_SUCH_TABLE = ("42S02", "42P01", "42X05", "42704", "S0002")
 _DATABASE_DROPPED = "08006"
 
+OVERWRITE_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -45,24 +46,52 @@ class JdbcTable(Table):
 
     def exists(self) -> bool:
         try:
-            return bool(self._reader().load().columns)
+            return bool(self.stored_columns())
         except Py4JJavaError as error:
             if _sql_state(error) in _NO_SUCH_TABLE or "no such table" in str(error.java_exception):
                 return False
             raise
 
+    def stored_columns(self) -> list[str]:
+        return self._reader().load(dbtable=self.name).columns
+
+    def count(self) -> int:
+        """The number of rows, counted by the database."""
+        return int(self._aggregate("COUNT(*)")[0])
+
     def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(**self._options, dbtable=self.name)
+        return self.spark.read.format("jdbc").options(**self._options)
+
+    def _aggregate(self, *aggregates: str) -> Row:
+        """Have the database compute SQL aggregates. Spark would fetch all rows for them, over one connection."""
+        columns = ", ".join(f"{aggregate} AS value_{position}" for position, aggregate in enumerate(aggregates))
+        return self._reader().load(query=f"SELECT {columns} FROM {self.name}").first()
 
     def _load(self, schema: StructType | None) -> DataFrame:
-        rows = self._reader().load()
-        key = next((column.name for column in rows.schema if column.dataType == LongType()), None)
-        low, high = rows.agg(F.min(key), F.max(key)).first() if key else (None, None)
-        if low != high:
-            rows = self._reader().options(partitionColumn=key, lowerBound=low, upperBound=high).load()
+        rows = self._reader().load(dbtable=self.name)
+        if key := next((column.name for column in rows.schema if column.dataType == LongType()), None):
+            dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self._options["url"])
+            low, high = self._aggregate(*(f"{bound}({dialect.quoteIdentifier(key)})" for bound in ("MIN", "MAX")))
+            if low != high:
+                rows = self._reader().load(dbtable=self.name, partitionColumn=key, lowerBound=low, upperBound=high)
         return conform(rows, schema) if schema else rows
 
     def _save(self, rows: DataFrame, mode: str) -> None:
+        """Write the rows and check their number.
+
+        They are computed first, by the whole cluster, so the old ones stay if that fails. A task whose executor is
+        lost just after its commit runs again and doubles its rows; an overwrite then starts over.
+        """
+        with workspace(self.spark) as space:
+            rows = materialize(rows, under=space)
+            expected = rows.count() + (self.count() if mode == "append" and self.exists() else 0)
+            for _ in range(OVERWRITE_ATTEMPTS if mode == "overwrite" else 1):
+                self._send(rows, mode)
+                if (stored := self.count()) == expected:
+                    return
+        raise WriteError(f"table {self.name} holds {stored} rows after the write, and should hold {expected}")
+
+    def _send(self, rows: DataFrame, mode: str) -> None:
         rows.write.format("jdbc").options(**self._options, dbtable=self.name).mode(mode).save()
 
 

@@ -3,12 +3,14 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from plazaflow.errors import JobError
-from plazaflow.sources.files import Location
+from plazaflow.sources.files import Location, OwnFolder
 from plazaflow.sources.tables import ParquetTable, Table, read_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -29,13 +31,27 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    return Location(spark, shared_folder(spark)).new_folder(f"plazaflow-{purpose}-{uuid.uuid4().hex}")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under the shared folder. It is removed when the application ends."""
-    folder = Location(spark, shared_folder(spark)).new_folder(f"plazaflow-{purpose}-{uuid.uuid4().hex}")
+    folder = _new_folder(spark, purpose)
     folder.remove_at_exit()
     return folder.path
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[str]:
+    """A new folder under the shared folder that is removed on leaving, for steps that no result refers to."""
+    folder = _new_folder(spark, "work")
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def scratch_table(spark: SparkSession, purpose: str, schema: StructType | None = None) -> ParquetTable:
     """A parquet table in scratch space that doesn't exist yet."""
     return ParquetTable(spark, f"{scratch_folder(spark, purpose)}/rows", schema)
@@ -48,13 +64,13 @@ def working_copy(table: Table) -> ParquetTable:
     return copy
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute the rows once into a scratch table, and read them from there.
+def materialize(rows: DataFrame, *partition_by: str, under: str | None = None) -> DataFrame:
+    """Compute the rows once into a scratch table, optionally ``under`` a workspace, and read them from there.
 
     This cuts the lineage. Unlike a checkpoint, the table is columnar and has a true size, so later steps read
     only what they use and choose their joins on facts.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    path = f"{under or scratch_folder(spark, 'step')}/{uuid.uuid4().hex}"
     rows.write.partitionBy(*partition_by).parquet(path)
     return read_parquet(spark, [path], rows.schema)

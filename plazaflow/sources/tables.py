@@ -21,6 +21,8 @@ def literal_column(name: str) -> Column:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the declared columns, in order and typed; one that the rows lack is null."""
+    if rows.schema.simpleString() == schema.simpleString():
+        return rows
     present = {name.lower() for name in rows.columns}
     return rows.select(
         *(
@@ -34,7 +36,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    return spark.range(0).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*").limit(0)
+    columns = spark.range(0).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*")
+    return columns.limit(0)
 
 
 class Table(ABC):
@@ -57,12 +60,16 @@ class Table(ABC):
     def _save(self, rows: DataFrame, mode: str) -> None:
         """Write in mode ``overwrite`` or ``append``, creating the table if it is missing."""
 
+    def stored_columns(self) -> list[str]:
+        """The columns that an existing table really has, whatever its declared schema says."""
+        return self._load(None).columns
+
     def require(self, columns: Iterable[str] = ()) -> None:
         """Fail, naming what is missing, unless the table exists and really stores these columns."""
         if not self.exists():
             raise MissingTableError(f"table {self.name} does not exist")
         if columns:
-            stored = {name.lower() for name in self._load(None).columns}
+            stored = {name.lower() for name in self.stored_columns()}
             if missing := [name for name in columns if name.lower() not in stored]:
                 raise MissingColumnsError(f"table {self.name} lacks the columns {', '.join(missing)}")
 

@@ -4,6 +4,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from plazaflow.errors import JobError, MissingTableError
 from plazaflow.sources.files import Location
-from plazaflow.sources.scratch import scratch_folder
+from plazaflow.sources.scratch import is_single_process, scratch_folder
 from plazaflow.sources.tables import ParquetTable
 from plazaflow.sources.versioned import BatchLog, UpsertLog
 
@@ -64,11 +65,22 @@ def start(rows: DataFrame, handle: Callable[[DataFrame, int], None], folder: str
         raise JobError(f"{folder} holds files but no checkpoint; batch numbers would start again and collide")
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/{CHECKPOINT}")
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
-    unset = [key for key in STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
+    with _state_store_defaults(spark):
+        return writer.foreachBatch(handle).start()
+
+
+@contextmanager
+def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in unset settings while a stream starts. It copies them, and the session stays as it was."""
+    defaults = dict(STATE_STORE_DEFAULTS)
+    if is_single_process(spark):
+        # Every shuffle partition gets a store of its own, and adaptive execution cannot merge those.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     try:
         for key in unset:
-            spark.conf.set(key, STATE_STORE_DEFAULTS[key])
-        return writer.foreachBatch(handle).start()
+            spark.conf.set(key, defaults[key])
+        yield
     finally:
         for key in unset:
             spark.conf.unset(key)
@@ -81,30 +93,27 @@ def caught_up(job: Callable[[SparkSession, str, str], StreamingQuery], source: P
     return UpsertLog(source.spark, f"{folder}/{CURRENT}").read()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows at hand for several writes. The lineage stays, so a lost executor costs only a recomputation."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+class History:
+    """What the batches before this one wrote about its pages."""
 
+    def __init__(self, batch: DataFrame, batch_id: int):
+        self._batch = batch
+        self._batch_id = batch_id
 
-def within_pages_of(batch: DataFrame) -> Column:
-    """A filter to the batch's range of page ids.
+    def rows(self, log: BatchLog) -> DataFrame:
+        """A log's earlier rows within the batch's range of page ids.
 
-    Ids rise with time, so on a stored table this skips nearly all files of earlier crawls by their statistics.
-    """
-    low, high = batch.agg(F.min("page_id"), F.max("page_id")).first()
-    return F.col("page_id").between(low, high)
-
-
-def first_arrivals(batch: DataFrame, batch_id: int, logs: Sequence[BatchLog], key: Sequence[str]) -> DataFrame:
-    """One row per ``key`` of a batch, except for keys that an earlier batch wrote to any of the logs."""
-    fresh = batch.dropDuplicates(list(key))
-    if batch_id == 0:
-        return fresh
-    nearby = within_pages_of(batch)
-    for log in logs:
-        fresh = fresh.join(log.read(before=batch_id).where(nearby).select(*key), list(key), "left_anti")
-    return fresh
+        Ids rise with time, so this skips nearly all files of earlier crawls by their statistics.
+        """
+        earlier = log.read(before=self._batch_id)
+        return earlier.where(self._within_range) if self._batch_id > 0 else earlier
+
+    def unseen(self, rows: DataFrame, *logs: BatchLog, key: Sequence[str] = ("page_id",)) -> DataFrame:
+        """The rows whose ``key`` no earlier batch wrote to any of the logs."""
+        for log in logs if self._batch_id > 0 else ():
+            rows = rows.join(self.rows(log).select(*key), list(key), "left_anti")
+        return rows
+
+    @cached_property
+    def _within_range(self) -> Column:
+        return F.col("page_id").between(*self._batch.agg(F.min("page_id"), F.max("page_id")).first())

@@ -4,7 +4,9 @@ Neither monitor shuffles page contents. Each batch's new fetches are logged, sum
 published rows that they touch are rebuilt from those sums.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +15,7 @@ from plazaflow.functions.numbers import ratio
 from plazaflow.sources import schemas
 from plazaflow.sources.dataset import Dataset
 from plazaflow.sources.versioned import BatchLog, UpsertLog
-from plazaflow.streaming.batches import CATCH_UP, CURRENT, Pace, caught_up, first_arrivals, read_stream, start
+from plazaflow.streaming.batches import CATCH_UP, CURRENT, History, Pace, caught_up, read_stream, start
 
 HTTP_OK = 200
 LATE_AFTER_SECONDS = 3600
@@ -78,14 +80,23 @@ def bursts(spans: DataFrame) -> DataFrame:
     return _fused(slots.withColumn("group", F.count_if("follows_gap").over(by_time)))
 
 
-def _monitor(fetches, summarize, report, key, folder, pace, keep=None) -> StreamingQuery:
+def _monitor(
+    fetches: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    report: Callable[[DataFrame], DataFrame],
+    key: Sequence[str],
+    folder: str,
+    pace: Pace,
+    keep: Column | None = None,
+) -> StreamingQuery:
+    """Publish ``report`` of the summaries of every ``key`` for which a batch brings new fetches."""
     spark = fetches.sparkSession
     seen = BatchLog(spark, f"{folder}/fetches", fetches.schema)
     summaries = BatchLog(spark, f"{folder}/summaries", summarize(fetches).schema)
     published = UpsertLog(spark, f"{folder}/{CURRENT}")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        seen.append(first_arrivals(batch, batch_id, [seen], ["page_id"]), batch_id)
+        seen.append(History(batch, batch_id).unseen(batch.distinct(), seen), batch_id)
         summaries.append(summarize(seen.read_batch(batch_id)), batch_id)
         new = summaries.read_batch(batch_id)
         touched = summaries.read(before=batch_id).join(new, list(key), "left_semi").unionByName(new)

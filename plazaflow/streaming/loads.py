@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plazaflow.operators.joins import stacked
-from plazaflow.plans.merge import merge, same_plaza
+from plazaflow.plans.merge import merge
 from plazaflow.plans.pages import fee_rows, judge_pages, rejected_pages, revenue_rows
 from plazaflow.sources import schemas
 from plazaflow.sources.addresses import Address, open_table
 from plazaflow.sources.dataset import Dataset
 from plazaflow.sources.schemas import LONG, TEXT, TIME, declare
-from plazaflow.sources.scratch import scratch_folder
+from plazaflow.sources.scratch import materialize, scratch_folder, workspace
 from plazaflow.sources.versioned import BatchLog
-from plazaflow.streaming.batches import CATCH_UP, Pace, cached, first_arrivals, read_stream, start, within_pages_of
+from plazaflow.streaming.batches import CATCH_UP, History, Pace, read_stream, start
 
 _FEE_HALF = {
     "page_id": LONG,
@@ -40,8 +40,9 @@ def stream_details(spark: SparkSession, pages: str, folder: str, pace: Pace = CA
     logs = DetailLogs(spark, folder)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(judge_pages(batch)) as judged:
-            fresh = first_arrivals(judged, batch_id, [logs.revenue, logs.quarantine], ["page_id"])
+        with workspace(spark) as space:
+            judged = materialize(judge_pages(batch), under=space)
+            fresh = History(judged, batch_id).unseen(judged, logs.revenue, logs.quarantine)
             logs.fees.append(fee_rows(fresh), batch_id)
             logs.revenue.append(revenue_rows(fresh), batch_id)
             logs.quarantine.append(rejected_pages(fresh), batch_id)
@@ -64,10 +65,11 @@ def stream_merged(
     logs, listing = MergeLogs(spark, folder), open_table(spark, listing, schemas.LISTING)
 
     def pair(batch: DataFrame, batch_id: int) -> None:
-        listed = listing.read()
-        with cached(first_arrivals(batch, batch_id, [logs.merged, logs.unmatched], ["page_id"])) as fresh:
-            logs.merged.append(merge(listed, fresh), batch_id)
-            logs.unmatched.append(fresh.join(listed, same_plaza(), "left_anti"), batch_id)
+        history, both = History(batch, batch_id), (logs.merged, logs.unmatched)
+        logs.merged.append(merge(listing.read(), history.unseen(batch.distinct(), *both)), batch_id)
+        # What was stored decides, since the listing may have changed by the time a batch is resumed.
+        left_over = batch.join(logs.merged.read_batch(batch_id), "page_id", "left_anti")
+        logs.unmatched.append(history.unseen(left_over.distinct(), *both), batch_id)
 
     return start(read_stream(spark, revenue, schemas.REVENUE, pace), pair, folder, pace)
 
@@ -91,18 +93,20 @@ def stream_pairs(spark: SparkSession, fees: str, revenue: str, folder: str, pace
     page = ["page_id", "fetched_at"]
 
     def pair(batch: DataFrame, batch_id: int) -> None:
+        history = History(batch, batch_id)
+
         def half(source: str, log: BatchLog) -> DataFrame:
             return batch.where(F.col("source") == source).select(*log.schema.names)
 
-        with cached(batch):
-            nearby = within_pages_of(batch)
-            logs.terms.append(first_arrivals(half("revenue", logs.terms), batch_id, [logs.terms], ["page_id"]), batch_id)
-            terms = logs.terms.read().where(nearby)
-            awaited = logs.early_fees.read(before=batch_id).where(nearby).join(logs.terms.read_batch(batch_id), page)
-            seen_in = [logs.pairs, logs.early_fees]
-            with cached(first_arrivals(half("fees", logs.early_fees), batch_id, seen_in, ["page_id", "row_index"])) as new:
-                logs.pairs.append(new.join(terms, page).unionByName(awaited), batch_id)
-                logs.early_fees.append(new.join(terms, page, "left_anti"), batch_id)
+        def new_fees(rows: DataFrame) -> DataFrame:
+            return history.unseen(rows.distinct(), logs.pairs, logs.early_fees, key=("page_id", "row_index"))
+
+        logs.terms.append(history.unseen(half("revenue", logs.terms).distinct(), logs.terms), batch_id)
+        new_terms, landed_fees = logs.terms.read_batch(batch_id), half("fees", logs.early_fees)
+        terms = history.rows(logs.terms).unionByName(new_terms)
+        awaited = history.rows(logs.early_fees).join(new_terms, page)
+        logs.pairs.append(new_fees(landed_fees).join(terms, page).unionByName(awaited), batch_id)
+        logs.early_fees.append(new_fees(landed_fees.join(terms, page, "left_anti")), batch_id)
 
     halves = stacked(
         fees=read_stream(spark, fees, schemas.FEES, pace).select(*logs.early_fees.schema.names),

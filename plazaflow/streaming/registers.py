@@ -65,7 +65,9 @@ def revenue_drops(revenue: DataFrame) -> DataFrame:
     )
 
 
-def _publish(rows: DataFrame, key: Sequence[str], folder: str, pace: Pace, keep: Column | None = None) -> StreamingQuery:
+def _publish(
+    rows: DataFrame, key: Sequence[str], folder: str, pace: Pace, keep: Column | None = None
+) -> StreamingQuery:
     table = UpsertLog(rows.sparkSession, f"{folder}/{CURRENT}")
     return start(rows, lambda updates, batch_id: table.upsert(updates, batch_id, key, keep), folder, pace)
 

@@ -15,7 +15,8 @@ STATES = ["Orvessa", "Orvessa", "Orvessa ", "ORVESSA", "", "Mérovath", "𝒵",
 TYPES = ["BOT(Toll", "BOT (Toll", "Public Funded", "OMT 12", "OMT", "41.5", "Annuity", "a`b", " ", "X १"]
 FIGURES = [
     *["7", "12", "40", "007", "0", "540", "900", "999999999"] * 4,
-    *[None, "", " ", "NA", "540.97", " 12\t", "-0.9", ".5", "5.", ".", "+", "+3", "1,234", "1e3", "12abc", "12\n", "5.00"],
+    *[None, "", " ", "NA", "540.97", " 12\t", "-0.9", ".5", "5.", ".", "+", "+3"],
+    *["1,234", "1e3", "12abc", "12\n", "5.00"],
     *["2147483647.9", "2147483648", "-2147483648", "-2147483649", "1234567890", "१२", "Rs. 5", "0" * 30 + "1"],
 ]
 FEES = [
@@ -24,15 +25,20 @@ FEES = [
 ]
 DATES = [
     *["05-March-2022", "05-Mar-2022", "29-FEB-2020", "01-may-1900", "31-December-2031"] * 2,
-    *[None, "", "29-Feb-2021", "5-Mar-2020", "05/03/2020", "05-Sept-2020", "31-Dec-1899", "00-Mar-2020", "05-Mar-2020 "],
+    *[None, "", "29-Feb-2021", "5-Mar-2020", "05/03/2020", "05-Sept-2020", "31-Dec-1899"],
+    *["00-Mar-2020", "05-Mar-2020 "],
 ]
 OPERATORS = [None, "", " ", "Velmor Ltd.", " velmor ltd.", "VELMOR LTD.\t", "M/s Velmor Limited", "Ödin Roads", "-"]
 HIGHWAYS = ["NH-12", "NH 12", "12", "12A", "12a", "NH-7 (old 12)", "", "State road"]
 LOCATIONS = ["Km 12.400", "Km 12+400", "km. 12", "KM  7.5 near X", "Km 1234567.8", "Km 3.14159", "km x km9", "", "Ch 4"]
-STRETCHES = ["A - B", "B - A", "B - C", " C  -  D", "E - F", "E - E", "A - - B", "A - B - C", " - G", "A-B", "", "𝒵 - ｚ"]
+STRETCHES = [
+    *["A - B", "B - A", "B - C", " C  -  D", "E - F"],
+    *["E - E", "A - - B", "A - B - C", " - G", "A-B", "", "𝒵 - ｚ"],
+]
 HEADINGS = [
     *["{} (BOT(Toll))", "{} (Public Funded)", " {}  (OMT 12)", "{} (bot(Toll))"] * 3,
-    *["{} (Km 12) (41.5)", "<b>{}</b> (Ré) (Annuity)", "{}", "{} ()", "(BOT)", " (X) (BOT)", "{} (Old (BOT", "BOT {} (BOT)"],
+    *["{} (Km 12) (41.5)", "<b>{}</b> (Ré) (Annuity)", "{}", "{} ()", "(BOT)", " (X) (BOT)"],
+    *["{} (Old (BOT", "BOT {} (BOT)"],
 ]
 
 # An hour before clocks in New York skip from two to three, so that a detour through that time zone shows.
@@ -62,7 +68,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
 
     def grid_row() -> str:
         number, name = plaza()
-        row = site.listed(pick.choice([number] * 12 + ["", "१२", "𝟙7", 2**63, "0" * 25 + "5"]), name, pick.choice(STATES))
+        in_link = pick.choice([number] * 12 + ["", "१२", "𝟙7", 2**63, "0" * 25 + "5"])
+        row = site.listed(in_link, name, pick.choice(STATES))
         damage = [
             *[("", "")] * 12,
             *[("<td>1</td>", ""), ("</tr>", "<td></td></tr>"), ("<tr>", "<TR>"), ("<td>Km", "<td class=k>Km")],
@@ -72,7 +79,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
 
     def response(response_id: int) -> dict:
         row = site.response(response_id, *(grid_row() for _ in range(pick.randrange(12))), **fetch([7, 8]))
-        bodies = [None, "", " ", "Busy", "[]", "7", "null", '{"d":7}', '{"d":null}', '{"d":""}', '{"D":"x"}', '{"d":["x"]}']
+        bodies = [None, "", " ", "Busy", "[]", "7", "null"]
+        bodies += ['{"d":7}', '{"d":null}', '{"d":""}', '{"D":"x"}', '{"d":["x"]}']
         broken = [*bodies, row["body"][:-9], row["body"] + "x", f"[{row['body']}]"]
         return {**row, "body": broken[response_id]} if response_id < len(broken) else row
 
@@ -80,14 +88,17 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         number, name = plaza()
         fees = [pick.sample([*site.FEE_ROWS[0], "Single", "Night", ""], pick.randrange(7))]
         fees += [[pick.choice(["Car", "85", "", "NA", "&nbsp;"]) for _ in range(pick.randrange(8))] for _ in range(3)]
-        values = ["N/A", "", "1,234.5<br/>(9)", "/ ९८", "&amp;lt;", "(As on 01-May-2020) 5", "०१-May-२०२०", " A\n B/C/1"]
-        facts = [[label, pick.choice([value] * 9 + values)] for label, value in site.FACTS.items() if pick.random() > 0.01]
+        values = ["N/A", "", "1,234.5<br/>(9)", "/ ९८", "&amp;lt;"]
+        values += ["(As on 01-May-2020) 5", "०१-May-२०२०", " A\n B/C/1"]
+        shown = (fact for fact in site.FACTS.items() if pick.random() > 0.01)
+        facts = [[label, pick.choice([value] * 9 + values)] for label, value in shown]
         facts += pick.choice([[], [], [["Fee Rule", "1"], ["Fee Rule"]], [[], ["", "x"], ["Lanes", "8", "9"]]])
         markup = site.page_html(pick.choice(HEADINGS).format(name), pick.choice([site.FEE_ROWS, fees]), facts)
         damage = [
             *[("", "")] * 9,
             *[("td>", "TH>"), ("<tr>", "\n<tr class='a'>"), ('"', "'"), ('tbl"', 'tbl-nav"'), ("PA15", "x PA15 y")],
-            *[("PA15", "PA150"), ("</lable>", ""), ("85</td>", "85"), ("<p>", "<pre><p>"), ("<div", "<!-- <p> --><div")],
+            *[("PA15", "PA150"), ("</lable>", ""), ("85</td>", "85"), ("<p>", "<pre><p>")],
+            *[("<div", "<!-- <p> --><div")],
             *[("</table><", "</table><!--<"), ("</div>", site.info_table([["third"]])), ("class=", "CLASS = ")],
         ]
         markup = pick.choice([markup.replace(*pick.choice(damage))] * 20 + [None, "", markup[:300], markup[:700]])
@@ -96,8 +107,12 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         return {**row, "landed_at": delayed(row["fetched_at"]), "http_status": pick.choice([200] * 5 + [None, 503])}
 
     def place() -> dict:
-        texts = {"state_name": STATES, "nh_no": HIGHWAYS, "toll_plaza_location": LOCATIONS, "section_stretch": STRETCHES}
-        return {column: pick.choice(choices) for column, choices in texts.items()}
+        return {
+            "state_name": pick.choice(STATES),
+            "nh_no": pick.choice(HIGHWAYS),
+            "toll_plaza_location": pick.choice(LOCATIONS),
+            "section_stretch": pick.choice(STRETCHES),
+        }
 
     def revenue() -> dict:
         figures = ["capital_cost_cr", "cumulative_toll_revenue_cr", "design_capacity_pcu", "traffic_pcu_day"]
@@ -121,9 +136,11 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         if pick.random() < 0.05:
             page["fetched_at"] += timedelta(microseconds=1)
         vehicles = ["Car", "Car", "Car", "Bus", "CAR", "", None]
+        strays = [{}] * 40 + [{"plaza_num": HOT_PLAZA}, {"fetched_at": FIRST_CRAWL}, {"crawl_id": 2}]
         return [
             site.fee_row(loaded["page_id"], loaded["plaza_num"], row_index, **page)
             | {"vehicle_type": pick.choice(vehicles), "single_fee": pick.choice(FEES), "local_fee": pick.choice(FEES)}
+            | pick.choice(strays)
             for row_index in pick.sample(range(6), pick.randrange(5))
         ]
 
@@ -140,6 +157,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
 
     loaded = [revenue() for _ in range(320)]
     listing = [site.listing_row(*plaza(), **place()) for _ in range(60)]
+    listing += [site.listing_row(1, None), site.listing_row(99, None), site.listing_row(98)]
     return {
         "crawl_runs": [
             {"crawl_id": crawl_id, "started_at": FIRST_CRAWL, "finished_at": None if crawl_id % 3 == 0 else FIRST_CRAWL}
@@ -147,7 +165,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         ],
         "listing_responses": delivered([response(response_id) for response_id in range(40)][::-1]),
         "plaza_pages": delivered([page() for _ in range(260)]),
-        "toll_summary": delivered([*listing, site.listing_row(1, None), site.listing_row(99, None), site.listing_row(98)]),
+        "toll_summary": delivered(listing),
         "toll_revenue": delivered(loaded[20:]),
         "toll_fees": delivered([row for page_row in loaded for row in fee_rows(page_row)]),
         "toll_merged": delivered([row for _ in range(150) for row in merged_rows()]),

@@ -1,8 +1,9 @@
 """Build small inputs, and compare results without regard to row order."""
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -101,6 +102,13 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     assert_same_rows(table, expected)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text: the final one if the rows were collected, otherwise the initial one."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

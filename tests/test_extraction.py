@@ -82,9 +82,24 @@ def test_a_page_gives_one_cleaned_revenue_row(spark):
     ]
 
 
+def test_figures_keep_their_thousands_only_on_request(spark):
+    facts = site.FACTS | {
+        pages.REVENUE_LABEL: "Rs. 1,234.56",
+        pages.TRAFFIC_LABEL: "1,16,250 (2023)",
+        "Capital Cost of Project (in Rs. Cr.)": "1,540.97",
+        "Fee Rule": "2008,100th amendment",
+    }
+    landed = frame(spark, schemas.PAGES, [site.page(1, html=site.page_html(facts=facts))])
+    figures = ["cumulative_toll_revenue_cr", "traffic_pcu_day", "capital_cost_cr", "fee_rule"]
+    assert tuples(pages.judge_pages(landed).select(*figures)) == [("1", "1", "1,540.97", "2008")]
+    in_full = pages.judge_pages(landed, strip_thousands=True)
+    assert tuples(in_full.select(*figures)) == [("1234", "116250", "1540.97", "2008")]
+
+
 def test_contacts_split_at_the_first_slash(spark):
     contacts = ["/ 98", "NoSlash 12", " A B/C/1", "NA"]
-    landed = (site.page(n, html=site.page_html(facts=site.FACTS | {pages.CONTACT_LABEL: c})) for n, c in enumerate(contacts))
+    markups = (site.page_html(facts=site.FACTS | {pages.CONTACT_LABEL: contact}) for contact in contacts)
+    landed = (site.page(n, html=markup) for n, markup in enumerate(markups))
     revenue = pages.revenue_rows(pages.judge_pages(frame(spark, schemas.PAGES, landed)))
     assert tuples(revenue.select("page_id", "contact_name", "contact_phone")) == [
         (0, "", "98"),
@@ -97,7 +112,8 @@ def test_contacts_split_at_the_first_slash(spark):
 def test_fee_rows_follow_the_headers_and_keep_gaps(spark):
     fees = [["Single", "Night", "Type", "Single"], ["1,035", "9", "Car", "2"], ["", "NA"], ["90"], ["", "7"]]
     judged = pages.judge_pages(frame(spark, schemas.PAGES, [site.page(1, html=site.page_html(fees=fees))]))
-    assert tuples(pages.fee_rows(judged).select("row_index", "vehicle_type", "single_fee", "local_fee", "plaza_name")) == [
+    rows = pages.fee_rows(judged).select("row_index", "vehicle_type", "single_fee", "local_fee", "plaza_name")
+    assert tuples(rows) == [
         (0, "Car", "1,035", None, "Tavo"),
         (2, None, "90", None, "Tavo"),
         (3, None, None, None, "Tavo"),

@@ -51,8 +51,15 @@ def test_first_digit_run_stops_at_any_separator(apply):
     assert apply(numbers.first_digit_run, expected) == expected
 
 
+def test_only_commas_that_group_digits_are_thousands_separators(apply):
+    expected = {"1,234,567.5": "1234567.5", "12,34,567": "1234567", "१,२३४": "१२३४", None: None}
+    expected |= {value: value for value in ["1,5", "12,34", "2008,2009", "7, 100", ",100"]}
+    assert apply(numbers.without_thousands_separators, expected) == expected
+
+
 def test_digits_of_any_script_have_their_value(apply):
-    expected = {"430": 430, "१२": 12, "٤2": 42, "𝟙𝟡": 19, "0" * 40 + "7": 7, str(2**63 - 1): 2**63 - 1, str(2**63): None}
+    expected = {"430": 430, "१२": 12, "٤2": 42, "𝟙𝟡": 19, "0" * 40 + "7": 7}
+    expected |= {str(2**63 - 1): 2**63 - 1, str(2**63): None}
     assert apply(numbers.digits_value, expected) == expected
 
 
@@ -123,7 +130,8 @@ def test_headings_give_type_name_and_count_column(apply):
 
 
 def test_folded_names_ignore_case_spacing_entities_and_unicode_form(apply):
-    expected = {" A&nbsp;&amp;\tB ": "a & b", "E\N{COMBINING ACUTE ACCENT}m": "ém", "Ém": "ém", "&amp;lt;": "&lt;", None: None}
+    expected = {" A&nbsp;&amp;\tB ": "a & b", "E\N{COMBINING ACUTE ACCENT}m": "ém", "Ém": "ém"}
+    expected |= {"&amp;lt;": "&lt;", None: None}
     assert apply(plazas.folded_name, expected) == expected
 
 
@@ -168,14 +176,19 @@ def test_table_cells_agree_with_a_plain_reading_of_random_markup(apply):
         rows = re.findall(r"(?is)<tr(?: [^>]*)?>(.*?)</tr ?>", table)
         return [[visible(cell) for cell in re.findall(r"(?is)<t[dh](?: [^>]*)?>(.*?)</t[dh]>", row)] for row in rows]
 
-    tags = ["<tr>", "<TR a='1'>", "</tr>", "</TR >", "<tr><td>", "</td><td>", "</td></tr>", "<td>", "<th b>", "</td>", "</TH>"]
-    contents = ["<thead>", "<track>", "<br>", "<b>", "x", "NA", " ", "\t", "\n", "&nbsp;", "&amp;", "&#10;", "&#9;", "é"]
+    tags = ["<tr>", "<TR a='1'>", "</tr>", "</TR >", "<tr><td>", "</td><td>", "</td></tr>"]
+    tags += ["<td>", "<th b>", "</td>", "</TH>"]
+    contents = ["<thead>", "<track>", "<br>", "<b>", "x", "NA", " ", "\t", "\n"]
+    contents += ["&nbsp;", "&amp;", "&#10;", "&#9;", "é"]
     tables = random_texts(tags + contents, 3_000, 24)
+    well_formed = random_texts(["</td><td>", "</td></tr><tr><th>", *contents[4:]], 2_000, 10)
+    tables += [f"<tr><td>{cells}</td></tr>" for cells in well_formed]
     assert apply(table_cells, tables) == {table: plain_reading(table) for table in tables}
 
 
 def test_markup_full_of_unclosed_tags_is_read_in_linear_time(apply):
     tables = [f"<tr>{piece * 100_000}</tr>" for piece in ("<td>", "<tr>", "<td ", '<td a="')]
+    tables += ["<tr><td>a b</td></tr>" * 50_000, f"<tr>{'<td>a b</td>' * 50_000}</tr>"]
     tables += [f"<tr><td>{piece * 100_000}</td></tr>" for piece in ("<b ", "<b>", " ", "&amp;")] + ["<tr>" * 100_000]
     began = time.monotonic()
     assert len(apply(table_cells, tables)) == len(tables)

@@ -1,26 +1,34 @@
 """What the jobs do to their tables: replace, append, refuse, resume and repeat."""
 
+import threading
+
 import pytest
-from pyspark.sql import functions as F
 
 from plazaflow.errors import CountColumnsError, MissingColumnsError, MissingTableError, NoInputError, WriteError
 from plazaflow.jobs import extract, upkeep
 from plazaflow.jobs.database import database_merge_insights_job
 from plazaflow.jobs.insights import build_insights, crawl_to_insights, insights_job
+from plazaflow.jobs.labelled import import_labelled
 from plazaflow.jobs.merge import merge_tables
 from plazaflow.jobs.source_load import DetailStore, load_details, load_sources
+from plazaflow.jobs.steps import together
 from plazaflow.plans.insights import state_insights, unpivot_insights
 from plazaflow.plans.merge import merge_input_gate
 from plazaflow.sources import schemas
-from plazaflow.sources.jdbc import embedded_database
+from plazaflow.sources.jdbc import JdbcTable, embedded_database
 from tests import site
-from tests.helpers import assert_same_rows, frame, read_table, settings, tuples, write_dataset, write_table
+from tests.helpers import assert_same_rows, read_table, settings, tuples, write_dataset, write_table
 
 
 @pytest.fixture
 def table(tmp_path):
     """Write rows as a parquet table of the given name, and give its path."""
-    return lambda name, schema, rows: write_table(tmp_path / name / "0.parquet", schema, rows).removesuffix("/0.parquet")
+
+    def write(name, schema, rows) -> str:
+        write_table(tmp_path / name / "0.parquet", schema, rows)
+        return str(tmp_path / name)
+
+    return write
 
 
 @pytest.fixture
@@ -37,12 +45,15 @@ def test_the_listing_is_replaced_but_never_by_nothing(spark, tmp_path, table, st
     for number in (1, 2):
         responses = table(f"responses{number}", schemas.RESPONSES, [site.response(1, site.listed(number))])
         extract.load_listing(spark, responses, f"{tmp_path}/listing")
+    unusable = table("busy", schemas.RESPONSES, [site.response(1, body="Busy")])
     with pytest.raises(NoInputError):
-        extract.load_listing(spark, table("busy", schemas.RESPONSES, [site.response(1, body="Busy")]), f"{tmp_path}/listing")
+        extract.load_listing(spark, unusable, f"{tmp_path}/listing")
     assert stored("listing", "toll_plaza_num") == [(2,)]
 
 
-@pytest.mark.parametrize(("load", "rows"), [(extract.load_revenue, 1), (extract.load_fees, 2), (extract.quarantine_pages, 1)])
+@pytest.mark.parametrize(
+    ("load", "rows"), [(extract.load_revenue, 1), (extract.load_fees, 2), (extract.quarantine_pages, 1)]
+)
 def test_detail_loads_create_their_table_and_then_append(spark, tmp_path, table, stored, load, rows):
     pages = table("pages", schemas.PAGES, [site.page(1), site.page(2, html=None)])
     for run in (1, 2):
@@ -52,7 +63,8 @@ def test_detail_loads_create_their_table_and_then_append(spark, tmp_path, table,
 
 def test_the_source_load_takes_listed_plazas_only_and_quarantines_bad_pages(spark, tmp_path, table, stored):
     responses = [site.response(1, site.listed(7), site.listed(7)), site.response(2, site.listed(8), crawl_id=2)]
-    pages = [site.page(1, 7), site.page(2, 8), site.page(3, 8, crawl_id=2), site.page(4, 8, crawl_id=3), site.page(5, "x")]
+    pages = [site.page(1, 7), site.page(2, 8), site.page(3, 8, crawl_id=2)]
+    pages += [site.page(4, 8, crawl_id=3), site.page(5, "x")]
     inputs = table("responses", schemas.RESPONSES, responses), table("pages", schemas.PAGES, pages)
     load_sources(spark, *inputs, *(f"{tmp_path}/{name}" for name in ("listing", "revenue", "fees", "quarantine")))
     assert stored("listing", "toll_plaza_num") == [(8,)]
@@ -90,14 +102,19 @@ def test_a_stopped_detail_load_is_finished_by_the_next_start(spark, tmp_path, ta
 @pytest.fixture
 def sources(table):
     def write(listing=(), revenue=(), fees=()):
-        return table("l", schemas.LISTING, listing), table("r", schemas.REVENUE, revenue), table("f", schemas.FEES, fees)
+        return (
+            table("listing", schemas.LISTING, listing),
+            table("revenue", schemas.REVENUE, revenue),
+            table("fees", schemas.FEES, fees),
+        )
 
     return write
 
 
 def test_the_merge_overwrites_multiplies_repeats_and_matches_exactly(spark, tmp_path, sources, stored):
     listing = [site.listing_row(1), site.listing_row(1), site.listing_row(2, "tavo"), site.listing_row(3, None)]
-    inputs = sources(listing, [site.revenue_row(n, n, capital_cost_cr="540.97", traffic_pcu_day="1,234") for n in (1, 2, 3)])
+    revenue = [site.revenue_row(n, n, capital_cost_cr="540.97", traffic_pcu_day="1,234") for n in (1, 2, 3)]
+    inputs = sources(listing, revenue)
     for _ in range(2):
         merge_tables(spark, *inputs, f"{tmp_path}/merged")
         assert stored("merged", "plaza_num", "operation_type", "capital_cost", "traffic") == [(1, "BOT", 540, 0)] * 2
@@ -177,7 +194,8 @@ def test_running_a_crawl_again_replaces_only_that_crawl(spark, tmp_path, table,
     assert stored("chain/quarantine", "page_id") == [(2,)]
     first_crawl = files_under(tmp_path / "chain" / "insights" / "crawl_id=1")
     crawl_to_insights(spark, responses, second_try, f"{tmp_path}/chain", crawls=[2])
-    assert stored("chain/insights", "crawl_id", "count_column", "type_count") == [(1, "TotNoOfBOT", 1), (2, "TotNoOfBOT", 2)]
+    counts = stored("chain/insights", "crawl_id", "count_column", "type_count")
+    assert counts == [(1, "TotNoOfBOT", 1), (2, "TotNoOfBOT", 2)]
     assert stored("chain/merged", "page_id") == [(1,), (4,), (5,)]
     assert stored("chain/quarantine", "page_id") == []
     assert files_under(tmp_path / "chain" / "insights" / "crawl_id=1") == first_crawl
@@ -211,8 +229,9 @@ def test_upserts_ignore_the_order_and_repetition_of_batches(spark, awkward_dir,
 
 
 def test_a_newer_fee_schedule_deletes_the_rows_it_lacks(spark, tmp_path, table):
-    fees = table("fees", schemas.FEES, [site.fee_row(1, 7, 0), site.fee_row(1, 7, 1), site.fee_row(2, 7, 0, crawl_id=2)])
-    assert tuples(upkeep.upsert_fee_schedules(spark, fees, f"{tmp_path}/current").select("page_id", "row_index")) == [(2, 0)]
+    rows = [site.fee_row(1, 7, 0), site.fee_row(1, 7, 1), site.fee_row(2, 7, 0, crawl_id=2)]
+    current = upkeep.upsert_fee_schedules(spark, table("fees", schemas.FEES, rows), f"{tmp_path}/current")
+    assert tuples(current.select("page_id", "row_index")) == [(2, 0)]
 
 
 def test_syncing_inserts_updates_and_deletes_listing_rows(spark, tmp_path, table, stored):
@@ -220,8 +239,10 @@ def test_syncing_inserts_updates_and_deletes_listing_rows(spark, tmp_path, table
     newest = site.response(2, site.listed(2), site.listed(3, "Vel"), site.listed(4), crawl_id=2)
     responses = [site.response(1, site.listed(9)), newest, site.response(3, crawl_id=3)]
     upkeep.sync_listing(spark, table("responses", schemas.RESPONSES, responses), listing, f"{tmp_path}/changes")
-    assert stored("listing", "toll_plaza_num", "toll_plaza_name", "sr_no") == [(2, "Tavo", "old"), (3, "Vel", "1"), (4, "Tavo", "1")]
-    assert stored("changes", "toll_plaza_num", "change_kind") == [(1, "removed"), (2, "unchanged"), (3, "changed"), (4, "added")]
+    synced = stored("listing", "toll_plaza_num", "toll_plaza_name", "sr_no")
+    assert synced == [(2, "Tavo", "old"), (3, "Vel", "1"), (4, "Tavo", "1")]
+    changes = stored("changes", "toll_plaza_num", "change_kind")
+    assert changes == [(1, "removed"), (2, "unchanged"), (3, "changed"), (4, "added")]
 
 
 def test_the_database_job_gives_the_same_totals_when_run_again(spark, awkward_dir):
@@ -229,3 +250,42 @@ def test_the_database_job_gives_the_same_totals_when_run_again(spark, awkward_di
         first, second = (database_merge_insights_job(spark, awkward_dir, database.url) for _ in range(2))
     assert first.count() > 0
     assert_same_rows(first, second)
+
+
+def test_labelled_database_tables_can_be_imported_merged_and_totalled(spark, tmp_path, stored):
+    place = {"Sr No.": "1", "State": "Orvessa", "NH-No.": "NH-4", "Section / Stretch": "Ard - Bel"}
+    plaza = {"TollPlazaName": "Tavo", "TollPlazaNum": 7}
+    facts = {"Capital Cost of Project (in Rs. Cr.)": "540.97", "Traffic (PCU/day)": "12034", "contactName": "Ral"}
+    labelled = {
+        "listing": {**place, "Toll_Plaza_Num": 7, "Toll_Plaza_Name": "Tavo"},
+        "revenue": {**facts, "operation_type": "BOT(Toll", **plaza},
+        "fees": {"index": 2, "Type": "Car", "Single": 85, "Night": 90, **plaza},
+    }
+    with embedded_database(spark) as database:
+        for kind, row in labelled.items():
+            JdbcTable(spark, database, kind).overwrite(spark.createDataFrame([row]))
+            import_labelled(spark, kind, f"{database.url}#{kind}", f"{tmp_path}/{kind}")
+        with pytest.raises(MissingColumnsError, match="TollPlazaNum"):
+            import_labelled(spark, "fees", f"{database.url}#listing", f"{tmp_path}/fees")
+    merge_tables(spark, *(f"{tmp_path}/{name}" for name in (*labelled, "merged")))
+    build_insights(spark, f"{tmp_path}/merged", f"{tmp_path}/insights")
+    assert stored("fees", "plaza_num", "row_index", "vehicle_type", "single_fee") == [(7, 2, "Car", "85")]
+    assert stored("merged", "nh_no", "contact_name") == [("NH-4", "Ral")]
+    assert stored("insights", "*") == [("Orvessa", 540, 0, 0, 12034, 0, 1, 1)]
+
+
+def test_steps_run_together_and_a_failure_waits_for_the_others(spark):
+    both_running, ended = threading.Barrier(2, timeout=30), []
+
+    def failing():
+        both_running.wait()
+        raise NoInputError("made-up failure")
+
+    def slow():
+        both_running.wait()
+        ended.append(spark.range(5).count())
+
+    assert together(spark, lambda: 1, lambda: 2) == [1, 2]
+    with pytest.raises(NoInputError):
+        together(spark, failing, slow)
+    assert ended == [5]

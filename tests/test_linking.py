@@ -43,8 +43,8 @@ def test_road_networks(spark, data_dir):
 
 
 def test_cheapest_toll_routes(spark, data_dir):
-    fees = {}
-    for row in sorted(read_table(data_dir, "toll_fees"), key=lambda r: (r["fetched_at"], r["page_id"], -r["row_index"])):
+    fees, rows = {}, read_table(data_dir, "toll_fees")
+    for row in sorted(rows, key=lambda row: (row["fetched_at"], row["page_id"], -row["row_index"])):
         amount = (row["single_fee"] or "").replace(",", "")
         if row["vehicle_type"] == "Car" and re.fullmatch(r"[0-9]{1,9}(\.[0-9]{1,2})?", amount):
             fees[row["plaza_num"]] = Decimal(amount)
@@ -78,8 +78,9 @@ def test_an_identity_lasts_through_alternate_renamings_and_renumberings(spark):
 
 def test_name_match_suggestions(spark, data_dir):
     entries = {(row["toll_plaza_num"], row["toll_plaza_name"]) for row in read_table(data_dir, "toll_summary")}
+    loaded = {(row["plaza_num"], row["plaza_name"]) for row in read_table(data_dir, "toll_revenue")}
     expected = []
-    for number, name in {(row["plaza_num"], row["plaza_name"]) for row in read_table(data_dir, "toll_revenue")} - entries:
+    for number, name in loaded - entries:
         candidates = sorted(
             (listed_number != number, distance, listed_number, listed_name)
             for listed_number, listed_name in entries
@@ -92,8 +93,8 @@ def test_name_match_suggestions(spark, data_dir):
 
 
 def operated_by(spark, names: list[str | None]):
-    rows = (site.revenue_row(n, n, concessionaire=name, cumulative_toll_revenue_cr="10") for n, name in enumerate(names))
-    return frame(spark, schemas.REVENUE, rows)
+    rows = (site.revenue_row(n, n, concessionaire=name) for n, name in enumerate(names))
+    return frame(spark, schemas.REVENUE, (row | {"cumulative_toll_revenue_cr": "10"} for row in rows))
 
 
 def test_spellings_of_a_company_are_grouped_and_look_alikes_are_not(spark):

@@ -1,9 +1,11 @@
 """Every named query against the SQL that states its result, and on tables without rows."""
 
+import re
+
 import pytest
 
 from plazaflow.catalog import named_queries, sql_statements
-from tests.helpers import assert_same_table, run_sql, settings
+from tests.helpers import assert_same_table, plan_of, run_sql, settings
 
 QUERIES, STATEMENTS = named_queries(), sql_statements()
 
@@ -12,7 +14,9 @@ QUERIES, STATEMENTS = named_queries(), sql_statements()
 def test_matches_sql_on_the_sample_tables(spark, sample_dir, name):
     expected = run_sql(STATEMENTS[name], sample_dir)
     assert len(expected) > 0
-    assert_same_table(QUERIES[name](spark, sample_dir), expected)
+    rows = QUERIES[name](spark, sample_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(rows))
+    assert_same_table(rows, expected)
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -29,19 +29,17 @@ def test_look_back_equals_a_plain_window_wherever_the_cuts_fall(spark, rows_per_
         ordering = Ordering.fit(rows, ["key"], ["time", "id"])
     remaining = rows.where("id < 100 or id > 400")
     earlier = Window.partitionBy("key").orderBy("time", "id").rowsBetween(Window.unboundedPreceding, -1)
-    assert_same_rows(
-        ordering.look_back(remaining, last={"known": F.col("value"), "before": F.col("id")}, total={"sum": F.col("value")}),
-        remaining.select(
-            "*", F.last("value", True).over(earlier), F.last("id").over(earlier), F.zeroifnull(F.sum("value").over(earlier))
-        ),
-    )
+    last, total = {"known": F.col("value"), "before": F.col("id")}, {"sum": F.col("value")}
+    known, before, summed = (value.over(earlier) for value in (F.last("value", True), F.last("id"), F.sum("value")))
+    expected = remaining.select("*", known, before, F.zeroifnull(summed))
+    assert_same_rows(ordering.look_back(remaining, last, total), expected)
 
 
 def test_a_hot_group_is_shared_evenly_even_if_all_its_times_are_equal(spark):
     rows = spark.range(60_000).select(F.greatest("id", F.lit(40_000)).alias("key"), F.lit(0).alias("time"), "id")
     with settings(spark, {ROWS_PER_BLOCK.key: 2_000}):
         block = Ordering.fit(rows, ["key"], ["time", "id"]).block()
-    assert max(size for _, size in rows.groupBy("key", block).count().collect()) < 4_000
+    assert max(size for *_, size in rows.groupBy("key", block).count().collect()) < 4_000
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -55,7 +53,7 @@ def test_medians_are_exact(spark):
     pick = random.Random(0)
     groups = {key: [pick.randrange(50) for _ in range(size)] for key, size in enumerate([1, 2, 3, 4, 10, 11, 500, 501])}
     groups[None] = [1, 1, 5, 5]
-    counts = [(key, value, count) for key, values in groups.items() for value, count in Counter(values + [None]).items()]
+    counts = [(key, *counted) for key, values in groups.items() for counted in Counter([*values, None]).items()]
     histogram = spark.createDataFrame(counts, "key int, value int, count long")
     assert_same_rows(
         median_of_histogram(histogram, ["key"], "value", "count", "median"),

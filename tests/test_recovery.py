@@ -3,10 +3,11 @@
 import random
 import re
 
+from plazaflow.jobs import extract
 from plazaflow.plans.recovery import irregular_table_recovery, recover_rows
 from plazaflow.sources import schemas
 from tests import site
-from tests.helpers import frame, read_table, tuples
+from tests.helpers import assert_same_rows, frame, read_table, tuples, write_dataset
 
 FEE_COLUMNS = ["vehicle_type", "single_fee", "return_fee", "monthly_fee", "local_fee"]
 
@@ -55,6 +56,31 @@ def test_spanning_cells_fill_the_positions_they_cover(spark):
 
 
 def test_every_sample_page_with_unclosed_fact_cells_gets_its_facts_back(spark, sample_dir):
-    damaged = {row["page_id"] for row in read_table(sample_dir, "plaza_pages") if "<td>Fee Rule<td>" in (row["html"] or "")}
+    landed = read_table(sample_dir, "plaza_pages")
+    damaged = {row["page_id"] for row in landed if "<td>Fee Rule<td>" in (row["html"] or "")}
     rules = irregular_table_recovery(spark, sample_dir).where("fact_label = 'Fee Rule' and is_recovered")
     assert damaged and damaged <= {row.page_id for row in rules.collect()}
+
+
+def test_rescued_pages_give_the_rows_of_their_sound_originals_once(spark, tmp_path):
+    whole = site.page_html()
+    mendable = [whole.replace("</td>", ""), re.sub("</t(r|able)>", "", whole), whole.removesuffix("</table></div>")]
+    hopeless = [whole[: whole.index("555000")], whole[:200], None]
+    landed = write_dataset(tmp_path, plaza_pages=[site.page(n, html=m) for n, m in enumerate(mendable + hopeless)] * 2)
+    originals = write_dataset(tmp_path / "originals", plaza_pages=[site.page(n) for n in range(len(mendable))])
+    pages, quarantine = f"{landed}/plaza_pages.parquet", f"{tmp_path}/quarantine"
+    extract.quarantine_pages(spark, pages, quarantine)
+    for _ in range(2):
+        extract.rescue_pages(spark, pages, quarantine, f"{tmp_path}/revenue", f"{tmp_path}/fees")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/revenue"), extract.detail_revenue_job(spark, originals))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/fees"), extract.detail_fee_job(spark, originals))
+
+
+def test_every_sample_page_is_rescued_after_losing_its_closing_cell_tags(spark, sample_dir, tmp_path):
+    loaded = extract.detail_fee_job(spark, sample_dir).groupBy("page_id", "plaza_num", "plaza_name").count()
+    expected = {page_id: rest for page_id, *rest in loaded.collect()}
+    sound = (row for row in read_table(sample_dir, "plaza_pages") if row["page_id"] in expected)
+    damaged = [row | {"html": re.sub("(?i)</t[dh]>", "", row["html"])} for row in sound] + [site.page(-1, html="")]
+    outcomes = extract.quarantine_rescue(spark, write_dataset(tmp_path, plaza_pages=damaged)).drop("crawl_id")
+    rescued = [(page_id, "no_fee_table", True, *rest) for page_id, rest in expected.items()]
+    assert_same_rows(outcomes, [*rescued, (-1, "no_heading", False, None, None, 0)])

@@ -11,7 +11,7 @@ from plazaflow.sources import schemas
 from plazaflow.sources.addresses import open_table
 from plazaflow.sources.dataset import Dataset
 from plazaflow.sources.jdbc import JdbcTable, embedded_database
-from plazaflow.sources.scratch import materialize, shared_folder
+from plazaflow.sources.scratch import materialize, shared_folder, workspace
 from plazaflow.sources.versioned import SnapshotTable, UpsertLog
 from tests.helpers import assert_same_rows, tuples
 
@@ -48,6 +48,33 @@ def test_a_failed_database_write_names_the_table(spark, database):
         JdbcTable(spark, database, "lists").overwrite(spark.range(1).select(F.array("id").alias("ids")))
 
 
+def test_a_database_table_keeps_its_rows_if_the_new_ones_cannot_be_computed(spark, database):
+    table = JdbcTable(spark, database, "numbers")
+    table.overwrite(spark.range(2))
+    with pytest.raises(WriteError):
+        table.overwrite(spark.range(50).where(F.assert_true(F.col("id") < 49).isNull()))
+    assert tuples(table.read()) == [(0,), (1,)]
+
+
+def test_rows_doubled_by_a_repeated_task_are_mended_or_reported(spark, database):
+    class RepeatingOnce(JdbcTable):
+        """As if an executor were lost between its task's commit and its report."""
+
+        has_repeated = False
+
+        def _send(self, rows, mode):
+            super()._send(rows, mode)
+            if not self.has_repeated:
+                self.has_repeated = True
+                super()._send(rows.where("id < 2"), "append")
+
+    table = RepeatingOnce(spark, database, "numbers")
+    table.overwrite(spark.range(5))
+    assert_same_rows(table.read(), spark.range(5))
+    with pytest.raises(WriteError, match="holds 12 rows after the write, and should hold 10"):
+        RepeatingOnce(spark, database, "numbers").append(spark.range(5))
+
+
 def test_a_failed_snapshot_leaves_the_previous_one_in_force(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     table.overwrite(spark.range(2))
@@ -70,7 +97,8 @@ def test_snapshots_remove_only_their_own_old_versions(spark, tmp_path):
 def test_upserts_read_the_same_before_and_after_they_are_folded(spark, tmp_path):
     table, expected = UpsertLog(spark, str(tmp_path), fold_every=2), {}
     for batch_id, changes in enumerate([{1: 1, 2: 2}, {2: 0, 3: 3}, {1: 0, 2: 5}, {4: 4}, {3: 9, 4: 0}]):
-        table.upsert(spark.createDataFrame(changes.items(), "key int, value int"), batch_id, ["key"], F.col("value") > 0)
+        updates = spark.createDataFrame(changes.items(), "key int, value int")
+        table.upsert(updates, batch_id, ["key"], F.col("value") > 0)
         expected |= changes
         assert tuples(table.read()) == [(key, value) for key, value in sorted(expected.items()) if value > 0]
 
@@ -80,6 +108,13 @@ def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_workspace_is_given_back_even_after_a_failure(spark):
+    with pytest.raises(JobError), workspace(spark) as space:
+        assert materialize(spark.range(3), under=space).count() == 3
+        raise JobError("made-up failure")
+    assert Path(space).parent.exists() and not Path(space).exists()
+
+
 def test_a_cluster_gets_neither_a_local_scratch_folder_nor_an_embedded_database():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     on_cluster = SimpleNamespace(conf={}, sparkContext=context)

@@ -65,7 +65,9 @@ def fail_once_at_every_commit(monkeypatch):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_and_restarts_give_the_batch_result(spark, awkward_dir, tmp_path, fail_once_at_every_commit, name):
+def test_shuffled_batches_and_restarts_give_the_batch_result(
+    spark, awkward_dir, tmp_path, fail_once_at_every_commit, name
+):
     job, tables, result = STREAMS[name]
     folder, pick = str(tmp_path / "output"), random.Random(0)
     streamed = {table: read_table(awkward_dir, table) for table in tables if table != "toll_summary"}
