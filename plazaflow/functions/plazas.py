@@ -48,6 +48,7 @@ def plaza_name(heading: Column, heading_type: Column) -> Column:
         qualifier = first_group(F.replace(remainder, base), r"(\([\p{L}\p{N}_]++\))")
         return F.when(base.isNotNull(), F.concat_ws(" ", base, qualifier))
 
+    # Anchored at the start, so that a long heading without a closed bracket is given up on in one pass.
     return once(strip(first_group(remainder, r"\A\(*+([^(]++)\([^)]*+\)")), qualified)
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 def attach(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to the values of their group, in a shape that lets adaptive execution split a hot group.
 
-    A plain join would reuse the partitioning of the aggregation behind ``per_group``, and Spark splits skewed
-    partitions only between two shuffles made for the join itself. Comparing null-safely gets the join those
-    shuffles, and also gives the null group its values.
+    Spark splits a skewed join only between two shuffles made for the join itself, and only if no later step relies on
+    its partitioning. A plain join fails both tests next to an aggregation on the same keys. Comparing null-safely
+    passes them, and also gives the null group its values.
     """
     renamed = {key: f"_group_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

@@ -1,8 +1,8 @@
 """Look back along ordered groups of any size: previous values, as-of values, running totals and positions.
 
-A window puts a whole group into one task. Here a large group is cut into blocks of about equal size. The window runs
-inside each block, and each block is handed one summary row of all that came before it. Groups of ordinary size stay
-whole and cost no more than in a plain window.
+A window puts a whole group into one task. Here a group with more rows than a task should take, or more than one
+core's share, is cut into blocks of about equal size. The window runs inside each block, and each block is handed one
+summary row of all that came before it. Other groups stay whole and cost no more than in a plain window.
 """
 
 import math
@@ -32,14 +32,15 @@ class Ordering:
     cut_groups: Sequence[int] = ()
 
     @classmethod
-    def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_blocks: int = 1) -> "Ordering":
+    def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordering":
         """Choose the cuts from a random draw of at most about ``MAX_BLOCKS * DRAWS_PER_BLOCK`` places.
 
         Cuts decide only how work is shared; any cuts give the same results. So ``rows`` may be the stored table
         that the rows to order are derived from, as long as it has the same key and order columns.
         """
-        count = rows.count()
-        blocks = min(max(math.ceil(count / ROWS_PER_BLOCK.get(rows.sparkSession)), min_blocks), count, MAX_BLOCKS)
+        spark, count = rows.sparkSession, rows.count()
+        wanted = max(math.ceil(count / ROWS_PER_BLOCK.get(spark)), spark.sparkContext.defaultParallelism)
+        blocks = min(wanted, count, MAX_BLOCKS)
         if blocks <= 1:
             return cls(keys, order)
         stride = min(DRAWS_PER_BLOCK, math.ceil(count / blocks))
@@ -48,7 +49,8 @@ class Ordering:
             return _group_hash(*(place[key] for key in keys))
 
         def ends_a_block(place: Column, index: Column) -> Column:
-            return (index > 0) & (index % stride == 0) & (group_of(place) == group_of(F.get("drawn", index - stride)))
+            before, after = (group_of(F.get("drawn", index + step)) for step in (-stride, stride))
+            return (index > 0) & (index % stride == 0) & group_of(place).isin(before, after)
 
         places = rows.select(F.struct(*keys, *order).alias("place")).sample(min(1.0, blocks * stride / count), seed=0)
         drawn = places.agg(F.sort_array(F.collect_list("place")).alias("drawn"))
@@ -126,10 +128,9 @@ def _scan(rows: DataFrame, earlier: WindowSpec, last: Mapping[str, Column], tota
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1, ascending by ``order``, with every core sorting a share of them.
+    """Number all rows from 1, ascending by ``order``, without sorting them in one task.
 
     The rows are read more than once, so they should be stored or materialized.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    counted = Ordering.fit(rows, [], order, min_blocks=cores).look_back(rows, total={name: F.lit(1)})
+    counted = Ordering.fit(rows, [], order).look_back(rows, total={name: F.lit(1)})
     return counted.withColumn(name, F.col(name) + 1)

@@ -14,7 +14,7 @@ from plazaflow.sources.dataset import Dataset
 # The layout of the site's grid: its tags, what each cell holds, and where the link cell shows the plaza's name.
 ROW_TAG, CELL_TAG = "tr", "td"
 GRID_CELLS = ("sr_no", "state_name", "nh_no", "link", "toll_plaza_location", "section_stretch")
-NAME_IN_LINK = r"> ([^<\n]*+)<"
+NAME_IN_LINK = r"(?d)> (.*?)<"
 
 DESCRIPTION = ("toll_plaza_name", "state_name", "nh_no", "toll_plaza_location", "section_stretch")
 

@@ -37,7 +37,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     columns = spark.range(0).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*")
-    return columns.limit(0)
+    return columns.where(F.lit(False))
 
 
 class Table(ABC):

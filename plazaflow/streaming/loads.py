@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plazaflow.operators.joins import stacked
+from plazaflow.operators.joins import attach, stacked
 from plazaflow.plans.merge import merge
 from plazaflow.plans.pages import fee_rows, judge_pages, rejected_pages, revenue_rows
 from plazaflow.sources import schemas
@@ -68,7 +68,7 @@ def stream_merged(
         history, both = History(batch, batch_id), (logs.merged, logs.unmatched)
         logs.merged.append(merge(listing.read(), history.unseen(batch.distinct(), *both)), batch_id)
         # What was stored decides, since the listing may have changed by the time a batch is resumed.
-        left_over = batch.join(logs.merged.read_batch(batch_id), "page_id", "left_anti")
+        left_over = attach(batch, logs.merged.read_batch(batch_id), ["page_id"], "left_anti")
         logs.unmatched.append(history.unseen(left_over.distinct(), *both), batch_id)
 
     return start(read_stream(spark, revenue, schemas.REVENUE, pace), pair, folder, pace)
@@ -106,7 +106,7 @@ def stream_pairs(spark: SparkSession, fees: str, revenue: str, folder: str, pace
         terms = history.rows(logs.terms).unionByName(new_terms)
         awaited = history.rows(logs.early_fees).join(new_terms, page)
         logs.pairs.append(new_fees(landed_fees).join(terms, page).unionByName(awaited), batch_id)
-        logs.early_fees.append(new_fees(landed_fees.join(terms, page, "left_anti")), batch_id)
+        logs.early_fees.append(new_fees(attach(landed_fees, terms, page, "left_anti")), batch_id)
 
     halves = stacked(
         fees=read_stream(spark, fees, schemas.FEES, pace).select(*logs.early_fees.schema.names),
