@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plazaflow.errors import NoInputError, logging_refusal
+from plazaflow.jobs.steps import log_verdicts
 from plazaflow.plans.listing import listed_plazas, rejected_rows, sightings
 from plazaflow.plans.pages import fee_rows, judge_pages, rejected_pages, revenue_rows
 from plazaflow.plans.recovery import rejudge_pages
@@ -52,6 +53,7 @@ def rescue_pages(spark: SparkSession, pages: Address, quarantine: Address, reven
     fees, revenue = open_table(spark, fees, schemas.FEES), open_table(spark, revenue, schemas.REVENUE)
     with workspace(spark) as space:
         judged = materialize(rejudge_pages(landed, refused), under=space)
+        log_verdicts(judged)
         for table, rows_for_table in ((fees, fee_rows), (revenue, revenue_rows)):
             table.append(rows_for_table(judged.join(table.read_or_empty(), "page_id", "left_anti")))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plazaflow.errors import CountColumnsError, logging_refusal
-from plazaflow.jobs.steps import together
+from plazaflow.jobs.steps import log_verdicts, together
 from plazaflow.operators.crawls import crawl_ids
 from plazaflow.plans.insights import long_insights, type_totals, unpivot_insights, wide_insights
 from plazaflow.plans.listing import listed_plazas
@@ -63,6 +63,7 @@ def crawl_to_insights(
             lambda: store("listing", listed_plazas(responses.where(chosen))),
             lambda: materialize(judge_pages(pages.where(chosen), strip_thousands=strip_thousands), under=space),
         )
+        log_verdicts(judged)
         insights, *_ = together(
             spark,
             lambda: merge_and_total(listing, store("revenue", revenue_rows(judged))),

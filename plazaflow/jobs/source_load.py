@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plazaflow.jobs.steps import together
+from plazaflow.jobs.steps import log_verdicts, together
 from plazaflow.operators.crawls import crawl_ids, of_crawl
 from plazaflow.operators.joins import attach, stacked
 from plazaflow.plans.listing import listed_plazas
@@ -46,6 +46,7 @@ def load_sources(
             lambda: materialize(listed_plazas(responses), "crawl_id", under=space),
             lambda: materialize(judge_pages(pages, strip_thousands=strip_thousands), "crawl_id", under=space),
         )
+        log_verdicts(judged)
         quarantine.append(rejected_pages(judged))
         for crawl_id in crawl_ids(listed):
             plazas = of_crawl(listed, crawl_id).select(*schemas.LISTING.names)
@@ -77,6 +78,7 @@ class DetailStore:
         for crawl_id in sorted(set(crawl_ids(pages)) - set(self.completed.entries())):
             with workspace(pages.sparkSession) as space:
                 judged = materialize(judge_pages(of_crawl(pages, crawl_id)), under=space)
+                log_verdicts(judged)
                 for table, rows_for_table in writes:
                     table.replace_crawls(rows_for_table(judged), [crawl_id])
                     yield crawl_id, table

@@ -14,10 +14,13 @@ from plazaflow.operators.newest import FETCH_ORDER
 from plazaflow.operators.ordering import Ordering
 from plazaflow.operators.parsing import with_computed
 from plazaflow.plans.pages import (
+    FACT_TABLE,
+    FEE_TABLE,
     REVENUE_LABEL,
     TARGET_TRAFFIC_LABEL,
     TRAFFIC_LABEL,
     fee_header,
+    only_table,
     parse_pages,
     per_page,
     with_fee_cells,
@@ -33,7 +36,7 @@ def all_facts(pages: DataFrame) -> DataFrame:
     """One row per page and label, whatever the label, with its first value and its number of rows."""
     label, value = (sheets.value_of(F.get("cells", position)) for position in (0, 1))
     return (
-        per_page(parse_pages(pages), "plaza_num", "fact_table")
+        per_page(parse_pages(pages, only_table(FACT_TABLE)), "plaza_num", "fact_table")
         .select("*", F.posexplode(sheets.rows_of(F.col("fact_table"))).alias("row_pos", "row"))
         .transform(with_computed, "cells", sheets.cells_of(F.col("row")))
         .where(label.isNotNull())
@@ -48,8 +51,9 @@ def all_facts(pages: DataFrame) -> DataFrame:
 
 def all_fees(pages: DataFrame) -> DataFrame:
     """One row per fee shown, under whatever header the page puts above it."""
-    tables = per_page(parse_pages(pages), "plaza_num", "fee_table").withColumn("header", fee_header())
-    cells = with_fee_cells(tables).select("*", F.posexplode("cells").alias("cell_pos", "fee_text"))
+    tables = per_page(parse_pages(pages, only_table(FEE_TABLE)), "plaza_num", "fee_table")
+    rows = with_fee_cells(tables.withColumn("header", fee_header()))
+    cells = rows.select("*", F.posexplode("cells").alias("cell_pos", "fee_text"))
     return cells.where((F.col("cell_pos") > 0) & (F.col("fee_text") != "")).select(
         "page_id",
         "row_index",
@@ -74,7 +78,7 @@ def full_amounts(pages: DataFrame) -> DataFrame:
         )
         for measure, label in AMOUNT_LABELS.items()
     )
-    values = per_page(parse_pages(pages), F.array_compact(F.array(*shown)).alias("shown"))
+    values = per_page(parse_pages(pages, only_table(FACT_TABLE)), F.array_compact(F.array(*shown)).alias("shown"))
     figures = values.select("page_id", F.inline("shown")).withColumn(
         "figure", first_match(F.substring_index("value", "(", 1), FULL_FIGURE)
     )

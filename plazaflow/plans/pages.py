@@ -89,6 +89,16 @@ def strict_tables(markup: Column) -> Column:
     return F.transform(html.elements(markup, "table", TABLE_CLASS), html.table_sheet)
 
 
+@cache
+def only_table(position: int) -> TableReader:
+    """Like ``strict_tables``, but sparing the work on all tables other than this one."""
+
+    def sheet_if_wanted(table: Column, index: Column) -> Column:
+        return F.when(index == position, html.table_sheet(table))
+
+    return lambda markup: F.transform(html.elements(markup, "table", TABLE_CLASS), sheet_if_wanted)
+
+
 def open_pages(pages: DataFrame) -> DataFrame:
     """Add to every fetch the ``plaza_num`` in its address, its ``markup`` without comments, and its ``heading``."""
     return spread(pages).withColumn("markup", html.without_comments(F.col("html"))).withColumns(_number_and_heading())

@@ -10,6 +10,10 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs run the same plans for crawl after crawl, and would otherwise compile them anew each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording where each expression was written costs several calls into the JVM per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -19,6 +19,8 @@ _NO_SUCH_TABLE = ("42S02", "42P01", "42X05", "42704", "S0002")
 _DATABASE_DROPPED = "08006"
 
 OVERWRITE_ATTEMPTS = 3
+# Half of a key range is not worth connections of its own if it holds no more than this share of the rows.
+STRAY_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -70,12 +72,28 @@ class JdbcTable(Table):
     def _load(self, schema: StructType | None) -> DataFrame:
         rows = self._reader().load(dbtable=self.name)
         if key := next((column.name for column in rows.schema if column.dataType == LongType()), None):
-            dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self._options["url"])
-            low, high = self._aggregate(*(f"{bound}({dialect.quoteIdentifier(key)})" for bound in ("MIN", "MAX")))
+            low, high = self._busy_range(key)
             if low != high:
                 rows = self._reader().load(dbtable=self.name, partitionColumn=key, lowerBound=low, upperBound=high)
         return conform(rows, schema) if schema else rows
 
+    def _busy_range(self, key: str) -> tuple[int | None, int | None]:
+        """The values between which most rows lie, so that a few huge ids don't put all others into one range.
+
+        No row is lost by this, as the first and the last range are open-ended.
+        """
+        dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self._options["url"])
+        key = dialect.quoteIdentifier(key)
+        rows, low, high = self._aggregate(f"COUNT({key})", f"MIN({key})", f"MAX({key})")
+        while low != high:
+            middle = (low + high) // 2
+            lower, upper = (f"CASE WHEN {key} {side} {middle} THEN {key} END" for side in ("<=", ">"))
+            below, last_below, first_above = self._aggregate(f"COUNT({lower})", f"MAX({lower})", f"MIN({upper})")
+            if min(below, rows - below) > STRAY_SHARE * int(rows):
+                break
+            low, high = (low, last_below) if 2 * below > rows else (first_above, high)
+        return low, high
+
     def _save(self, rows: DataFrame, mode: str) -> None:
         """Write the rows and check their number.
 

@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from plazaflow.errors import MissingColumnsError, MissingTableError, WriteError
 from plazaflow.sources.files import Location
@@ -21,17 +21,15 @@ def literal_column(name: str) -> Column:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the declared columns, in order and typed; one that the rows lack is null."""
-    if rows.schema.simpleString() == schema.simpleString():
-        return rows
-    present = {name.lower() for name in rows.columns}
-    return rows.select(
-        *(
-            (literal_column(field.name) if field.name.lower() in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in schema
-        )
-    )
+    present = {field.name.lower(): field for field in rows.schema}
+
+    def declared(field: StructField) -> Column:
+        stored = present.get(field.name.lower())
+        if stored and (stored.name, stored.dataType) == (field.name, field.dataType):
+            return literal_column(field.name)
+        return (literal_column(stored.name) if stored else F.lit(None)).cast(field.dataType).alias(field.name)
+
+    return rows.select(*map(declared, schema))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -71,9 +71,13 @@ class BatchLog:
         self._batches = Ledger(spark, f"{path}/_batches")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows, unless an earlier attempt at this batch already did."""
+        """Store a batch's rows, unless an earlier attempt at this batch already did.
+
+        A folder that was completed but not yet recorded is kept, since another stream may have read its files.
+        """
         if batch_id not in self._batches.entries():
-            ParquetTable(self.spark, self._folder(batch_id)).overwrite(rows.select(*self.schema.names))
+            if not Location(self.spark, f"{self._folder(batch_id)}/_SUCCESS").exists():
+                ParquetTable(self.spark, self._folder(batch_id)).overwrite(rows.select(*self.schema.names))
             self._batches.record(batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:

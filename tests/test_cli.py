@@ -10,11 +10,12 @@ def run(command: str) -> int:
     return main(command.split())
 
 
-def test_three_commands_lead_from_landed_pages_to_insights(spark, tmp_path):
+def test_three_commands_lead_from_landed_pages_to_insights(spark, tmp_path, caplog):
     data = write_dataset(tmp_path, listing_responses=[site.response(1, site.listed(7))], plaza_pages=[site.page(1)])
     landed = f"--responses {data}/listing_responses.parquet --pages {data}/plaza_pages.parquet"
     sources = f"--listing {data}/listing --revenue {data}/revenue --fees {data}/fees"
     assert run(f"load-sources {landed} {sources} --quarantine {data}/quarantine") == 0
+    assert "pages: 1 accepted" in caplog.text
     assert run(f"merge-tables {sources} --destination {data}/merged --strict") == 0
     assert run(f"build-insights --merged {data}/merged --destination insights_from_commands") == 0
     assert tuples(spark.table("insights_from_commands")) == [("Orvessa", 540, 234, 40000, 12034, 15000, 1, 1)]

@@ -201,6 +201,16 @@ def test_running_a_crawl_again_replaces_only_that_crawl(spark, tmp_path, table,
     assert files_under(tmp_path / "chain" / "insights" / "crawl_id=1") == first_crawl
 
 
+@pytest.mark.parametrize("responses_now", [[], [site.response(1, body="Busy")]])
+def test_a_crawl_that_gives_nothing_the_second_time_leaves_nothing(spark, tmp_path, table, stored, responses_now):
+    responses = table("responses", schemas.RESPONSES, [site.response(1, site.listed(7))])
+    crawl_to_insights(spark, responses, table("pages", schemas.PAGES, [site.page(1)]), f"{tmp_path}/chain")
+    landed_now = table("responses_now", schemas.RESPONSES, responses_now), table("pages_now", schemas.PAGES, [])
+    assert crawl_to_insights(spark, *landed_now, f"{tmp_path}/chain", crawls=[1]).isEmpty()
+    for name in ("listing", "fees", "revenue", "merged", "insights"):
+        assert stored(f"chain/{name}", "crawl_id") == []
+
+
 def test_reloading_a_crawl_twice_leaves_one_row_per_plaza_and_the_other_crawls_alone(spark, tmp_path, table, stored):
     revenue = table("revenue", schemas.REVENUE, [site.revenue_row(n, 7, crawl_id=1 + n // 2) for n in range(4)])
     spark.read.parquet(revenue).write.partitionBy("crawl_id").parquet(f"{tmp_path}/by_crawl")

@@ -52,7 +52,7 @@ def test_pages_are_parsed_once_in_the_jvm_before_their_only_shuffle(data, rows_f
     after_shuffle, before_shuffle = plan.split("Exchange ")
     assert before_shuffle.count("<(?i:table)") == before_shuffle.count(f"<(?i:{pages.HEADING_TAG})") == 1
     assert not re.search("html#|markup#", after_shuffle)
-    assert "Python" not in plan
+    assert "Python" not in plan and "from_json" not in plan
 
 
 def test_headings_are_read_without_the_tables(data):

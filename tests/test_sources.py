@@ -43,6 +43,13 @@ def test_a_database_table_is_read_over_several_connections(spark, database):
     assert len(sizes) == database.connections and sum(sizes) == 800
 
 
+def test_a_few_far_off_ids_do_not_put_all_other_rows_on_one_connection(spark, database):
+    table, far_off = JdbcTable(spark, database, "numbers"), [-(2**63), 2**33, 2**40, 2**63 - 1, None]
+    table.overwrite(spark.range(800).union(spark.createDataFrame(far_off, "long")))
+    sizes = [size for _, size in table.read().groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 805 and max(sizes) < 120
+
+
 def test_a_failed_database_write_names_the_table(spark, database):
     with pytest.raises(WriteError, match="table lists could not"):
         JdbcTable(spark, database, "lists").overwrite(spark.range(1).select(F.array("id").alias("ids")))

@@ -2,6 +2,7 @@
 
 import random
 import time
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -134,6 +135,19 @@ def test_streams_can_be_chained_from_pages_to_totals(spark, tmp_path):
     assert tuples(loads.MergeLogs(spark, f"{tmp_path}/merge").unmatched.read().select("plaza_num")) == [(404,)]
 
 
+def test_a_replayed_batch_is_not_counted_twice_by_the_next_stream(spark, tmp_path, fail_once_at_every_commit):
+    listing = write_table(tmp_path / "listing", schemas.LISTING, [site.listing_row(7)])
+    revenue = write_table(tmp_path / "revenue", schemas.REVENUE, [site.revenue_row(1, 7)])
+    fail_once_at_every_commit()
+    for _ in range(4):
+        with suppress(StreamingQueryException):
+            loads.stream_merged(spark, listing, revenue, f"{tmp_path}/merge").awaitTermination()
+        with suppress(StreamingQueryException):
+            registers.stream_totals(spark, f"{tmp_path}/merge/merged", f"{tmp_path}/totals").awaitTermination()
+    registers.stream_totals(spark, f"{tmp_path}/merge/merged", f"{tmp_path}/totals").awaitTermination()
+    assert tuples(published(spark, tmp_path / "totals").select("no_of_tolls")) == [(1,)]
+
+
 def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     query = registers.stream_totals(spark, f"{tmp_path}/landing", f"{tmp_path}/output", Pace(every="100 milliseconds"))
