@@ -6,13 +6,12 @@ summary row of all that came before it. Other groups stay whole and cost no more
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plazaflow.operators.joins import attach
 from plazaflow.settings import ROWS_PER_BLOCK
 
 MAX_BLOCKS = 16_384
@@ -80,50 +79,44 @@ class Ordering:
         No two rows of a group may be equal in ``order``.
         """
         last, total = last or {}, total or {}
+        rows = rows.withColumns({**last, **total})
         if not self.cut_groups:
-            return _scan(rows, _earlier_rows(self.keys, self.order), last, total)
-        blocked, block = rows.withColumn("_block", self.block()), ["_block", *self.keys]
-        scanned = _scan(blocked, _earlier_rows(block, self.order), last, total)
-        # The broadcast holds at most two rows per cut, and MAX_BLOCKS limits the cuts however large the input is.
-        joined = attach(scanned, F.broadcast(self._carried_into_blocks(blocked, last, total)), block, "left")
-        return joined.withColumns(
-            {name: F.coalesce(name, f"_carried.{name}") for name in last}
-            | {name: F.col(name) + F.zeroifnull(f"_carried.{name}") for name in total}
-        ).drop("_block", "_carried")
+            return _scan(rows, self.keys, self.order, last, total)
+        blocked = rows.withColumns({"_block": self.block(), "_is_row": F.lit(True)})
+        # What came before a block enters it as one more row, which sorts first and is dropped afterwards.
+        primed = blocked.unionByName(self._before_blocks(blocked, last, total), allowMissingColumns=True)
+        scanned = _scan(primed, ["_block", *self.keys], ["_is_row", *self.order], last, total)
+        return scanned.where("_is_row").drop("_block", "_is_row")
 
     def _is_cut(self) -> Column:
         return _group_hash(*self.keys).isin(set(self.cut_groups))
 
-    def _carried_into_blocks(
-        self, blocked: DataFrame, last: Mapping[str, Column], total: Mapping[str, Column]
-    ) -> DataFrame:
+    def _before_blocks(self, blocked: DataFrame, last: Iterable[str], total: Iterable[str]) -> DataFrame:
         """Per block of a group that is cut, what the group's earlier blocks hold."""
         place = F.struct(*self.order)
         summaries = (
             blocked.where(self._is_cut())
             .groupBy("_block", *self.keys)
             .agg(
-                *(F.max_by(value, F.when(value.isNotNull(), place)).alias(name) for name, value in last.items()),
-                *(F.sum(value).alias(name) for name, value in total.items()),
+                *(F.max_by(name, F.when(F.col(name).isNotNull(), place)).alias(name) for name in last),
+                *(F.sum(name).alias(name) for name in total),
             )
         )
-        summarized = ({name: F.col(name) for name in columns} for columns in (last, total))
-        carried = _scan(summaries, _earlier_rows(self.keys, ["_block"]), *summarized)
-        return carried.select("_block", *self.keys, F.struct(*last, *total).alias("_carried"))
+        return _scan(summaries, self.keys, ["_block"], last, total).withColumn("_is_row", F.lit(False))
 
 
 def _group_hash(*keys: Column | str) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _scan(rows: DataFrame, earlier: WindowSpec, last: Mapping[str, Column], total: Mapping[str, Column]) -> DataFrame:
+def _scan(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], last: Iterable[str], total: Iterable[str]
+) -> DataFrame:
+    """Replace the named columns by their latest value, or their sum, over the earlier rows of the group."""
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return rows.withColumns(
-        {name: F.last(value, ignorenulls=True).over(earlier) for name, value in last.items()}
-        | {name: F.zeroifnull(F.sum(value).over(earlier)) for name, value in total.items()}
+        {name: F.last(name, ignorenulls=True).over(earlier) for name in last}
+        | {name: F.zeroifnull(F.sum(name).over(earlier)) for name in total}
     )
 
 

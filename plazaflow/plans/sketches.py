@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plazaflow.functions.numbers import ratio
 from plazaflow.plans.fees import single_fees
 from plazaflow.sources.dataset import Dataset
 
@@ -55,12 +56,12 @@ def heavy_plazas(fees: DataFrame, share: float = 0.01) -> DataFrame:
     sends on more than ``2 / share`` counts, however many plazas there are.
     """
     candidates = fees.freqItems(["plaza_num"], share / 2).first()[0]
-    candidate = F.when(F.col("plaza_num").isin(candidates), F.col("plaza_num")).alias("plaza_num")
-    counts = fees.groupBy(candidate).agg(F.count("*").alias("estimated_rows"))
-    with_total = counts.agg(
-        F.collect_list(F.struct(*counts.columns)).alias("counts"), F.sum("estimated_rows").alias("total_rows")
-    ).select(F.inline("counts"), "total_rows")
-    return with_total.where(F.col("plaza_num").isNotNull() & (F.col("estimated_rows") / F.col("total_rows") >= share))
+    counts = (
+        fees.where(F.col("plaza_num").isin(candidates))
+        .groupBy("plaza_num")
+        .agg(F.count("*").alias("estimated_rows"), F.lit(fees.count()).cast("bigint").alias("total_rows"))
+    )
+    return counts.where(ratio("estimated_rows", "total_rows") >= share)
 
 
 def approx_fee_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
