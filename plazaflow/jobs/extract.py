@@ -29,7 +29,7 @@ def quarantine_listing_rows(spark: SparkSession, responses: Address, quarantine:
 
 def load_revenue(spark: SparkSession, pages: Address, revenue: Address, strip_thousands: bool = False) -> None:
     """Append one row of facts per acceptable page to the revenue table, creating it if needed."""
-    open_table(spark, revenue).append(revenue_rows(_judged(spark, pages, strip_thousands)))
+    open_table(spark, revenue).append(revenue_rows(_judged(spark, pages), strip_thousands))
 
 
 def load_fees(spark: SparkSession, pages: Address, fees: Address) -> None:
@@ -42,7 +42,14 @@ def quarantine_pages(spark: SparkSession, pages: Address, quarantine: Address) -
     open_table(spark, quarantine).append(rejected_pages(_judged(spark, pages)))
 
 
-def rescue_pages(spark: SparkSession, pages: Address, quarantine: Address, revenue: Address, fees: Address) -> None:
+def rescue_pages(
+    spark: SparkSession,
+    pages: Address,
+    quarantine: Address,
+    revenue: Address,
+    fees: Address,
+    strip_thousands: bool = False,
+) -> None:
     """Load the quarantined pages that pass every check once their damaged tables are read as a browser would.
 
     Neither table gets a page that it already has, so the job can be repeated or cut short. The quarantine stays
@@ -54,12 +61,12 @@ def rescue_pages(spark: SparkSession, pages: Address, quarantine: Address, reven
     with workspace(spark) as space:
         judged = materialize(rejudge_pages(landed, refused), under=space)
         log_verdicts(judged)
-        for table, rows_for_table in ((fees, fee_rows), (revenue, revenue_rows)):
-            table.append(rows_for_table(judged.join(table.read_or_empty(), "page_id", "left_anti")))
+        for table, rows in ((fees, fee_rows(judged)), (revenue, revenue_rows(judged, strip_thousands))):
+            table.append(rows.join(table.read_or_empty(), "page_id", "left_anti"))
 
 
-def _judged(spark: SparkSession, pages: Address, strip_thousands: bool = False) -> DataFrame:
-    return judge_pages(open_table(spark, pages, schemas.PAGES).read(), strip_thousands=strip_thousands)
+def _judged(spark: SparkSession, pages: Address) -> DataFrame:
+    return judge_pages(open_table(spark, pages, schemas.PAGES).read())
 
 
 def listing_job(spark: SparkSession, data_dir: str) -> DataFrame:

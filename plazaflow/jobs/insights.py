@@ -61,12 +61,12 @@ def crawl_to_insights(
         listing, judged = together(
             spark,
             lambda: store("listing", listed_plazas(responses.where(chosen))),
-            lambda: materialize(judge_pages(pages.where(chosen), strip_thousands=strip_thousands), under=space),
+            lambda: materialize(judge_pages(pages.where(chosen)), under=space),
         )
         log_verdicts(judged)
         insights, *_ = together(
             spark,
-            lambda: merge_and_total(listing, store("revenue", revenue_rows(judged))),
+            lambda: merge_and_total(listing, store("revenue", revenue_rows(judged, strip_thousands))),
             lambda: store("fees", fee_rows(judged)),
             lambda: store("quarantine", rejected_pages(judged)),
         )

@@ -44,7 +44,7 @@ def load_sources(
         listed, judged = together(
             spark,
             lambda: materialize(listed_plazas(responses), "crawl_id", under=space),
-            lambda: materialize(judge_pages(pages, strip_thousands=strip_thousands), "crawl_id", under=space),
+            lambda: materialize(judge_pages(pages), "crawl_id", under=space),
         )
         log_verdicts(judged)
         quarantine.append(rejected_pages(judged))
@@ -54,7 +54,7 @@ def load_sources(
             details = attach(of_crawl(judged, crawl_id), numbers, ["plaza_num"], "left_semi")
             listing.overwrite(plazas)
             fees.append(fee_rows(details))
-            revenue.append(revenue_rows(details))
+            revenue.append(revenue_rows(details, strip_thousands))
             log.info("crawl %d is loaded", crawl_id)
     revenue.require()
     fees.require()
@@ -72,22 +72,30 @@ class DetailStore:
         self.quarantine = CrawlTable(spark, f"{folder}/quarantine", schemas.QUARANTINE)
         self.completed = Ledger(spark, f"{folder}/completed_crawls")
 
-    def load_in_steps(self, pages: DataFrame) -> Iterator[tuple[int, CrawlTable]]:
+    def load_in_steps(self, pages: DataFrame, strip_thousands: bool = False) -> Iterator[tuple[int, CrawlTable]]:
         """Load the crawls that aren't complete, oldest first, yielding the crawl and table after each write."""
-        writes = ((self.fees, fee_rows), (self.revenue, revenue_rows), (self.quarantine, rejected_pages))
         for crawl_id in sorted(set(crawl_ids(pages)) - set(self.completed.entries())):
             with workspace(pages.sparkSession) as space:
                 judged = materialize(judge_pages(of_crawl(pages, crawl_id)), under=space)
                 log_verdicts(judged)
-                for table, rows_for_table in writes:
-                    table.replace_crawls(rows_for_table(judged), [crawl_id])
+                writes = (
+                    (self.fees, fee_rows(judged)),
+                    (self.revenue, revenue_rows(judged, strip_thousands)),
+                    (self.quarantine, rejected_pages(judged)),
+                )
+                for table, rows in writes:
+                    table.replace_crawls(rows, [crawl_id])
                     yield crawl_id, table
             self.completed.record(crawl_id)
 
 
-def load_details(spark: SparkSession, pages: Address, folder: str) -> None:
-    """Load the landed crawls that ``folder`` doesn't hold in full. Safe to stop anywhere and to start again."""
-    for crawl_id, table in DetailStore(spark, folder).load_in_steps(open_table(spark, pages, schemas.PAGES).read()):
+def load_details(spark: SparkSession, pages: Address, folder: str, strip_thousands: bool = False) -> None:
+    """Load the landed crawls that ``folder`` doesn't hold in full. Safe to stop anywhere and to start again.
+
+    A crawl that was loaded is not looked at again, so give it only once all its pages have landed.
+    """
+    landed = open_table(spark, pages, schemas.PAGES).read()
+    for crawl_id, table in DetailStore(spark, folder).load_in_steps(landed, strip_thousands):
         log.info("crawl %d is written to %s", crawl_id, table.name)
 
 

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plazaflow.functions.numbers import is_decimal, ratio, truncated_int
-from plazaflow.operators.joins import attach
+from plazaflow.operators.joins import attach, stacked
 from plazaflow.operators.newest import smallest_wins
-from plazaflow.plans.merge import MEASURES
+from plazaflow.plans.listing import listed_plazas
+from plazaflow.plans.merge import MEASURES, merge
+from plazaflow.plans.pages import judge_pages, revenue_rows
 from plazaflow.sources.dataset import Dataset
+from plazaflow.sources.scratch import materialize
 
 KEY = ("plaza_num", "plaza_name")
 
@@ -84,6 +87,28 @@ def conversion_outcomes(revenue: DataFrame) -> DataFrame:
     )
 
 
+def separator_losses(responses: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per crawl, state and figure, the total that the chain publishes, beside that with ``strip_thousands``.
+
+    A thousands separator cuts revenue and traffic to their first digits, and makes cost and capacity count as 0.
+    """
+    listing, judged = materialize(listed_plazas(responses)), materialize(judge_pages(pages).drop("fee_table"))
+    group = ["crawl_id", "state_name"]
+
+    def totals(strip_thousands: bool) -> DataFrame:
+        merged = merge(listing, revenue_rows(judged, strip_thousands), within_crawl=True)
+        return merged.groupBy(*group).agg(*(F.sum(name).alias(name) for name in MEASURES))
+
+    return (
+        stacked(published_total=totals(False), full_total=totals(True))
+        .unpivot([*group, "source"], list(MEASURES), "measure", "total")
+        .groupBy(*group, "measure")
+        .pivot("source", ["published_total", "full_total"])
+        .sum("total")
+        .withColumn("lost_share", 1 - ratio("published_total", "full_total"))
+    )
+
+
 def merge_unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which plazas the merge loses on either side, and why."""
     data = Dataset(spark, data_dir)
@@ -99,3 +124,9 @@ def merge_inflation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_cast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per crawl the figures that the merge keeps, shortens or turns into zero."""
     return conversion_outcomes(Dataset(spark, data_dir).revenue.read())
+
+
+def thousands_separator_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of each state's totals is lost to figures that are written with thousands separators."""
+    data = Dataset(spark, data_dir)
+    return separator_losses(data.responses.read(), data.pages.read())

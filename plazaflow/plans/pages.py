@@ -63,7 +63,7 @@ class Fact:
     required: bool = False
     is_figure: bool = False
 
-    def value(self, fact_table: Column, strip_thousands: bool = False) -> Column:
+    def value(self, fact_table: Column, strip_thousands: bool) -> Column:
         shown = sheets.value_beside(fact_table, self.label)
         return self.keep(without_thousands_separators(shown) if strip_thousands and self.is_figure else shown)
 
@@ -140,20 +140,14 @@ def with_identity(parsed: DataFrame) -> DataFrame:
     return typed.withColumn("plaza_name", plazas.plaza_name(heading, F.col("operation_type")))
 
 
-def judge_pages(pages: DataFrame, read_tables: TableReader = strict_tables, strip_thousands: bool = False) -> DataFrame:
-    """One row per page with all that the load keeps of it, and the ``reason`` if it cannot be loaded.
+def judge_pages(pages: DataFrame, read_tables: TableReader = strict_tables) -> DataFrame:
+    """One row per page with its plaza and its two tables, and the ``reason`` if it cannot be loaded.
 
-    ``revenue_rows``, ``fee_rows`` and ``rejected_pages`` divide this among the three tables. A figure such as
-    ``16,250`` is cut at its comma, unless ``strip_thousands`` is set.
+    ``revenue_rows``, ``fee_rows`` and ``rejected_pages`` divide this among the three stored tables.
     """
     identity = ("crawl_id", "fetched_at", "url", "plaza_num", "plaza_name", "operation_type")
     parsed = with_identity(parse_pages(pages, read_tables))
-    return per_page(parsed, *identity, *_fact_values(strip_thousands), "fee_table", _reason().alias("reason"))
-
-
-@cache
-def _fact_values(strip_thousands: bool) -> tuple[Column, ...]:
-    return tuple(fact.value(F.col("fact_table"), strip_thousands).alias(name) for name, fact in FACTS.items())
+    return per_page(parsed, *identity, "fee_table", "fact_table", _reason().alias("reason"))
 
 
 @cache
@@ -169,9 +163,15 @@ def _reason() -> Column:
     )
 
 
-def revenue_rows(judged: DataFrame) -> DataFrame:
-    """One row of cleaned facts per accepted page."""
-    return judged.where(F.col("reason").isNull()).select(*schemas.REVENUE.names)
+def revenue_rows(judged: DataFrame, strip_thousands: bool = False) -> DataFrame:
+    """One row of cleaned facts per accepted page. Without ``strip_thousands``, ``16,250`` is cut at its comma."""
+    accepted = judged.where(F.col("reason").isNull())
+    return accepted.withColumns(_fact_values(strip_thousands)).select(*schemas.REVENUE.names)
+
+
+@cache
+def _fact_values(strip_thousands: bool) -> dict[str, Column]:
+    return {name: fact.value(F.col("fact_table"), strip_thousands) for name, fact in FACTS.items()}
 
 
 def with_fee_cells(pages: DataFrame) -> DataFrame:

@@ -35,7 +35,9 @@ class DetailLogs:
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", schemas.QUARANTINE)
 
 
-def stream_details(spark: SparkSession, pages: str, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def stream_details(
+    spark: SparkSession, pages: str, folder: str, pace: Pace = CATCH_UP, strip_thousands: bool = False
+) -> StreamingQuery:
     """Load landing pages into ``fees``, ``revenue`` and ``quarantine`` under ``folder``."""
     logs = DetailLogs(spark, folder)
 
@@ -44,7 +46,7 @@ def stream_details(spark: SparkSession, pages: str, folder: str, pace: Pace = CA
             judged = materialize(judge_pages(batch), under=space)
             fresh = History(judged, batch_id).unseen(judged, logs.revenue, logs.quarantine)
             logs.fees.append(fee_rows(fresh), batch_id)
-            logs.revenue.append(revenue_rows(fresh), batch_id)
+            logs.revenue.append(revenue_rows(fresh, strip_thousands), batch_id)
             logs.quarantine.append(rejected_pages(fresh), batch_id)
 
     return start(read_stream(spark, pages, schemas.PAGES, pace), load, folder, pace)

@@ -89,10 +89,10 @@ def test_figures_keep_their_thousands_only_on_request(spark):
         "Capital Cost of Project (in Rs. Cr.)": "1,540.97",
         "Fee Rule": "2008,100th amendment",
     }
-    landed = frame(spark, schemas.PAGES, [site.page(1, html=site.page_html(facts=facts))])
+    judged = pages.judge_pages(frame(spark, schemas.PAGES, [site.page(1, html=site.page_html(facts=facts))]))
     figures = ["cumulative_toll_revenue_cr", "traffic_pcu_day", "capital_cost_cr", "fee_rule"]
-    assert tuples(pages.judge_pages(landed).select(*figures)) == [("1", "1", "1,540.97", "2008")]
-    in_full = pages.judge_pages(landed, strip_thousands=True)
+    assert tuples(pages.revenue_rows(judged).select(*figures)) == [("1", "1", "1,540.97", "2008")]
+    in_full = pages.revenue_rows(judged, strip_thousands=True)
     assert tuples(in_full.select(*figures)) == [("1234", "116250", "1540.97", "2008")]
 
 
