@@ -41,25 +41,27 @@ def load_sources(
     responses = open_table(spark, responses, schemas.RESPONSES).read()
     pages = open_table(spark, pages, schemas.PAGES).read()
     with workspace(spark) as space:
-        listed, judged = together(
-            spark,
-            lambda: materialize(listed_plazas(responses), "crawl_id", under=space),
-            lambda: materialize(judge_pages(pages), "crawl_id", under=space),
-        )
+        listed = materialize(listed_plazas(responses), "crawl_id", under=space)
+        judged = materialize(_mark_listed(judge_pages(pages), listed), "crawl_id", under=space)
         log_verdicts(judged)
         quarantine.append(rejected_pages(judged))
+        details = judged.where("is_listed")
+        new_fees, new_revenue = fee_rows(details), revenue_rows(details, strip_thousands)
         for crawl_id in crawl_ids(listed):
-            plazas = of_crawl(listed, crawl_id).select(*schemas.LISTING.names)
-            numbers = plazas.select(F.col("toll_plaza_num").alias("plaza_num")).distinct()
-            details = attach(of_crawl(judged, crawl_id), numbers, ["plaza_num"], "left_semi")
-            listing.overwrite(plazas)
-            fees.append(fee_rows(details))
-            revenue.append(revenue_rows(details, strip_thousands))
+            listing.overwrite(of_crawl(listed, crawl_id).select(*schemas.LISTING.names))
+            fees.append(of_crawl(new_fees, crawl_id))
+            revenue.append(of_crawl(new_revenue, crawl_id))
             log.info("crawl %d is loaded", crawl_id)
     revenue.require()
     fees.require()
 
 
+def _mark_listed(judged: DataFrame, listed: DataFrame) -> DataFrame:
+    """Set ``is_listed`` on the pages whose number is in the listing of their own crawl."""
+    numbers = listed.select("crawl_id", F.col("toll_plaza_num").alias("plaza_num")).distinct()
+    return attach(judged, numbers.withColumn("is_listed", F.lit(True)), numbers.columns, "left")
+
+
 class DetailStore:
     """Fee, revenue and quarantine tables under one folder, with a lasting record of the crawls they hold in full.
 

@@ -122,6 +122,9 @@ class UpsertLog:
             self._full.overwrite(self.read())
             self._folded.record(batch_id)
 
+    def exists(self) -> bool:
+        return bool(self._batches.entries())
+
     def read(self) -> DataFrame:
         """The current rows. Laying changes over a version that already holds them does no harm."""
         folders = [self._folder(batch_id) for batch_id in self._unfolded()]

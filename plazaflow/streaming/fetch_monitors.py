@@ -1,17 +1,18 @@
 """Watch a running crawl: failures hour by hour, and addresses that are fetched over and over.
 
-Neither monitor shuffles page contents. Each batch's new fetches are logged, summed up per time slot, and the
-published rows that they touch are rebuilt from those sums.
+Neither monitor shuffles page contents. Each logs a batch's new fetches, so that later copies are recognised, and
+updates only the published rows that those fetches touch.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plazaflow.functions.dates import epoch_seconds, hour_start, seconds_between
 from plazaflow.functions.numbers import ratio
+from plazaflow.operators.joins import attach
 from plazaflow.sources import schemas
 from plazaflow.sources.dataset import Dataset
 from plazaflow.sources.versioned import BatchLog, UpsertLog
@@ -22,7 +23,8 @@ LATE_AFTER_SECONDS = 3600
 BURST_GAP_SECONDS = 300
 
 FAILURES = ("timeouts", "http_errors", "empty_pages")
-HOUR = ("crawl_id", "hour_start")
+HOUR = ["crawl_id", "hour_start"]
+BURST = ["url", "burst_start"]
 
 
 def fetch_outcomes(pages: DataFrame) -> DataFrame:
@@ -80,41 +82,60 @@ def bursts(spans: DataFrame) -> DataFrame:
     return _fused(slots.withColumn("group", F.count_if("follows_gap").over(by_time)))
 
 
+def _within_reach_of(spans: DataFrame) -> Column:
+    """A filter to the spans near enough to the period of these to fuse with one. It lets scans skip other files."""
+    first, last = (F.lit(moment).cast("timestamp_ntz") for moment in _period(spans))
+    gap = F.make_dt_interval(secs=F.lit(BURST_GAP_SECONDS))
+    return (F.col("burst_end") >= first - gap) & (F.col("burst_start") <= last + gap)
+
+
+def _period(spans: DataFrame) -> Row:
+    # As text, because a Python datetime would pass through the machine's time zone.
+    return spans.agg(F.min("burst_start").cast("string"), F.max("burst_end").cast("string")).first()
+
+
+def _update_hours(published: UpsertLog, seen: BatchLog, batch_id: int) -> None:
+    hours = hourly_health(seen.read_batch(batch_id))
+    if published.exists():
+        hours = hourly_health(published.read().join(hours, HOUR, "left_semi").unionByName(hours))
+    published.upsert(hours, batch_id, HOUR)
+
+
+def _update_bursts(published: UpsertLog, seen: BatchLog, batch_id: int) -> None:
+    """Rebuild the bursts within reach of a batch's fetches, and withdraw those that were fused into others."""
+    new, is_burst = seen.read_batch(batch_id), F.col("fetches") > 1
+    if not published.exists():
+        published.upsert(bursts(new).where(is_burst), batch_id, BURST)
+        return
+    urls, in_reach = new.select("url").distinct(), _within_reach_of(new)
+    affected = attach(published.read().where(in_reach), urls, ["url"], "left_semi")
+    around = seen.read().where(_within_reach_of(affected.unionByName(new.drop("page_id"))))
+    rebuilt = bursts(attach(around, urls, ["url"], "left_semi")).where(in_reach & is_burst)
+    withdrawn = affected.withColumn("fetches", F.lit(0))
+    published.upsert(rebuilt.unionByName(withdrawn), batch_id, BURST, keep=is_burst)
+
+
 def _monitor(
-    fetches: DataFrame,
-    summarize: Callable[[DataFrame], DataFrame],
-    report: Callable[[DataFrame], DataFrame],
-    key: Sequence[str],
-    folder: str,
-    pace: Pace,
-    keep: Column | None = None,
+    fetches: DataFrame, update: Callable[[UpsertLog, BatchLog, int], None], folder: str, pace: Pace
 ) -> StreamingQuery:
-    """Publish ``report`` of the summaries of every ``key`` for which a batch brings new fetches."""
-    spark = fetches.sparkSession
-    seen = BatchLog(spark, f"{folder}/fetches", fetches.schema)
-    summaries = BatchLog(spark, f"{folder}/summaries", summarize(fetches).schema)
-    published = UpsertLog(spark, f"{folder}/{CURRENT}")
+    seen = BatchLog(fetches.sparkSession, f"{folder}/fetches", fetches.schema)
+    published = UpsertLog(fetches.sparkSession, f"{folder}/{CURRENT}")
 
-    def update(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         seen.append(History(batch, batch_id).unseen(batch.distinct(), seen), batch_id)
-        summaries.append(summarize(seen.read_batch(batch_id)), batch_id)
-        new = summaries.read_batch(batch_id)
-        touched = summaries.read(before=batch_id).join(new, list(key), "left_semi").unionByName(new)
-        published.upsert(report(touched), batch_id, key, keep)
+        update(published, seen, batch_id)
 
-    return start(fetches, update, folder, pace)
+    return start(fetches, handle, folder, pace)
 
 
 def stream_health(spark: SparkSession, pages: str, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the fetches and failures of each crawl and hour in ``current`` under ``folder``."""
-    fetches = fetch_outcomes(read_stream(spark, pages, schemas.PAGES, pace))
-    return _monitor(fetches, hourly_health, hourly_health, HOUR, folder, pace)
+    return _monitor(fetch_outcomes(read_stream(spark, pages, schemas.PAGES, pace)), _update_hours, folder, pace)
 
 
 def stream_bursts(spark: SparkSession, pages: str, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the bursts of two or more fetches in ``current`` under ``folder``. A late page can fuse two of them."""
-    fetches = fetch_spans(read_stream(spark, pages, schemas.PAGES, pace))
-    return _monitor(fetches, fuse_within_slots, bursts, ["url"], folder, pace, keep=F.col("fetches") > 1)
+    return _monitor(fetch_spans(read_stream(spark, pages, schemas.PAGES, pace)), _update_bursts, folder, pace)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:

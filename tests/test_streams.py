@@ -123,6 +123,17 @@ def test_a_late_page_fuses_two_bursts(spark, tmp_path):
     ]
 
 
+def test_bursts_that_reach_far_beyond_a_batch_are_extended_whole_or_left_alone(spark, tmp_path):
+    def fetches(number: int, minutes) -> list[dict]:
+        return [site.page(1_000 * number + minute, number, fetched_at=at(minutes=minute)) for minute in minutes]
+
+    earlier = fetches(1, range(30, 100, 5)) + fetches(2, range(0, 50, 5)) + fetches(3, [95])
+    batches = earlier, fetches(1, [100]) + fetches(2, [100]) + fetches(3, [100]), fetches(1, [25]), earlier
+    *_, bursts = step_by_step(spark, tmp_path, fetch_monitors.stream_bursts, schemas.PAGES, *batches)
+    expected = [(25, 100, 16), (0, 45, 10), (95, 100, 2)]
+    assert tuples(bursts.drop("url")) == tuples((at(minutes=a), at(minutes=b), count, 0) for a, b, count in expected)
+
+
 def test_streams_can_be_chained_from_pages_to_totals(spark, tmp_path):
     listing = write_table(tmp_path / "listing", schemas.LISTING, [site.listing_row(7)])
     for batch in range(2):
