@@ -46,10 +46,15 @@ def reconcile_pages(revenue: DataFrame, fees: DataFrame) -> DataFrame:
     in_revenue = revenue.groupBy("page_id").agg(
         F.min("plaza_num").alias("revenue_plaza"), F.count("*").alias("revenue_rows")
     )
-    in_fees = fees.groupBy("page_id").agg(
+    # Row indexes are counted as bits of 64-bit words, so a page's rows shrink to one before they are shuffled.
+    word, bit = F.shiftright("row_index", 6), F.expr("shiftleft(1L, int(row_index & 63))")
+    words = fees.groupBy("page_id", word).agg(
+        F.min("plaza_num").alias("plaza_num"), F.count("*").alias("rows"), F.bit_or(bit).alias("indexes")
+    )
+    in_fees = words.groupBy("page_id").agg(
         F.min("plaza_num").alias("fee_plaza"),
-        F.count("*").alias("fee_rows"),
-        F.countDistinct("row_index").alias("distinct_fee_rows"),
+        F.sum("rows").alias("fee_rows"),
+        F.sum(F.bit_count("indexes")).alias("distinct_fee_rows"),
     )
     counts = ["revenue_rows", "fee_rows", "distinct_fee_rows"]
     revenue_rows, fee_rows, distinct_fee_rows = map(F.col, counts)

@@ -141,7 +141,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             site.fee_row(loaded["page_id"], loaded["plaza_num"], row_index, **page)
             | {"vehicle_type": pick.choice(vehicles), "single_fee": pick.choice(FEES), "local_fee": pick.choice(FEES)}
             | pick.choice(strays)
-            for row_index in pick.sample(range(6), pick.randrange(5))
+            for row_index in pick.sample([*range(6), 63, 64, 2**40], pick.randrange(5))
         ]
 
     def merged_rows() -> list[dict]:
