@@ -19,19 +19,23 @@ BASIC_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;
 # Cell texts that stand for "no value".
 MISSING_VALUE_TEXTS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
+# Patterns of tag names, and of a table's content that is nothing but rows, cells and text, as most are.
 ANY_NAME = r"[a-z][^\s/<>]*+"
 CELL = "t[dh]"
+BARE_ROWS = r"(?:<tr>(?:<t[dh]>[^<\t\n]*</t[dh]>)++</tr>)*+"
 
 # A map is searched from its start, so the commonest entities come first.
 _NAMED_ENTITIES = {"amp": "&", "nbsp": "\N{NO-BREAK SPACE}", "apos": "'"}
 _NAMED_ENTITIES |= {name: chr(code) for name, code in name2codepoint.items()}
+
+# A quoted attribute value, which may hold angle brackets.
 _QUOTED = r""""[^"]*+"|'[^']*+'"""
+# What tells a tag from a less-than sign in the text.
 _TAG_START = r"<(?:/?[A-Za-z]|[!?])"
+# A tag's attributes and its closing bracket.
 _REST_OF_TAG = rf"(?:[^<>=]++|=\s*+(?:{_QUOTED})?+)*+>"
 # The same inside a sheet, where a tag cannot reach into the next cell.
 _REST_OF_TAG_IN_CELL = r"""(?:[^<>=\t]++|=[^\S\t]*+(?:"[^"\t]*+"|'[^'\t]*+')?+)*+>"""
-# A table of nothing but rows, cells and text, as most are.
-_BARE_TABLE = r"(?:<tr>(?:<t[dh]>[^<\t\n]*</t[dh]>)++</tr>)*+"
 # Found in a sheet unless all its cells are printable ASCII with single spaces between the words.
 _UNTIDY_SHEET = r"\A(?>[!-~\t\n]*)(?:(?<=[!-~]) [!-~][!-~\t\n]*)*+(?!\z)"
 
@@ -160,6 +164,6 @@ def _squeeze_cells(sheet: Column) -> Column:
 def table_sheet(table: Column) -> Column:
     """A table's content as a sheet of ``visible_text``."""
     cells_ended = F.regexp_replace(table, "<t[dh]>([^<]*)</t[dh]>(?:</tr>)?+", f"$1{sheets.CELL_END}")
-    bare = F.when(matches_whole(table, _BARE_TABLE), F.regexp_replace(cells_ended, "<tr>", sheets.ROW_START))
+    bare = F.when(matches_whole(table, BARE_ROWS), F.regexp_replace(cells_ended, "<tr>", sheets.ROW_START))
     rows = F.transform(elements(on_one_line(table), "tr"), lambda row: sheets.join_cells(elements(row, CELL)))
     return visible_text(bare.otherwise(sheets.join_rows(rows)))

@@ -5,10 +5,9 @@ The module travels with the tasks, so executors need not have this package insta
 
 import heapq
 import sys
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
@@ -29,25 +28,28 @@ def in_blocks(frames: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFram
         yield pd.concat(held, ignore_index=True)
 
 
-def elect_leaders(edges: pd.DataFrame) -> pd.DataFrame:
-    """For every node of the block, the node with the lowest lot among those that the block connects it to."""
-    ends, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]], ignore_index=True))
-    a, b = np.split(ends, 2)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    lots = np.empty(len(nodes), dtype=np.int64)
-    lots[ends] = np.concatenate([edges["a_lot"], edges["b_lot"]])
-    leader = pd.Series(lots).groupby(root).transform("idxmin").to_numpy()
-    return pd.DataFrame({"node": nodes, "leader": nodes[leader], "lot": lots[leader]})
+def elect_leaders(edges: pd.DataFrame, reach: float) -> pd.DataFrame:
+    """In the order of their lots, nodes without a leader lead all others within ``reach`` links that have none."""
+    neighbours, lots = defaultdict(list), {}
+    for a, b, a_lot, b_lot in edges[["a", "b", "a_lot", "b_lot"]].itertuples(index=False, name=None):
+        neighbours[a].append(b)
+        neighbours[b].append(a)
+        lots[a], lots[b] = a_lot, b_lot
+    proposals = {}
+    for leader in sorted(lots, key=lots.get):
+        queue = deque([(leader, 0)])
+        while queue:
+            node, hops = queue.popleft()
+            if node not in proposals and hops <= reach:
+                proposals[node] = (node, leader, lots[leader], hops)
+                queue.extend((neighbour, hops + 1) for neighbour in neighbours[node])
+    return pd.DataFrame(proposals.values(), columns=["node", "leader", "lot", "hops"])
 
 
 def extend_routes(edges: pd.DataFrame, reached: pd.DataFrame) -> pd.DataFrame:
     """The block's nodes that its edges reach at a lower (cost, hops) than known, by Dijkstra's method."""
     neighbours = defaultdict(list)
-    for a, b, cost in edges[["a", "b", "cost"]].itertuples(index=False):
+    for a, b, cost in edges[["a", "b", "cost"]].itertuples(index=False, name=None):
         neighbours[a].append((b, cost))
         neighbours[b].append((a, cost))
     queue = sorted(reached[["cost", "hops", "node"]].itertuples(index=False, name=None))

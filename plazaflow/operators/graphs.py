@@ -10,57 +10,64 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
 from plazaflow.operators.graph_blocks import elect_leaders, extend_routes, in_blocks
 from plazaflow.settings import EDGES_PER_BLOCK
+from plazaflow.sources.schemas import INT, LONG, declare
 from plazaflow.sources.scratch import materialize
 
+# From how many links away a leader gathers nodes, while more than one block of edges is left.
+REACH = 2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row per ``node`` on an edge, with its ``component``, which is named by an arbitrary member.
 
     Each pass merges nodes into a leader drawn by lot from their surroundings, which removes a constant share of
     them in expectation (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The
-    passes are thus logarithmic in number, whatever the diameter. ``leaders`` lists whom a node followed, last
-    pass first; sorting by it brings nodes that lie near each other together.
+    passes are thus logarithmic in number, whatever the diameter. ``leaders`` lists whom a node followed and from how
+    many links away, last pass first; sorting by it lays a component out in rings, so near nodes stay together.
     """
     passes = []
     edges = materialize(_undirected(edges))
     while True:
-        followed = materialize(_follow_leaders(edges, draw=len(passes)))
+        is_last_block = edges.count() <= EDGES_PER_BLOCK.get(edges.sparkSession)
+        if is_last_block and passes:
+            edges = edges.coalesce(1)
+        # A far reach within a random share of a large graph would weave the merged regions through each other.
+        followed = materialize(_follow_leaders(edges, draw=len(passes), reach=math.inf if is_last_block else REACH))
         passes.append(followed)
-        if followed.where("disputed").isEmpty():
+        if is_last_block and followed.where("disputed").isEmpty():
             break
         edges = materialize(_between_leaders(edges, followed))
 
-    nodes = passes.pop().select("node", F.array("leader").alias("leaders"))
+    step = F.struct("leader", "hops")
+    nodes = passes.pop().select("node", F.array(step).alias("leaders"))
     for followed in reversed(passes):
         above = nodes.withColumnRenamed("node", "leader")
-        leaders = F.coalesce(F.array_append("leaders", F.col("leader")), F.array("leader"))
+        leaders = F.coalesce(F.array_append("leaders", step), F.array(step))
         nodes = materialize(followed.join(above, "leader", "left").select("node", leaders.alias("leaders")))
-    return nodes.select("node", F.col("leaders")[0].alias("component"), "leaders")
+    return nodes.select("node", F.col("leaders")[0]["leader"].alias("component"), "leaders")
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    return edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _undirected(edges: DataFrame, *kept: str) -> DataFrame:
+    return edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), *kept).distinct()
 
 
-def _follow_leaders(edges: DataFrame, draw: int) -> DataFrame:
-    """Each node's leader, and whether its blocks proposed different ones. If none did, no edge is left."""
+def _follow_leaders(edges: DataFrame, draw: int, reach: float) -> DataFrame:
+    """Each node's leader, and whether its blocks proposed different ones."""
     block_size = EDGES_PER_BLOCK.get(edges.sparkSession)
-    node_type = edges.schema["a"].dataType
+    node = edges.schema["a"].dataType
 
     def propose(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return map(elect_leaders, in_blocks(frames, block_size))
+        return (elect_leaders(block, reach) for block in in_blocks(frames, block_size))
 
     lots = {f"{end}_lot": F.xxhash64(F.lit(draw), end) for end in ("a", "b")}
-    schema = StructType().add("node", node_type).add("leader", node_type).add("lot", LongType())
-    proposals = edges.withColumns(lots).mapInPandas(propose, schema)
-    return proposals.groupBy("node").agg(
-        F.min(F.struct("lot", "leader"))["leader"].alias("leader"),
-        (F.min("leader") != F.max("leader")).alias("disputed"),
+    proposals = edges.withColumns(lots).mapInPandas(propose, declare(node=node, leader=node, lot=LONG, hops=INT))
+    chosen = proposals.groupBy("node").agg(
+        F.min(F.struct("lot", "leader", "hops")).alias("best"), (F.min("leader") != F.max("leader")).alias("disputed")
     )
+    return chosen.select("node", "best.leader", "best.hops", "disputed")
 
 
 def _between_leaders(edges: DataFrame, followed: DataFrame) -> DataFrame:
@@ -95,16 +102,23 @@ def cheapest_routes(edges: DataFrame, origins: DataFrame, components: DataFrame)
 
 
 def _in_regions(edges: DataFrame, components: DataFrame) -> DataFrame:
-    """Give each edge a ``block`` of bounded size, keeping edges that lie near each other together."""
+    """Share the edges out among blocks of bounded size, keeping edges that lie near each other together.
+
+    An edge goes with both of its ends, and successive blocks overlap by half, so that a route along a border
+    doesn't need a pass for every step across it.
+    """
     spark = edges.sparkSession
     blocks = math.ceil(edges.count() / EDGES_PER_BLOCK.get(spark))
-    placed = edges.join(components.withColumnRenamed("node", "a"), "a")
-    if blocks > 1:
-        placed, block = placed.repartitionByRange(blocks, "leaders", "a", "b"), F.spark_partition_id()
-    else:
+    nodes = components.withColumnRenamed("node", "a")
+    if blocks <= 1:
         # No component has to be cut, so whole ones are dealt out to the cores.
         block = F.pmod(F.hash("component"), spark.sparkContext.defaultParallelism)
-    return materialize(placed.select("a", "b", "cost", block.alias("block")))
+        return materialize(edges.join(nodes, "a").select("a", "b", "cost", block.alias("block")))
+    both_ways = edges.select("a", "b", "cost").union(edges.select("b", "a", "cost"))
+    halves = both_ways.join(nodes, "a").repartitionByRange(2 * blocks, "leaders", "a", "b")
+    block = F.explode(F.sequence(F.greatest("half", F.lit(1)), F.least(F.col("half") + 1, F.lit(2 * blocks - 1))))
+    placed = halves.withColumn("half", F.spark_partition_id()).withColumn("block", block)
+    return materialize(_undirected(placed, "cost", "block"))
 
 
 def _extend_in_blocks(edges: DataFrame, reached: DataFrame) -> DataFrame:

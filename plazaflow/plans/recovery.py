@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plazaflow.functions import html, sheets
-from plazaflow.functions.text import all_groups, first_group, once
+from plazaflow.functions.text import all_groups, first_group, matches_whole, once
 from plazaflow.plans.pages import FACT_TABLE, FEE_HEADERS, FEE_TABLE, TABLE_CLASS, judge_pages, open_pages
 from plazaflow.sources.dataset import Dataset
 from plazaflow.sources.scratch import materialize
@@ -31,12 +31,13 @@ def _defects(table: Column) -> Column:
     def count(pattern: str) -> Column:
         return F.regexp_count(table, F.lit(f"({pattern})"))
 
-    return F.concat_ws(
+    found = F.concat_ws(
         ",",
         F.when(~table.rlike(html.closing_tag("table")), "cut_off"),
         F.when(count(html.opening_tag("t[rdh]")) != count(html.closing_tag("t[rdh]")), "unclosed_tags"),
         F.when(table.rlike(r"(?i)span\s*+=\s*+[\"']?[0-9]"), "spanning_cells"),
     )
+    return F.when(matches_whole(table, f"[^>]*>{html.BARE_ROWS}</table>"), "").otherwise(found)
 
 
 def _span(cell: Column, attribute: str, limit: int) -> Column:
@@ -77,8 +78,11 @@ def forgiving_sheet(table: Column) -> Column:
     def as_text(slots: Column) -> Column:
         return sheets.join_cells(F.transform(slots, lambda slot: F.coalesce(slot["markup"], F.lit(""))))
 
-    rows = F.transform(_loose_elements(without_broken_tag, "tr"), _slots)
-    grid = F.aggregate(rows, F.array().cast(f"array<array<{_SLOT}>>"), add_row)
+    def filled_in(rows: Column) -> Column:
+        row_by_row = F.aggregate(rows, F.array().cast(f"array<array<{_SLOT}>>"), add_row)
+        return F.when(table.rlike("(?i)rowspan"), row_by_row).otherwise(rows)
+
+    grid = once(F.transform(_loose_elements(without_broken_tag, "tr"), _slots), filled_in)
     return html.visible_text(sheets.join_rows(F.transform(grid, as_text)))
 
 

@@ -3,12 +3,13 @@
 import random
 import statistics
 from collections import Counter
-from itertools import pairwise
+from itertools import count, pairwise
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from plazaflow.operators import graphs
 from plazaflow.operators.edit_distance import SHORT_LENGTH, near_texts
 from plazaflow.operators.graphs import cheapest_routes, connected_components
 from plazaflow.operators.medians import median_of_histogram
@@ -92,6 +93,25 @@ def test_a_long_chain_takes_few_passes(spark):
     assert passes <= 12
 
 
+@pytest.mark.parametrize(("width", "height"), [(6_000, 1), (55, 55)])
+def test_routes_across_a_chain_or_a_mesh_take_passes_by_blocks_and_not_by_links(spark, monkeypatch, width, height):
+    pick = random.Random(0)
+    towns = pick.sample(range(width * height), width * height)
+    rows = [towns[start : start + width] for start in range(0, len(towns), width)]
+    links = [(a, b, pick.randrange(200)) for road in [*rows, *zip(*rows, strict=True)] for a, b in pairwise(road)]
+    edges, origin = spark.createDataFrame(links, "a long, b long, cost long"), towns[0]
+    passes, extend = count(1), graphs._extend_in_blocks
+
+    def counted(*arguments):
+        assert next(passes) <= 12
+        return extend(*arguments)
+
+    monkeypatch.setattr(graphs, "_extend_in_blocks", counted)
+    with settings(spark, {EDGES_PER_BLOCK.key: 2_000}):
+        routes = cheapest_routes(edges, spark.createDataFrame([(origin,)], "node long"), connected_components(edges))
+    assert_same_rows(routes, [(node, *route) for node, route in brute_force.best_routes(links, [origin]).items()])
+
+
 @pytest.mark.parametrize("length", [2, 7, SHORT_LENGTH, SHORT_LENGTH + 2, 90])
 def test_near_texts_finds_every_pair_that_brute_force_does(spark, length):
     pick, alphabet = random.Random(length), "aab𝒵"
