@@ -1,23 +1,23 @@
 """Connected components and cheapest routes on undirected graphs whose edges have the columns ``a`` and ``b``.
 
-Both work on blocks of edges of a bounded size, so neither a hub nor a giant component has to fit in a task, and
-both cross a long chain in far fewer passes than it has links. Every pass is written to the shared folder.
+Both run the same way at every size, neither a hub nor a giant component has to fit in a task, and both cross a long
+chain in far fewer passes than it has links. The passes are written to the shared folder and removed at the end.
 """
 
 import math
-from collections.abc import Iterator
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plazaflow.operators.graph_blocks import elect_leaders, extend_routes, in_blocks
+from plazaflow.operators.graph_blocks import extend_routes
+from plazaflow.operators.joins import attach
 from plazaflow.settings import EDGES_PER_BLOCK
-from plazaflow.sources.schemas import INT, LONG, declare
-from plazaflow.sources.scratch import materialize
+from plazaflow.sources.scratch import materialize, workspace
 
-# From how many links away a leader gathers nodes, while more than one block of edges is left.
-REACH = 2
+# Even a small graph is cut into this many regions for routing.
+FEWEST_REGIONS = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,54 +25,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass merges nodes into a leader drawn by lot from their surroundings, which removes a constant share of
     them in expectation (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The
-    passes are thus logarithmic in number, whatever the diameter. ``leaders`` lists whom a node followed and from how
-    many links away, last pass first; sorting by it lays a component out in rings, so near nodes stay together.
+    passes are thus logarithmic in number, whatever the diameter. ``leaders`` lists whom a node followed, last pass
+    first; sorting by it keeps near nodes together.
     """
-    passes = []
-    edges = materialize(_undirected(edges))
-    while True:
-        is_last_block = edges.count() <= EDGES_PER_BLOCK.get(edges.sparkSession)
-        if is_last_block and passes:
-            edges = edges.coalesce(1)
-        # A far reach within a random share of a large graph would weave the merged regions through each other.
-        followed = materialize(_follow_leaders(edges, draw=len(passes), reach=math.inf if is_last_block else REACH))
-        passes.append(followed)
-        if is_last_block and followed.where("disputed").isEmpty():
-            break
-        edges = materialize(_between_leaders(edges, followed))
-
-    step = F.struct("leader", "hops")
-    nodes = passes.pop().select("node", F.array(step).alias("leaders"))
-    for followed in reversed(passes):
-        above = nodes.withColumnRenamed("node", "leader")
-        leaders = F.coalesce(F.array_append("leaders", step), F.array(step))
-        nodes = materialize(followed.join(above, "leader", "left").select("node", leaders.alias("leaders")))
-    return nodes.select("node", F.col("leaders")[0]["leader"].alias("component"), "leaders")
+    with workspace(edges.sparkSession) as folder:
+        edges, passes = materialize(_undirected(edges), under=folder), []
+        while not passes or not edges.isEmpty():
+            passes.append(materialize(_follow_leaders(edges, draw=len(passes)), under=folder))
+            edges = materialize(_between_leaders(edges, passes[-1]), under=folder)
+
+        nodes = passes.pop().select("node", F.array("leader").alias("leaders"))
+        for followed in reversed(passes):
+            above = nodes.withColumnRenamed("node", "leader")
+            leaders = F.coalesce(F.array_append("leaders", F.col("leader")), F.array("leader"))
+            nodes = followed.join(above, "leader", "left").select("node", leaders.alias("leaders"))
+        return materialize(nodes.select("node", F.col("leaders")[0].alias("component"), "leaders"))
 
 
 def _undirected(edges: DataFrame, *kept: str) -> DataFrame:
     return edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), *kept).distinct()
 
 
-def _follow_leaders(edges: DataFrame, draw: int, reach: float) -> DataFrame:
-    """Each node's leader, and whether its blocks proposed different ones."""
-    block_size = EDGES_PER_BLOCK.get(edges.sparkSession)
-    node = edges.schema["a"].dataType
-
-    def propose(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (elect_leaders(block, reach) for block in in_blocks(frames, block_size))
+def _follow_leaders(edges: DataFrame, draw: int) -> DataFrame:
+    """Each node picks the lowest lot among itself and its neighbours, and follows whom that one picked.
 
-    lots = {f"{end}_lot": F.xxhash64(F.lit(draw), end) for end in ("a", "b")}
-    proposals = edges.withColumns(lots).mapInPandas(propose, declare(node=node, leader=node, lot=LONG, hops=INT))
-    chosen = proposals.groupBy("node").agg(
-        F.min(F.struct("lot", "leader", "hops")).alias("best"), (F.min("leader") != F.max("leader")).alias("disputed")
-    )
-    return chosen.select("node", "best.leader", "best.hops", "disputed")
+    In the first draw a node is its own lot, which ends the common star around a smallest member in a single pass.
+    """
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
+    options = ends.select("node", F.explode(F.array("a", "b")).alias("option"))
+    lot = F.xxhash64(F.lit(draw), "option") if draw else F.col("option")
+    picks = options.groupBy("node").agg(F.min_by("option", lot).alias("pick"))
+    return attach(picks, picks.toDF("pick", "leader"), ["pick"]).drop("pick")
 
 
 def _between_leaders(edges: DataFrame, followed: DataFrame) -> DataFrame:
     for end in ("a", "b"):
-        leaders = followed.select(F.col("node").alias(end), "leader")
+        leaders = followed.withColumnRenamed("node", end)
         edges = edges.join(leaders, end).drop(end).withColumnRenamed("leader", end)
     return _undirected(edges.where(F.col("a") != F.col("b")))
 
@@ -81,24 +69,29 @@ def cheapest_routes(edges: DataFrame, origins: DataFrame, components: DataFrame)
     """Per reachable ``node``, the least ``cost`` from any node of ``origins``, and the fewest ``hops`` at that cost.
 
     Edges carry a non-negative ``bigint`` cost; ``components`` is their ``connected_components``. A pass extends
-    routes as far as they go inside each block that has news. Only nodes shared by several blocks carry news
-    on, so the passes number the block borders on a route, not its links.
+    routes as far as they go inside each block that has news, and writes only the nodes that it improved. Only nodes
+    shared by several blocks carry news on, so the passes number the block borders on a route, not its links.
     """
-    edges = _in_regions(edges, components)
-    members = materialize(edges.select(F.explode(F.array("a", "b")).alias("node"), "block").distinct())
-    zero = F.lit(0).cast("bigint")
-    routes = origins.select("node", zero.alias("cost"), zero.alias("hops"))
-    awake = members.join(routes, "node", "left_semi").select("block")
-    while True:
-        reached = members.join(awake.distinct(), "block", "left_semi").join(routes, "node")
-        found = _extend_in_blocks(edges.join(awake.distinct(), "block", "left_semi"), reached)
-        # A known route has no block, and null sorts first, so a route that is merely as good is no news.
-        best = F.min(F.struct("cost", "hops", "found_in")).alias("best")
-        candidates = routes.select("node", "cost", "hops").unionByName(found, allowMissingColumns=True)
-        routes = materialize(candidates.groupBy("node").agg(best).select("node", "best.*"))
-        awake = members.join(routes, "node").where(F.col("found_in") != F.col("block")).select("block")
-        if awake.isEmpty():
-            return routes.drop("found_in")
+    spark = edges.sparkSession
+    with workspace(spark) as folder:
+        edges = materialize(_in_regions(edges, components), under=folder)
+        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "block")
+        members = materialize(ends.distinct(), under=folder)
+        zero, no_block = F.lit(0).cast("bigint"), F.lit(-1)
+        news = origins.select("node", zero.alias("cost"), zero.alias("hops"), no_block.alias("found_in"))
+        for number in count():
+            news = materialize(_best(news, "node"), under=f"{folder}/routes/{number}")
+            known = spark.read.schema(news.schema).parquet(f"{folder}/routes", recursiveFileLookup=True)
+            if news.isEmpty():
+                return materialize(_best(known, "node").drop("found_in"))
+            awake = members.join(news, "node").where(F.col("found_in") != F.col("block")).select("block").distinct()
+            reached = _best(members.join(awake, "block", "left_semi").join(known, "node"), "block", "node")
+            news = _extend_in_blocks(edges.join(awake, "block", "left_semi"), reached)
+
+
+def _best(routes: DataFrame, *keys: str) -> DataFrame:
+    best = F.min(F.struct("cost", "hops", "found_in")).alias("best")
+    return routes.groupBy(*keys).agg(best).select(*keys, "best.*")
 
 
 def _in_regions(edges: DataFrame, components: DataFrame) -> DataFrame:
@@ -107,18 +100,12 @@ def _in_regions(edges: DataFrame, components: DataFrame) -> DataFrame:
     An edge goes with both of its ends, and successive blocks overlap by half, so that a route along a border
     doesn't need a pass for every step across it.
     """
-    spark = edges.sparkSession
-    blocks = math.ceil(edges.count() / EDGES_PER_BLOCK.get(spark))
-    nodes = components.withColumnRenamed("node", "a")
-    if blocks <= 1:
-        # No component has to be cut, so whole ones are dealt out to the cores.
-        block = F.pmod(F.hash("component"), spark.sparkContext.defaultParallelism)
-        return materialize(edges.join(nodes, "a").select("a", "b", "cost", block.alias("block")))
+    regions = max(FEWEST_REGIONS, math.ceil(edges.count() / EDGES_PER_BLOCK.get(edges.sparkSession)))
     both_ways = edges.select("a", "b", "cost").union(edges.select("b", "a", "cost"))
-    halves = both_ways.join(nodes, "a").repartitionByRange(2 * blocks, "leaders", "a", "b")
-    block = F.explode(F.sequence(F.greatest("half", F.lit(1)), F.least(F.col("half") + 1, F.lit(2 * blocks - 1))))
-    placed = halves.withColumn("half", F.spark_partition_id()).withColumn("block", block)
-    return materialize(_undirected(placed, "cost", "block"))
+    laid_out = both_ways.join(components.withColumnRenamed("node", "a"), "a")
+    halves = laid_out.repartitionByRange(2 * regions, "leaders", "a", "b").withColumn("half", F.spark_partition_id())
+    blocks = F.sequence(F.greatest("half", F.lit(1)), F.least(F.col("half") + 1, F.lit(2 * regions - 1)))
+    return _undirected(halves.withColumn("block", F.explode(blocks)), "cost", "block")
 
 
 def _extend_in_blocks(edges: DataFrame, reached: DataFrame) -> DataFrame:

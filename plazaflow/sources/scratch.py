@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from plazaflow.errors import JobError
+from plazaflow.settings import overridden
 from plazaflow.sources.files import Location, OwnFolder
 from plazaflow.sources.tables import ParquetTable, Table, read_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -68,9 +70,11 @@ def materialize(rows: DataFrame, *partition_by: str, under: str | None = None) -
     """Compute the rows once into a scratch table, optionally ``under`` a workspace, and read them from there.
 
     This cuts the lineage. Unlike a checkpoint, the table is columnar and has a true size, so later steps read
-    only what they use and choose their joins on facts.
+    only what they use and choose their joins on facts. Nothing needs the shuffle files behind it any more, so
+    Spark is told to release them at once.
     """
     spark = rows.sparkSession
     path = f"{under or scratch_folder(spark, 'step')}/{uuid.uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(path)
+    with overridden(spark, RELEASE_SHUFFLES):
+        rows.write.partitionBy(*partition_by).parquet(path)
     return read_parquet(spark, [path], rows.schema)

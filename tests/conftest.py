@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from plazaflow.settings import EDGES_PER_BLOCK, ROWS_PER_BLOCK, build_session
+from plazaflow.settings import EDGES_PER_BLOCK, ROWS_PER_BLOCK, build_session, overridden
 from tests.awkward import awkward_tables
-from tests.helpers import settings, write_dataset
+from tests.helpers import write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables, such as sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -57,5 +59,5 @@ def as_if_large(spark):
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, values):
+    with overridden(spark, values):
         yield

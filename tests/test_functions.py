@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from plazaflow.functions import dates, html, numbers, plazas, sheets, text
+from plazaflow.settings import overridden
 from plazaflow.sources.schemas import TEXT, declare
-from tests.helpers import frame, settings
+from tests.helpers import frame
 
 
 @pytest.fixture
@@ -67,14 +68,14 @@ def test_digits_of_any_script_have_their_value(apply):
 def test_truncated_int_cuts_toward_zero_and_never_fails(spark, apply, ansi):
     expected = {"540.97": 540, " 12\t": 12, "-0.9": 0, ".5": 0, "-7.9": -7, "5.": 5, "2147483647.9": 2**31 - 1}
     expected |= dict.fromkeys(["NA", "12abc", "1e3", "3000000000", "-2147483649", "1,234", "+", ".", "", "१२", None])
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with overridden(spark, {"spark.sql.ansi.enabled": ansi}):
         assert apply(numbers.truncated_int, expected) == expected
 
 
 def test_truncated_int_agrees_with_the_lenient_cast(spark, apply):
     texts = random_texts([*"0123456789", *" +-.,e", "21474836"], 5_000, 5)
     ours = apply(lambda value: F.zeroifnull(numbers.truncated_int(value)), texts)
-    with settings(spark, {"spark.sql.ansi.enabled": "false"}):
+    with overridden(spark, {"spark.sql.ansi.enabled": "false"}):
         assert ours == apply(lambda value: F.zeroifnull(value.cast("int")), texts)
 
 

@@ -14,10 +14,11 @@ from plazaflow.jobs.source_load import DetailStore, load_details, load_sources
 from plazaflow.jobs.steps import together
 from plazaflow.plans.insights import state_insights, unpivot_insights
 from plazaflow.plans.merge import merge_input_gate
+from plazaflow.settings import overridden
 from plazaflow.sources import schemas
 from plazaflow.sources.jdbc import JdbcTable, embedded_database
 from tests import site
-from tests.helpers import assert_same_rows, read_table, settings, tuples, write_dataset, write_table
+from tests.helpers import assert_same_rows, read_table, tuples, write_dataset, write_table
 
 
 @pytest.fixture
@@ -176,7 +177,7 @@ def test_count_columns_that_differ_only_in_case_are_named_instead_of_written(spa
 
 def test_insights_refuse_more_types_than_a_table_should_have_columns(spark, tmp_path, table):
     merged = table("merged", schemas.MERGED, typed_rows(("A", "X"), ("A", "Y")))
-    with settings(spark, {"spark.sql.pivotMaxValues": 1}), pytest.raises(CountColumnsError, match="pivotMaxValues"):
+    with overridden(spark, {"spark.sql.pivotMaxValues": 1}), pytest.raises(CountColumnsError, match="pivotMaxValues"):
         build_insights(spark, merged, f"{tmp_path}/insights")
 
 

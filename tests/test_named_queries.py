@@ -5,7 +5,8 @@ import re
 import pytest
 
 from plazaflow.catalog import named_queries, sql_statements
-from tests.helpers import assert_same_table, plan_of, run_sql, settings
+from plazaflow.settings import overridden
+from tests.helpers import assert_same_table, plan_of, run_sql
 
 QUERIES, STATEMENTS = named_queries(), sql_statements()
 
@@ -24,7 +25,7 @@ def test_matches_sql_on_the_sample_tables(spark, sample_dir, name):
 def test_matches_sql_on_awkward_rows_in_another_time_zone(spark, awkward_dir, name):
     expected = run_sql(STATEMENTS[name], awkward_dir)
     assert len(expected) > 0
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with overridden(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         assert_same_table(QUERIES[name](spark, awkward_dir), expected)
 
 

@@ -14,9 +14,9 @@ from plazaflow.operators.edit_distance import SHORT_LENGTH, near_texts
 from plazaflow.operators.graphs import cheapest_routes, connected_components
 from plazaflow.operators.medians import median_of_histogram
 from plazaflow.operators.ordering import Ordering, with_position
-from plazaflow.settings import EDGES_PER_BLOCK, ROWS_PER_BLOCK
+from plazaflow.settings import EDGES_PER_BLOCK, ROWS_PER_BLOCK, overridden
 from tests import brute_force
-from tests.helpers import assert_same_rows, settings, tuples
+from tests.helpers import assert_same_rows, tuples
 
 SKEWED_KEYS = ["hot"] * 6 + ["a", "z", "", None]
 
@@ -26,7 +26,7 @@ def test_look_back_equals_a_plain_window_wherever_the_cuts_fall(spark, rows_per_
     pick = random.Random(rows_per_block)
     values = [(pick.choice(SKEWED_KEYS), pick.randrange(3), n, pick.choice([None] * 20 + [n])) for n in range(600)]
     rows = spark.createDataFrame(values, "key string, time int, id int, value int")
-    with settings(spark, {ROWS_PER_BLOCK.key: rows_per_block}):
+    with overridden(spark, {ROWS_PER_BLOCK.key: rows_per_block}):
         ordering = Ordering.fit(rows, ["key"], ["time", "id"])
     remaining = rows.where("id < 100 or id > 400")
     earlier = Window.partitionBy("key").orderBy("time", "id").rowsBetween(Window.unboundedPreceding, -1)
@@ -38,7 +38,7 @@ def test_look_back_equals_a_plain_window_wherever_the_cuts_fall(spark, rows_per_
 
 def test_a_hot_group_is_shared_evenly_even_if_all_its_times_are_equal(spark):
     rows = spark.range(60_000).select(F.greatest("id", F.lit(40_000)).alias("key"), F.lit(0).alias("time"), "id")
-    with settings(spark, {ROWS_PER_BLOCK.key: 2_000}):
+    with overridden(spark, {ROWS_PER_BLOCK.key: 2_000}):
         block = Ordering.fit(rows, ["key"], ["time", "id"]).block()
     assert max(size for *_, size in rows.groupBy("key", block).count().collect()) < 4_000
 
@@ -70,13 +70,13 @@ def mixed_graph() -> list[tuple[int, int, int]]:
     return [(a, b, pick.randrange(4)) for a, b in links]
 
 
-@pytest.mark.parametrize("edges_per_block", [60, 100_000])
+@pytest.mark.parametrize("edges_per_block", [60, EDGES_PER_BLOCK.default])
 def test_components_and_routes_equal_brute_force(spark, edges_per_block):
     links = mixed_graph()
     groups = set(brute_force.groups_of((a, b) for a, b, _ in links).values())
     origins = [min(group) for group in groups]
     edges = spark.createDataFrame(links, "a long, b long, cost long")
-    with settings(spark, {EDGES_PER_BLOCK.key: edges_per_block}):
+    with overridden(spark, {EDGES_PER_BLOCK.key: edges_per_block}):
         components = connected_components(edges)
         routes = cheapest_routes(edges, spark.createDataFrame(origins, "long").toDF("node"), components)
     members = components.groupBy("component").agg(F.collect_list("node")).collect()
@@ -86,8 +86,7 @@ def test_components_and_routes_equal_brute_force(spark, edges_per_block):
 
 def test_a_long_chain_takes_few_passes(spark):
     chain = spark.range(20_000).select(F.xxhash64("id").alias("a"), F.xxhash64(F.col("id") + 1).alias("b"))
-    with settings(spark, {EDGES_PER_BLOCK.key: 2_000}):
-        components = connected_components(chain)
+    components = connected_components(chain)
     nodes, groups, passes = components.agg(F.count("*"), F.countDistinct("component"), F.max(F.size("leaders"))).first()
     assert (nodes, groups) == (20_001, 1)
     assert passes <= 12
@@ -107,11 +106,19 @@ def test_routes_across_a_chain_or_a_mesh_take_passes_by_blocks_and_not_by_links(
         return extend(*arguments)
 
     monkeypatch.setattr(graphs, "_extend_in_blocks", counted)
-    with settings(spark, {EDGES_PER_BLOCK.key: 2_000}):
+    with overridden(spark, {EDGES_PER_BLOCK.key: 2_000}):
         routes = cheapest_routes(edges, spark.createDataFrame([(origin,)], "node long"), connected_components(edges))
     assert_same_rows(routes, [(node, *route) for node, route in brute_force.best_routes(links, [origin]).items()])
 
 
+def test_no_block_holds_most_of_a_small_graph(spark):
+    pick = random.Random(0)
+    links = [(town, pick.choice([0, pick.randrange(town)]), 1) for town in range(1, 900)]
+    edges = spark.createDataFrame(links, "a long, b long, cost long")
+    sizes = graphs._in_regions(edges, connected_components(edges)).groupBy("block").count().collect()
+    assert max(size for _, size in sizes) <= len(links) / 2
+
+
 @pytest.mark.parametrize("length", [2, 7, SHORT_LENGTH, SHORT_LENGTH + 2, 90])
 def test_near_texts_finds_every_pair_that_brute_force_does(spark, length):
     pick, alphabet = random.Random(length), "aab𝒵"

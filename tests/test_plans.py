@@ -10,17 +10,18 @@ from plazaflow.operators.joins import attach
 from plazaflow.operators.newest import with_newer_pages
 from plazaflow.plans import fees, insights, listing, pages, states
 from plazaflow.plans.merge import merge
+from plazaflow.settings import overridden
 from plazaflow.sources import schemas
 from plazaflow.sources.dataset import Dataset
 from plazaflow.sources.tables import conform
-from tests.helpers import plan_of, settings
+from tests.helpers import plan_of
 
 
 @pytest.fixture
 def data(spark, sample_dir):
     """The sample tables, each scanned in more splits than there are cores, as a large table is."""
     values = {"spark.sql.files.maxPartitionBytes": 256, "spark.sql.maxMetadataStringLength": 2_000}
-    with settings(spark, values):
+    with overridden(spark, values):
         yield Dataset(spark, sample_dir)
 
 
@@ -33,7 +34,7 @@ def small_skew_limits(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
         "spark.sql.shuffle.partitions": 64,
     }
-    with settings(spark, values):
+    with overridden(spark, values):
         yield
 
 
