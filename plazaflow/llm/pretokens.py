@@ -5,6 +5,7 @@ merge across such a cut, so a text's ids are those of its pre-tokens, one after
 need to be encoded only once.
 """
 
+import os
 from collections.abc import Callable
 from pathlib import Path
 
@@ -13,7 +14,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from plazaflow.errors import JobError
-from plazaflow.llm.arrays import bytes_of, list_offsets, offsets_of, to_lists
+from plazaflow.llm.arrays import bytes_of, list_offsets, to_lists
 
 # A cache holds at most this many pre-tokens, with this many bytes of text.
 CACHE_ENTRIES = 1 << 19
@@ -21,12 +22,12 @@ CACHE_BYTES = 1 << 23
 # Each lookup hashes the whole cache once, so it should be given about this much text.
 LOOKUP_BYTES = 1 << 22
 # The library keeps several objects per token, so it is given only this many pre-tokens at a time.
-LIBRARY_BATCH = 4_096
+LIBRARY_BATCH = 128
 
 # Unicode's white space beyond ASCII, and the sign that SentencePiece writes for a space.
 WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x2581, 0x3000)
 # A text with the places where tokenizers that do merge across cuts give themselves away.
-PROBE = "One of the  two,\tor 12 345 \n in a   row.\nIt's a.b,c... <s> Ünï   x <|endoftext|> y "
+PROBE = "One of the  two,\tor 12 345 \n in a   row.\nIt's a.b,c... <s> Ünï\xa0  x <|endoftext|> y "
 
 Encoder = Callable[[pa.Array], pa.Array]
 
@@ -92,16 +93,16 @@ def encode_texts(texts: pa.Array, encode: Encoder) -> pa.ListArray:
 
 def library_encoder(definition: str) -> Encoder:
     """Encode pre-tokens with the ``tokenizers`` library, adding no special tokens."""
+    # Spark gives a task one core, and the library would start a thread for each core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
 
-    def encode_batch(pretokens: list[str]) -> pa.ListArray:
-        encoded = tokenizer.encode(pretokens, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(pretokens))
-        return to_lists(np.array(encoded.ids, np.int32), offsets_of(counts))
-
     def encode(pretokens: pa.Array) -> pa.ListArray:
-        starts = range(0, max(len(pretokens), 1), LIBRARY_BATCH)
-        return pa.concat_arrays([encode_batch(pretokens.slice(start, LIBRARY_BATCH).to_pylist()) for start in starts])
+        texts, ids = pretokens.to_pylist(), []
+        for start in range(0, len(texts), LIBRARY_BATCH):
+            encodings = tokenizer.encode_batch_fast(texts[start : start + LIBRARY_BATCH], add_special_tokens=False)
+            ids += [tuple(encoding.ids) for encoding in encodings]
+        return pa.array(ids, pa.list_(pa.int32()))
 
     return encode
 

@@ -64,12 +64,9 @@ class Vocabulary(NamedTuple):
             encode = library_encoder(self.model)
             return lambda pretokens: encode(pretokens).value_lengths()
         encode_one = SentencePieceProcessor(model_proto=self.model).encode
-
-        def count(pretoken: str) -> int:
-            # The library puts the first space back, unless nothing follows it. On its own, that space is one token.
-            return len(encode_one(pretoken[1:])) if pretoken != " " else 1
-
-        return lambda pretokens: pa.array(map(count, pretokens.to_pylist()), pa.int32())
+        # Behind a word of its own, a pre-token is read as it is inside a text.
+        lead = len(encode_one("a"))
+        return lambda pretokens: pa.array([len(encode_one("a" + one)) - lead for one in pretokens.to_pylist()], pa.int32())
 
 
 def _keys(pretokens: pa.Array, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
