@@ -3,12 +3,13 @@
 from collections.abc import Callable, Iterator
 from typing import Generic, TypeVar
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plazaflow.llm.arrays import offsets_of, row_slices
+from plazaflow.llm.arrays import offsets_of, row_slices, run_starts
 
 # The arrays made from this much text stay in the processor's cache.
 SLICE_BYTES = 1 << 19
@@ -60,3 +61,16 @@ def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
                 yield function(batch[part])
 
     return rows.withColumn("text", whole_text()).mapInArrow(in_slices, schema)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Recut batches that are sorted by numeric keys so that no group is split; each comes with its groups' offsets."""
+    held = []
+    for batch in batches:
+        batch = pa.concat_batches([*held, batch])
+        starts = np.flatnonzero(np.logical_or.reduce([run_starts(batch[key].to_numpy()) for key in keys]))
+        held = [batch[starts[-1] :]]
+        if len(starts) > 1:
+            yield batch[: starts[-1]], starts
+    for batch in held:
+        yield batch, np.array([0, len(batch)])

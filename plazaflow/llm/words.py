@@ -1,5 +1,6 @@
 """Words and word n-grams of a batch of texts, as 64-bit hashes with one offset per text."""
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +40,11 @@ class Words(NamedTuple):
         values[long] += row_sums(mix(mix(pieces) + place.view(np.uint64)), offsets_of(counts), np.uint64)
         return Hashes(mix(values), self.offsets)
 
+    def joined(self, gap: bytes) -> list[bytes]:
+        """Each text as its words with ``gap`` between them."""
+        data, borders = self.data.tobytes(), np.append(self.starts, len(self.data))[self.offsets]
+        return [gap.join(data[start:stop].split()) for start, stop in pairwise(borders.tolist())]
+
 
 def is_white_space(data: np.ndarray) -> np.ndarray:
     """Whether each byte is a space, or a control character from tab to carriage return."""
