@@ -5,15 +5,21 @@ from pyspark.sql import functions as F
 
 from plazaflow.llm.bpe import encode_and_decode
 from plazaflow.llm.corpus import Corpus, tokenizer_file
+from plazaflow.llm.cross_entropy import cross_entropy_difference
+from plazaflow.llm.decontamination import find_leaks
+from plazaflow.llm.jaccard_join import similarity_classes
+from plazaflow.llm.line_dedup import dedup_lines
 from plazaflow.llm.quality import MEASURES, judge_quality
 from plazaflow.llm.token_counts import count_tokens
 from plazaflow.llm.token_store import read_token_store, write_token_store
+from plazaflow.llm.toxicity import fit_toxicity, score_toxicity
 from plazaflow.llm.url_filter import judge_urls
 from plazaflow.sources.scratch import scratch_folder
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_ID = 2
+HOLD_OUT_EVERY = 5
 CONTEXT_TOKENS = 4_096
 # Verdict, host and path.
 URL_RULES = (
@@ -25,6 +31,14 @@ URL_RULES = (
 )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a model that has not seen the labels of the ``held_out`` fifth."""
+    corpus = Corpus(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % HOLD_OUT_EVERY == 0
+    scored = score_toxicity(corpus.documents(), fit_toxicity(corpus.documents(), corpus.labels().where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def stored_token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as entropy-coded token ids, and list each one's place and checksum as read back."""
     store = scratch_folder(spark, "tokens")
@@ -32,6 +46,17 @@ def stored_token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_store(spark, store, with_ids=False)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the documents that hold a benchmark item, with the item and the place."""
+    corpus = Corpus(spark, data_dir)
+    return find_leaks(corpus.documents(), corpus.benchmark())
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class of near duplicates, and the number of documents that it is similar to."""
+    return similarity_classes(Corpus(spark, data_dir).documents())
+
+
 def with_token_digests(encoded: DataFrame) -> DataFrame:
     """Add the number of ``ids``, and SHA-256 digests of them (in decimal, between spaces) and of the ``decoded`` text."""
     return encoded.withColumns(
@@ -49,6 +74,12 @@ def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_token_digests(encoded).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
+def target_likeness_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by cross-entropy difference, with those labelled as good quality as the target."""
+    corpus = Corpus(spark, data_dir)
+    return cross_entropy_difference(corpus.documents(), corpus.labels().where(F.col("quality") == 1))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the longest rule that fits its address."""
     listed = F.array([F.struct(*map(F.lit, rule)) for rule in URL_RULES])
@@ -66,3 +97,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and keep it unless it or its source fails the quality rules."""
     judged = judge_quality(Corpus(spark, data_dir).documents())
     return judged.select("doc_id", *MEASURES, "base_failed", "kept", "host_rejected")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's text without the lines that repeat earlier ones, and the number of lines removed."""
+    return dedup_lines(Corpus(spark, data_dir).documents().select("doc_id", "text"), count_as="n_removed_lines")
