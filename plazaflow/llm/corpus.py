@@ -1,7 +1,6 @@
 """The tables of a corpus folder, and how operators tell documents apart and stay clear of their callers' columns."""
 
 import os
-from collections.abc import Callable
 from functools import partialmethod
 from pathlib import Path
 
@@ -54,11 +53,6 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once per row, however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def doc_key() -> Column:
     """What tells documents apart and orders them, even if ids are null or used twice: id, nulls last, then text hash."""
     rank = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LARGEST_ID))

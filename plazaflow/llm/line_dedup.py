@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plazaflow.functions.text import once
 from plazaflow.llm.arrays import GOLDEN, bytes_of, list_offsets, mix, owners, ranges, row_sums, united
-from plazaflow.llm.corpus import DOC_TYPE, doc_key, free_name, keyed_documents, let
+from plazaflow.llm.corpus import DOC_TYPE, doc_key, free_name, keyed_documents
 from plazaflow.llm.edit_similarity import are_similar
 from plazaflow.llm.simhash import BLOCK, set_fingerprints
 from plazaflow.llm.tasks import map_texts, text_slices, whole_groups
@@ -160,7 +161,7 @@ def _repeats(docs: DataFrame, threshold: float) -> DataFrame:
 
             asked = items.join(wanted, "item").groupBy("doc").agg(F.collect_list(F.struct("item", "line")).alias("asked"))
             found = docs.select(doc_key().alias("doc"), "text").join(asked, "doc")
-            lines = found.select(F.inline(let(F.split("text", "\n"), texts))).select("item", "text")
+            lines = found.select(F.inline(once(F.split("text", "\n"), texts))).select("item", "text")
             return lines.distinct().withColumn("copies", F.lit(1))
 
         groups = _in_buckets(items, folder).mapInArrow(_candidate_groups, "bucket bigint, item binary")
@@ -192,7 +193,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, count_as: str | None =
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(gone))
         return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
 
-    text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), remaining))
+    text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(once(F.split("text", "\n"), remaining))
     columns = {name: literal_column(name) for name in docs.columns} | {"text": text}
     if count_as:
         columns[count_as] = F.zeroifnull(F.array_size(gone))

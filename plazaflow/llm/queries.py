@@ -1,5 +1,7 @@
 """Each operator applied, with its production settings, to the whole tables of a corpus folder."""
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ URL_RULES = (
 )
 
 
+def sql_statement(query: str) -> str:
+    """The DuckDB statement that gives the same rows as the query of this name, where SQL can state them."""
+    return (resources.files(__package__) / "sql" / f"{query}.sql").read_text(encoding="utf-8")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with a model that has not seen the labels of the ``held_out`` fifth."""
     corpus = Corpus(spark, data_dir)

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plazaflow.errors import JobError
+from plazaflow.functions.text import once
 from plazaflow.llm.bloom_cascade import build_cascade
-from plazaflow.llm.corpus import let, with_fields
+from plazaflow.llm.corpus import with_fields
 
 # Where one rule is given with both verdicts, the later of these wins.
 VERDICTS = ("allow", "block")
@@ -89,4 +90,4 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     def outcome(rule: Column) -> Column:
         return F.struct(rule["rule"].alias("rule"), F.coalesce(rule["verdict"], F.lit(default)).alias("verdict"))
 
-    return with_fields(pages, let(winner, outcome))
+    return with_fields(pages, once(winner, outcome))
