@@ -26,7 +26,7 @@ SHORTEST_MATCH = len(GAP) + STEM_BYTES[0]
 # Windows overlap by more than a stem. Below 64 bytes zstandard stores literals plainly, so only matches count.
 WINDOW_BYTES, WINDOW_STRIDE = 56, 44
 # With this after it, every window is worth compressing, and a single short match shows in its length.
-PADDING = bytes(24)
+PADDING = b"#" * 24
 # Never part of a normalised text. The trainer needs a few samples even where a class has none.
 FILLER = b"|"
 
