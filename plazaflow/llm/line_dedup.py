@@ -22,7 +22,7 @@ from plazaflow.llm.arrays import GOLDEN, bytes_of, list_offsets, mix, owners, ra
 from plazaflow.llm.corpus import DOC_TYPE, doc_key, free_name, keyed_documents
 from plazaflow.llm.edit_similarity import are_similar
 from plazaflow.llm.simhash import BLOCK, set_fingerprints
-from plazaflow.llm.tasks import map_texts, text_slices, whole_groups
+from plazaflow.llm.tasks import from_text, map_texts, text_slices, whole_groups
 from plazaflow.llm.tiles import ITEMS_PER_BLOCK, Pairs, Tile, link_bucket_mates
 from plazaflow.llm.words import BLANK_PUNCTUATION, Hashes, plain_words
 from plazaflow.operators.graphs import connected_components
@@ -36,8 +36,8 @@ BLOCKS = 8 * FINGERPRINT_LONGS // BLOCK.itemsize
 MAX_DIFFERING_BITS = 40
 
 
-def normalised(lines: pa.Array) -> list[str]:
-    return [line.decode() for line in plain_words(lines, NORMAL_BYTES).joined(b" ")]
+def normalised(lines: pa.Array) -> pa.Array:
+    return pa.array(plain_words(lines, NORMAL_BYTES).joined(b" "), pa.string())
 
 
 def signatures(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -135,7 +135,7 @@ def _candidate_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _linking_pairs(threshold: float, tile: Tile) -> Pairs:
     """Enough verified pairs to connect all similar candidates. Lines that are connected already are not compared."""
-    signed, lines = _signatures_of(tile.rows["item"]), normalised(tile.rows["text"])
+    signed, lines = _signatures_of(tile.rows["item"]), tile.rows["text"].to_pylist()
     left, right = tile.pairs(are_candidates(signed[tile.left, None], signed[None, tile.right]))
     groups, linked = [[line] for line in range(len(lines))], []
     for number, (one, other) in enumerate(zip(left.tolist(), right.tolist(), strict=True)):
@@ -162,7 +162,7 @@ def _repeats(docs: DataFrame, threshold: float) -> DataFrame:
             asked = items.join(wanted, "item").groupBy("doc").agg(F.collect_list(F.struct("item", "line")).alias("asked"))
             found = docs.select(doc_key().alias("doc"), "text").join(asked, "doc")
             lines = found.select(F.inline(once(F.split("text", "\n"), texts))).select("item", "text")
-            return lines.distinct().withColumn("copies", F.lit(1))
+            return lines.distinct().withColumns({"text": from_text(normalised, "string"), "copies": F.lit(1)})
 
         groups = _in_buckets(items, folder).mapInArrow(_candidate_groups, "bucket bigint, item binary")
         groups = materialize(groups.distinct(), under=folder)

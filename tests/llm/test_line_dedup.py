@@ -48,7 +48,7 @@ def test_edit_distance_and_similarity_equal_the_plain_table():
 
 def test_normalising_drops_case_punctuation_and_the_values_of_digits():
     lines = pa.array(["  Page 12, of «ÉTÉ»!\r", "---", "a\xa0b"])
-    assert normalised(lines) == ["page 00 of été", "", "a b"]
+    assert normalised(lines).to_pylist() == ["page 00 of été", "", "a b"]
 
 
 def test_fingerprints_within_ten_bits_are_always_candidates():
