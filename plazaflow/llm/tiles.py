@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from plazaflow.sources.scratch import materialize
 ITEMS_PER_BLOCK = Setting("spark.plazaflow.itemsPerBlock", 1_024)
 BLOCK_BYTES = 1 << 21
 # Until a group has this many blocks they are kept to this many items, so that a middling group also fills many tasks.
-EARLY_BLOCKS, EARLY_ITEMS = 32, 64
+EARLY_BLOCKS, EARLY_ITEMS = 16, 256
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
@@ -79,7 +80,7 @@ def link_bucket_mates(
 
     ``members`` has distinct rows of ``bucket``, a binary ``item`` and the ``bytes`` of its text. ``fetch`` is given the
     items that have a bucket mate, and returns one row of ``item``, ``text`` and ``copies`` for each. The result,
-    stored under ``folder``, has a row per tile and linked item ``a``: an item ``b`` that stands for all it is
+    stored under ``folder``, has a row per tile and linked item ``a``: the smallest item ``b`` that it is
     connected to in that tile, and as ``links`` the summed copies of its partners there.
     """
 
@@ -93,7 +94,10 @@ def link_bucket_mates(
                 roots[start : start + size] = start + united(np.arange(size), left, right)
                 np.add.at(links, start + left, copies[start + right])
                 np.add.at(links, start + right, copies[start + left])
-            yield pa.record_batch({"a": batch["item"], "b": batch["item"].take(roots), "links": links}).filter(links > 0)
+            order, smallest = pc.sort_indices(batch["item"]).to_numpy(), np.full(len(batch), len(batch))
+            np.minimum.at(smallest, roots[order], np.arange(len(batch)))
+            stars = {"a": batch["item"], "b": batch["item"].take(order[smallest[roots]]), "links": links}
+            yield pa.record_batch(stars).filter(links > 0)
 
     buckets = members.groupBy("bucket").agg(F.min(F.xxhash64("item")).alias("lot"), F.count("*").alias("items"))
     shared = materialize(buckets.where(F.col("items") > 1).drop("items"), under=folder)
