@@ -1,4 +1,4 @@
-"""Ragged arrays as a task holds them: flat ``values``, and ``offsets`` at which each row starts and the last one ends."""
+"""Ragged arrays as a task holds them: flat ``values``, and ``offsets`` where each row starts and the last ends."""
 
 from collections.abc import Iterator
 

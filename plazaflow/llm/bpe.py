@@ -33,7 +33,8 @@ class BytePairCodec:
     def __init__(self, definition: str):
         spec = json.loads(definition)
         model, ids = spec["model"], spec["model"]["vocab"]
-        steps = Tokenizer.from_str(json.dumps(spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}))
+        without_vocabulary = spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
+        steps = Tokenizer.from_str(json.dumps(without_vocabulary))
         self._normalizer, self._splitter, self._decoder = steps.normalizer, steps.pre_tokenizer, steps.decoder
 
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}

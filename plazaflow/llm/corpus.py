@@ -54,7 +54,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def doc_key() -> Column:
-    """What tells documents apart and orders them, even if ids are null or used twice: id, nulls last, then text hash."""
+    """What tells documents apart and orders them, even if ids are null or repeat: id, nulls last, then text hash."""
     rank = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LARGEST_ID))
     return F.struct(rank.alias("id"), F.xxhash64("doc_id", "text").alias("hash"))
 
@@ -62,5 +62,6 @@ def doc_key() -> Column:
 def keyed_documents(docs: DataFrame, key: str) -> DataFrame:
     """One row for each ``doc_key``, which is added as ``key``. Repeats are thinned out before the shuffle."""
     copy = free_name(docs, f"{key}_copy")
-    numbered = docs.withColumn(key, doc_key()).withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    same_document = Window.partitionBy(key).orderBy(key)
+    numbered = docs.withColumn(key, doc_key()).withColumn(copy, F.row_number().over(same_document))
     return numbered.where(F.col(copy) == 1).drop(copy)

@@ -1,4 +1,4 @@
-"""Score documents by how much better a target language model predicts them than a background one (Moore and Lewis, 2010).
+"""Score documents by how much better a target model predicts them than a background one (Moore and Lewis, 2010).
 
 Both are bigram models over one vocabulary, every word of the corpus, and are matched in smoothing and in size: the
 background's counts are scaled to the target's number of tokens. Each document is scored with its own n-grams left out

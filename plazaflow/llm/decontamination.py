@@ -78,7 +78,8 @@ class ItemIndex:
                 texts = (words.values[words.offsets[one] : words.offsets[one + 1]] for one in fitting)
                 prints = np.concatenate([next(window_fingerprints(text, [size])) for text in texts])
                 counts = self._lengths[fitting] - size + 1
-                self._ladder[size] = HammingIndex(prints, matching.radius), np.repeat(fitting, counts), ranges(0, counts)
+                index = HammingIndex(prints, matching.radius)
+                self._ladder[size] = index, np.repeat(fitting, counts), ranges(0, counts)
             size = larger
 
     @staticmethod

@@ -114,11 +114,12 @@ def _similar_pairs(similarity: Similarity, tile: Tile) -> Pairs:
 
 
 def _classes(docs: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
-    """Per row: ``doc_id``, its key ``doc``, ``class_id``, ``n_links``, and the key of its class's ``first`` document."""
+    """Per row: ``doc_id``, its key ``doc``, ``class_id``, ``n_links``, and the ``first`` key of its class."""
     sketches = materialize(_sketch(docs, similarity), under=folder)
     summary = F.min("doc").alias("first"), F.min("doc_id").alias("class_id"), F.count("*").alias("copies")
     copies = sketches.where(F.col("item").isNotNull()).groupBy("item")
-    items = materialize(copies.agg(*summary, F.max("bytes").alias("bytes"), F.first("bands").alias("bands")), under=folder)
+    items = copies.agg(*summary, F.max("bytes").alias("bytes"), F.first("bands").alias("bands"))
+    items = materialize(items, under=folder)
 
     def fetch(wanted: DataFrame) -> DataFrame:
         firsts = items.join(wanted, "item").select("item", "copies", "first")

@@ -41,7 +41,7 @@ def normalised(lines: pa.Array) -> pa.Array:
 
 
 def signatures(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the lines that have a word, and for each a row of its SimHash and a hash of its words in order."""
+    """The positions of the lines with a word, and for each a row of its SimHash and a hash of its words in order."""
     words = plain_words(lines, NORMAL_BYTES).hashes()
     filled = np.flatnonzero(np.diff(words.offsets))
     words = Hashes(words.values, np.append(words.offsets[filled], len(words.values)))
@@ -81,7 +81,8 @@ def _occurrences(docs: DataFrame) -> DataFrame:
             }
         )
 
-    return map_texts(docs.select(doc_key().alias("doc"), "text"), sign, f"doc {DOC_TYPE}, line int, item binary, bytes int")
+    texts = docs.select(doc_key().alias("doc"), "text")
+    return map_texts(texts, sign, f"doc {DOC_TYPE}, line int, item binary, bytes int")
 
 
 def _in_buckets(items: DataFrame, folder: str) -> DataFrame:
@@ -130,7 +131,8 @@ def _candidate_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         names = signed[:, -1].copy()
         np.minimum.at(names, roots, signed[:, -1])
         grouped = np.bincount(roots)[roots] > 1
-        yield pa.record_batch({"bucket": names[roots[grouped]].view(np.int64), "item": batch["item"].take(rows[grouped])})
+        buckets, items = names[roots[grouped]].view(np.int64), batch["item"].take(rows[grouped])
+        yield pa.record_batch({"bucket": buckets, "item": items})
 
 
 def _linking_pairs(threshold: float, tile: Tile) -> Pairs:
@@ -159,7 +161,8 @@ def _repeats(docs: DataFrame, threshold: float) -> DataFrame:
             def texts(lines: Column) -> Column:
                 return F.transform("asked", lambda one: one.withField("text", F.get(lines, one["line"])))
 
-            asked = items.join(wanted, "item").groupBy("doc").agg(F.collect_list(F.struct("item", "line")).alias("asked"))
+            requests = F.collect_list(F.struct("item", "line")).alias("asked")
+            asked = items.join(wanted, "item").groupBy("doc").agg(requests)
             found = docs.select(doc_key().alias("doc"), "text").join(asked, "doc")
             lines = found.select(F.inline(once(F.split("text", "\n"), texts))).select("item", "text")
             return lines.distinct().withColumns({"text": from_text(normalised, "string"), "copies": F.lit(1)})

@@ -120,7 +120,8 @@ def _with_verdict(docs: DataFrame, name: str, host: str, rules: QualityRules) ->
     partitions of hot hosts.
     """
     rejected_host = free_name(docs, "rejected_host")
-    rejected = materialize(host_verdicts(docs, host, rules).where("rejected").select(F.col("host").alias(rejected_host)))
+    verdicts = host_verdicts(docs, host, rules)
+    rejected = materialize(verdicts.where("rejected").select(F.col("host").alias(rejected_host)))
     joined = docs.withColumn(name, text_measures()).join(rejected, literal_column(host) == F.col(rejected_host), "left")
     base_failed, host_rejected = rules.base_failed(F.col(name)), F.col(rejected_host).isNotNull()
     verdict = (

@@ -65,7 +65,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_token_digests(encoded: DataFrame) -> DataFrame:
-    """Add the number of ``ids``, and SHA-256 digests of them (in decimal, between spaces) and of the ``decoded`` text."""
+    """Add the number of ``ids``, and SHA-256 digests of them (in decimal, between spaces) and of ``decoded``."""
     return encoded.withColumns(
         {
             "n_tokens": F.array_size("ids").cast("bigint"),

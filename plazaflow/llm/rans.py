@@ -40,7 +40,7 @@ def crc32_of(numbers: np.ndarray) -> int:
 
 
 def quantise(counts: np.ndarray) -> np.ndarray:
-    """Frequencies in proportion to the counts that add up to ``2 ** PRECISION``; each id that occurs gets at least 1."""
+    """Frequencies in proportion to the counts that add up to ``2 ** PRECISION``; an id that occurs gets 1 or more."""
     occurs = counts > 0
     spare = (1 << PRECISION) - int(occurs.sum())
     if spare < 0:

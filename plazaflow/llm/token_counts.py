@@ -66,7 +66,11 @@ class Vocabulary(NamedTuple):
         encode_one = SentencePieceProcessor(model_proto=self.model).encode
         # Behind a word of its own, a pre-token is read as it is inside a text.
         lead = len(encode_one("a"))
-        return lambda pretokens: pa.array([len(encode_one("a" + one)) - lead for one in pretokens.to_pylist()], pa.int32())
+
+        def count(pretokens: pa.Array) -> pa.Array:
+            return pa.array([len(encode_one("a" + one)) - lead for one in pretokens.to_pylist()], pa.int32())
+
+        return count
 
 
 def _keys(pretokens: pa.Array, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -77,10 +77,11 @@ def _one_of_each_family(texts: list[str]) -> list[str]:
 def _sample(docs: DataFrame, labels: DataFrame, sample_docs: int, sample_bytes: int) -> dict[bool, list[str]]:
     """By label, the texts that come first in a fixed random order and fit within both bounds."""
     order = F.xxhash64("doc_id"), F.col("doc_id")
-    toxic, ordinary = (labels.where(F.col("toxic") == label).orderBy(*order).limit(sample_docs) for label in (True, False))
+    toxic, ordinary = (labels.where(label).orderBy(*order).limit(sample_docs) for label in ("toxic", "NOT toxic"))
     with workspace(docs.sparkSession) as folder:
         texts = docs.select("doc_id", whole_text()).join(F.broadcast(toxic.union(ordinary)), "doc_id")
-        drawn = materialize(texts.select(F.xxhash64("doc_id", "toxic", "text").alias("lot"), "toxic", "text"), under=folder)
+        lot = F.xxhash64("doc_id", "toxic", "text").alias("lot")
+        drawn = materialize(texts.select(lot, "toxic", "text"), under=folder)
         room, chosen = {True: sample_bytes, False: sample_bytes}, []
         sizes = drawn.select("lot", "toxic", F.octet_length("text")).distinct().orderBy("lot").limit(2 * sample_docs)
         for lot, label, size in sizes.collect():
@@ -91,7 +92,9 @@ def _sample(docs: DataFrame, labels: DataFrame, sample_docs: int, sample_bytes:
     return {label: _one_of_each_family([row.text for row in rows if row.toxic == label]) for label in room}
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 2_000, sample_bytes: int = 6_000_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, sample_docs: int = 2_000, sample_bytes: int = 6_000_000
+) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic`` as 1 or 0) covers.
 
     Of each label, at most ``sample_docs`` whole texts with ``sample_bytes`` together are used, weighted so that scores
@@ -120,5 +123,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     scored as one without a suspect window, and no rows give no rows.
     """
     gains, calibration = PerWorker(docs.sparkSession, WindowGains, *model.dictionaries), model.calibration
-    scored = docs.withColumn("score", from_text(lambda texts: pa.array(calibration.scores(gains.get()(texts))), "double"))
+    score = from_text(lambda texts: pa.array(calibration.scores(gains.get()(texts))), "double")
+    scored = docs.withColumn("score", score)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

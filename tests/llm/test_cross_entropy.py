@@ -53,7 +53,8 @@ def test_scores_equal_recounted_models_however_the_work_is_divided(spark, bytes_
 def test_unseen_documents_in_the_targets_style_score_lowest(spark):
     docs = documents(spark, [in_style(n % 2, n) for n in range(200)])
     scores = cross_entropy_difference(docs, ids(spark, range(1, 100, 2))).where("doc_id >= 100").collect()
-    assert max(row.score for row in scores if row.doc_id % 2) < 0 < min(row.score for row in scores if not row.doc_id % 2)
+    unlike, alike = ([row.score for row in scores if row.doc_id % 2 == style] for style in (0, 1))
+    assert max(alike) < 0 < min(unlike)
 
 
 def test_probabilities_add_up_to_one():

@@ -58,7 +58,7 @@ def test_edited_items_are_found_with_their_exact_similarity(spark):
 def test_a_shared_prompt_scrambled_words_and_an_item_across_two_documents_are_no_leaks(spark):
     prompt, lone = prose("prompt", 60), prose("lone", 40).split()
     items = [f"{prompt} {prose(n, 8)}" for n in range(30)] + [" ".join(lone)]
-    texts = [f"{prompt} {prose('other', 8)}", " ".join(sorted(lone)), " ".join(lone[:20]), " ".join(lone[20:]), items[3]]
+    texts = [f"{prompt} {prose('other', 8)}", *map(" ".join, (sorted(lone), lone[:20], lone[20:])), items[3]]
     leaks = find_leaks(documents(spark, texts).coalesce(1), benchmark(spark, items))
     assert tuples(leaks.select("doc_id", "item_id")) == [(4, 3)]
 

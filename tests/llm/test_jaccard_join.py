@@ -39,7 +39,8 @@ def test_classes_and_links_equal_all_pairs(spark, items_per_block):
     texts = [" ".join(chain[start : start + 100]) for start in range(0, 300, 8)]
     texts += [reworded(prose("hot", 120), n, 1 + n % 3) for n in range(90)] + [prose("hot", 120)] * 40
     texts += [f"{prose('shared passage', 60)} {prose(n, 15)}" for n in range(30)] + [prose(n, 50) for n in range(30)]
-    texts += [" ".join(tie), " ".join(tie[:44]), " ".join(tie[11:]), long, reworded(long, 0, 200), "Two words", "two  WORDS"]
+    texts += [" ".join(tie), " ".join(tie[:44]), " ".join(tie[11:])]
+    texts += [long, reworded(long, 0, 200), "Two words", "two  WORDS"]
     with overridden(spark, {ITEMS_PER_BLOCK.key: items_per_block}):
         assert tuples(similarity_classes(documents(spark, texts))) == tuples(by_all_pairs(texts))
 
@@ -66,7 +67,7 @@ def test_every_two_bucket_mates_meet_exactly_once_and_no_tile_holds_a_hot_bucket
         return tile.pairs((left // 300 == right // 300) | (left % 150 == right % 150))
 
     items = spark.range(600).select("id", F.col("id").cast("string").cast("binary").alias("item"))
-    members = items.select(F.expr("explode(array(id div 300, 10 + id % 150)) AS bucket"), "item", F.lit(1).alias("bytes"))
+    members = items.selectExpr("explode(array(id div 300, 10 + id % 150)) AS bucket", "item", "1 AS bytes")
     texts = items.select("item", F.col("id").cast("string").alias("text"), F.lit(1).alias("copies"))
     with overridden(spark, {ITEMS_PER_BLOCK.key: 25}):
         links = link_bucket_mates(members, lambda wanted: texts, everything, str(tmp_path))

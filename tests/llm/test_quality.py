@@ -29,7 +29,8 @@ def hosted(spark, **hosts: tuple[int, int]):
 
 def test_measures_equal_plain_python(spark):
     five = "a b c d e"
-    texts = [f"{five} {five}", f"{five} x y {five} z", five, five, "a " * 6, "#a $$\n \n#a $$\n \n#a $$ \n<|>", "é\xa0é"]
+    texts = [f"{five} {five}", f"{five} x y {five} z", five, five, "a " * 6]
+    texts += ["#a $$\n \n#a $$\n \n#a $$ \n<|>", "é\xa0é"]
     judged = judge_quality(documents(spark, texts, source=["s"] * len(texts)))
     assert tuples(judged.select("text", *MEASURES)) == tuples((text, *measures(text)) for text in texts)
 

@@ -104,7 +104,8 @@ def test_odd_rows_are_encoded_and_decoded(spark):
 
 def test_decoding_passes_over_what_is_no_token(spark):
     rows = spark.createDataFrame([(None,), ([],), ([64, None, -1, 2**40, 65],)], "ids array<bigint>")
-    assert tuples(decode_documents(rows.coalesce(1), tokenizer_file(BYTES)).select("decoded")) == [("",), ("",), ("ab",)]
+    decoded = decode_documents(rows.coalesce(1), tokenizer_file(BYTES))
+    assert tuples(decoded.select("decoded")) == [("",), ("",), ("ab",)]
 
 
 def test_vocabularies_that_would_give_other_ids_are_refused(spark, tmp_path):

@@ -30,7 +30,8 @@ def corpus(spark):
 
 @pytest.fixture(scope="module")
 def model(spark, corpus):
-    return fit_toxicity(corpus, labels(spark, [(n, int(n % 7 == 0)) for n in range(600)] * 2 + [(None, 1), (601, None)]))
+    known = [(n, int(n % 7 == 0)) for n in range(600)]
+    return fit_toxicity(corpus, labels(spark, [*known, *known, (None, 1), (601, None)]))
 
 
 def test_held_out_documents_are_told_apart(corpus, model):
@@ -47,7 +48,8 @@ def test_a_toxic_passage_at_the_end_of_a_long_text_is_noticed(spark, model):
 
 def test_odd_rows_get_a_score_from_their_text_alone(spark, model):
     scored = score_toxicity(odd_documents(spark, "score", "predicted"), model)
-    assert tuples(scored.where("score between 0 and 0.5 and predicted = 0").select("doc_id", "text")) == tuples(odd_rows())
+    harmless = scored.where("score between 0 and 0.5 and predicted = 0")
+    assert tuples(harmless.select("doc_id", "text")) == tuples(odd_rows())
     assert scored.where(F.coalesce("text", F.lit("")) == "").select("score").distinct().count() == 1
     assert clashing_columns_survive(scored)
     assert score_toxicity(documents(spark, []), model).count() == 0

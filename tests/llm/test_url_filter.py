@@ -46,7 +46,8 @@ def test_many_rules_with_ties_equal_brute_force(spark):
     pick = random.Random(0)
 
     def place() -> tuple[str, str]:
-        return ".".join(pick.choices("abcde", k=pick.randint(1, 4))), "/" + "".join(pick.choices("x/", k=pick.randrange(4)))
+        host = ".".join(pick.choices("abcde", k=pick.randint(1, 4)))
+        return host, "/" + "".join(pick.choices("x/", k=pick.randrange(4)))
 
     rules = [(pick.choice(["allow", "block"]), *place()) for _ in range(150)]
     urls = ["http://" + "".join(place()) for _ in range(1_500)]
