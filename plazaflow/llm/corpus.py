@@ -56,7 +56,8 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def doc_key() -> Column:
     """What tells documents apart and orders them, even if ids are null or repeat: id, nulls last, then text hash."""
     rank = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LARGEST_ID))
-    return F.struct(rank.alias("id"), F.xxhash64("doc_id", "text").alias("hash"))
+    # In the type that it has once stored, since a cast at a join would cost another shuffle of the texts.
+    return F.struct(rank, F.xxhash64("doc_id", "text")).cast(DOC_TYPE)
 
 
 def keyed_documents(docs: DataFrame, key: str) -> DataFrame:
