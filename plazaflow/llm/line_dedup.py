@@ -156,24 +156,25 @@ def _repeats(docs: DataFrame, threshold: float) -> DataFrame:
         occurrences = materialize(_occurrences(docs), under=folder)
         first = F.min(F.struct("doc", "line", "bytes")).alias("first")
         items = materialize(occurrences.groupBy("item").agg(first).select("item", "first.*"), under=folder)
+        groups = _in_buckets(items, folder).mapInArrow(_candidate_groups, "bucket bigint, item binary")
+        groups = materialize(groups.groupBy("item").agg(F.collect_set("bucket").alias("buckets")), under=folder)
+        candidates = materialize(items.join(groups, "item"), under=folder)
 
         def fetch(wanted: DataFrame) -> DataFrame:
             def texts(lines: Column) -> Column:
                 return F.transform("asked", lambda one: one.withField("text", F.get(lines, one["line"])))
 
             requests = F.collect_list(F.struct("item", "line")).alias("asked")
-            asked = items.join(wanted, "item").groupBy("doc").agg(requests)
+            asked = candidates.join(wanted, "item").groupBy("doc").agg(requests)
             found = docs.select(doc_key().alias("doc"), "text").join(asked, "doc")
             lines = found.select(F.inline(once(F.split("text", "\n"), texts))).select("item", "text")
             return lines.distinct().withColumns({"text": from_text(normalised, "string"), "copies": F.lit(1)})
 
-        groups = _in_buckets(items, folder).mapInArrow(_candidate_groups, "bucket bigint, item binary")
-        groups = materialize(groups.distinct(), under=folder)
-        members = materialize(groups.join(items.select("item", "bytes"), "item"), under=folder)
+        members = candidates.select(F.explode("buckets").alias("bucket"), "item", "bytes")
         components = connected_components(link_bucket_mates(members, fetch, partial(_linking_pairs, threshold), folder))
 
         place = F.struct("doc", "line")
-        grouped = materialize(items.join(components.drop("leaders"), F.col("item") == F.col("node")), under=folder)
+        grouped = candidates.join(components, F.col("item") == F.col("node"))
         keepers = grouped.groupBy("component").agg(F.min(place).alias("keeper"))
         near_repeats = attach(grouped, keepers, ["component"]).where(place != F.col("keeper"))
         exact_repeats = occurrences.join(items, ["doc", "line"], "left_anti")
