@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plazaflow.functions.text import once
-from plazaflow.llm.arrays import GOLDEN, bytes_of, list_offsets, mix, owners, ranges, row_sums, united
+from plazaflow.llm.arrays import GOLDEN, bytes_of, list_offsets, mix, offsets_of, owners, ranges, row_sums, united
 from plazaflow.llm.corpus import DOC_TYPE, doc_key, free_name, keyed_documents
 from plazaflow.llm.edit_similarity import are_similar
 from plazaflow.llm.simhash import BLOCK, set_fingerprints
@@ -122,8 +122,8 @@ def _candidate_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         signed, roots = _signatures_of(batch["item"])[rows], np.arange(len(rows))
         longs = np.ascontiguousarray(signed.T[:FINGERPRINT_LONGS])
         # Each row meets the row that is `gap` further on. The largest buckets come first, so ever fewer rows take part.
-        for gap in range(1, sizes[0]):
-            end = sizes[sizes > gap].sum()
+        ends = offsets_of(sizes)[np.searchsorted(-sizes, -np.arange(1, sizes[0]))]
+        for gap, end in enumerate(ends.tolist(), start=1):
             differing = np.bitwise_count(longs[:, gap:end] ^ longs[:, : end - gap]).sum(axis=0, dtype=np.uint8)
             if len(near := np.flatnonzero(differing <= MAX_DIFFERING_BITS)):
                 near = near[are_candidates(signed[near], signed[near + gap])]

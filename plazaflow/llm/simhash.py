@@ -14,6 +14,7 @@ from plazaflow.llm.words import Hashes
 BLOCK = np.dtype("<u2")
 BLOCK_VALUES = 1 << 8 * BLOCK.itemsize
 VOTES_PER_BYTE = 255
+LOWEST_BITS = np.uint64(0x0101010101010101)
 # A search compares this many pairs of fingerprints at a time.
 PAIRS_AT_ONCE = 1 << 18
 
@@ -24,13 +25,19 @@ def set_fingerprints(words: Hashes, longs: int) -> np.ndarray:
     cells = cells[run_starts(cells)]
     starts = np.flatnonzero(run_starts(cells >> 32))
     voters = np.diff(starts, append=len(cells))
-    hashes = mix((cells << 32)[:, None] + np.arange(1, longs + 1, dtype=np.uint64) * GOLDEN)
-    bits = np.unpackbits(hashes.view(np.uint8)).view(np.uint64).reshape(len(cells), 8 * longs)
+    hashes = mix((cells << 32) + np.arange(1, longs + 1, dtype=np.uint64)[:, None] * GOLDEN)
 
+    # A text with more voters than a byte can count is counted in parts.
     parts = -(-voters // VOTES_PER_BYTE)
-    partial = np.add.reduceat(bits, np.repeat(starts, parts) + VOTES_PER_BYTE * ranges(0, parts)).view(np.uint8)
-    votes = np.add.reduceat(partial, offsets_of(parts)[:-1], dtype=np.int32)
-    return np.packbits(votes > voters[:, None] // 2, axis=1).view(np.uint64)
+    text, part = owners(offsets_of(parts)), ranges(0, parts)
+    fingerprints = np.zeros((len(starts), 8 * longs), np.uint8)
+    for bit in range(8):
+        lanes = np.add.reduceat((hashes >> bit) & LOWEST_BITS, starts[text] + VOTES_PER_BYTE * part, axis=1)
+        counted = np.ascontiguousarray(lanes.T).view(np.uint8)
+        votes = counted[part == 0].astype(np.int32)
+        np.add.at(votes, text[part > 0], counted[part > 0])
+        fingerprints |= (votes > voters[:, None] // 2).view(np.uint8) << bit
+    return fingerprints.view(np.uint64)
 
 
 def window_fingerprints(words: np.ndarray, sizes: Sequence[int]) -> Iterator[np.ndarray]:

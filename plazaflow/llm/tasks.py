@@ -13,6 +13,8 @@ from plazaflow.llm.arrays import offsets_of, row_slices, run_starts
 
 # The arrays made from this much text stay in the processor's cache.
 SLICE_BYTES = 1 << 19
+# Narrow rows are gathered up to this size, so that an array operation on them outweighs its call.
+GROUPED_BYTES = 1 << 21
 
 Tool = TypeVar("Tool")
 
@@ -65,12 +67,19 @@ def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
 
 def whole_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Recut batches that are sorted by numeric keys so that no group is split; each comes with its groups' offsets."""
+
+    def with_starts(parts: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray]:
+        rows = pa.concat_batches(parts)
+        return rows, np.flatnonzero(np.logical_or.reduce([run_starts(rows[key].to_numpy()) for key in keys]))
+
     held = []
     for batch in batches:
-        batch = pa.concat_batches([*held, batch])
-        starts = np.flatnonzero(np.logical_or.reduce([run_starts(batch[key].to_numpy()) for key in keys]))
-        held = [batch[starts[-1] :]]
-        if len(starts) > 1:
-            yield batch[: starts[-1]], starts
-    for batch in held:
-        yield batch, np.array([0, len(batch)])
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= GROUPED_BYTES:
+            batch, starts = with_starts(held)
+            held = [batch[starts[-1] :]]
+            if len(starts) > 1:
+                yield batch[: starts[-1]], starts
+    if held:
+        batch, starts = with_starts(held)
+        yield batch, np.append(starts, len(batch))
