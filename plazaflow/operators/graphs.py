@@ -17,7 +17,7 @@ from plazaflow.settings import EDGES_PER_BLOCK
 from plazaflow.sources.scratch import materialize, workspace
 
 # Even a small graph is cut into this many regions for routing.
-FEWEST_REGIONS = 4
+FEWEST_REGIONS = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
