@@ -4,17 +4,29 @@ Both kinds of signature are exact filters: two texts that are near always share
 
 * Short texts: near texts become equal once at most two characters are deleted from each.
 * Long texts, whose deletions would be too many: cut a text into pieces; two edits touch at most two of them, and
-  the other pieces reappear in a near text, moved by at most two characters.
+  the other pieces reappear in a near text, moved by at most two characters. Where many texts agree in those other
+  pieces, the two that were left out are halved, again and again, until the texts come apart.
+
+Only signatures and numbers are shuffled for the search, and each candidate pair is compared once.
 """
 
-from itertools import combinations, product
+from collections.abc import Iterator
+from functools import reduce
+from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plazaflow.operators.joins import attach, stacked
+from plazaflow.sources.scratch import materialize
+
 MAX_DISTANCE = 2
 SHORT_LENGTH = 40
-PIECES = 12
+FIRST_PIECES = 4
+# A signature is crowded if more than this many probes and this many targets have it.
+CROWD = 4
+# A guess names the pieces that hold the two edits, and by how much each edit made the text grow.
+GUESS = ("first", "second", "first_grew", "second_grew")
 
 
 def near_texts(probes: DataFrame, targets: DataFrame) -> DataFrame:
@@ -22,54 +34,85 @@ def near_texts(probes: DataFrame, targets: DataFrame) -> DataFrame:
 
     Each input has a single column of distinct texts.
     """
+    distance = F.levenshtein("probe", "target", MAX_DISTANCE)
+    return candidate_pairs(probes, targets).withColumn("distance", distance).where(F.col("distance") >= 0)
+
+
+def candidate_pairs(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each ``probe`` and ``target`` that share a signature, once."""
     # A text has hundreds of signatures, so the texts are dealt out more thinly than their own size calls for.
     tasks = probes.sparkSession.sparkContext.defaultParallelism
-    probes, targets = probes.toDF("probe").repartition(tasks), targets.toDF("target").repartition(tasks)
-    probe, target = F.col("probe"), F.col("target")
-    signed_probes = _deletions(probes.where(F.length(probe) <= SHORT_LENGTH + MAX_DISTANCE), probe).union(
-        _moved_pieces(probes.where(F.length(probe) > SHORT_LENGTH - MAX_DISTANCE), probe, MAX_DISTANCE)
-    )
-    signed_targets = _deletions(targets.where(F.length(target) <= SHORT_LENGTH), target).union(
-        _moved_pieces(targets.where(F.length(target) > SHORT_LENGTH), target, 0)
-    )
-    distance = F.levenshtein(probe, target, MAX_DISTANCE).alias("distance")
-    candidates = signed_probes.join(signed_targets, "signature").select(probe, target, distance)
-    return candidates.where(F.col("distance") >= 0).distinct()
+    texts = stacked(probe=probes.toDF("text"), target=targets.toDF("text")).repartition(tasks)
+    texts = materialize(texts.withColumn("id", F.monotonically_increasing_id()))
+
+    length, leeway = F.length("text"), F.when(F.col("source") == "probe", MAX_DISTANCE).otherwise(0)
+    short, long = texts.where(length <= SHORT_LENGTH + leeway), texts.where(length > SHORT_LENGTH - leeway)
+    signed = reduce(DataFrame.union, _uncrowded_signatures(long), _deletions(short))
+    sides = ("probe", "target")
+    left, right = (signed.where(F.col("source") == side).select("signature", F.col("id").alias(side)) for side in sides)
+    pairs = left.join(right, "signature").select(*sides).distinct()
+    for side in sides:
+        pairs = pairs.withColumnRenamed(side, "id").join(texts.select("id", F.col("text").alias(side)), "id").drop("id")
+    return pairs.select(*sides)
 
 
-def _deletions(texts: DataFrame, text: Column) -> DataFrame:
+def _deletions(texts: DataFrame) -> DataFrame:
     """A signature for each way to delete up to two characters; a position past the end deletes nothing."""
-    length, first, second = F.length(text), F.col("first"), F.col("second")
+    length, first, second = F.length("text"), F.col("first"), F.col("second")
     positions = texts.withColumn("first", F.explode(F.sequence(F.lit(0), length))).withColumn(
         "second", F.explode(F.sequence(first + 1, F.greatest(first + 1, length)))
     )
-    remainder = F.concat(*_around(text, first, first + 1, second, second + 1))
-    return positions.select(text, F.xxhash64(remainder).alias("signature"))
+    remainder = F.concat(*_around(first, first + 1, second, second + 1))
+    return positions.select("source", "id", F.xxhash64(remainder).alias("signature"))
 
 
-def _moved_pieces(texts: DataFrame, text: Column, edits: int) -> DataFrame:
-    """A signature for each two pieces left out, and for each way that ``edits`` edits may have resized them."""
-    growths = [pair for pair in product(range(-edits, edits + 1), repeat=2) if sum(map(abs, pair)) <= edits]
-    guesses = texts.select(text, _each_pair(growths, "first_grew", "second_grew")).select(
-        "*", _each_pair(combinations(range(PIECES), 2), "first", "second")
+def _uncrowded_signatures(texts: DataFrame) -> Iterator[DataFrame]:
+    """For ever smaller pieces, the signatures that both sides have and that need, or allow, no further halving."""
+    guesses = (
+        texts.select("*", _each_pair(combinations_with_replacement(range(FIRST_PIECES), 2), "first", "second"))
+        .select("*", _each_pair(product((-1, 0, 1), repeat=2), "first_grew", "second_grew"))
+        .where("source = 'probe' OR first_grew = 0 AND second_grew = 0")
     )
-    first, second = F.col("first"), F.col("second")
-    first_grew, both_grew = F.col("first_grew"), F.col("first_grew") + F.col("second_grew")
-    unedited_length = (F.length(text) - both_grew).cast("bigint")
+    pieces = FIRST_PIECES
+    while not guesses.isEmpty():
+        signed = materialize(_without_pieces(guesses, pieces))
+        fewer = F.least(*(F.count_if(F.col("source") == side) for side in ("probe", "target"))).alias("fewer")
+        met = signed.groupBy("signature").agg(fewer).where(F.col("fewer") > 0)
+        signed, is_crowded = materialize(attach(signed, met, ["signature"])), F.expr(f"divisible AND fewer > {CROWD}")
+        yield signed.where(~is_crowded).select("source", "id", "signature")
+
+        unsettled = signed.where(is_crowded).groupBy("id").agg(F.collect_list(F.struct(*GUESS)).alias("guesses"))
+        guesses = (
+            texts.join(unsettled, "id")
+            .select(*texts.columns, F.inline("guesses"))
+            .select("*", _each_pair(product((0, 1), repeat=2), "first_half", "second_half"))
+            .withColumns({piece: 2 * F.col(piece) + F.col(f"{piece}_half") for piece in ("first", "second")})
+            .where(F.col("first") <= F.col("second"))
+        )
+        pieces *= 2
+
+
+def _without_pieces(guesses: DataFrame, pieces: int) -> DataFrame:
+    """The signature of what each guess leaves untouched. A guess is ``divisible`` while pieces exceed one character."""
+    first, second, first_grew, second_grew = map(F.col, GUESS)
+    both_grew = first_grew + second_grew
+    unedited_length = (F.length("text") - both_grew).cast("bigint")
 
     def start(piece: Column) -> Column:
-        return F.floor(piece * unedited_length / PIECES).cast("int")
+        return F.floor(piece * unedited_length / pieces).cast("int")
 
     kept = _around(
-        text, start(first), start(first + 1) + first_grew, start(second) + first_grew, start(second + 1) + both_grew
+        start(first), start(first + 1) + first_grew, start(second) + first_grew, start(second + 1) + both_grew
     )
-    return guesses.select(text, F.xxhash64(unedited_length, first, second, *kept).alias("signature"))
+    signature = F.xxhash64(F.lit(pieces), unedited_length, first, second, *kept).alias("signature")
+    return guesses.select("source", "id", *GUESS, signature, (unedited_length > pieces).alias("divisible"))
 
 
 def _each_pair(pairs, *names: str) -> Column:
     return F.inline(F.expr(f"array({', '.join(map(str, pairs))})")).alias(*names)
 
 
-def _around(text: Column, start: Column, end: Column, next_start: Column, next_end: Column) -> list[Column]:
-    """The parts of a text before, between and after two gaps, given by 0-based offsets."""
+def _around(start: Column, end: Column, next_start: Column, next_end: Column) -> list[Column]:
+    """The parts of the text before, between and after two gaps, given by 0-based offsets."""
+    text = F.col("text")
     return [F.substr(text, F.lit(1), start), F.substr(text, end + 1, next_start - end), F.substr(text, next_end + 1)]

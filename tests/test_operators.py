@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from plazaflow.operators import graphs
-from plazaflow.operators.edit_distance import SHORT_LENGTH, near_texts
+from plazaflow.operators.edit_distance import SHORT_LENGTH, candidate_pairs, near_texts
 from plazaflow.operators.graphs import cheapest_routes, connected_components
 from plazaflow.operators.medians import median_of_histogram
 from plazaflow.operators.ordering import Ordering, with_position
@@ -140,3 +140,15 @@ def test_near_texts_compares_very_long_texts_to_their_end(spark):
     stem = "".join(random.Random(0).choices("abcdefgh", k=20_000))
     probes = spark.createDataFrame(["x" + stem + "y", stem + "xyz"], "string")
     assert tuples(near_texts(probes, spark.createDataFrame([stem], "string"))) == [("x" + stem + "y", stem, 2)]
+
+
+def test_candidates_grow_in_step_with_long_texts_that_share_a_stem(spark):
+    pick, stem, candidates = random.Random(0), "a very long name that many plazas on one highway share, no ", []
+    for size in (150, 600):
+        targets = sorted({stem + "".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(size)})
+        probes = [target[:-5] + "?" + target[-4:] for target in targets]
+        frames = [spark.createDataFrame(texts, "string") for texts in (probes, targets)]
+        pairs = tuples(candidate_pairs(*frames))
+        assert set(zip(probes, targets, strict=True)) <= set(pairs)
+        candidates.append(len(pairs))
+    assert candidates[1] <= 5 * candidates[0] <= 5 * 2 * 150
