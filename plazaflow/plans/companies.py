@@ -24,8 +24,12 @@ LEGAL_FORMS = ("co", "company", "corp", "corporation", "inc", "limited", "llp",
 VENTURE_MARK = r"[(<\[]?\b(?:jv|j\.v|joint venture(?: of)?|consortium(?: of)?)\b\.?[)>\]]?"
 VENTURE_LINK = r"\b(?:jointly with|in (?:association|consortium|joint venture|jv) with)\b"
 MEMBER_SEPARATOR = r"[,;+]| & | and | - | / "
+# What follows "&" inside one company's name, and the most separators that such a name is taken to hold.
+FAMILY_WORDS = r"(?:associates|bros|brothers|daughters|partners|sons?)\b"
+SEPARATORS_IN_NAME = 3
 
 _LEGAL_FORM = f"(?:{'|'.join(LEGAL_FORMS)})"
+_NAME_END = rf"\b{_LEGAL_FORM}\b\.?"
 _ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x250)) if unicodedata.normalize("NFD", c)[0].isascii())
 _UNACCENTED = "".join(unicodedata.normalize("NFD", character)[0] for character in _ACCENTED)
 
@@ -37,18 +41,59 @@ def company_key(name: Column) -> Column:
     return F.replace(F.regexp_replace(words, rf"\Athe |(?: and)?(?:(?:\A| ){_LEGAL_FORM}\b)++\z", ""), F.lit(" "))
 
 
-def _members(spelling: Column) -> Column:
-    """The companies in an operator name, the lead first. A name is split only if it says that it is a venture."""
-    text = squeeze(decode_basic_entities(spelling))
-    is_venture = text.rlike(rf"(?i){VENTURE_MARK}|{VENTURE_LINK}|\b(?:ltd|limited)\.?(?:{MEMBER_SEPARATOR})")
-    parts = F.split(text, f"(?i){VENTURE_LINK}|{VENTURE_MARK}|{MEMBER_SEPARATOR}")
+def _surely_split(text: Column) -> Column:
+    """One line per company, as far as the wording is clear: at venture words, and between two legal forms.
 
-    def member(part: Column) -> Column:
-        name = F.regexp_replace(F.btrim(part, F.lit(' "')), COURTESY_PREFIX, "")
+    What trails a legal form or venture mark after a comma or dash, and has neither, is a place or a package, and goes.
+    """
+    closing = f"{_NAME_END}|{VENTURE_MARK}"
+    text = F.regexp_replace(text, rf"(?i)({closing})(?:,| - )(?!.*?(?:{closing}|{VENTURE_LINK})).*", "$1")
+    text = F.regexp_replace(text, f"(?i){VENTURE_LINK}|{VENTURE_MARK}", "\n")
+    return F.regexp_replace(text, f"(?i)({_NAME_END})(?:{MEMBER_SEPARATOR})+(?=.*?{_NAME_END})", "$1\n")
+
+
+def _members(lines: Column) -> Column:
+    def member(line: Column) -> Column:
+        name = F.regexp_replace(F.btrim(line, F.lit(' ",')), COURTESY_PREFIX, "")
         return F.struct(company_key(name).alias("company_key"), name.alias("written_as"))
 
-    members = F.transform(F.when(is_venture, parts).otherwise(F.array(text)), member)
-    return F.filter(members, lambda candidate: candidate["company_key"] != "")
+    return F.filter(F.transform(F.split(lines, "\n"), member), lambda candidate: candidate["company_key"] != "")
+
+
+def _with_members(names: DataFrame) -> DataFrame:
+    """Add the companies in each ``concessionaire`` as ``members``, the lead first.
+
+    A name that calls itself a venture, yet shows only one company, is cut at its remaining separators. Neighbouring
+    fragments stay together where they spell a company that also operates alone.
+    """
+    text = squeeze(decode_basic_entities(F.col("concessionaire")))
+    found = {"members": _members(_surely_split(text)), "is_marked": text.rlike(f"(?i){VENTURE_MARK}")}
+    split, is_single = materialize(names.withColumns(found)), F.array_size("members") == 1
+    only, is_open = F.get("members", 0), is_single & F.col("is_marked")
+    alone = split.where(is_single & ~is_open).select(only["company_key"].alias("company_key")).distinct()
+
+    before_separator = f"(?i)(?=(?:{MEMBER_SEPARATOR})(?!{FAMILY_WORDS}))"
+    ventures = split.where(is_open).withColumn("fragments", F.split(only["written_as"], before_separator))
+    first, last, final = F.col("first"), F.col("last"), F.array_size("fragments") - 1
+    leading_separator = rf"(?i)\A(?:{MEMBER_SEPARATOR})"
+    run = F.regexp_replace(F.array_join(F.slice("fragments", first + 1, last - first + 1), ""), leading_separator, "")
+    known_runs = (
+        ventures.withColumn("first", F.explode(F.sequence(F.lit(0), final)))
+        .withColumn("last", F.explode(F.sequence(first, F.least(first + SEPARATORS_IN_NAME, final))))
+        .where(last > first)
+        .withColumn("company_key", company_key(run))
+        .join(alone, "company_key", "left_semi")
+    )
+    inner_separators = F.flatten(F.collect_list(F.sequence(first + 1, last)))
+    joined = known_runs.groupBy("concessionaire").agg(inner_separators.alias("joined"))
+
+    def placed(fragment: Column, position: Column) -> Column:
+        on_new_line = F.regexp_replace(fragment, leading_separator, "\n")
+        return F.when(F.array_contains("joined", position), fragment).otherwise(on_new_line)
+
+    members = _members(F.array_join(F.transform("fragments", placed), ""))
+    cut = ventures.join(joined, "concessionaire", "left").select(*names.columns, members.alias("members"))
+    return cut.union(split.where(~is_open).select(*cut.columns))
 
 
 def resolve_operators(revenue: DataFrame) -> DataFrame:
@@ -59,8 +104,7 @@ def resolve_operators(revenue: DataFrame) -> DataFrame:
     """
     spellings = revenue.dropna(subset=["concessionaire"]).groupBy("concessionaire")
     mentions = materialize(
-        spellings.agg(F.countDistinct("plaza_num").alias("plazas"))
-        .withColumn("members", _members(F.col("concessionaire")))
+        _with_members(spellings.agg(F.countDistinct("plaza_num").alias("plazas")))
         .withColumn("keys", F.col("members.company_key"))
         .select("*", F.posexplode_outer("members").alias("position", "member"))
         .where(F.col("position").eqNullSafe(F.array_position("keys", F.col("member.company_key")) - 1))

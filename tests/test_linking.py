@@ -117,6 +117,24 @@ def test_spellings_of_a_company_are_grouped_and_look_alikes_are_not(spark):
     assert tuples(resolved.where("is_joint_venture").select("partners")) == [("Ard Ltd. | Bel Ltd.",), ("Kir",)]
 
 
+def test_ventures_are_split_between_companies_only(spark):
+    expected = {
+        "Osk & Sons Ltd.": ("Osk & Sons Ltd.", None),
+        "Tir and Lo Roads": ("Tir and Lo Roads", None),
+        "Osk & Sons Ltd. jointly with Bel Ltd.": ("Osk & Sons Ltd.", "Bel Ltd."),
+        "Bel Ltd. in association with Nim & Ra": ("Bel Ltd.", "Nim & Ra"),
+        "Velmor Tollways Ltd., Orvessa": ("Velmor Tollways Ltd.", None),
+        "Velmor Tollways Ltd. - Package II": ("Velmor Tollways Ltd.", None),
+        "Bel Ltd. & Osk & Sons Ltd., Orvessa": ("Bel Ltd.", "Osk & Sons Ltd."),
+        "Tir and Lo Roads & Kir (JV)": ("Tir and Lo Roads", "Kir"),
+        "Kir - Tir and Lo Roads JV - Package II": ("Kir", "Tir and Lo Roads"),
+        "Kir & Tir and Lo Roads JV": ("Kir", "Tir and Lo Roads"),
+        "Consortium of Kir, Umo & Brothers": ("Kir", "Umo & Brothers"),
+    }
+    resolved = companies.lead_companies(operated_by(spark, list(expected))).collect()
+    assert {row.concessionaire: (row.company_name, row.partners) for row in resolved} == expected
+
+
 def test_holdings_count_a_venture_for_all_members_and_its_revenue_once(spark):
     names = ["Ard Ltd.", "Ard Ltd.", "ARD LIMITED", "Ard Ltd. jointly with Bel Ltd., M/s Bel Ltd.", "Bel Ltd.", None]
     assert tuples(companies.holdings(operated_by(spark, names)).drop("company_key")) == [
