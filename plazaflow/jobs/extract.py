@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from plazaflow.errors import NoInputError, logging_refusal
 from plazaflow.jobs.steps import log_verdicts
-from plazaflow.plans.listing import listed_plazas, rejected_rows, sightings
+from plazaflow.plans.listing import listed_plazas, open_responses, rejected_rows
 from plazaflow.plans.pages import fee_rows, judge_pages, rejected_pages, revenue_rows
-from plazaflow.plans.recovery import rejudge_pages
+from plazaflow.plans.recovery import has_clamped_spans, rejudge_pages
 from plazaflow.sources import schemas
 from plazaflow.sources.addresses import Address, open_table
 from plazaflow.sources.dataset import Dataset
@@ -15,10 +15,13 @@ from plazaflow.sources.scratch import materialize, scratch_table, workspace
 
 
 def load_listing(spark: SparkSession, responses: Address, listing: Address) -> None:
-    """Replace the listing table by the plazas in the responses. Without any, fail and leave it untouched."""
+    """Replace the listing table by the plazas in the responses.
+
+    A response is usable if it holds a grid, even one without plazas. Without any, fail and leave the table untouched.
+    """
     landed = open_table(spark, responses, schemas.RESPONSES).read()
-    if sightings(landed).isEmpty():
-        raise NoInputError("no listing response holds a plaza; the listing table was left untouched")
+    if open_responses(landed).where(F.col("verdict") == "ok").isEmpty():
+        raise NoInputError("no listing response is usable; the listing table was left untouched")
     open_table(spark, listing).overwrite(listed_plazas(landed))
 
 
@@ -70,7 +73,7 @@ def _judged(spark: SparkSession, pages: Address) -> DataFrame:
 
 
 def listing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the listing table from the landed responses. If they hold no plaza, log that and return no rows."""
+    """Build the listing table from the landed responses. If none is usable, log that and return no rows."""
     listing = scratch_table(spark, "listing", schemas.LISTED)
     with logging_refusal(NoInputError):
         load_listing(spark, Dataset(spark, data_dir).responses, listing)
@@ -106,7 +109,10 @@ def detail_page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rescue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load what can be saved of the quarantined pages, and report for each of them what was won back."""
+    """Load what can be saved of the quarantined pages, and report for each of them what was won back.
+
+    ``has_clamped_spans`` marks a page on which a cell spans more than HTML allows, and so was read narrower.
+    """
     pages, quarantine = Dataset(spark, data_dir).pages, scratch_table(spark, "quarantine", schemas.QUARANTINE)
     revenue, fees = scratch_table(spark, "revenue", schemas.REVENUE), scratch_table(spark, "fees", schemas.FEES)
     quarantine_pages(spark, pages, quarantine)
@@ -114,4 +120,6 @@ def quarantine_rescue(spark: SparkSession, data_dir: str) -> DataFrame:
     rescued = revenue.read().select("page_id", F.lit(True).alias("is_rescued"), "plaza_num", "plaza_name")
     fee_counts = fees.read().groupBy("page_id").agg(F.count("*").alias("fee_rows"))
     outcomes = quarantine.read().drop("url").join(rescued, "page_id", "left").join(fee_counts, "page_id", "left")
-    return outcomes.fillna({"is_rescued": False, "fee_rows": 0})
+    clamped = pages.read().where(has_clamped_spans(F.col("html"))).select("page_id").distinct()
+    outcomes = outcomes.join(clamped.withColumn("has_clamped_spans", F.lit(True)), "page_id", "left")
+    return outcomes.fillna({"is_rescued": False, "fee_rows": 0, "has_clamped_spans": False})

@@ -8,15 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plazaflow.functions import html, sheets
+from plazaflow.functions.spans import fill_spans
 from plazaflow.functions.text import all_groups, first_group, matches_whole, once
+from plazaflow.operators.parsing import with_computed
 from plazaflow.plans.pages import FACT_TABLE, FEE_HEADERS, FEE_TABLE, TABLE_CLASS, judge_pages, open_pages
 from plazaflow.sources.dataset import Dataset
 from plazaflow.sources.scratch import materialize
 
-# The HTML standard's limits on spans.
-MAX_COLSPAN, MAX_ROWSPAN = 1000, 65534
-
-_SLOT = "struct<markup:string,rows_left:int>"
+# The HTML standard's limits on spans. A larger span counts as the limit, and is named among the table's defects.
+SPAN_LIMITS = {"colspan": 1000, "rowspan": 65534}
+SPAN_VALUE = r"\s*+=\s*+[\"']?\s*+([0-9]+)"
 
 
 def _loose_elements(markup: Column, name: str, class_token: str | None = None) -> Column:
@@ -25,6 +26,15 @@ def _loose_elements(markup: Column, name: str, class_token: str | None = None) -
     return all_groups(markup, rf"({start}{html.up_to(f'(?:{html.opening_tag(name)}|{end})')}(?:{end})?)")
 
 
+def has_clamped_spans(markup: Column) -> Column:
+    """Whether a cell claims more columns or rows than the ``SPAN_LIMITS``."""
+    too_wide, too_high = (
+        F.array_max(all_groups(markup, rf"(?i)\s{name}{SPAN_VALUE}").cast("array<double>")) > limit
+        for name, limit in SPAN_LIMITS.items()
+    )
+    return (too_wide | too_high).eqNullSafe(True)
+
+
 def _defects(table: Column) -> Column:
     """What keeps a table from being read strictly; empty for a sound one."""
 
@@ -35,55 +45,37 @@ def _defects(table: Column) -> Column:
         ",",
         F.when(~table.rlike(html.closing_tag("table")), "cut_off"),
         F.when(count(html.opening_tag("t[rdh]")) != count(html.closing_tag("t[rdh]")), "unclosed_tags"),
-        F.when(table.rlike(r"(?i)span\s*+=\s*+[\"']?[0-9]"), "spanning_cells"),
+        F.when(table.rlike(f"(?i)span{SPAN_VALUE}"), "spanning_cells"),
+        F.when(has_clamped_spans(table), "clamped_spans"),
     )
     return F.when(matches_whole(table, f"[^>]*>{html.BARE_ROWS}</table>"), "").otherwise(found)
 
 
-def _span(cell: Column, attribute: str, limit: int) -> Column:
-    digits = first_group(cell, rf"(?i)\A<[^>]*?\s{attribute}\s*+=\s*+[\"']?\s*+([0-9]+)")
-    return F.least(F.coalesce(digits.cast("double"), F.lit(1)), F.lit(limit)).cast("int")
-
-
-def _slots(row: Column) -> Column:
-    """A row's cells, each as often as it spans columns, with the number of later rows it reaches into."""
+def _spans(cell: Column) -> Column:
+    """The numbers of columns and of rows that a cell covers."""
 
-    def repeated(cell: Column) -> Column:
-        rows = F.coalesce(F.nullifzero(_span(cell, "rowspan", MAX_ROWSPAN)), F.lit(MAX_ROWSPAN))
-        slot = F.struct(cell.alias("markup"), (rows - 1).alias("rows_left"))
-        return F.array_repeat(slot, F.greatest(_span(cell, "colspan", MAX_COLSPAN), F.lit(1)))
+    def span(name: str) -> Column:
+        digits = first_group(cell, rf"(?i)\A<[^>]*?\s{name}{SPAN_VALUE}")
+        return F.least(F.coalesce(digits.cast("double"), F.lit(1)), F.lit(SPAN_LIMITS[name])).cast("int")
 
-    return F.flatten(F.transform(_loose_elements(row, html.CELL), repeated)).cast(f"array<{_SLOT}>")
+    return F.array(*map(span, SPAN_LIMITS))
 
 
-def _with_cells_from_above(slots: Column, above: Column) -> Column:
-    """Insert the cells that reach down from the row above, from left to right, each at its own column."""
+def with_forgiving_sheets(pages: DataFrame, tables: Column) -> DataFrame:
+    """Add an array of tables as ``sheets`` of visible text. A spanning cell is cleaned once, and then repeated."""
 
-    def reaching_down(slot: Column, column: Column) -> Column:
-        continued = slot.withField("rows_left", slot["rows_left"] - 1)
-        return F.when(slot["rows_left"] > 0, F.struct((column + 1).alias("position"), continued.alias("slot")))
+    def unfilled(table: Column) -> Column:
+        def sheet_and_spans(rows: Column) -> Column:
+            spans = F.when(table.rlike("(?i)span"), F.transform(rows, lambda cells: F.transform(cells, _spans)))
+            sheet = html.visible_text(sheets.join_rows(F.transform(rows, sheets.join_cells)))
+            return F.struct(sheet.alias("sheet"), spans.alias("spans"))
 
-    hanging = F.array_compact(F.transform(above, reaching_down))
-    filled = F.aggregate(hanging, slots, lambda row, cell: F.array_insert(row, cell["position"], cell["slot"]))
-    return F.coalesce(filled, slots)
+        without_broken_tag = F.regexp_replace(html.on_one_line(table), r"<(?:/?[A-Za-z][^<>]*+|/)?\z", "")
+        cells = F.transform(_loose_elements(without_broken_tag, "tr"), lambda row: _loose_elements(row, html.CELL))
+        return once(cells, sheet_and_spans)
 
-
-def forgiving_sheet(table: Column) -> Column:
-    """A table as a sheet of visible text, with spans filled in."""
-    without_broken_tag = F.regexp_replace(html.on_one_line(table), r"<(?:/?[A-Za-z][^<>]*+|/)?\z", "")
-
-    def add_row(grid: Column, slots: Column) -> Column:
-        return F.array_append(grid, _with_cells_from_above(slots, F.try_element_at(grid, F.lit(-1))))
-
-    def as_text(slots: Column) -> Column:
-        return sheets.join_cells(F.transform(slots, lambda slot: F.coalesce(slot["markup"], F.lit(""))))
-
-    def filled_in(rows: Column) -> Column:
-        row_by_row = F.aggregate(rows, F.array().cast(f"array<array<{_SLOT}>>"), add_row)
-        return F.when(table.rlike("(?i)rowspan"), row_by_row).otherwise(rows)
-
-    grid = once(F.transform(_loose_elements(without_broken_tag, "tr"), _slots), filled_in)
-    return html.visible_text(sheets.join_rows(F.transform(grid, as_text)))
+    pages = with_computed(pages, "sheets", F.transform(tables, unfilled))
+    return pages.withColumn("sheets", fill_spans(F.col("sheets")))
 
 
 def _breaks_off_in_row(markup: Column, table: Column) -> Column:
@@ -94,22 +86,21 @@ def _breaks_off_in_row(markup: Column, table: Column) -> Column:
     return markup.endswith(table) & ~last_row.rlike(row_end)
 
 
-def forgiving_tables(markup: Column) -> Column:
-    """A page's information tables as sheets, without a row in which the page breaks off: its value may be cut."""
-
-    def whole_rows(table: Column) -> Column:
-        def trimmed(sheet: Column) -> Column:
-            return F.when(_breaks_off_in_row(markup, table), sheets.without_last_row(sheet)).otherwise(sheet)
+def _without_broken_rows(markup: Column) -> Column:
+    """A page's forgiving ``sheets``, without a row in which the page breaks off: its value may be cut."""
 
-        return once(forgiving_sheet(table), trimmed)
+    def whole_rows(table: Column, sheet: Column) -> Column:
+        return F.when(_breaks_off_in_row(markup, table), sheets.without_last_row(sheet)).otherwise(sheet)
 
-    return F.transform(_loose_elements(markup, "table", TABLE_CLASS), whole_rows)
+    return F.zip_with(_loose_elements(markup, "table", TABLE_CLASS), "sheets", whole_rows)
 
 
 def rejudge_pages(pages: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """Judge the pages quarantined for their tables again, by the same rules but on their ``forgiving_tables``."""
+    """Judge the pages quarantined for their tables again, by the same rules but reading them forgivingly."""
     for_their_tables = quarantine.where(F.col("reason").isin("no_fee_table", "missing_label"))
-    return judge_pages(materialize(pages.join(for_their_tables, "page_id", "left_semi")), forgiving_tables)
+    pages = materialize(pages.join(for_their_tables, "page_id", "left_semi"))
+    tables = _loose_elements(html.without_comments(F.col("html")), "table", TABLE_CLASS)
+    return judge_pages(with_forgiving_sheets(pages, tables), _without_broken_rows)
 
 
 def recover_rows(pages: DataFrame) -> DataFrame:
@@ -141,10 +132,11 @@ def recover_rows(pages: DataFrame) -> DataFrame:
         open_pages(pages)
         .select("page_id", "crawl_id", "plaza_num", F.inline(damaged))
         .dropDuplicates(["page_id", "table_pos"])
+        .transform(with_forgiving_sheets, F.array(table))
         .select(
             *place,
             "defects",
-            sheets.rows_of(forgiving_sheet(table)).alias("rows"),
+            sheets.rows_of(F.get("sheets", 0)).alias("rows"),
             F.when(is_closed, sheets.rows_of(html.table_sheet(table))).alias("strict_rows"),
             "breaks_off_in_row",
         )

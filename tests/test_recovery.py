@@ -2,6 +2,9 @@
 
 import random
 import re
+import time
+
+from pyspark.sql import functions as F
 
 from plazaflow.jobs import extract
 from plazaflow.plans.recovery import irregular_table_recovery, recover_rows
@@ -55,6 +58,22 @@ def test_spanning_cells_fill_the_positions_they_cover(spark):
     assert tuples(recovered(spark, *markups).select("page_id", "row_pos", "row_text")) == tuples(expected)
 
 
+def test_very_wide_spans_are_filled_quickly_and_clamped_ones_are_flagged(spark, tmp_path):
+    def page(page_id: int, width: int) -> dict:
+        rows = f"<tr><td>Type<td>Single<tr><td>Car<td colspan={width} rowspan=0>85" + "<tr><td>Bus" * 1_499
+        return site.page(page_id, html=site.page_html(fees=[]).replace("</table>", rows + "</table>", 1))
+
+    data_dir, began = write_dataset(tmp_path, plaza_pages=[page(1, 1_000), page(2, 1_001)]), time.monotonic()
+    rows = irregular_table_recovery(spark, data_dir).groupBy("page_id", "defects", "single_fee", F.length("row_text"))
+    assert tuples(rows.count()) == [
+        (1, "unclosed_tags,spanning_cells", "85", 5_003, 1_500),
+        (2, "unclosed_tags,spanning_cells,clamped_spans", "85", 5_003, 1_500),
+    ]
+    rescued = extract.quarantine_rescue(spark, data_dir).select("page_id", "fee_rows", "has_clamped_spans")
+    assert tuples(rescued) == [(1, 1_500, False), (2, 1_500, True)]
+    assert time.monotonic() - began < 90
+
+
 def test_every_sample_page_with_unclosed_fact_cells_gets_its_facts_back(spark, sample_dir):
     landed = read_table(sample_dir, "plaza_pages")
     damaged = {row["page_id"] for row in landed if "<td>Fee Rule<td>" in (row["html"] or "")}
@@ -82,5 +101,5 @@ def test_every_sample_page_is_rescued_after_losing_its_closing_cell_tags(spark,
     sound = (row for row in read_table(sample_dir, "plaza_pages") if row["page_id"] in expected)
     damaged = [row | {"html": re.sub("(?i)</t[dh]>", "", row["html"])} for row in sound] + [site.page(-1, html="")]
     outcomes = extract.quarantine_rescue(spark, write_dataset(tmp_path, plaza_pages=damaged)).drop("crawl_id")
-    rescued = [(page_id, "no_fee_table", True, *rest) for page_id, rest in expected.items()]
-    assert_same_rows(outcomes, [*rescued, (-1, "no_heading", False, None, None, 0)])
+    rescued = [(page_id, "no_fee_table", True, *rest, False) for page_id, rest in expected.items()]
+    assert_same_rows(outcomes, [*rescued, (-1, "no_heading", False, None, None, 0, False)])
