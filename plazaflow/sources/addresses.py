@@ -1,18 +1,24 @@
 """Turn what a user writes for a table into the table."""
 
+from urllib.parse import parse_qsl
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from plazaflow.errors import JobError
 from plazaflow.sources.jdbc import Database, JdbcTable
 from plazaflow.sources.tables import CatalogTable, ParquetTable, Table
-from plazaflow.sources.versioned import SnapshotTable
+from plazaflow.sources.versioned import SnapshotTable, UpsertLog
 
 Address = str | Table
 
 
 def open_table(spark: SparkSession, address: Address, schema: StructType | None = None) -> Table:
-    """Open ``jdbc:<url>#<table>`` in a database, a path with a slash as parquet, any other name in the catalog."""
+    """Open ``jdbc:<url>#<table>`` in a database, a path with a slash as parquet, any other name in the catalog.
+
+    A database table may be followed by ``?split=<column>&connections=<number>``. A folder that holds versions, or a
+    stream's published table, gives its current rows.
+    """
     if isinstance(address, Table):
         return address
     address = str(address)
@@ -20,8 +26,11 @@ def open_table(spark: SparkSession, address: Address, schema: StructType | None
         url, separator, name = address.rpartition("#")
         if not separator:
             raise JobError("a database table is written as jdbc:<url>#<table>")
-        return JdbcTable(spark, Database(url), name, schema)
+        name, _, query = name.partition("?")
+        options = dict(parse_qsl(query))
+        database = Database(url, connections=int(options.get("connections", Database.connections)))
+        return JdbcTable(spark, database, name, schema, options.get("split"))
     if "/" not in address:
         return CatalogTable(spark, address, schema)
-    versioned = SnapshotTable(spark, address, schema)
-    return versioned if versioned.exists() else ParquetTable(spark, address, schema)
+    layouts = SnapshotTable(spark, address, schema), UpsertLog(spark, address, schema)
+    return next((table for table in layouts if table.exists()), ParquetTable(spark, address, schema))

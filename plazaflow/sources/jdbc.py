@@ -5,12 +5,14 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
-from plazaflow.errors import JobError, WriteError
+from plazaflow.errors import JobError, MissingColumnsError, WriteError
 from plazaflow.sources.scratch import is_single_process, materialize, workspace
 from plazaflow.sources.tables import Table, conform
 
@@ -19,8 +21,11 @@ _NO_SUCH_TABLE = ("42S02", "42P01", "42X05", "42704", "S0002")
 _DATABASE_DROPPED = "08006"
 
 OVERWRITE_ATTEMPTS = 3
-# Half of a key range is not worth connections of its own if it holds no more than this share of the rows.
-STRAY_SHARE = 0.1
+# A histogram has this many buckets. One that holds more than this part of a connection's share is looked at closer.
+HISTOGRAM_BUCKETS = 1_024
+COARSEST_SHARE = 0.1
+# The search for a key ends at the first that gives no connection more than twice its share, or after this many.
+KEYS_TRIED = 8
 
 
 @dataclass(frozen=True)
@@ -32,11 +37,31 @@ class Database:
     connections: int = 8
 
 
-class JdbcTable(Table):
-    """A database table. It is read in ranges of its first ``bigint`` column, one range per connection."""
+class Bucket(NamedTuple):
+    """The number of rows with a key from ``low`` to ``high``, both of which occur."""
+
+    low: int
+    high: int
+    rows: int
+
 
-    def __init__(self, spark: SparkSession, database: Database, name: str, schema: StructType | None = None):
+class JdbcTable(Table):
+    """A database table. It is read in ranges of a key that hold about equally many rows, one per connection.
+
+    The key is the column ``split_by``, which should have an index. Otherwise it is the first column of whole numbers
+    that divides the rows well, or failing that the length of a text.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        database: Database,
+        name: str,
+        schema: StructType | None = None,
+        split_by: str | None = None,
+    ):
         super().__init__(spark, name, schema)
+        self._connections, self._split_by = database.connections, split_by
         self._options = {
             "url": database.url,
             "numPartitions": str(database.connections),
@@ -55,7 +80,10 @@ class JdbcTable(Table):
             raise
 
     def stored_columns(self) -> list[str]:
-        return self._reader().load(dbtable=self.name).columns
+        return self.stored_schema().names
+
+    def stored_schema(self) -> StructType:
+        return self._reader().load(dbtable=self.name).schema
 
     def count(self) -> int:
         """The number of rows, counted by the database."""
@@ -70,29 +98,58 @@ class JdbcTable(Table):
         return self._reader().load(query=f"SELECT {columns} FROM {self.name}").first()
 
     def _load(self, schema: StructType | None) -> DataFrame:
-        rows = self._reader().load(dbtable=self.name)
-        if key := next((column.name for column in rows.schema if column.dataType == LongType()), None):
-            low, high = self._busy_range(key)
-            if low != high:
-                rows = self._reader().load(dbtable=self.name, partitionColumn=key, lowerBound=low, upperBound=high)
+        splits = []
+        for key in self._keys()[:KEYS_TRIED]:
+            splits.append(self._split(key))
+            if splits[-1][0] <= 2:
+                break
+        _, ranges = min(splits, default=(1, ["1 = 1"]))
+        options = {name: value for name, value in self._options.items() if name != "url"}
+        rows = self.spark.read.jdbc(self._options["url"], self.name, predicates=ranges, properties=options)
         return conform(rows, schema) if schema else rows
 
-    def _busy_range(self, key: str) -> tuple[int | None, int | None]:
-        """The values between which most rows lie, so that a few huge ids don't put all others into one range.
-
-        No row is lost by this, as the first and the last range are open-ended.
-        """
+    def _keys(self) -> list[str]:
+        """SQL expressions with whole numbers as values, the most promising first."""
         dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self._options["url"])
-        key = dialect.quoteIdentifier(key)
-        rows, low, high = self._aggregate(f"COUNT({key})", f"MIN({key})", f"MAX({key})")
-        while low != high:
-            middle = (low + high) // 2
-            lower, upper = (f"CASE WHEN {key} {side} {middle} THEN {key} END" for side in ("<=", ">"))
-            below, last_below, first_above = self._aggregate(f"COUNT({lower})", f"MAX({lower})", f"MIN({upper})")
-            if min(below, rows - below) > STRAY_SHARE * int(rows):
-                break
-            low, high = (low, last_below) if 2 * below > rows else (first_above, high)
-        return low, high
+        numbers, lengths = [], []
+        for column in self.stored_schema():
+            if column.name.lower() == (self._split_by or column.name).lower():
+                if isinstance(column.dataType, IntegralType) or getattr(column.dataType, "scale", None) == 0:
+                    numbers.append(dialect.quoteIdentifier(column.name))
+                elif isinstance(column.dataType, StringType):
+                    lengths.append(f"{{fn LENGTH({dialect.quoteIdentifier(column.name)})}}")
+        if self._split_by and not numbers + lengths:
+            raise MissingColumnsError(f"table {self.name} has no column {self._split_by} of whole numbers or text")
+        return numbers + lengths
+
+    def _split(self, key: str) -> tuple[float, list[str]]:
+        """How many fair shares the largest range holds, and conditions of which any row meets exactly one."""
+        total, keyed, low, high = self._aggregate("COUNT(*)", f"COUNT({key})", f"MIN({key})", f"MAX({key})")
+        share = max(int(total) / self._connections, 1)
+        cuts, sizes = [], [int(total - keyed)]
+        for bucket in self._histogram(key, Bucket(int(low or 0), int(high or 0), int(keyed)), COARSEST_SHARE * share):
+            if sizes[-1] and bucket.rows and sum(sizes) + bucket.rows / 2 > len(sizes) * share:
+                cuts.append(bucket.low)
+                sizes.append(0)
+            sizes[-1] += bucket.rows
+        if not cuts:
+            return max(sizes) / share, ["1 = 1"]
+        inner = (f"{key} >= {start} AND {key} < {end}" for start, end in pairwise(cuts))
+        return max(sizes) / share, [f"({key} < {cuts[0]} OR {key} IS NULL)", *inner, f"{key} >= {cuts[-1]}"]
+
+    def _histogram(self, key: str, bucket: Bucket, coarsest: float) -> Iterator[Bucket]:
+        """Divide a bucket by one grouped query. Only keys that lie in clusters need further ones, on those clusters."""
+        if bucket.rows <= coarsest or bucket.low == bucket.high:
+            yield bucket
+            return
+        width = (bucket.high - bucket.low) // HISTOGRAM_BUCKETS + 1
+        slots = (
+            f"SELECT {key} AS key_value, FLOOR({key} / {width} - ({bucket.low // width})) AS key_slot "
+            f"FROM {self.name} WHERE {key} BETWEEN {bucket.low} AND {bucket.high}"
+        )
+        figures = "MIN(key_value) AS value_0, MAX(key_value) AS value_1, COUNT(*) AS value_2"
+        for part in sorted(self._reader().load(query=f"SELECT {figures} FROM ({slots}) s GROUP BY key_slot").collect()):
+            yield from self._histogram(key, Bucket(*map(int, part)), coarsest)
 
     def _save(self, rows: DataFrame, mode: str) -> None:
         """Write the rows and check their number.

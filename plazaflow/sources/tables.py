@@ -62,6 +62,10 @@ class Table(ABC):
         """The columns that an existing table really has, whatever its declared schema says."""
         return self._load(None).columns
 
+    def stored_schema(self) -> StructType:
+        """The ``stored_columns`` with their types, including those that only some of the rows were stored with."""
+        return self._load(None).schema
+
     def require(self, columns: Iterable[str] = ()) -> None:
         """Fail, naming what is missing, unless the table exists and really stores these columns."""
         if not self.exists():
@@ -71,9 +75,9 @@ class Table(ABC):
             if missing := [name for name in columns if name.lower() not in stored]:
                 raise MissingColumnsError(f"table {self.name} lacks the columns {', '.join(missing)}")
 
-    def read(self) -> DataFrame:
+    def read(self, schema: StructType | None = None) -> DataFrame:
         self.require()
-        return self._load(self.schema)
+        return self._load(schema or self.schema)
 
     def read_or_empty(self) -> DataFrame:
         """The rows, or no rows of the declared schema if nothing was written yet."""
@@ -101,6 +105,9 @@ class ParquetTable(Table):
     def exists(self) -> bool:
         return Location(self.spark, self.name).exists()
 
+    def stored_schema(self) -> StructType:
+        return self.spark.read.parquet(self.name, mergeSchema=True).schema
+
     def _load(self, schema: StructType | None) -> DataFrame:
         return read_parquet(self.spark, [self.name], schema)
 

@@ -6,12 +6,13 @@ renamed or changed, so this also holds on object stores. Each table has one writ
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from plazaflow.errors import WriteError
 from plazaflow.sources.files import Location, OwnFolder
-from plazaflow.sources.tables import ParquetTable, Table, no_rows, read_parquet
+from plazaflow.sources.tables import ParquetTable, Table, conform, no_rows, read_parquet
 
 
 class Ledger:
@@ -24,6 +25,9 @@ class Ledger:
     def entries(self) -> list[int]:
         return sorted(int(name) for name in self._folder.children() if name.removeprefix("-").isdecimal())
 
+    def __contains__(self, number: int) -> bool:
+        return (self._folder / str(number)).exists()
+
     def record(self, number: int) -> None:
         (self._folder / str(number)).touch()
 
@@ -62,7 +66,7 @@ class SnapshotTable(Table):
 
 
 class BatchLog:
-    """An append-only table that a stream writes: one folder per batch, so a replayed batch adds nothing twice."""
+    """An append-only table with one folder per batch, so a replayed batch adds nothing twice."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
@@ -75,14 +79,14 @@ class BatchLog:
 
         A folder that was completed but not yet recorded is kept, since another stream may have read its files.
         """
-        if batch_id not in self._batches.entries():
+        if batch_id not in self._batches:
             if not Location(self.spark, f"{self._folder(batch_id)}/_SUCCESS").exists():
                 ParquetTable(self.spark, self._folder(batch_id)).overwrite(rows.select(*self.schema.names))
             self._batches.record(batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all stored batches, or of those before the given one."""
-        folders = [self._folder(number) for number in self._batches.entries() if before is None or number < before]
+    def read(self) -> DataFrame:
+        """The rows of all stored batches. Appending never needs them."""
+        folders = [self._folder(number) for number in self._batches.entries()]
         return read_parquet(self.spark, folders, self.schema) if folders else no_rows(self.spark, self.schema)
 
     def read_batch(self, batch_id: int) -> DataFrame:
@@ -92,54 +96,61 @@ class BatchLog:
         return f"{self.path}/batch_id={batch_id}"
 
 
-class UpsertLog:
+class UpsertLog(Table):
     """A keyed table that a stream keeps current, at a cost that follows the changes and not the table's size.
 
-    A batch stores only the rows of the keys that it changed, and readers lay those over the last full version.
-    Every ``fold_every`` batches, the changes are folded into a new full version. The changes stay, as a feed.
+    A batch stores only the rows of the keys that it changed, and readers take each key's newest. Every ``fold_every``
+    batches are folded into one run, every ``fold_every`` such runs into a longer one, and so on. So a change is
+    rewritten, and a reader opens folders, only logarithmically often. The single batches stay, as a feed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fold_every: int = 16):
-        self.spark = spark
-        self.path = path
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, fold_every: int = 16):
+        super().__init__(spark, path, schema)
         self._fold_every = fold_every
-        self._full = SnapshotTable(spark, f"{path}/full")
         self._batches = Ledger(spark, f"{path}/changes/_batches")
-        self._folded = Ledger(spark, f"{path}/changes/_folded")
 
     def upsert(self, updates: DataFrame, batch_id: int, key: Sequence[str], keep: Column | None = None) -> None:
-        """Replace the rows that share a key with ``updates``. An update that fails ``keep`` only deletes."""
-        if batch_id in self._batches.entries():
+        """Replace the rows that share a key with ``updates``. An update that fails ``keep`` only deletes.
+
+        Batches are numbered from 0 without gaps.
+        """
+        if batch_id in self._batches:
             # The rows are stored already, but an aggregation saves its state only when its batch is computed.
             updates.write.format("noop").mode("append").save()
-        else:
-            for name in key:
-                updates = updates.withMetadata(name, {"is_key": True})
-            changes = updates.withColumn("is_kept", F.lit(True) if keep is None else keep)
-            ParquetTable(self.spark, self._folder(batch_id)).overwrite(changes)
-            self._batches.record(batch_id)
-        if len(self._unfolded()) >= self._fold_every:
-            self._full.overwrite(self.read())
-            self._folded.record(batch_id)
+            return
+        for name in key:
+            updates = updates.withMetadata(name, {"is_key": True})
+        marks = {"is_kept": F.lit(True) if keep is None else keep, "batch_id": F.lit(batch_id).cast("bigint")}
+        ParquetTable(self.spark, self._run(batch_id, 1)).overwrite(updates.withColumns(marks))
+        length = 1
+        while (batch_id + 1) % (length * self._fold_every) == 0:
+            parts = [self._run(batch_id - part * length, length) for part in range(self._fold_every)]
+            length *= self._fold_every
+            ParquetTable(self.spark, self._run(batch_id, length)).overwrite(self._newest(parts))
+        self._batches.record(batch_id)
 
     def exists(self) -> bool:
-        return bool(self._batches.entries())
+        return 0 in self._batches
 
-    def read(self) -> DataFrame:
-        """The current rows. Laying changes over a version that already holds them does no harm."""
-        folders = [self._folder(batch_id) for batch_id in self._unfolded()]
-        if not folders:
-            return self._full.read()
-        changes = self.spark.read.option("basePath", f"{self.path}/changes").parquet(*folders)
-        key = [field.name for field in changes.schema if field.metadata.get("is_key")]
-        newest = changes.groupBy(*key).agg(F.max("batch_id").alias("batch_id"))
-        current = changes.join(newest, newest.columns, "left_semi") if len(folders) > 1 else changes
-        current = current.where("is_kept").select(*changes.columns).drop("is_kept", "batch_id")
-        return current.unionByName(self._full.read().join(newest, key, "left_anti")) if self._full.exists() else current
+    def _load(self, schema: StructType | None) -> DataFrame:
+        runs, last = [], self._batches.entries()[-1]
+        while last >= 0:
+            length = Ledger(self.spark, f"{self.name}/changes/{last}").entries()[-1]
+            runs.append(self._run(last, length))
+            last -= length
+        current = self._newest(runs).where("is_kept").drop("is_kept", "batch_id")
+        return conform(current, schema) if schema else current
 
-    def _unfolded(self) -> list[int]:
-        folded_up_to = max(self._folded.entries(), default=-1)
-        return [batch_id for batch_id in self._batches.entries() if batch_id > folded_up_to]
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        raise WriteError(f"table {self.name} is kept by a stream, and nothing else may write to it")
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/changes/batch_id={batch_id}"
+    def _newest(self, runs: list[str]) -> DataFrame:
+        """Each key's last change. A run holds a key once at most, so no key can be hot."""
+        changes = self.spark.read.parquet(*runs)
+        key = [field.name for field in changes.schema if field.metadata.get("is_key")]
+        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("batch_id")))
+        return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age") if len(runs) > 1 else changes
+
+    def _run(self, last: int, length: int) -> str:
+        """The folder for the changes of ``length`` batches up to the ``last``."""
+        return f"{self.name}/changes/{last}/{length}"

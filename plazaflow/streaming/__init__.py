@@ -1,6 +1,6 @@
 """The loads and monitors as Structured Streaming jobs over folders in which parquet files keep landing.
 
-Rows can land weeks late and none may be dropped, so there are no watermarks. Totals and extremes, which take one
-entry per key, live in Spark's state store. What grows with every row, such as the ids seen so far, is looked up
-in the job's own output tables instead. Results don't depend on batch boundaries, arrival order or restarts.
+Rows can land weeks late and none may be dropped, so there are no watermarks. All that a batch must know of earlier
+ones, such as the ids seen so far, is looked up by key in Spark's state store, on disk. A batch thus costs what it
+holds, however long the history. Results don't depend on batch boundaries, arrival order or restarts.
 """

@@ -1,21 +1,19 @@
 """Start a stream, and the steps that its batches have in common."""
 
 import re
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from plazaflow.errors import JobError, MissingTableError
+from plazaflow.settings import overridden
 from plazaflow.sources.files import Location
-from plazaflow.sources.scratch import is_single_process, scratch_folder
+from plazaflow.sources.scratch import is_single_process, materialize, scratch_folder, workspace
 from plazaflow.sources.tables import ParquetTable
-from plazaflow.sources.versioned import BatchLog, UpsertLog
+from plazaflow.sources.versioned import UpsertLog
 
 CHECKPOINT, CURRENT = "checkpoint", "current"
 BATCH_BYTES_PER_CORE = 512 * 2**20
@@ -57,63 +55,53 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, pace: Pace)
     return reader.parquet(re.sub(r"[^/]+\Z", r"{\g<0>}", source.path) if source.is_file() else source.path)
 
 
-def start(rows: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, pace: Pace) -> StreamingQuery:
-    """Pass each batch of new or updated rows to ``handle``, going on from the checkpoint in ``folder``."""
+def start(
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, pace: Pace, mode: str
+) -> StreamingQuery:
+    """Pass each batch, in the given output mode, to ``handle``, going on from the checkpoint in ``folder``."""
     spark = rows.sparkSession
     found = Location(spark, folder).children()
     if found and CHECKPOINT not in found:
         raise JobError(f"{folder} holds files but no checkpoint; batch numbers would start again and collide")
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/{CHECKPOINT}")
+    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/{CHECKPOINT}")
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
-    with _state_store_defaults(spark):
+    with overridden(spark, _state_store_defaults(spark)):
         return writer.foreachBatch(handle).start()
 
 
-@contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset settings while a stream starts. It copies them, and the session stays as it was."""
+def _state_store_defaults(spark: SparkSession) -> dict[str, str]:
+    """Values for the settings that are unset. A stream copies them as it starts."""
     defaults = dict(STATE_STORE_DEFAULTS)
     if is_single_process(spark):
         # Every shuffle partition gets a store of its own, and adaptive execution cannot merge those.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, defaults[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
-def caught_up(job: Callable[[SparkSession, str, str], StreamingQuery], source: ParquetTable) -> DataFrame:
-    """Run a stream job over all that has landed, in scratch space, and return the table that it published."""
-    folder = scratch_folder(source.spark, "stream")
-    job(source.spark, source.name, folder).awaitTermination()
-    return UpsertLog(source.spark, f"{folder}/{CURRENT}").read()
-
+def start_appending(
+    rows: DataFrame, store: Callable[[DataFrame, int], None], folder: str, pace: Pace
+) -> StreamingQuery:
+    """Pass each batch of new rows to ``store``. As the state requires, they are computed exactly once."""
 
-class History:
-    """What the batches before this one wrote about its pages."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with workspace(rows.sparkSession) as space:
+            materialize(batch, under=space)
+            # The stream's own session has adaptive execution off, and so could not split a skewed join.
+            store(rows.sparkSession.read.schema(rows.schema).parquet(space, recursiveFileLookup=True), batch_id)
 
-    def __init__(self, batch: DataFrame, batch_id: int):
-        self._batch = batch
-        self._batch_id = batch_id
+    return start(rows, handle, folder, pace, "append")
 
-    def rows(self, log: BatchLog) -> DataFrame:
-        """A log's earlier rows within the batch's range of page ids.
 
-        Ids rise with time, so this skips nearly all files of earlier crawls by their statistics.
-        """
-        earlier = log.read(before=self._batch_id)
-        return earlier.where(self._within_range) if self._batch_id > 0 else earlier
+def start_publishing(
+    rows: DataFrame, key: Sequence[str], folder: str, pace: Pace, keep: Column | None = None
+) -> StreamingQuery:
+    """Keep the rows of a streaming aggregation in ``current`` under ``folder``, without those that fail ``keep``."""
+    table = UpsertLog(rows.sparkSession, f"{folder}/{CURRENT}")
+    return start(rows, lambda updates, batch_id: table.upsert(updates, batch_id, key, keep), folder, pace, "update")
 
-    def unseen(self, rows: DataFrame, *logs: BatchLog, key: Sequence[str] = ("page_id",)) -> DataFrame:
-        """The rows whose ``key`` no earlier batch wrote to any of the logs."""
-        for log in logs if self._batch_id > 0 else ():
-            rows = rows.join(self.rows(log).select(*key), list(key), "left_anti")
-        return rows
 
-    @cached_property
-    def _within_range(self) -> Column:
-        return F.col("page_id").between(*self._batch.agg(F.min("page_id"), F.max("page_id")).first())
+def caught_up(job: Callable[[SparkSession, str, str], StreamingQuery], source: ParquetTable) -> DataFrame:
+    """Run a stream job over all that has landed, in scratch space, and return the table that it published."""
+    folder = scratch_folder(source.spark, "stream")
+    job(source.spark, source.name, folder).awaitTermination()
+    return UpsertLog(source.spark, f"{folder}/{CURRENT}").read()

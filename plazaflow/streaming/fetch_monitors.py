@@ -1,22 +1,18 @@
 """Watch a running crawl: failures hour by hour, and addresses that are fetched over and over.
 
-Neither monitor shuffles page contents. Each logs a batch's new fetches, so that later copies are recognised, and
-updates only the published rows that those fetches touch.
+Neither monitor shuffles page contents. Each drops copies by their id, adds the rest to totals in the state store, and
+publishes only the totals that a batch changed.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plazaflow.functions.dates import epoch_seconds, hour_start, seconds_between
 from plazaflow.functions.numbers import ratio
-from plazaflow.operators.joins import attach
 from plazaflow.sources import schemas
 from plazaflow.sources.dataset import Dataset
-from plazaflow.sources.versioned import BatchLog, UpsertLog
-from plazaflow.streaming.batches import CATCH_UP, CURRENT, History, Pace, caught_up, read_stream, start
+from plazaflow.streaming.batches import CATCH_UP, Pace, caught_up, read_stream, start_publishing
 
 HTTP_OK = 200
 LATE_AFTER_SECONDS = 3600
@@ -24,7 +20,7 @@ BURST_GAP_SECONDS = 300
 
 FAILURES = ("timeouts", "http_errors", "empty_pages")
 HOUR = ["crawl_id", "hour_start"]
-BURST = ["url", "burst_start"]
+SLOT = ["url", "slot"]
 
 
 def fetch_outcomes(pages: DataFrame) -> DataFrame:
@@ -42,100 +38,50 @@ def fetch_outcomes(pages: DataFrame) -> DataFrame:
 
 
 def hourly_health(counts: DataFrame) -> DataFrame:
-    """Add up ``fetch_outcomes``, or earlier results of this function, per crawl and hour."""
+    """Add up ``fetch_outcomes`` per crawl and hour."""
     hours = counts.groupBy(*HOUR).agg(*(F.sum(name).alias(name) for name in ("fetches", *FAILURES, "late_pages")))
     return hours.withColumn("failure_rate", ratio(sum(map(F.col, FAILURES)), "fetches"))
 
 
-def fetch_spans(pages: DataFrame) -> DataFrame:
-    """Each fetch as a burst of its own."""
-    return pages.select(
-        "page_id",
-        "url",
-        F.col("fetched_at").alias("burst_start"),
-        F.col("fetched_at").alias("burst_end"),
-        F.lit(1).cast("bigint").alias("fetches"),
-        (~F.col("http_status").eqNullSafe(HTTP_OK)).cast("bigint").alias("failures"),
+def slot_totals(pages: DataFrame) -> DataFrame:
+    """An address's fetches per ``slot`` of time. A slot is too short to hold a gap between bursts."""
+    failed = ~F.col("http_status").eqNullSafe(HTTP_OK)
+    fetches = pages.select("page_id", "url", "fetched_at", failed.alias("failed")).dropDuplicates(["page_id"])
+    slot = F.floor(epoch_seconds(F.col("fetched_at")) / BURST_GAP_SECONDS).cast("bigint")
+    return fetches.groupBy("url", slot.alias("slot")).agg(
+        F.min("fetched_at").alias("first_at"),
+        F.max("fetched_at").alias("last_at"),
+        F.count("*").alias("fetches"),
+        F.count_if("failed").alias("failures"),
     )
 
 
-def _fused(spans: DataFrame) -> DataFrame:
-    fused = spans.groupBy("url", "group").agg(
-        F.min("burst_start").alias("burst_start"),
-        F.max("burst_end").alias("burst_end"),
+def bursts(slots: DataFrame) -> DataFrame:
+    """Fuse ``slot_totals`` into bursts of two or more fetches. The window sees one row per slot, not per fetch."""
+    by_time = Window.partitionBy("url").orderBy("slot")
+    follows_gap = seconds_between(F.lag("last_at").over(by_time), F.col("first_at")) > BURST_GAP_SECONDS
+    numbered = slots.withColumn("follows_gap", follows_gap).withColumn("burst", F.count_if("follows_gap").over(by_time))
+    fused = numbered.groupBy("url", "burst").agg(
+        F.min("first_at").alias("burst_start"),
+        F.max("last_at").alias("burst_end"),
         F.sum("fetches").alias("fetches"),
         F.sum("failures").alias("failures"),
     )
-    return fused.drop("group")
-
-
-def fuse_within_slots(spans: DataFrame) -> DataFrame:
-    """Fuse an address's spans that start in the same time slot. A slot is too short to hold a gap between bursts."""
-    return _fused(spans.withColumn("group", F.floor(epoch_seconds(F.col("burst_start")) / BURST_GAP_SECONDS)))
-
-
-def bursts(spans: DataFrame) -> DataFrame:
-    """Fuse spans into bursts. The window sees one row per time slot, however hard an address is polled."""
-    by_time = Window.partitionBy("url").orderBy("burst_start")
-    gap = seconds_between(F.lag("burst_end").over(by_time), F.col("burst_start"))
-    slots = fuse_within_slots(spans).withColumn("follows_gap", gap > BURST_GAP_SECONDS)
-    return _fused(slots.withColumn("group", F.count_if("follows_gap").over(by_time)))
-
-
-def _within_reach_of(spans: DataFrame) -> Column:
-    """A filter to the spans near enough to the period of these to fuse with one. It lets scans skip other files."""
-    first, last = (F.lit(moment).cast("timestamp_ntz") for moment in _period(spans))
-    gap = F.make_dt_interval(secs=F.lit(BURST_GAP_SECONDS))
-    return (F.col("burst_end") >= first - gap) & (F.col("burst_start") <= last + gap)
-
-
-def _period(spans: DataFrame) -> Row:
-    # As text, because a Python datetime would pass through the machine's time zone.
-    return spans.agg(F.min("burst_start").cast("string"), F.max("burst_end").cast("string")).first()
-
-
-def _update_hours(published: UpsertLog, seen: BatchLog, batch_id: int) -> None:
-    hours = hourly_health(seen.read_batch(batch_id))
-    if published.exists():
-        hours = hourly_health(published.read().join(hours, HOUR, "left_semi").unionByName(hours))
-    published.upsert(hours, batch_id, HOUR)
-
-
-def _update_bursts(published: UpsertLog, seen: BatchLog, batch_id: int) -> None:
-    """Rebuild the bursts within reach of a batch's fetches, and withdraw those that were fused into others."""
-    new, is_burst = seen.read_batch(batch_id), F.col("fetches") > 1
-    if not published.exists():
-        published.upsert(bursts(new).where(is_burst), batch_id, BURST)
-        return
-    urls, in_reach = new.select("url").distinct(), _within_reach_of(new)
-    affected = attach(published.read().where(in_reach), urls, ["url"], "left_semi")
-    around = seen.read().where(_within_reach_of(affected.unionByName(new.drop("page_id"))))
-    rebuilt = bursts(attach(around, urls, ["url"], "left_semi")).where(in_reach & is_burst)
-    withdrawn = affected.withColumn("fetches", F.lit(0))
-    published.upsert(rebuilt.unionByName(withdrawn), batch_id, BURST, keep=is_burst)
-
-
-def _monitor(
-    fetches: DataFrame, update: Callable[[UpsertLog, BatchLog, int], None], folder: str, pace: Pace
-) -> StreamingQuery:
-    seen = BatchLog(fetches.sparkSession, f"{folder}/fetches", fetches.schema)
-    published = UpsertLog(fetches.sparkSession, f"{folder}/{CURRENT}")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        seen.append(History(batch, batch_id).unseen(batch.distinct(), seen), batch_id)
-        update(published, seen, batch_id)
-
-    return start(fetches, handle, folder, pace)
+    return fused.where(F.col("fetches") > 1).drop("burst")
 
 
 def stream_health(spark: SparkSession, pages: str, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the fetches and failures of each crawl and hour in ``current`` under ``folder``."""
-    return _monitor(fetch_outcomes(read_stream(spark, pages, schemas.PAGES, pace)), _update_hours, folder, pace)
+    fetches = fetch_outcomes(read_stream(spark, pages, schemas.PAGES, pace)).dropDuplicates(["page_id"])
+    return start_publishing(hourly_health(fetches), HOUR, folder, pace)
 
 
 def stream_bursts(spark: SparkSession, pages: str, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep the bursts of two or more fetches in ``current`` under ``folder``. A late page can fuse two of them."""
-    return _monitor(fetch_spans(read_stream(spark, pages, schemas.PAGES, pace)), _update_bursts, folder, pace)
+    """Keep each address's fetches and failures per five minutes in ``current`` under ``folder``.
+
+    ``bursts`` reads that table as bursts. A late page changes one row of it, even where it fuses two long bursts.
+    """
+    return start_publishing(slot_totals(read_stream(spark, pages, schemas.PAGES, pace)), SLOT, folder, pace)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,4 +91,4 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_retry_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the pages into bursts of repeated fetches of one address, to spot retry storms and over-polling."""
-    return caught_up(stream_bursts, Dataset(spark, data_dir).pages)
+    return bursts(caught_up(stream_bursts, Dataset(spark, data_dir).pages))

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plazaflow.operators.joins import attach, stacked
+from plazaflow.operators.joins import stacked
 from plazaflow.plans.merge import merge
 from plazaflow.plans.pages import fee_rows, judge_pages, rejected_pages, revenue_rows
 from plazaflow.sources import schemas
 from plazaflow.sources.addresses import Address, open_table
 from plazaflow.sources.dataset import Dataset
 from plazaflow.sources.schemas import LONG, TEXT, TIME, declare
-from plazaflow.sources.scratch import materialize, scratch_folder, workspace
+from plazaflow.sources.scratch import scratch_folder
 from plazaflow.sources.versioned import BatchLog
-from plazaflow.streaming.batches import CATCH_UP, History, Pace, read_stream, start
+from plazaflow.streaming.batches import CATCH_UP, Pace, read_stream, start_appending
 
 _FEE_HALF = {
     "page_id": LONG,
@@ -41,15 +41,12 @@ def stream_details(
     """Load landing pages into ``fees``, ``revenue`` and ``quarantine`` under ``folder``."""
     logs = DetailLogs(spark, folder)
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        with workspace(spark) as space:
-            judged = materialize(judge_pages(batch), under=space)
-            fresh = History(judged, batch_id).unseen(judged, logs.revenue, logs.quarantine)
-            logs.fees.append(fee_rows(fresh), batch_id)
-            logs.revenue.append(revenue_rows(fresh, strip_thousands), batch_id)
-            logs.quarantine.append(rejected_pages(fresh), batch_id)
+    def load(judged: DataFrame, batch_id: int) -> None:
+        logs.fees.append(fee_rows(judged), batch_id)
+        logs.revenue.append(revenue_rows(judged, strip_thousands), batch_id)
+        logs.quarantine.append(rejected_pages(judged), batch_id)
 
-    return start(read_stream(spark, pages, schemas.PAGES, pace), load, folder, pace)
+    return start_appending(judge_pages(read_stream(spark, pages, schemas.PAGES, pace)), load, folder, pace)
 
 
 class MergeLogs:
@@ -67,54 +64,28 @@ def stream_merged(
     logs, listing = MergeLogs(spark, folder), open_table(spark, listing, schemas.LISTING)
 
     def pair(batch: DataFrame, batch_id: int) -> None:
-        history, both = History(batch, batch_id), (logs.merged, logs.unmatched)
-        logs.merged.append(merge(listing.read(), history.unseen(batch.distinct(), *both)), batch_id)
+        logs.merged.append(merge(listing.read(), batch), batch_id)
         # What was stored decides, since the listing may have changed by the time a batch is resumed.
-        left_over = attach(batch, logs.merged.read_batch(batch_id), ["page_id"], "left_anti")
-        logs.unmatched.append(history.unseen(left_over.distinct(), *both), batch_id)
+        logs.unmatched.append(batch.join(logs.merged.read_batch(batch_id), "page_id", "left_anti"), batch_id)
 
-    return start(read_stream(spark, revenue, schemas.REVENUE, pace), pair, folder, pace)
+    first_deliveries = read_stream(spark, revenue, schemas.REVENUE, pace).dropDuplicates(["page_id"])
+    return start_appending(first_deliveries, pair, folder, pace)
 
 
-class PairingLogs:
-    """The tables that ``stream_pairs`` writes under its folder."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.pairs = BatchLog(spark, f"{folder}/pairs", declare(**_FEE_HALF, **_TERMS))
-        self.terms = BatchLog(spark, f"{folder}/terms", declare(page_id=LONG, fetched_at=TIME, **_TERMS))
-        self.early_fees = BatchLog(spark, f"{folder}/early_fees", declare(**_FEE_HALF))
+def pair_log(spark: SparkSession, folder: str) -> BatchLog:
+    """The table that ``stream_pairs`` writes under its folder."""
+    return BatchLog(spark, f"{folder}/pairs", declare(**_FEE_HALF, **_TERMS))
 
 
 def stream_pairs(spark: SparkSession, fees: str, revenue: str, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Append each fee row to ``pairs``, with its page's terms, as soon as both halves of the page have landed.
 
-    A join of two streams without a time limit would keep every fee row in the state store for good. Here only the
-    fee rows that came before their page's terms are set aside, and only new terms are matched against them.
+    Either half may be late by any time, so both stay in the state store, where a new row looks up only its own page.
     """
-    logs = PairingLogs(spark, folder)
     page = ["page_id", "fetched_at"]
-
-    def pair(batch: DataFrame, batch_id: int) -> None:
-        history = History(batch, batch_id)
-
-        def half(source: str, log: BatchLog) -> DataFrame:
-            return batch.where(F.col("source") == source).select(*log.schema.names)
-
-        def new_fees(rows: DataFrame) -> DataFrame:
-            return history.unseen(rows.distinct(), logs.pairs, logs.early_fees, key=("page_id", "row_index"))
-
-        logs.terms.append(history.unseen(half("revenue", logs.terms).distinct(), logs.terms), batch_id)
-        new_terms, landed_fees = logs.terms.read_batch(batch_id), half("fees", logs.early_fees)
-        terms = history.rows(logs.terms).unionByName(new_terms)
-        awaited = history.rows(logs.early_fees).join(new_terms, page)
-        logs.pairs.append(new_fees(landed_fees).join(terms, page).unionByName(awaited), batch_id)
-        logs.early_fees.append(new_fees(attach(landed_fees, terms, page, "left_anti")), batch_id)
-
-    halves = stacked(
-        fees=read_stream(spark, fees, schemas.FEES, pace).select(*logs.early_fees.schema.names),
-        revenue=read_stream(spark, revenue, schemas.REVENUE, pace).select(*logs.terms.schema.names),
-    )
-    return start(halves, pair, folder, pace)
+    fee_half = read_stream(spark, fees, schemas.FEES, pace).select(*_FEE_HALF).dropDuplicates(["page_id", "row_index"])
+    terms = read_stream(spark, revenue, schemas.REVENUE, pace).select(*page, *_TERMS).dropDuplicates(["page_id"])
+    return start_appending(fee_half.join(terms, page), pair_log(spark, folder).append, folder, pace)
 
 
 def stream_detail_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,4 +122,4 @@ def stream_fee_revenue_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream fees and revenue, attaching each page's notification date, fee rule and operator to its fee rows."""
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "stream")
     stream_pairs(spark, data.fees.name, data.revenue.name, folder).awaitTermination()
-    return PairingLogs(spark, folder).pairs.read()
+    return pair_log(spark, folder).read()

@@ -3,9 +3,7 @@
 Tasks aggregate their own rows before the shuffle, so a much-fetched plaza costs one state update per task.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,8 +14,7 @@ from plazaflow.plans.listing import sightings
 from plazaflow.plans.revenue import readable
 from plazaflow.sources import schemas
 from plazaflow.sources.dataset import Dataset
-from plazaflow.sources.versioned import UpsertLog
-from plazaflow.streaming.batches import CATCH_UP, CURRENT, Pace, caught_up, read_stream, start
+from plazaflow.streaming.batches import CATCH_UP, Pace, caught_up, read_stream, start_publishing
 
 
 def plaza_register(responses: DataFrame) -> DataFrame:
@@ -65,29 +62,22 @@ def revenue_drops(revenue: DataFrame) -> DataFrame:
     )
 
 
-def _publish(
-    rows: DataFrame, key: Sequence[str], folder: str, pace: Pace, keep: Column | None = None
-) -> StreamingQuery:
-    table = UpsertLog(rows.sparkSession, f"{folder}/{CURRENT}")
-    return start(rows, lambda updates, batch_id: table.upsert(updates, batch_id, key, keep), folder, pace)
-
-
 def stream_register(spark: SparkSession, responses: str, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the register of every plaza number ever listed in ``current`` under ``folder``."""
     register = plaza_register(read_stream(spark, responses, schemas.RESPONSES, pace))
-    return _publish(register, ["toll_plaza_num"], folder, pace)
+    return start_publishing(register, ["toll_plaza_num"], folder, pace)
 
 
 def stream_totals(spark: SparkSession, merged: str, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the totals per crawl, state and operation type in ``current`` under ``folder``."""
     totals = live_totals(read_stream(spark, merged, schemas.MERGED, pace))
-    return _publish(totals, ["crawl_id", "state_name", "type_name"], folder, pace)
+    return start_publishing(totals, ["crawl_id", "state_name", "type_name"], folder, pace)
 
 
 def stream_alerts(spark: SparkSession, revenue: str, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the open revenue alerts in ``current`` under ``folder``; an alert goes once revenue is back at its peak."""
     drops = revenue_drops(read_stream(spark, revenue, schemas.REVENUE, pace))
-    return _publish(drops, ["plaza_num"], folder, pace, keep=F.col("drop_cr") > 0)
+    return start_publishing(drops, ["plaza_num"], folder, pace, keep=F.col("drop_cr") > 0)
 
 
 def stream_plaza_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

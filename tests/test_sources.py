@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from plazaflow.errors import JobError, MissingTableError, WriteError
+from plazaflow.errors import JobError, MissingColumnsError, MissingTableError, WriteError
 from plazaflow.sources import schemas
 from plazaflow.sources.addresses import open_table
 from plazaflow.sources.dataset import Dataset
@@ -50,6 +50,32 @@ def test_a_few_far_off_ids_do_not_put_all_other_rows_on_one_connection(spark, da
     assert sum(sizes) == 805 and max(sizes) < 120
 
 
+@pytest.mark.parametrize(
+    "columns",
+    [
+        ["int(id) AS number"],
+        ["bigint(NULL) AS page_id", "7L AS crawl_id", "id AS plaza_num"],
+        ["if(id < 120, id + 4611686018427387904, id) AS page_id"],
+        ["if(id < 680, id - 4611686018427387904, id) AS page_id"],
+        ["greatest(id, 400) AS mostly_one", "id"],
+        ["repeat('x', id % 40) AS `only.text`"],
+    ],
+)
+def test_any_database_table_is_read_in_even_shares(spark, database, columns):
+    table, rows = JdbcTable(spark, database, "numbers"), spark.range(800).selectExpr(*columns)
+    table.overwrite(rows)
+    assert max(size for _, size in table.read().groupBy(F.spark_partition_id()).count().collect()) <= 110
+    assert_same_rows(table.read(), rows)
+
+
+def test_an_address_can_name_the_split_column_and_the_connections(spark, database):
+    JdbcTable(spark, database, "numbers").overwrite(spark.range(90).selectExpr("id", "id % 3 AS part"))
+    rows = open_table(spark, f"{database.url}#numbers?split=part&connections=3").read()
+    assert tuples(rows.groupBy(F.spark_partition_id(), "part").count()) == [(0, 0, 30), (1, 1, 30), (2, 2, 30)]
+    with pytest.raises(MissingColumnsError, match="absent"):
+        open_table(spark, f"{database.url}#numbers?split=absent").read()
+
+
 def test_a_failed_database_write_names_the_table(spark, database):
     with pytest.raises(WriteError, match="table lists could not"):
         JdbcTable(spark, database, "lists").overwrite(spark.range(1).select(F.array("id").alias("ids")))
@@ -107,7 +133,11 @@ def test_upserts_read_the_same_before_and_after_they_are_folded(spark, tmp_path)
         updates = spark.createDataFrame(changes.items(), "key int, value int")
         table.upsert(updates, batch_id, ["key"], F.col("value") > 0)
         expected |= changes
-        assert tuples(table.read()) == [(key, value) for key, value in sorted(expected.items()) if value > 0]
+        current = [(key, value) for key, value in sorted(expected.items()) if value > 0]
+        assert tuples(table.read()) == tuples(open_table(spark, str(tmp_path)).read()) == current
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    with pytest.raises(WriteError, match="kept by a stream"):
+        open_table(spark, str(tmp_path)).overwrite(updates)
 
 
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark):

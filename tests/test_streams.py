@@ -3,15 +3,20 @@
 import random
 import time
 from contextlib import suppress
+from itertools import product
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from plazaflow.catalog import sql_statements
 from plazaflow.errors import JobError, MissingTableError
+from plazaflow.settings import overridden
 from plazaflow.sources import schemas
-from plazaflow.sources.versioned import Ledger, UpsertLog
+from plazaflow.sources.addresses import open_table
+from plazaflow.sources.files import Location
+from plazaflow.sources.versioned import Ledger
 from plazaflow.streaming import fetch_monitors, loads, registers
 from plazaflow.streaming.batches import Pace
 from tests import site
@@ -21,7 +26,11 @@ FILE_BY_FILE = Pace(batch_bytes=1)
 
 
 def published(spark, folder):
-    return UpsertLog(spark, f"{folder}/current").read()
+    return open_table(spark, f"{folder}/current").read()
+
+
+def fused(spark, folder):
+    return fetch_monitors.bursts(published(spark, folder))
 
 
 def outcomes(spark, folder):
@@ -33,7 +42,7 @@ def merged(spark, folder):
 
 
 def pairs(spark, folder):
-    return loads.PairingLogs(spark, folder).pairs.read()
+    return loads.pair_log(spark, folder).read()
 
 
 STREAMS = {
@@ -44,7 +53,7 @@ STREAMS = {
     "stream_state_insights": (registers.stream_totals, ["toll_merged"], published),
     "stream_revenue_drop_alerts": (registers.stream_alerts, ["toll_revenue"], published),
     "stream_fetch_health": (fetch_monitors.stream_health, ["plaza_pages"], published),
-    "stream_retry_bursts": (fetch_monitors.stream_bursts, ["plaza_pages"], published),
+    "stream_retry_bursts": (fetch_monitors.stream_bursts, ["plaza_pages"], fused),
 }
 
 
@@ -99,6 +108,38 @@ def test_shuffled_batches_and_restarts_give_the_batch_result(
     assert_same_table(result(spark, folder), run_sql(sql_statements()[name], awkward_dir))
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["stream_detail_load", "stream_merge", "stream_fee_revenue_pairing", "stream_fetch_health", "stream_retry_bursts"],
+)
+def test_a_batch_reads_no_more_after_a_long_history_with_late_rows(spark, tmp_path, monkeypatch, name):
+    job, tables, result = STREAMS[name]
+    batches, size = 10, 33
+    makers = {"plaza_pages": site.page, "toll_revenue": site.revenue_row, "toll_fees": site.fee_row}
+    write_table(tmp_path / "toll_summary", schemas.LISTING, [site.listing_row(7)])
+    for table, batch in product(makers.keys() & tables, range(batches)):
+        # Each batch brings one page from the very beginning, and a copy of the first page of all.
+        ids = [*range(100 + size * batch, 100 + size * (batch + 1)), batch + 1, 0]
+        write_table(tmp_path / table / f"{batch}.parquet", TABLES[table], (makers[table](n, 7) for n in ids))
+
+    opened, listed, read, children = [], [], DataFrameReader.parquet, Location.children
+
+    def watched_read(reader, *paths, **options):
+        rows = read(reader, *paths, **options)
+        opened.append((len(paths), rows.count()))
+        return rows
+
+    with monkeypatch.context() as patch, overridden(spark, {"spark.sql.shuffle.partitions": 1}):
+        patch.setattr(DataFrameReader, "parquet", watched_read)
+        query = job(spark, *(str(tmp_path / table) for table in tables), f"{tmp_path}/output", FILE_BY_FILE)
+        patch.setattr(Location, "children", lambda folder: listed.append(folder.path) or children(folder))
+        query.awaitTermination()
+    assert len(query.recentProgress) == batches and not listed and len(opened) <= 4 * batches
+    assert all(folders == 1 and rows <= size + 2 for folders, rows in opened)
+    rows = result(spark, f"{tmp_path}/output").collect()
+    assert sum(row.asDict().get("fetches", 1) for row in rows) == batches * (size + 1) + 1
+
+
 def step_by_step(spark, tmp_path: Path, job, schema, *batches):
     """Land each batch in turn, run the job, and yield what it has published by then."""
     for number, rows in enumerate(batches):
@@ -117,7 +158,7 @@ def test_an_alert_opens_changes_and_closes(spark, tmp_path):
 def test_a_late_page_fuses_two_bursts(spark, tmp_path):
     batches = [site.page(minute) for minute in (0, 1, 11, 12)], [site.page(6, http_status=None)]
     states = step_by_step(spark, tmp_path, fetch_monitors.stream_bursts, schemas.PAGES, *batches)
-    assert [tuples(bursts.drop("url")) for bursts in states] == [
+    assert [tuples(fetch_monitors.bursts(slots).drop("url")) for slots in states] == [
         [(at(minutes=0), at(minutes=1), 2, 0), (at(minutes=11), at(minutes=12), 2, 0)],
         [(at(minutes=0), at(minutes=12), 5, 1)],
     ]
@@ -129,7 +170,8 @@ def test_bursts_that_reach_far_beyond_a_batch_are_extended_whole_or_left_alone(s
 
     earlier = fetches(1, range(30, 100, 5)) + fetches(2, range(0, 50, 5)) + fetches(3, [95])
     batches = earlier, fetches(1, [100]) + fetches(2, [100]) + fetches(3, [100]), fetches(1, [25]), earlier
-    *_, bursts = step_by_step(spark, tmp_path, fetch_monitors.stream_bursts, schemas.PAGES, *batches)
+    *_, slots = step_by_step(spark, tmp_path, fetch_monitors.stream_bursts, schemas.PAGES, *batches)
+    bursts = fetch_monitors.bursts(slots)
     expected = [(25, 100, 16), (0, 45, 10), (95, 100, 2)]
     assert tuples(bursts.drop("url")) == tuples((at(minutes=a), at(minutes=b), count, 0) for a, b, count in expected)
 
