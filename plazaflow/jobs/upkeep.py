@@ -15,9 +15,9 @@ from plazaflow.plans.sketches import distinct_estimates, distinct_sketches
 from plazaflow.sources import schemas
 from plazaflow.sources.addresses import Address, open_table
 from plazaflow.sources.dataset import Dataset
-from plazaflow.sources.scratch import materialize, scratch_folder, scratch_table, working_copy
+from plazaflow.sources.scratch import materialize, scratch_folder, scratch_table, working_copy, workspace
 from plazaflow.sources.tables import CrawlTable
-from plazaflow.sources.versioned import SnapshotTable
+from plazaflow.sources.versioned import BatchLog, SnapshotTable
 
 
 def upsert_revenue(spark: SparkSession, revenue: Address, folder: str) -> DataFrame:
@@ -82,12 +82,17 @@ def sync_listing(spark: SparkSession, responses: Address, listing: Address, chan
 
 
 def update_sketches(spark: SparkSession, merged: Address, folder: str) -> DataFrame:
-    """Store distinct-count summaries of the merged rows' crawls; return estimates over all crawls stored so far."""
-    rows = open_table(spark, merged, schemas.MERGED).read()
-    sketches = distinct_sketches(rows)
-    stored = CrawlTable(spark, folder, sketches.schema)
-    stored.replace_crawls(sketches, crawl_ids(rows))
-    return distinct_estimates(stored.read_or_empty())
+    """Add a delivery of merged rows to the stored distinct-count summaries; return estimates over all deliveries.
+
+    Every delivery keeps its own summaries per crawl and state, so late rows add to their crawl. A delivery is known
+    by a digest of its rows, and giving it again changes nothing. Rows that come in two different ones count twice.
+    """
+    sketches = distinct_sketches(open_table(spark, merged, schemas.MERGED).read())
+    stored = BatchLog(spark, folder, sketches.schema)
+    with workspace(spark) as space:
+        sketches = materialize(sketches, under=space)
+        stored.append(sketches, sketches.agg(F.xxhash64(F.sum("digest"))).first()[0])
+    return distinct_estimates(stored.read())
 
 
 def revenue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Set plazas aside from training, and tell how a model does on them."""
 
-from dataclasses import dataclass
+import sys
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,3 +28,9 @@ class Score:
 
     def __str__(self) -> str:
         return f"{self.metric} on {self.plazas} held-out plazas: model {self.model}, baseline {self.baseline}"
+
+
+def reported(predictions: DataFrame, column: str, score: Score) -> DataFrame:
+    """Print the score on standard error, and keep it as ``held_out_score`` in the metadata of the predicted column."""
+    print(f"{column}: {score}", file=sys.stderr)
+    return predictions.withMetadata(column, {"held_out_score": asdict(score)})

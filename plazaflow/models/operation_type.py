@@ -3,8 +3,6 @@
 Every fact becomes a few tokens, a missing one too, and a naive Bayes model counts them per type in one pass.
 """
 
-import logging
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
@@ -13,13 +11,11 @@ from pyspark.sql import functions as F
 
 from plazaflow.functions.plazas import merged_type
 from plazaflow.functions.text import all_groups, first_group
-from plazaflow.models.holdout import Score, latest_facts
+from plazaflow.models.holdout import Score, latest_facts, reported
 from plazaflow.models.traffic import log_figure
 from plazaflow.sources.dataset import Dataset
 from plazaflow.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 INPUTS = ("concessionaire", "capital_cost_cr", "design_capacity_pcu", "concessions_period", "fee_rule")
 TOKEN_SLOTS = 2**14
 
@@ -73,7 +69,6 @@ def score_types(predictions: DataFrame) -> Score:
 
 
 def operation_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every plaza's operation type from its facts, and log the accuracy on held-out plazas."""
+    """Predict every plaza's operation type from its facts, and report the accuracy on held-out plazas."""
     predictions = predict_types(Dataset(spark, data_dir).revenue.read())
-    log.info("operation type: %s", score_types(predictions))
-    return predictions
+    return reported(predictions, "predicted_type", score_types(predictions))

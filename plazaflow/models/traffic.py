@@ -4,8 +4,6 @@ Traffic scales with capacity, target and cost, so the model is linear in their l
 far off, since the load cuts ``16,250`` to 16. The fit therefore weighs plazas down as their residuals grow.
 """
 
-import logging
-
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,12 +12,10 @@ from pyspark.sql import functions as F
 from plazaflow.functions.numbers import whole_number
 from plazaflow.functions.plazas import merged_type, type_name
 from plazaflow.functions.text import first_match
-from plazaflow.models.holdout import Score, latest_facts
+from plazaflow.models.holdout import Score, latest_facts, reported
 from plazaflow.sources.dataset import Dataset
 from plazaflow.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 # The range in which a figure is believed. Counts below it were cut at a comma; values above it are placeholders.
 PLAUSIBLE = {
     "design_capacity_pcu": (1_000, 10_000_000),
@@ -90,7 +86,6 @@ def score_traffic(predictions: DataFrame) -> Score:
 
 
 def traffic_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every plaza's daily traffic from its other facts, and log the error on held-out plazas."""
+    """Predict every plaza's daily traffic from its other facts, and report the error on held-out plazas."""
     predictions = predict_traffic(Dataset(spark, data_dir).revenue.read())
-    log.info("traffic: %s", score_traffic(predictions))
-    return predictions
+    return reported(predictions, "predicted_traffic", score_traffic(predictions))

@@ -17,13 +17,15 @@ QUANTILE_ACCURACY = 2000
 
 
 def distinct_sketches(merged: DataFrame) -> DataFrame:
-    """Per crawl and state, the row count and a HyperLogLog sketch for each of the ``DISTINCT_COUNTS``."""
+    """Per crawl and state, the rows' count and ``digest``, and a HyperLogLog sketch for each ``DISTINCT_COUNTS``."""
     # Values are hashed first because a sketch would pass over the empty text.
     sketches = (
         F.hll_sketch_agg(F.when(F.col(source).isNotNull(), F.xxhash64(source)), SKETCH_SIZE_BITS).alias(name)
         for name, source in DISTINCT_COUNTS.items()
     )
-    return merged.groupBy("crawl_id", "state_name").agg(F.count("*").alias("merged_rows"), *sketches)
+    group = ("crawl_id", "state_name")
+    digest = F.sum(F.xxhash64(*group, *DISTINCT_COUNTS.values()).cast("decimal(20,0)")).alias("digest")
+    return merged.groupBy(*group).agg(F.count("*").alias("merged_rows"), digest, *sketches)
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:

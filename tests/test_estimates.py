@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from plazaflow.jobs.upkeep import approx_state_distincts, update_sketches
-from plazaflow.models.operation_type import predict_types, score_types
+from plazaflow.models.operation_type import operation_type_classifier, predict_types, score_types
 from plazaflow.models.segments import plaza_segments, segment_plazas
-from plazaflow.models.traffic import predict_traffic, score_traffic
+from plazaflow.models.traffic import predict_traffic, score_traffic, traffic_imputation
 from plazaflow.plans.fees import single_fees
 from plazaflow.plans.sketches import approx_fee_quantiles, approx_most_loaded_plazas, heavy_plazas
 from plazaflow.sources import schemas
@@ -38,6 +38,14 @@ def test_a_later_crawl_adds_to_the_stored_sketches(spark, tmp_path):
     assert tuples(estimates) == [("state", "Orvessa", 3, 2, 3, 1), ("total", None, 3, 2, 3, 1)]
 
 
+def test_a_late_row_adds_to_its_stored_crawl_and_a_replayed_delivery_changes_nothing(spark, tmp_path):
+    first = write_table(tmp_path / "first", schemas.MERGED, [site.merged_row(n, n) for n in range(100)])
+    late, new = site.merged_row(100, 1), site.merged_row(101, 1, crawl_id=2)
+    second = write_table(tmp_path / "second", schemas.MERGED, [late, new])
+    totals = [update_sketches(spark, rows, f"{tmp_path}/sketches").first().merged_rows for rows in (first, second) * 2]
+    assert totals == [100, 102, 102, 102]
+
+
 def test_fee_quantiles_are_amounts_of_nearly_the_right_rank(spark, data_dir):
     groups = defaultdict(list)
     for row in single_fees(Dataset(spark, data_dir).fees.read()).collect():
@@ -74,6 +82,12 @@ def test_type_model_beats_the_commonest_type_on_held_out_plazas(spark, sample_di
     assert score.plazas >= 50 and score.model >= score.baseline + 0.1
 
 
+@pytest.mark.parametrize("query", [traffic_imputation, operation_type_classifier])
+def test_a_model_reports_its_held_out_score_beside_the_baseline(spark, sample_dir, capsys, query):
+    score = query(spark, sample_dir).schema[-1].metadata["held_out_score"]
+    assert f"held-out plazas: model {score['model']}, baseline {score['baseline']}" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     ("predict", "answer", "wrong", "known"),
     [(predict_traffic, "traffic_pcu_day", "1", "traffic"), (predict_types, "operation_type", "Other", "known_type")],
