@@ -91,6 +91,7 @@ def separator_losses(responses: DataFrame, pages: DataFrame) -> DataFrame:
     """Per crawl, state and figure, the total that the chain publishes, beside that with ``strip_thousands``.
 
     A thousands separator cuts revenue and traffic to their first digits, and makes cost and capacity count as 0.
+    ``commas_read_total`` mends only that; a figure such as ``Rs. 540.97`` is 0 in both totals.
     """
     listing, judged = materialize(listed_plazas(responses)), materialize(judge_pages(pages).drop("fee_table"))
     group = ["crawl_id", "state_name"]
@@ -100,12 +101,12 @@ def separator_losses(responses: DataFrame, pages: DataFrame) -> DataFrame:
         return merged.groupBy(*group).agg(*(F.sum(name).alias(name) for name in MEASURES))
 
     return (
-        stacked(published_total=totals(False), full_total=totals(True))
+        stacked(published_total=totals(False), commas_read_total=totals(True))
         .unpivot([*group, "source"], list(MEASURES), "measure", "total")
         .groupBy(*group, "measure")
-        .pivot("source", ["published_total", "full_total"])
+        .pivot("source", ["published_total", "commas_read_total"])
         .sum("total")
-        .withColumn("lost_share", 1 - ratio("published_total", "full_total"))
+        .withColumn("lost_share", 1 - ratio("published_total", "commas_read_total"))
     )
 
 

@@ -30,7 +30,8 @@ WITH measures (measure, fact_label, is_digit_run) AS (
     ] AS figures
     FROM stripped
 )
-SELECT crawl_id, state_name, measure, sum(figures[1])::BIGINT AS published_total, sum(figures[2])::BIGINT AS full_total,
-    1 - published_total / nullif(full_total, 0) AS lost_share
+SELECT crawl_id, state_name, measure, sum(figures[1])::BIGINT AS published_total,
+    sum(figures[2])::BIGINT AS commas_read_total,
+    1 - published_total / nullif(commas_read_total, 0) AS lost_share
 FROM converted
 GROUP BY crawl_id, state_name, measure
