@@ -21,8 +21,12 @@ class NoInputError(JobError):
     """The input holds nothing usable, so the destination was left as it was."""
 
 
-class CountColumnsError(JobError):
-    """The operation types cannot each be given a column of their own."""
+class CaseClashError(JobError):
+    """Operation types would need columns whose names differ only in case."""
+
+
+class TooManyColumnsError(JobError):
+    """The data calls for more columns than a table should have."""
 
 
 class WriteError(JobError):

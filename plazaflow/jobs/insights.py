@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plazaflow.errors import CountColumnsError, logging_refusal
+from plazaflow.errors import CaseClashError, logging_refusal
 from plazaflow.jobs.steps import log_verdicts, together
 from plazaflow.operators.crawls import crawl_ids
 from plazaflow.plans.insights import long_insights, type_totals, unpivot_insights, wide_insights
@@ -76,10 +76,11 @@ def crawl_to_insights(
 def insights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wide insights table and return it in long form, one row per state and count column.
 
-    If the types don't fit a wide table, that is logged, and the long form is computed without it.
+    If count columns would differ only in case, that is logged, and the long form is computed without the table. More
+    types than ``spark.sql.pivotMaxValues`` are an error.
     """
     merged, insights = Dataset(spark, data_dir).merged, scratch_table(spark, "insights")
-    with logging_refusal(CountColumnsError):
+    with logging_refusal(CaseClashError):
         build_insights(spark, merged, insights)
     if insights.exists():
         return unpivot_insights(insights.read())
