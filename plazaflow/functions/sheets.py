@@ -4,6 +4,8 @@ r"""A sheet is a table as one text: every row starts with a line feed and every
 fraction of doing so cell by cell, and it is smaller to shuffle than nested arrays.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -69,9 +71,9 @@ def labels_of(sheet: Column) -> Column:
 
 def has_label(sheet: Column, label: str) -> Column:
     """Whether the first cell of any row is exactly the label."""
-    return sheet.rlike(rf"\n\Q{label}\E\t")
+    return sheet.rlike(rf"\n{re.escape(label)}\t")
 
 
 def value_beside(sheet: Column, label: str) -> Column:
     """The value of the second cell in the first row with this label."""
-    return value_of(F.regexp_extract(sheet, rf"\n\Q{label}\E\t([^\t\n]*)", 1))
+    return value_of(F.regexp_extract(sheet, rf"\n{re.escape(label)}\t([^\t\n]*)", 1))

@@ -1,18 +1,9 @@
-"""Arrange work that is costly per row, such as parsing markup, so that it is done once and on every core."""
+"""Arrange work that is costly per row, such as parsing markup, so that it is done once."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal the scan of a small table out evenly; leave that of a large one, which already fills the cluster.
-
-    Pages compress so well that thousands of them fit in one split, which a single task would have to parse.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.isStreaming or rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
-
-
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row.
 

@@ -5,7 +5,7 @@ task that scans them, and copies are dropped afterwards, so only what a result n
 large expressions take a second to build, so they are built once and not again for every crawl or batch.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cache, reduce
 from operator import and_
@@ -17,7 +17,6 @@ from plazaflow.functions import html, plazas, sheets
 from plazaflow.functions.dates import DATE_TOKEN_ANY_SCRIPT
 from plazaflow.functions.numbers import first_digit_run, without_thousands_separators
 from plazaflow.functions.text import first_match
-from plazaflow.operators.parsing import spread
 from plazaflow.sources import schemas
 from plazaflow.sources.dataset import Dataset
 
@@ -101,7 +100,7 @@ def only_table(position: int) -> TableReader:
 
 def open_pages(pages: DataFrame) -> DataFrame:
     """Add to every fetch the ``plaza_num`` in its address, its ``markup`` without comments, and its ``heading``."""
-    return spread(pages).withColumn("markup", html.without_comments(F.col("html"))).withColumns(_number_and_heading())
+    return pages.withColumn("markup", html.without_comments(F.col("html"))).withColumns(_number_and_heading())
 
 
 @cache
@@ -163,10 +162,14 @@ def _reason() -> Column:
     )
 
 
-def revenue_rows(judged: DataFrame, strip_thousands: bool = False) -> DataFrame:
-    """One row of cleaned facts per accepted page. Without ``strip_thousands``, ``16,250`` is cut at its comma."""
+def revenue_rows(judged: DataFrame, strip_thousands: bool = False, added: Mapping[str, str] | None = None) -> DataFrame:
+    """One row of cleaned facts per accepted page. Without ``strip_thousands``, ``16,250`` is cut at its comma.
+
+    ``added`` names further columns, each with the label whose value it takes as shown.
+    """
     accepted = judged.where(F.col("reason").isNull())
-    return accepted.withColumns(_fact_values(strip_thousands)).select(*schemas.REVENUE.names)
+    more = (sheets.value_beside(F.col("fact_table"), label).alias(name) for name, label in (added or {}).items())
+    return accepted.withColumns(_fact_values(strip_thousands)).select(*schemas.REVENUE.names, *more)
 
 
 @cache
@@ -189,12 +192,17 @@ def fee_header() -> Column:
     return sheets.cells_of(sheets.header_of(F.col("fee_table")))
 
 
-def fee_rows(judged: DataFrame) -> DataFrame:
-    """The fee rows of the accepted pages, under the declared headers, each tagged with its page and plaza."""
-    accepted = judged.where(F.col("reason").isNull()).withColumn("header", fee_header())
-    positions = {f"{name}_pos": sheets.position_of(F.col("header"), title) for name, title in FEE_HEADERS.items()}
-    values = {name: sheets.value_of(F.get("cells", f"{name}_pos")) for name in FEE_HEADERS}
-    return with_fee_cells(accepted.withColumns(positions)).withColumns(values).select(*schemas.FEES.names)
+def fee_rows(judged: DataFrame, added: Mapping[str, str] | None = None) -> DataFrame:
+    """The fee rows of the accepted pages, under the declared headers, each tagged with its page and plaza.
+
+    ``added`` names further columns, each with its header.
+    """
+    accepted, titles = judged.where(F.col("reason").isNull()), {**FEE_HEADERS, **(added or {})}
+    positions = F.array(*(sheets.position_of(F.col("header"), title) for title in titles.values()))
+    rows = with_fee_cells(accepted.withColumn("header", fee_header()).withColumn("positions", positions))
+    cells = {name: F.get("cells", F.col("positions")[place]) for place, name in enumerate(titles)}
+    values = (sheets.value_of(cell).alias(name) for name, cell in cells.items())
+    return rows.select(*(name for name in schemas.FEES.names if name not in titles), *values)
 
 
 def rejected_pages(judged: DataFrame) -> DataFrame:

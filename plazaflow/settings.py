@@ -12,6 +12,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Pages compress so well that a file of a few megabytes is seconds of parsing, and worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     # Jobs run the same plans for crawl after crawl, and would otherwise compile them anew each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording where each expression was written costs several calls into the JVM per expression.

@@ -19,9 +19,8 @@ from tests.helpers import plan_of
 
 @pytest.fixture
 def data(spark, sample_dir):
-    """The sample tables, each scanned in more splits than there are cores, as a large table is."""
-    values = {"spark.sql.files.maxPartitionBytes": 256, "spark.sql.maxMetadataStringLength": 2_000}
-    with overridden(spark, values):
+    """The sample tables, with plans that show their scans in full."""
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": 2_000}):
         yield Dataset(spark, sample_dir)
 
 
