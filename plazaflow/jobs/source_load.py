@@ -34,7 +34,8 @@ def load_sources(
 ) -> None:
     """For each landed crawl, replace the listing and append the fees and revenue of the plazas on it.
 
-    Pages of unlisted plazas, and of crawls without a listing, are skipped. Rejected pages go to the quarantine.
+    Pages of unlisted plazas, and of crawls without a listing, are skipped whatever they hold. Of the others, rejected
+    ones go to the quarantine; so do those whose address has no number.
     Appending is not repeatable; ``load_details`` is the load to use where runs may be repeated or cut short.
     """
     listing, revenue, fees, quarantine = (open_table(spark, table) for table in (listing, revenue, fees, quarantine))
@@ -42,12 +43,13 @@ def load_sources(
     pages = open_table(spark, pages, schemas.PAGES).read()
     with workspace(spark) as space:
         listed = materialize(listed_plazas(responses), "crawl_id", under=space)
-        judged = materialize(_mark_listed(judge_pages(pages), listed), "crawl_id", under=space)
+        crawls = crawl_ids(listed)
+        judged = judge_pages(pages.where(F.col("crawl_id").isin(crawls)))
+        judged = materialize(_without_unlisted(judged, listed), "crawl_id", under=space)
         log_verdicts(judged)
         quarantine.append(rejected_pages(judged))
-        details = judged.where("is_listed")
-        new_fees, new_revenue = fee_rows(details), revenue_rows(details, strip_thousands)
-        for crawl_id in crawl_ids(listed):
+        new_fees, new_revenue = fee_rows(judged), revenue_rows(judged, strip_thousands)
+        for crawl_id in crawls:
             listing.overwrite(of_crawl(listed, crawl_id).select(*schemas.LISTING.names))
             fees.append(of_crawl(new_fees, crawl_id))
             revenue.append(of_crawl(new_revenue, crawl_id))
@@ -56,10 +58,11 @@ def load_sources(
     fees.require()
 
 
-def _mark_listed(judged: DataFrame, listed: DataFrame) -> DataFrame:
-    """Set ``is_listed`` on the pages whose number is in the listing of their own crawl."""
+def _without_unlisted(judged: DataFrame, listed: DataFrame) -> DataFrame:
+    """Drop the pages that have a number which the listing of their own crawl lacks."""
     numbers = listed.select("crawl_id", F.col("toll_plaza_num").alias("plaza_num")).distinct()
-    return attach(judged, numbers.withColumn("is_listed", F.lit(True)), numbers.columns, "left")
+    marked = attach(judged, numbers.withColumn("is_listed", F.lit(True)), numbers.columns, "left")
+    return marked.where(F.col("is_listed") | F.col("plaza_num").isNull()).drop("is_listed")
 
 
 class DetailStore:
