@@ -1,12 +1,14 @@
 """Take over source tables that were filled straight from the site, under its labels instead of column names."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from plazaflow.errors import MissingColumnsError
 from plazaflow.plans.pages import CONTACT_LABEL, FACTS, FEE_HEADERS
 from plazaflow.sources import schemas
 from plazaflow.sources.addresses import Address, open_table
 from plazaflow.sources.tables import conform
+from plazaflow.sources.widening import added_column, label_of
 
 # What such tables call the cells of the listing grid, and the columns that no page has a label for.
 GRID_TITLES = {
@@ -31,12 +33,17 @@ LAYOUTS = {
 
 
 def under_declared_names(rows: DataFrame, kind: str) -> DataFrame:
-    """The rows of a labelled table in the declared schema of its ``kind``. Columns that it lacks are null."""
+    """The rows of a labelled table in the declared schema of its ``kind``. Columns that it lacks are null.
+
+    Its other columns follow as text, under the names that a load gives to undeclared labels.
+    """
     schema, number, titles = LAYOUTS[kind]
     renamed = rows.withColumnsRenamed({title: name for name, title in titles.items()})
     if number not in map(str.lower, renamed.columns):
         raise MissingColumnsError(f"a {kind} table needs a column {titles.get(number, number)}")
-    return conform(renamed, schema)
+    added = {name: added_column(label_of(name) or name) for name in renamed.columns if name.lower() not in schema.names}
+    widened = StructType([*schema, *(StructField(name, schemas.TEXT) for name in added.values())])
+    return conform(renamed.toDF(*(added.get(name, name) for name in renamed.columns)), widened)
 
 
 def import_labelled(spark: SparkSession, kind: str, source: Address, destination: Address) -> None:

@@ -8,6 +8,7 @@ from plazaflow.sources import schemas
 from plazaflow.sources.addresses import Address, open_table
 from plazaflow.sources.dataset import Dataset
 from plazaflow.sources.scratch import scratch_table
+from plazaflow.sources.widening import read_widened
 
 
 def merge_tables(
@@ -26,7 +27,7 @@ def merge_tables(
     is_empty = (table.read().isEmpty() for table in (listing, revenue, fees))
     if any(is_empty) if strict else all(is_empty):
         raise NoInputError(f"{'a source table is' if strict else 'all source tables are'} empty; nothing was merged")
-    open_table(spark, destination).overwrite(merge(listing.read(), revenue.read()))
+    open_table(spark, destination).overwrite(merge(read_widened(listing), read_widened(revenue)))
 
 
 def merge_newest(
