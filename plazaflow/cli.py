@@ -10,7 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plazaflow.catalog import named_queries
 from plazaflow.errors import JobError
-from plazaflow.jobs import database, extract, insights, labelled, merge, publish, source_load, upkeep
+from plazaflow.jobs import (
+    database,
+    extract,
+    insights,
+    labelled,
+    merge,
+    page_columns,
+    publish,
+    retention,
+    source_load,
+    upkeep,
+)
 from plazaflow.settings import build_session
 from plazaflow.sources.addresses import open_table
 from plazaflow.streaming import fetch_monitors, loads, registers
@@ -32,7 +43,10 @@ JOBS = (
     labelled.import_labelled,
     source_load.load_details,
     merge.merge_newest,
+    page_columns.merge_page_columns,
     database.merge_in_database,
+    database.publish_in_database,
+    retention.archive_old_crawls,
     upkeep.sync_listing,
     upkeep.reload_crawl,
     upkeep.upsert_revenue,
@@ -59,6 +73,7 @@ TYPED_OPTIONS = {
     "strip_thousands": {"action": "store_true", "help": "read 16,250 as 16250 instead of cutting it at the comma"},
     "kind": {"choices": list(labelled.LAYOUTS)},
     "crawl": {"type": int},
+    "keep": {"type": int},
     "crawls": {"type": int, "nargs": "+"},
 }
 

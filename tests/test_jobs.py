@@ -1,24 +1,38 @@
 """What the jobs do to their tables: replace, append, refuse, resume and repeat."""
 
 import threading
+from contextlib import nullcontext
+from itertools import count
 
 import pytest
 
-from plazaflow.errors import CountColumnsError, MissingColumnsError, MissingTableError, NoInputError, WriteError
+from plazaflow.errors import (
+    CaseClashError,
+    MissingColumnsError,
+    MissingTableError,
+    NoInputError,
+    TooManyColumnsError,
+    WriteError,
+)
 from plazaflow.jobs import extract, upkeep
-from plazaflow.jobs.database import database_merge_insights_job
+from plazaflow.jobs.database import database_insights_publish_job, database_merge_insights_job, publish_in_database
 from plazaflow.jobs.insights import build_insights, crawl_to_insights, insights_job
 from plazaflow.jobs.labelled import import_labelled
 from plazaflow.jobs.merge import merge_tables
+from plazaflow.jobs.page_columns import added_values, merge_page_columns
+from plazaflow.jobs.retention import archive_old_crawls
 from plazaflow.jobs.source_load import DetailStore, load_details, load_sources
 from plazaflow.jobs.steps import together
 from plazaflow.plans.insights import state_insights, unpivot_insights
 from plazaflow.plans.merge import merge_input_gate
 from plazaflow.settings import overridden
 from plazaflow.sources import schemas
+from plazaflow.sources.addresses import open_table
 from plazaflow.sources.jdbc import JdbcTable, embedded_database
+from plazaflow.sources.tables import ParquetTable, literal_column
+from plazaflow.sources.widening import added_column, read_widened
 from tests import site
-from tests.helpers import assert_same_rows, read_table, tuples, write_dataset, write_table
+from tests.helpers import assert_same_rows, at, read_table, tuples, write_dataset, write_table
 
 
 @pytest.fixture
@@ -42,7 +56,7 @@ def files_under(folder) -> set:
     return set(folder.rglob("*.parquet"))
 
 
-def test_the_listing_is_replaced_but_never_by_nothing(spark, tmp_path, table, stored):
+def test_the_listing_is_replaced_unless_no_response_is_usable(spark, tmp_path, table, stored):
     for number in (1, 2):
         responses = table(f"responses{number}", schemas.RESPONSES, [site.response(1, site.listed(number))])
         extract.load_listing(spark, responses, f"{tmp_path}/listing")
@@ -50,6 +64,8 @@ def test_the_listing_is_replaced_but_never_by_nothing(spark, tmp_path, table, st
     with pytest.raises(NoInputError):
         extract.load_listing(spark, unusable, f"{tmp_path}/listing")
     assert stored("listing", "toll_plaza_num") == [(2,)]
+    extract.load_listing(spark, table("header_only", schemas.RESPONSES, [site.response(1)]), f"{tmp_path}/listing")
+    assert stored("listing", "toll_plaza_num") == []
 
 
 @pytest.mark.parametrize(
@@ -65,13 +81,14 @@ def test_detail_loads_create_their_table_and_then_append(spark, tmp_path, table,
 def test_the_source_load_takes_listed_plazas_only_and_quarantines_bad_pages(spark, tmp_path, table, stored):
     responses = [site.response(1, site.listed(7), site.listed(7)), site.response(2, site.listed(8), crawl_id=2)]
     pages = [site.page(1, 7), site.page(2, 8), site.page(3, 8, crawl_id=2)]
-    pages += [site.page(4, 8, crawl_id=3), site.page(5, "x")]
+    pages += [site.page(4, 8, crawl_id=3), site.page(5, "x"), site.page(6, 7, html="")]
+    pages += [site.page(7, 8, html=""), site.page(8, 8, crawl_id=3, html=""), site.page(9, "x", crawl_id=3)]
     inputs = table("responses", schemas.RESPONSES, responses), table("pages", schemas.PAGES, pages)
     load_sources(spark, *inputs, *(f"{tmp_path}/{name}" for name in ("listing", "revenue", "fees", "quarantine")))
     assert stored("listing", "toll_plaza_num") == [(8,)]
     assert stored("revenue", "page_id") == [(1,), (3,)]
     assert stored("fees", "page_id") == [(1,), (1,), (3,), (3,)]
-    assert stored("quarantine", "page_id", "reason") == [(5, "no_id")]
+    assert stored("quarantine", "page_id", "reason") == [(5, "no_id"), (6, "no_heading")]
 
 
 def test_the_source_load_names_the_table_that_is_missing_afterwards(spark, tmp_path, table):
@@ -167,7 +184,7 @@ def test_the_wide_insights_hold_the_long_ones(spark, data_dir):
 
 def test_count_columns_that_differ_only_in_case_are_named_instead_of_written(spark, tmp_path, caplog):
     data_dir = write_dataset(tmp_path, toll_merged=typed_rows(("A", "BOT"), ("A", "bot"), ("B", "OMT")))
-    with pytest.raises(CountColumnsError, match="TotNoOfBOT / TotNoOfbot"):
+    with pytest.raises(CaseClashError, match="TotNoOfBOT / TotNoOfbot"):
         build_insights(spark, f"{data_dir}/toll_merged.parquet", f"{tmp_path}/insights")
     assert not (tmp_path / "insights").exists()
     counts = insights_job(spark, data_dir).where("state_name = 'A'").select("count_column", "type_count")
@@ -175,10 +192,13 @@ def test_count_columns_that_differ_only_in_case_are_named_instead_of_written(spa
     assert "TotNoOfBOT / TotNoOfbot" in caplog.text
 
 
-def test_insights_refuse_more_types_than_a_table_should_have_columns(spark, tmp_path, table):
-    merged = table("merged", schemas.MERGED, typed_rows(("A", "X"), ("A", "Y")))
-    with overridden(spark, {"spark.sql.pivotMaxValues": 1}), pytest.raises(CountColumnsError, match="pivotMaxValues"):
-        build_insights(spark, merged, f"{tmp_path}/insights")
+def test_insights_refuse_more_types_than_a_table_should_have_columns(spark, tmp_path):
+    data_dir = write_dataset(tmp_path, toll_merged=typed_rows(("A", "X"), ("A", "Y")))
+    with overridden(spark, {"spark.sql.pivotMaxValues": 1}):
+        with pytest.raises(TooManyColumnsError, match="pivotMaxValues"):
+            build_insights(spark, f"{data_dir}/toll_merged.parquet", f"{tmp_path}/insights")
+        with pytest.raises(TooManyColumnsError):
+            insights_job(spark, data_dir)
 
 
 def test_a_failed_write_is_reported(spark, table):
@@ -263,13 +283,69 @@ def test_the_database_job_gives_the_same_totals_when_run_again(spark, awkward_di
     assert_same_rows(first, second)
 
 
+def test_wide_insights_in_a_database_keep_odd_names_and_lose_old_columns(spark, tmp_path):
+    with embedded_database(spark) as database:
+        for number, types in enumerate([["OMT"], ["12.5", "BOT(Annuity"], ["BOT", "bot"]]):
+            data_dir = write_dataset(tmp_path / str(number), toll_merged=typed_rows(*(("É ", name) for name in types)))
+            returned = database_insights_publish_job(spark, data_dir, database.url)
+            assert_same_rows(returned, insights_job(spark, data_dir))
+        published = JdbcTable(spark, database, "state_insights").read()
+        assert published.columns[:2] == ["State", "TotCapitalCost"]
+        assert published.columns[6:] == ["NoOfTolls", "TotNoOfBOT(Annuity", "TotNoOfUnknown.Unknown"]
+        assert tuples(published) == [("É ", 2, 4, 6, 8, 10, 2, 1, 1)]
+        with pytest.raises(CaseClashError, match="TotNoOfBOT / TotNoOfbot"):
+            publish_in_database(spark, database)
+
+
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_source_tables_gain_a_column_for_every_new_label_and_header(spark, tmp_path, table, in_catalog):
+    odd_labels = [("Lanes", 4), ("lanes", 5), ("Lanes", 6), ("fee_rule", 7), ("a.b`\\E", 8)]
+    odd_fees = [["Type", "Night", "Night"], ["Car", 90, 91]]
+    odd_page = site.page(2, crawl_id=2, html=site.page_html(fees=odd_fees, facts=[*site.FACTS.items(), *odd_labels]))
+    pages = table("pages", schemas.PAGES, [site.page(1), odd_page, site.page(3, crawl_id=3)])
+    names = [f"widened_{name}" if in_catalog else f"{tmp_path}/{name}" for name in ("revenue", "fees", "merged")]
+    merge_page_columns(spark, pages, table("listing", schemas.LISTING, [site.listing_row(7)] * 2), *names)
+    facts = [("Lanes", "4"), ("lanes", "5"), ("fee_rule", "7"), ("a.b`\\E", "8")]
+    night = [("Night", "90")]
+    expected = [(schemas.REVENUE, facts, 1, 12), (schemas.FEES, night, 1, 5), (schemas.MERGED, facts, 2, 12)]
+    for name, (schema, shown, copies, cells) in zip(names, expected, strict=True):
+        values = added_values(read_widened(open_table(spark, name, schema))).drop("row_index", "plaza_num")
+        assert values.count() == cells and tuples(values.dropna()) == tuples((2, *cell, copies) for cell in shown)
+
+
+@pytest.mark.parametrize(("failing_write", "written_share"), [(1, 1), (2, 0), (3, 1), (4, 0), (4, 9), (None, 0)])
+def test_archiving_that_stops_inside_any_write_is_finished_by_the_next_run(
+    spark, tmp_path, table, stored, monkeypatch, failing_write, written_share
+):
+    runs = table("runs", schemas.CRAWL_RUNS, [{"crawl_id": n, "finished_at": at()} for n in (1, 2)])
+    pages = [(1, 7, 1), (1, 7, 1), (2, 8, 1), (3, 7, 2)]
+    revenue = table("revenue", schemas.REVENUE, (site.revenue_row(*page, crawl_id=crawl) for *page, crawl in pages))
+    fees = table("fees", schemas.FEES, (site.fee_row(*page, crawl_id=crawl) for *page, crawl in pages))
+    arguments = runs, revenue, fees, *(f"{tmp_path}/{name}" for name in ("old_revenue", "old_fees", "journal")), 1
+    save, writes = ParquetTable._save, count(1)
+
+    def unreliable(destination, rows, mode):
+        if next(writes) == failing_write:
+            save(destination, rows.limit(written_share), mode)
+            raise OSError("made-up failure")
+        save(destination, rows, mode)
+
+    monkeypatch.setattr(ParquetTable, "_save", unreliable)
+    with pytest.raises(OSError, match="made-up") if failing_write else nullcontext():
+        archive_old_crawls(spark, *arguments)
+    write_table(tmp_path / "revenue" / "later.parquet", schemas.REVENUE, [site.revenue_row(4, 9, crawl_id=2)])
+    archive_old_crawls(spark, *arguments)
+    assert stored("revenue", "page_id") == [(2,), (3,), (4,)] and stored("fees", "page_id") == [(2,), (3,)]
+    assert stored("old_revenue", "page_id") == stored("old_fees", "page_id") == [(1,), (1,)]
+
+
 def test_labelled_database_tables_can_be_imported_merged_and_totalled(spark, tmp_path, stored):
     place = {"Sr No.": "1", "State": "Orvessa", "NH-No.": "NH-4", "Section / Stretch": "Ard - Bel"}
     plaza = {"TollPlazaName": "Tavo", "TollPlazaNum": 7}
     facts = {"Capital Cost of Project (in Rs. Cr.)": "540.97", "Traffic (PCU/day)": "12034", "contactName": "Ral"}
     labelled = {
         "listing": {**place, "Toll_Plaza_Num": 7, "Toll_Plaza_Name": "Tavo"},
-        "revenue": {**facts, "operation_type": "BOT(Toll", **plaza},
+        "revenue": {**facts, "operation_type": "BOT(Toll", "No. of Lanes": 6, "traffic": "heavy", **plaza},
         "fees": {"index": 2, "Type": "Car", "Single": 85, "Night": 90, **plaza},
     }
     with embedded_database(spark) as database:
@@ -282,6 +358,9 @@ def test_labelled_database_tables_can_be_imported_merged_and_totalled(spark, tmp
     build_insights(spark, f"{tmp_path}/merged", f"{tmp_path}/insights")
     assert stored("fees", "plaza_num", "row_index", "vehicle_type", "single_fee") == [(7, 2, "Car", "85")]
     assert stored("merged", "nh_no", "contact_name") == [("NH-4", "Ral")]
+    assert stored("fees", literal_column(added_column("Night"))) == [("90",)]
+    added = (literal_column(added_column(label)) for label in ("No. of Lanes", "traffic"))
+    assert stored("merged", *added) == [("6", "heavy")]
     assert stored("insights", "*") == [("Orvessa", 540, 0, 0, 12034, 0, 1, 1)]
 
 
