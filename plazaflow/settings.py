@@ -29,10 +29,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def overridden(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
+    """Change session settings for the length of a block. One that is already as asked is left to whoever set it."""
+    before = {key: found for key in values if (found := spark.conf.get(key, None)) != str(values[key])}
+    for key in before:
+        spark.conf.set(key, str(values[key]))
     try:
         yield
     finally:
