@@ -70,6 +70,14 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert docs.where("doc_id = 1").first().ids == library_ids(WORDS, prose(1, 40))
 
 
+def test_an_item_is_still_found_after_one_of_its_lines_was_cut_out(spark, tmp_path):
+    long, cut_out, short = prose("long", 15), prose("cut out", 20), prose("short", 6)
+    item = documents(spark, [f"{long}\n{cut_out}\n{short}"]).toDF("item_id", "text")
+    item.write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents(spark, [f"{prose(0, 30)} {long}\n{short}", f"{prose(1, 30)} {short}"])
+    assert tuples(corpus_pipeline.remove_benchmark_leaks(spark, docs, str(tmp_path)).select("doc_id")) == [(1,)]
+
+
 def test_the_pipeline_takes_an_empty_corpus(spark, tmp_path):
     documents(spark, [], source=[]).write.parquet(f"{tmp_path}/documents.parquet")
     documents(spark, []).toDF("item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
