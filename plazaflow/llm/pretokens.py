@@ -17,8 +17,8 @@ from plazaflow.errors import JobError
 from plazaflow.llm.arrays import bytes_of, list_offsets, to_lists
 
 # A cache holds at most this many pre-tokens, with this many bytes of text.
-CACHE_ENTRIES = 1 << 19
-CACHE_BYTES = 1 << 23
+CACHE_ENTRIES = 1 << 20
+CACHE_BYTES = 1 << 24
 # Each lookup hashes the whole cache once, so it should be given about this much text.
 LOOKUP_BYTES = 1 << 22
 # The library keeps several objects per token, so it is given only this many pre-tokens at a time.
@@ -65,14 +65,20 @@ class PretokenCache:
         return len(self._held[0])
 
     def __call__(self, pretokens: pa.Array) -> pa.Array:
-        known, values, earlier_uses = self._held
-        coded = pa.concat_arrays([known, pretokens]).dictionary_encode()
-        places, keys = coded.indices[len(known) :], coded.dictionary
-        values = pa.concat_arrays([values, self._encode(keys[len(known) :])])
-        uses = np.bincount(places.to_numpy(), minlength=len(keys))
-        uses[: len(known)] += earlier_uses
-        self._held = self._within_bounds(keys, values, uses)
-        return values.take(places)
+        known, values, uses = self._held
+        coded = pretokens.dictionary_encode()
+        distinct, codes = coded.dictionary, coded.indices.to_numpy()
+        # The hash table is built on the distinct pre-tokens asked for, which are far fewer than the known ones.
+        asked_as = pc.index_in(known, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
+        unseen = distinct.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(unseen))
+
+        values, uses = pa.concat_arrays([values, self._encode(unseen)]), np.pad(uses, (0, len(unseen)))
+        uses[places] += np.bincount(codes)
+        self._held = self._within_bounds(pa.concat_arrays([known, unseen]), values, uses)
+        return values.take(places).take(codes)
 
     def _within_bounds(self, keys: pa.Array, values: pa.Array, uses: np.ndarray) -> tuple:
         sizes = np.diff(bytes_of(keys)[1])
