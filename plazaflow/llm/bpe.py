@@ -5,7 +5,6 @@ prescribes, so that its Unicode tables decide what a letter is. A worker encodes
 """
 
 import json
-import re
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +18,14 @@ from plazaflow.errors import JobError
 from plazaflow.llm.arrays import list_offsets, offsets_of, row_sums, to_lists
 from plazaflow.llm.corpus import with_fields
 from plazaflow.llm.merge_trees import NO_SYMBOL, MergeRules, merge_words
-from plazaflow.llm.pretokens import LOOKUP_BYTES, PretokenCache, encode_texts, read_tokenizer
+from plazaflow.llm.pretokens import (
+    LOOKUP_BYTES,
+    PretokenCache,
+    WordSplitter,
+    around_added_tokens,
+    encode_texts,
+    read_tokenizer,
+)
 from plazaflow.llm.tasks import PerWorker, from_text
 
 # Options of the file format that would change the ids and are not implemented.
@@ -33,13 +39,10 @@ class BytePairCodec:
     def __init__(self, definition: str):
         spec = json.loads(definition)
         model, ids = spec["model"], spec["model"]["vocab"]
-        without_vocabulary = spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
-        steps = Tokenizer.from_str(json.dumps(without_vocabulary))
-        self._normalizer, self._splitter, self._decoder = steps.normalizer, steps.pre_tokenizer, steps.decoder
+        tokenizer = Tokenizer.from_str(definition)
+        self._words, self._around_added = WordSplitter(tokenizer), around_added_tokens(tokenizer)
 
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        longest_first = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
-        self._around_added = re.compile(f"({longest_first or '(?!)'})")
         tokens = {number: token for token, number in (ids | self._added).items()}
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.string())
 
@@ -58,12 +61,6 @@ class BytePairCodec:
         table[list(found)] = list(found.values())
         return table
 
-    def _words(self, text: str) -> list[str]:
-        if self._normalizer is not None:
-            text = self._normalizer.normalize_str(text)
-        pieces = [(text, None)] if self._splitter is None else self._splitter.pre_tokenize_str(text)
-        return [word for word, _ in pieces if word]
-
     def _encode_pretokens(self, pretokens: pa.Array) -> pa.ListArray:
         words, word_offsets, added = [], [0], {}
         for pretoken in pretokens.to_pylist():

@@ -22,14 +22,16 @@ from pyspark.sql import functions as F
 from plazaflow.llm.arrays import GOLDEN, bytes_of, list_offsets, mix, owners, row_sums, run_starts, to_lists
 from plazaflow.llm.tasks import whole_text
 from plazaflow.llm.words import padded, spaced_words
-from plazaflow.settings import Setting
+from plazaflow.settings import Setting, overridden
 from plazaflow.sources.scratch import materialize
 
 BYTES_PER_BUNDLE = Setting("spark.plazaflow.bytesPerBundle", 1 << 22)
 MODELS = ("target", "background")
 # The high bits of an n-gram's hash choose its shard, and this many low bytes name it there. The last bit marks bigrams.
 KEY_BYTES = 6
-COUNTS = "bundle bigint, shard bigint, target array<bigint>, background array<bigint>"
+# A bundle's two counts of an n-gram share one number, 32 bits each. The totals can be larger.
+COUNTS = "bundle bigint, shard bigint, counts array<bigint>, keys binary"
+TOTALS = "bundle bigint, shard bigint, target array<bigint>, background array<bigint>"
 SIZES = ("vocabulary", "target_tokens", "background_tokens")
 SCORES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double, score double"
 
@@ -84,7 +86,7 @@ def _send_counts(rows: pa.Table, shards: int) -> pa.Table:
         {
             "bundle": pa.repeat(rows["bundle"][0], len(offsets) - 1),
             "shard": shard[offsets[:-1]],
-            **{model: to_lists(values, offsets) for model, values in zip(MODELS, counts, strict=True)},
+            "counts": to_lists(np.column_stack(counts).astype(np.uint32).view(np.int64).reshape(-1), offsets),
             "keys": pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers),
         }
     )
@@ -93,12 +95,12 @@ def _send_counts(rows: pa.Table, shards: int) -> pa.Table:
 def _add_up(rows: pa.Table) -> pa.Table:
     """Answer each row of a shard with the totals of its n-grams, and with its own share of the ``SIZES``."""
     keys = np.pad(bytes_of(rows["keys"].combine_chunks())[0].reshape(-1, KEY_BYTES), ((0, 0), (0, 8 - KEY_BYTES)))
-    keys, offsets = keys.view("<i8").reshape(-1), list_offsets(rows["target"].combine_chunks())
+    keys, offsets = keys.view("<i8").reshape(-1), list_offsets(rows["counts"].combine_chunks())
     gram = pa.array(keys).dictionary_encode().indices.to_numpy()
     is_word, is_first = keys & 1 == 0, run_starts(np.maximum.accumulate(gram))
     totals, sizes = {}, {"vocabulary": row_sums(is_word & is_first, offsets)}
-    for model in MODELS:
-        counts = pc.list_flatten(rows[model]).to_numpy()
+    both_counts = pc.list_flatten(rows["counts"]).to_numpy().view(np.uint32).reshape(-1, len(MODELS))
+    for model, counts in zip(MODELS, both_counts.T, strict=True):
         totals[model] = to_lists(np.bincount(gram, counts).astype(np.int64)[gram], offsets)
         sizes[f"{model}_tokens"] = row_sums(counts * is_word, offsets)
     return pa.table({"bundle": rows["bundle"], "shard": rows["shard"], **totals, **sizes})
@@ -143,9 +145,10 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, smoothing: Smoo
     lot = F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")))
     bundles = texts.union(marks).withColumn("bundle", F.pmod(lot, F.lit(parts))).groupBy("bundle")
 
-    counts = bundles.applyInArrow(lambda rows: _send_counts(rows, parts), f"{COUNTS}, keys binary")
-    with_sizes = ", ".join([COUNTS, *(f"{name} bigint" for name in SIZES)])
-    totals = materialize(counts.groupBy("shard").applyInArrow(_add_up, with_sizes))
+    counts = bundles.applyInArrow(lambda rows: _send_counts(rows, parts), COUNTS)
+    with_sizes = ", ".join([TOTALS, *(f"{name} bigint" for name in SIZES)])
+    with overridden(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+        totals = materialize(counts.groupBy("shard").applyInArrow(_add_up, with_sizes))
     sizes = totals.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in SIZES)).first().asDict()
     answered = bundles.cogroup(totals.drop(*SIZES).groupBy("bundle"))
     return answered.applyInArrow(lambda rows, answers: _score(rows, answers, sizes, smoothing), SCORES)

@@ -5,12 +5,13 @@ merge across such a cut, so a text's ids are those of its pre-tokens, one after
 need to be encoded only once.
 """
 
-import os
+import re
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from plazaflow.errors import JobError
@@ -21,13 +22,15 @@ CACHE_ENTRIES = 1 << 20
 CACHE_BYTES = 1 << 24
 # Each lookup hashes the whole cache once, so it should be given about this much text.
 LOOKUP_BYTES = 1 << 22
-# The library keeps several objects per token, so it is given only this many pre-tokens at a time.
-LIBRARY_BATCH = 128
+
+# Most pre-tokens are a word of Latin-1 letters, with at most its first in upper case, after one of these leads.
+LEADS = ("", " ", ".\n")
+PLAIN_WORD = re.compile(f"({'|'.join(map(re.escape, LEADS))})([A-Za-zÀ-ÖØ-öø-ÿ][a-zß-öø-ÿ]*)")
 
 # Unicode's white space beyond ASCII, and the sign that SentencePiece writes for a space.
 WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x2581, 0x3000)
 # A text with the places where tokenizers that do merge across cuts give themselves away.
-PROBE = "One of the  two,\tor 12 345 \n in a   row.\nIt's a.b,c... <s> Ünï\xa0  x <|endoftext|> y "
+PROBE = "One.\nÉté of Größe the  two,\tor 12 345 \n in a   row.\nIt's a.b,c... <s> Ünï\xa0  x <|endoftext|> y "
 
 Encoder = Callable[[pa.Array], pa.Array]
 
@@ -97,20 +100,54 @@ def encode_texts(texts: pa.Array, encode: Encoder) -> pa.ListArray:
     return to_lists(ids.flatten(), list_offsets(ids)[offsets])
 
 
+class WordSplitter:
+    """Normalises a pre-token and splits it into the words that a vocabulary's model is given, as the library does.
+
+    That costs the library more than the merges. For a ``PLAIN_WORD`` the result is put together from what the library
+    made of each lead and of each single letter.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self._letters = ["".join(self._by_library(chr(point))) for point in range(256)]
+        self._leads = {}
+        for lead in LEADS:
+            *words, last = self._by_library(lead + "a")
+            self._leads[lead] = words, last.removesuffix(self._letters[ord("a")])
+
+    def _by_library(self, text: str) -> list[str]:
+        if self._normalizer is not None:
+            text = self._normalizer.normalize_str(text)
+        pieces = [(text, None)] if self._splitter is None else self._splitter.pre_tokenize_str(text)
+        return [word for word, _ in pieces if word]
+
+    def plain(self, pretoken: str) -> list[str] | None:
+        if parts := PLAIN_WORD.fullmatch(pretoken):
+            words, start = self._leads[parts[1]]
+            return [*words, start + parts[2].translate(self._letters)]
+        return None
+
+    def __call__(self, pretoken: str) -> list[str]:
+        return self.plain(pretoken) or self._by_library(pretoken)
+
+
+def around_added_tokens(tokenizer: Tokenizer) -> re.Pattern:
+    """The pattern of the tokens that are matched in a text before anything else, as a group."""
+    contents = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+    return re.compile(f"({'|'.join(map(re.escape, contents)) or '(?!)'})")
+
+
 def library_encoder(definition: str) -> Encoder:
     """Encode pre-tokens with the ``tokenizers`` library, adding no special tokens."""
-    # Spark gives a task one core, and the library would start a thread for each core of the machine.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
+    splitter, added, tokenize = WordSplitter(tokenizer), around_added_tokens(tokenizer), tokenizer.model.tokenize
 
-    def encode(pretokens: pa.Array) -> pa.ListArray:
-        texts, ids = pretokens.to_pylist(), []
-        for start in range(0, len(texts), LIBRARY_BATCH):
-            encodings = tokenizer.encode_batch_fast(texts[start : start + LIBRARY_BATCH], add_special_tokens=False)
-            ids += [tuple(encoding.ids) for encoding in encodings]
-        return pa.array(ids, pa.list_(pa.int32()))
+    def ids(pretoken: str) -> list[int]:
+        if (words := splitter.plain(pretoken)) and not added.search(pretoken):
+            return [token.id for word in words for token in tokenize(word)]
+        return tokenizer.encode(pretoken, add_special_tokens=False).ids
 
-    return encode
+    return lambda pretokens: pa.array([tuple(ids(one)) for one in pretokens.to_pylist()], pa.list_(pa.int32()))
 
 
 def read_tokenizer(path: str | Path) -> str:
