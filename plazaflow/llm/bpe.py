@@ -41,6 +41,7 @@ class BytePairCodec:
         model, ids = spec["model"], spec["model"]["vocab"]
         tokenizer = Tokenizer.from_str(definition)
         self._words, self._around_added = WordSplitter(tokenizer), around_added_tokens(tokenizer)
+        self._decoder = tokenizer.decoder
 
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         tokens = {number: token for token, number in (ids | self._added).items()}

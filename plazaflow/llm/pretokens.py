@@ -1,6 +1,6 @@
 """Cut texts into pre-tokens, and remember what a tokenizer made of each.
 
-A pre-token here is a word with the white space before it, or the comma or full stop after it. Common tokenizers never
+A pre-token here is a word with the white space before it, or the punctuation after it. Common tokenizers never
 merge across such a cut, so a text's ids are those of its pre-tokens, one after the other. Most pre-tokens recur, and
 need to be encoded only once.
 """
@@ -23,6 +23,7 @@ CACHE_BYTES = 1 << 24
 # Each lookup hashes the whole cache once, so it should be given about this much text.
 LOOKUP_BYTES = 1 << 22
 
+PUNCTUATION = b",.;:!?#$%&*"
 # Most pre-tokens are a word of Latin-1 letters, with at most its first in upper case, after one of these leads.
 LEADS = ("", " ", ".\n")
 PLAIN_WORD = re.compile(f"({'|'.join(map(re.escape, LEADS))})([A-Za-zÀ-ÖØ-öø-ÿ][a-zß-öø-ÿ]*)")
@@ -30,7 +31,7 @@ PLAIN_WORD = re.compile(f"({'|'.join(map(re.escape, LEADS))})([A-Za-zÀ-ÖØ-ö
 # Unicode's white space beyond ASCII, and the sign that SentencePiece writes for a space.
 WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x2581, 0x3000)
 # A text with the places where tokenizers that do merge across cuts give themselves away.
-PROBE = "One.\nÉté of Größe the  two,\tor 12 345 \n in a   row.\nIt's a.b,c... <s> Ünï\xa0  x <|endoftext|> y "
+PROBE = "One.\nÉté of Größe the  two,\tor 12 345 \n in a   row.\nIt's a.b,C?! <s> Ünï\xa0  x <|endoftext|> y "
 
 Encoder = Callable[[pa.Array], pa.Array]
 
@@ -38,7 +39,7 @@ Encoder = Callable[[pa.Array], pa.Array]
 def split_pretokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All pre-tokens, and the texts' offsets into them.
 
-    A cut comes before each space that doesn't follow white space, and each comma or full stop after a letter a to z.
+    A cut comes before each space that doesn't follow white space, and before ``PUNCTUATION`` after an ASCII letter.
     """
     data, offsets = bytes_of(texts)
     is_cut = np.zeros(len(data) + 1, bool)
@@ -47,8 +48,9 @@ def split_pretokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     before = sum(data[doubtful - 1 - back].astype(np.int32) << 8 * back for back in range(3))
     for space in (chr(point).encode() for point in WIDE_SPACES):
         is_cut[doubtful[before & (256 ** len(space) - 1) == int.from_bytes(space)]] = False
-    stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
-    is_cut[stops + 1] = (data[stops] >= ord("a")) & (data[stops] <= ord("z"))
+    stops = np.flatnonzero(np.logical_or.reduce([data[1:] == mark for mark in PUNCTUATION]))
+    lower_case = data[stops] | 0x20
+    is_cut[stops + 1] = (lower_case >= ord("a")) & (lower_case <= ord("z"))
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     pretokens = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -156,7 +158,8 @@ def read_tokenizer(path: str | Path) -> str:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     definition = tokenizer.to_str()
-    piecewise = encode_texts(pa.array([PROBE]), library_encoder(definition))
-    if piecewise[0].as_py() != tokenizer.encode(PROBE, add_special_tokens=False).ids:
+    probe = PROBE + "".join(f"{token.content} a " for token in tokenizer.get_added_tokens_decoder().values())
+    piecewise = encode_texts(pa.array([probe]), library_encoder(definition))
+    if piecewise[0].as_py() != tokenizer.encode(probe, add_special_tokens=False).ids:
         raise JobError(f"{path} does not encode the words of a text independently of each other")
     return definition

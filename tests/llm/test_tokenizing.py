@@ -18,13 +18,13 @@ from plazaflow.llm.arrays import offsets_of
 from plazaflow.llm.bpe import BytePairCodec, decode_documents, encode_and_decode, encode_documents
 from plazaflow.llm.corpus import tokenizer_file
 from plazaflow.llm.merge_trees import MergeRules, merge_words
-from plazaflow.llm.pretokens import PretokenCache, read_tokenizer
+from plazaflow.llm.pretokens import LEADS, PretokenCache, encode_texts, library_encoder, read_tokenizer
 from plazaflow.llm.token_counts import LengthTable, TokenCounter, Vocabulary, count_tokens, frequent_lengths
 from tests.helpers import plan_of, tuples
 from tests.llm.texts import clashing_columns_survive, documents, odd_documents, odd_rows, prose
 
 WORDS, BYTES, PIECES = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
-FRAGMENTS = [*" ,.'\n\r\t\xa0\u2581\u2003\u0301sé1", "  ", " the", "ing", "<|endoftext|>"]
+FRAGMENTS = [*" ,.!*Q'\n\r\t\xa0\u2581\u2003\u0301sé1", "  ", " the", "ing", "<|endoftext|>"]
 ANY_TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1, max_size=4)
 
 
@@ -88,6 +88,15 @@ def test_any_text_is_counted_as_by_the_library(name, texts):
     assert counter(name).count(pa.array(texts)).to_pylist() == [len(library_ids(name, text)) for text in texts]
 
 
+@pytest.mark.parametrize("name", [WORDS, BYTES])
+def test_every_two_latin_characters_after_every_lead_are_encoded_as_by_the_library(name):
+    characters = [*map(chr, range(0x40, 0x7C, 3)), *map(chr, range(0xA8, 0x102))]
+    texts = ["".join(f"x{lead}{first}{second} " for first in characters for second in characters) for lead in LEADS]
+    expected = [library_ids(name, text) for text in texts]
+    assert codec(name).encode(pa.array(texts)).to_pylist() == expected
+    assert encode_texts(pa.array(texts), library_encoder(library(name).to_str())).to_pylist() == expected
+
+
 def test_a_very_long_word_is_merged_whole():
     word = prose(0, 2_000).replace(" ", "") + "a" * 2_000
     assert codec(WORDS).encode(pa.array([word])).to_pylist() == [library_ids(WORDS, word)]
