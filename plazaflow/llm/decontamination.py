@@ -141,8 +141,8 @@ def _weighted_items(benchmark: DataFrame, shingle: int) -> DataFrame:
         lists = [to_lists(hashes.values.view(np.int64), hashes.offsets) for hashes in (words, ngrams(words, shingle))]
         return pa.record_batch([batch["item_id"], *lists], ["item_id", "words", "shingles"])
 
-    texts = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
-    items = map_texts(texts, hashed, "item_id bigint, words array<bigint>, shingles array<bigint>")
+    texts = benchmark.select(F.col("item_id").cast("bigint"), "text")
+    items = map_texts(texts, hashed, "item_id bigint, words array<bigint>, shingles array<bigint>").distinct()
     items = materialize(items.where(F.size("shingles") > 0).withColumn("item", F.xxhash64("item_id", "words")))
     uses = items.select("item", F.explode("shingles").alias("shingle")).distinct()
     weights = uses.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("weight"))

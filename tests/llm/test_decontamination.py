@@ -66,7 +66,7 @@ def test_a_shared_prompt_scrambled_words_and_an_item_across_two_documents_are_no
 def test_odd_rows_and_odd_items(spark):
     docs, long = odd_documents(spark, "similarity"), dict(odd_rows())[-5].split()
     on_border, at_end = " ".join(long[WINDOWS_AT_ONCE - 5 :][:30]), " ".join(long[-30:])
-    texts = [None, "", "one", on_border, at_end, at_end, prose("twice", 30), prose("no id", 25)]
+    texts = [None, "", "one", on_border, at_end, at_end.upper(), prose("twice", 30), prose("no id", 25)]
     items = benchmark(spark, texts, [0, 1, 2, 3, 4, 4, None, 6])
     expected = [(-5, 3, WINDOWS_AT_ONCE - 5), (-5, 4, len(long) - 30), (2**62, None, 0), (2**62, None, 0), (None, 6, 0)]
     assert tuples(find_leaks(docs, items).select("doc_id", "item_id", "first_word")) == tuples(expected)
