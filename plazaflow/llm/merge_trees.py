@@ -2,7 +2,8 @@
 
 A leaf holds the rank of the pair that starts at its position, with the position in the low bits. Every inner node
 holds the smaller of its children, so the root names the leftmost pair of the lowest rank. A merge changes three leaves,
-each with the logarithmically many nodes above it. Words of similar length are merged in step, one tree per row.
+each with the logarithmically many nodes above it. Short words of similar length are merged in step, one tree per row
+of an array. A long word has too few companions for that to pay, and goes through the same steps on its own.
 """
 
 import numpy as np
@@ -13,8 +14,9 @@ from plazaflow.llm.arrays import offsets_of, ranges, row_sums
 NO_SYMBOL = -1
 NO_RANK = (1 << 31) - 1
 POSITION_BITS = 32
-# The trees that are merged in step have this many leaves together, unless a single word needs more.
-LEAVES_IN_STEP = 1 << 16
+POSITION_MASK = (1 << POSITION_BITS) - 1
+# Trees up to this depth are merged in step, with this many leaves together.
+DEPTH_IN_STEP, LEAVES_IN_STEP = 6, 1 << 16
 
 
 class MergeRules:
@@ -25,6 +27,7 @@ class MergeRules:
         in_force = ~pairs.duplicated(keep="last")
         self._index = pairs[in_force]
         self.merged = rules[in_force, 2]
+        self.ranks = {(left, right): rank for rank, (left, right, _) in enumerate(rules[in_force].tolist())}
 
     @staticmethod
     def _pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -47,14 +50,14 @@ class MinimumTrees:
             children = nodes[:, 2 * width : 4 * width]
             nodes[:, width : 2 * width] = np.minimum(children[:, 0::2], children[:, 1::2])
         self.roots = nodes[:, 1]
-        self._nodes = nodes.reshape(-1)
+        self.nodes = nodes.reshape(-1)
 
     def update(self, leaves: np.ndarray, values: np.ndarray) -> None:
         """Set at most one leaf per tree. A node above it is the least of the new value and the siblings passed."""
         place = leaves % self._width
         path = 2 * (leaves - place)[:, None] + ((place + self._width)[:, None] >> self._levels)
-        met = np.column_stack((values, self._nodes[path[:, :-1] ^ 1]))
-        self._nodes[path] = np.minimum.accumulate(met, axis=1)
+        met = np.column_stack((values, self.nodes[path[:, :-1] ^ 1]))
+        self.nodes[path] = np.minimum.accumulate(met, axis=1)
 
 
 def _merge_in_step(symbols: np.ndarray, depth: int, rules: MergeRules) -> None:
@@ -63,7 +66,7 @@ def _merge_in_step(symbols: np.ndarray, depth: int, rules: MergeRules) -> None:
     before, after = positions - 1, positions + 1
     trees = MinimumTrees(rules.leaves(symbols, np.roll(symbols, -1), positions), depth)
     while len(best := trees.roots[trees.roots < NO_RANK << POSITION_BITS]):
-        left = best & ((1 << POSITION_BITS) - 1)
+        left = best & POSITION_MASK
         right = after[left]
         previous, following = before[left], after[right]
         symbols[left] = merged = rules.merged[best >> POSITION_BITS]
@@ -74,19 +77,38 @@ def _merge_in_step(symbols: np.ndarray, depth: int, rules: MergeRules) -> None:
         trees.update(previous, rules.leaves(symbols[previous], merged, previous))
 
 
+def _merge_alone(symbols: np.ndarray, depth: int, rules: MergeRules) -> None:
+    """Like ``_merge_in_step``, for a single word."""
+    positions = np.arange(len(symbols))
+    word, before, after = symbols.tolist(), (positions - 1).tolist(), (positions + 1).tolist()
+    nodes = MinimumTrees(rules.leaves(symbols, np.roll(symbols, -1), positions), depth).nodes.tolist()
+    while (rank := nodes[1] >> POSITION_BITS) < NO_RANK:
+        left = nodes[1] & POSITION_MASK
+        right = after[left]
+        word[left], word[right] = int(rules.merged[rank]), NO_SYMBOL
+        after[left], before[after[right]] = after[right], left
+        for leaf in (before[left], left, right):
+            node = len(word) + leaf
+            least = rules.ranks.get((word[leaf], word[after[leaf]]), NO_RANK) << POSITION_BITS | leaf
+            while node and nodes[node] != least:
+                nodes[node] = least
+                node, least = node >> 1, min(least, nodes[node ^ 1])
+    symbols[:] = word
+
+
 def merge_words(symbols: np.ndarray, offsets: np.ndarray, rules: MergeRules) -> tuple[np.ndarray, np.ndarray]:
     """The ids and offsets of words once no adjacent pair of any has a rule."""
     symbols, lengths = symbols.astype(np.int64), np.diff(offsets)
     depths = np.ceil(np.log2(lengths + 2)).astype(int)
     for depth in np.unique(depths[lengths > 1]).tolist():
         alike = np.flatnonzero((depths == depth) & (lengths > 1))
-        step = max(1, LEAVES_IN_STEP >> depth)
+        merge, step = (_merge_in_step, LEAVES_IN_STEP >> depth) if depth <= DEPTH_IN_STEP else (_merge_alone, 1)
         for words in np.split(alike, range(step, len(alike), step)):
             source = ranges(offsets[words], lengths[words])
             target = ranges((np.arange(len(words)) << depth) + 1, lengths[words])
             rows = np.full(len(words) << depth, NO_SYMBOL)
             rows[target] = symbols[source]
-            _merge_in_step(rows, depth, rules)
+            merge(rows, depth, rules)
             symbols[source] = rows[target]
     remains = symbols != NO_SYMBOL
     return symbols[remains].astype(np.int32), offsets_of(row_sums(remains, offsets))

@@ -98,7 +98,7 @@ def test_every_two_latin_characters_after_every_lead_are_encoded_as_by_the_libra
 
 
 def test_a_very_long_word_is_merged_whole():
-    word = prose(0, 2_000).replace(" ", "") + "a" * 2_000
+    word = prose(0, 20_000).replace(" ", "") + "a" * 100_000
     assert codec(WORDS).encode(pa.array([word])).to_pylist() == [library_ids(WORDS, word)]
 
 
