@@ -87,10 +87,12 @@ def link_bucket_mates(
     def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, offsets in whole_groups(batches, "low", "high"):
             on_right, copies = np.asarray(batch["on_right"]), batch["copies"].to_numpy()
+            one_block = np.asarray(pc.equal(batch["low"], batch["high"]))
             roots, links = np.arange(len(batch)), np.zeros(len(batch), np.int64)
             for start, size in zip(offsets[:-1].tolist(), np.diff(offsets).tolist(), strict=True):
                 split = size - int(on_right[start : start + size].sum())
-                left, right = compare(Tile(batch.slice(start, size), slice(0, split), slice(split % size, size)))
+                partners = slice(0 if one_block[start] else split, size)
+                left, right = compare(Tile(batch.slice(start, size), slice(0, split), partners))
                 roots[start : start + size] = start + united(np.arange(size), left, right)
                 np.add.at(links, start + left, copies[start + right])
                 np.add.at(links, start + right, copies[start + left])

@@ -45,6 +45,12 @@ def test_classes_and_links_equal_all_pairs(spark, items_per_block):
         assert tuples(similarity_classes(documents(spark, texts))) == tuples(by_all_pairs(texts))
 
 
+def test_links_are_counted_once_where_some_blocks_stay_empty(spark):
+    texts = [reworded(prose("family", 200), n) for n in range(12)]
+    with overridden(spark, {ITEMS_PER_BLOCK.key: 1}):
+        assert tuples(similarity_classes(documents(spark, texts))) == tuples((n, 0, 11) for n in range(12))
+
+
 def test_odd_rows_each_get_a_class(spark):
     expected = [(doc_id, doc_id, int(doc_id == 2**62)) for doc_id, _ in odd_rows()]
     assert tuples(similarity_classes(odd_documents(spark, "class_id"))) == tuples(expected)
