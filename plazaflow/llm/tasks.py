@@ -38,6 +38,13 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return row_slices(offsets_of(pc.binary_length(texts).to_numpy() + 1), size)
 
 
+def _tidily(batches: Iterator) -> Iterator:
+    """Hand freed memory back after each batch. Arrow would keep it, and a worker lives on through other stages."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit("")).alias("text")
 
@@ -46,7 +53,7 @@ def from_text(function: Callable[[pa.Array], pa.Array], result_type: str, slice_
     """The column that ``function`` computes from arrays of texts."""
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in _tidily(batches):
             for rows in text_slices(texts, slice_bytes):
                 yield function(texts[rows])
 
@@ -58,7 +65,7 @@ def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
     """The rows that ``function`` makes of batches of rows, whose ``text`` is never null."""
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _tidily(batches):
             for part in text_slices(batch["text"]):
                 yield function(batch[part])
 
