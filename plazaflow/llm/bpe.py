@@ -117,7 +117,8 @@ def encode_documents(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
     """Add ``ids``, as the library encodes the whole text without added special tokens, truncation or padding.
 
     A special token that is written in a text gets its id, and a character that the vocabulary lacks gets none. Every
-    row is returned, repeats and null ids included; a null or empty text has no ids, and no rows give no rows.
+    row is returned, repeats and null ids included; a null or empty text has no ids, and no rows give no rows. Texts
+    and words may have any length. A column that is already called ``ids`` is replaced.
     """
     codec = _codec(docs, tokenizer)
     return docs.withColumn("ids", from_text(lambda texts: codec.get().encode(texts), "array<int>", LOOKUP_BYTES))

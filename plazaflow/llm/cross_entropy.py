@@ -136,6 +136,7 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, smoothing: Smoo
 
     Every row is counted and returned, repeats included. A null id is never in the target, and unknown or repeated
     target ids change nothing. Without a target, both models are uniform and all scores 0. No rows give no rows.
+    Texts of any length are counted and scored whole, and other columns are ignored.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())

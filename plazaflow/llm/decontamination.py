@@ -177,7 +177,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     Beside ``doc_id`` and ``item_id`` it gives the best passage's ``similarity``, ``first_word`` (from 0) and ``words``.
     A similarity exactly at the threshold counts. An item of fewer words than a shingle, null or empty, matches nothing,
     nor does such a document. Repeated items count once, a repeated document is reported each time, and null ids are
-    carried along. If either table is empty, so is the result.
+    carried along. If either table is empty, so is the result. Texts of any length are searched whole, and other
+    columns are ignored.
     """
     scans = (docs.select("doc_id", leaks.alias("leaks")) for leaks in _searches(benchmark, matching))
     return reduce(DataFrame.union, scans).select("doc_id", F.inline("leaks"))

@@ -156,6 +156,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
 
     A pair exactly at the threshold is linked. A text without words is linked to nothing. Repeated rows are copies of
     each other. Rows with a null id take part, and a class of only such rows has a null id. No rows give no rows.
+    Texts of any length are compared whole, and other columns are ignored.
     """
     with workspace(docs.sparkSession) as folder:
         return materialize(_classes(docs, similarity, folder).select("doc_id", "class_id", "n_links"))

@@ -188,7 +188,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, count_as: str | None =
     Lines end at line feeds. The first occurrence is that of the first document by ``doc_key``, then the topmost.
     Lines without a letter or digit always stay, and a similarity exactly at the threshold links. A null text stays
     null, and a text that loses every line becomes empty. Rows that agree in id and text are one document and are
-    returned once. Other columns are unchanged. No rows give no rows.
+    returned once. Lines and texts may have any length. Other columns are unchanged. No rows give no rows.
     """
     key, gone = free_name(docs, "doc"), free_name(docs, "gone")
     joined = keyed_documents(docs, key).join(_repeats(docs, threshold).toDF(key, gone), key, "left")

@@ -138,6 +138,7 @@ def judge_quality(docs: DataFrame, host: str = "source", rules: QualityRules = Q
 
     Every row counts and is returned, repeats and null ids included. A null or empty text has no words and fails.
     A document with a null host is judged on its own. A rate exactly at a limit passes. No rows give no rows.
+    Texts of any length are measured whole, and columns that bear the added names are replaced.
     """
     name = free_name(docs, "verdict")
     return with_fields(_with_verdict(docs, name, host, rules), F.col(name)).drop(name)

@@ -147,7 +147,7 @@ def count_tokens(docs: DataFrame, tokenizer: str | Path, table_bits: int = 18, s
 
     No begin or end token is added. The broadcast table has ``2 ** table_bits`` slots and is filled from a sample,
     which decides only which tier answers, never a count. Every row is returned, repeats and null ids included; a null
-    or empty text has 0 bytes and 0 tokens, and no rows give no rows.
+    or empty text has 0 bytes and 0 tokens, and no rows give no rows. Columns that bear the added names are replaced.
     """
     vocabulary = Vocabulary.read(tokenizer)
     table = frequent_lengths(docs, vocabulary, 1 << table_bits, sample_docs)

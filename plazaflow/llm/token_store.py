@@ -107,6 +107,7 @@ def write_token_store(
 
     Every row is stored, repeats included. Null ids come last, and rows with one id are ordered by a hash of their
     text. A null or empty text is the end id alone. No rows give a store without blocks. An existing store is an error.
+    A text of more than ``block_tokens`` gets a longer block of its own. Other columns are ignored.
     """
     spark = docs.sparkSession
     with workspace(spark) as folder, overridden(spark, LARGE_ROWS):

@@ -120,7 +120,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the whole ``text`` is toxic, and ``predicted``: 1 from 0.5 on, else 0.
 
     Nothing but the text enters a score. Every row is returned, repeats and null ids included; a null or empty text is
-    scored as one without a suspect window, and no rows give no rows.
+    scored as one without a suspect window, and no rows give no rows. Columns that bear the added names are replaced.
     """
     gains, calibration = PerWorker(docs.sparkSession, WindowGains, *model.dictionaries), model.calibration
     score = from_text(lambda texts: pa.array(calibration.scores(gains.get()(texts))), "double")

@@ -75,7 +75,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     as for a null address, ``rule`` is null and the verdict is ``default``.
 
     Every row is returned, repeats included. Rules without a host or a verdict are ignored, a null path fits every
-    path, and repeated rules count once. Either table may be empty.
+    path, and repeated rules count once. Either table may be empty, and an address may have any length. Columns that
+    bear the added names are replaced. ``pages`` is read three times and must give the same rows each time.
     """
     rules = rules.where((F.col("host") != "") & F.col("verdict").isNotNull()).select(
         "verdict", _lower_ascii(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path")
