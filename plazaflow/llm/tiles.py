@@ -106,6 +106,7 @@ def link_bucket_mates(
     members = materialize(members.join(shared, "bucket"), under=folder)
     blocks = materialize(_blocks(members), under=folder)
     texts = materialize(fetch(blocks.select("item")), under=folder)
-    seated = _seats(members, blocks).join(texts, "item").repartition("low", "high")
+    # Ranges give every task about as many rows, where a hash would now and then pile several large tiles on one.
+    seated = _seats(members, blocks).join(texts, "item").repartitionByRange("low", "high")
     tiles = seated.sortWithinPartitions("low", "high", "on_right")
     return materialize(tiles.mapInArrow(condense, "a binary, b binary, links bigint"), under=folder)
