@@ -2,7 +2,9 @@
 
 from os.path import commonprefix
 
+# A landmark has this many characters. As an edit may lie right on it, it is tried at these shares of the text's length.
 LANDMARK = 8
+LANDMARK_PLACES = (1 / 2, 1 / 3, 2 / 3, 1 / 6, 5 / 6)
 
 
 def _differing_parts(left: str, right: str) -> tuple[str, str]:
@@ -13,14 +15,15 @@ def _differing_parts(left: str, right: str) -> tuple[str, str]:
 
 
 def _edits_at_most(left: str, right: str) -> int:
-    """The cost of one good alignment, found by pinning the middle of one text to its place in the other."""
+    """The cost of one good alignment, found by pinning a landmark of one text to its place in the other."""
     left, right = _differing_parts(left, right)
-    middle = len(left) // 2
-    earliest = max(0, middle - abs(len(left) - len(right)) - middle // LANDMARK - LANDMARK)
-    place = right.find(left[middle : middle + LANDMARK], earliest) if middle >= LANDMARK else -1
-    if place < 0:
-        return max(len(left), len(right))
-    return _edits_at_most(left[:middle], right[:place]) + _edits_at_most(left[middle:], right[place:])
+    for share in LANDMARK_PLACES if len(left) >= 2 * LANDMARK else ():
+        cut = int(share * len(left))
+        drift = abs(len(left) - len(right)) + cut // LANDMARK + LANDMARK
+        place = right.find(left[cut : cut + LANDMARK], max(0, cut - drift), cut + drift + LANDMARK)
+        if place >= 0:
+            return _edits_at_most(left[:cut], right[:place]) + _edits_at_most(left[cut:], right[place:])
+    return max(len(left), len(right))
 
 
 def edit_distance(left: str, right: str) -> int:

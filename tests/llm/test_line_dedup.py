@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from plazaflow.llm import edit_similarity
 from plazaflow.llm.edit_similarity import are_similar, edit_distance
 from plazaflow.llm.line_dedup import are_candidates, dedup_lines, normalised, signatures
 from plazaflow.llm.tiles import ITEMS_PER_BLOCK
@@ -46,6 +47,12 @@ def test_edit_distance_and_similarity_equal_the_plain_table():
     assert are_similar("abcde", "abcdx", 0.8) and not are_similar("abcd", "abcx", 0.8)
 
 
+def test_long_lines_with_scattered_edits_are_settled_without_the_quadratic_table(monkeypatch):
+    monkeypatch.setattr(edit_similarity, "edit_distance", lambda *_: pytest.fail("the table was needed"))
+    lines = [prose(n, 2_000) for n in range(60)]
+    assert all(are_similar(line, reworded(line, n, 100), 0.8) for n, line in enumerate(lines))
+
+
 def test_normalising_drops_case_punctuation_and_the_values_of_digits():
     lines = pa.array(["  Page 12, of «ÉTÉ»!\r", "---", "a\xa0b"])
     assert normalised(lines).to_pylist() == ["page 00 of été", "", "a b"]
