@@ -34,6 +34,8 @@ NORMAL_BYTES = BLANK_PUNCTUATION.translate(bytes.maketrans(b"123456789", b"00000
 FINGERPRINT_LONGS = 3
 BLOCKS = 8 * FINGERPRINT_LONGS // BLOCK.itemsize
 MAX_DIFFERING_BITS = 40
+# Bucket sizes are estimated from a draw that takes this many items of a full bucket.
+DRAWS_PER_BUCKET = 64
 
 
 def normalised(lines: pa.Array) -> pa.Array:
@@ -89,14 +91,18 @@ def _in_buckets(items: DataFrame, folder: str) -> DataFrame:
     """Sort the items into buckets of bounded size, such that any two with two equal blocks share one.
 
     An item goes where its ``first`` equal block would lead. A crowded bucket is divided by each possible ``second``
-    block, and one that is still crowded into pairs of slices. The division decides the cost, never the candidates.
+    block, and one that is still crowded into pairs of slices. The division decides the cost, never the candidates,
+    so a draw is enough to tell which buckets are crowded. Every item is then placed, drawn or not.
     """
     blocks = [F.substring("item", F.col(name) * BLOCK.itemsize + 1, BLOCK.itemsize) for name in ("first", "second")]
     bucket, first = F.xxhash64("first", "second", *blocks), F.col("first")
+    full = ITEMS_PER_BLOCK.get(items.sparkSession)
+    one_in = max(1, full // DRAWS_PER_BUCKET)
 
     def with_slices(rows: DataFrame, counted: DataFrame) -> DataFrame:
-        slices = F.ceil(F.count("*") / ITEMS_PER_BLOCK.get(items.sparkSession)).alias("slices")
-        crowded = counted.groupBy(bucket.alias("crowded")).agg(slices).where(F.col("slices") > 1)
+        drawn = counted.where(F.hash("item") % one_in == 0)
+        slices = F.ceil(F.count("*") * one_in / full).alias("slices")
+        crowded = drawn.groupBy(bucket.alias("crowded")).agg(slices).where(F.col("slices") > 1)
         return rows.join(materialize(crowded, under=folder), bucket == F.col("crowded"), "left").fillna(1, ["slices"])
 
     rows = items.select("item", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 2))).alias("first"))

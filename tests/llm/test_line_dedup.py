@@ -6,10 +6,11 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from plazaflow.llm import edit_similarity
 from plazaflow.llm.edit_similarity import are_similar, edit_distance
-from plazaflow.llm.line_dedup import are_candidates, dedup_lines, normalised, signatures
+from plazaflow.llm.line_dedup import _in_buckets, are_candidates, dedup_lines, normalised, signatures
 from plazaflow.llm.tiles import ITEMS_PER_BLOCK
 from plazaflow.settings import overridden
 from tests import brute_force
@@ -87,6 +88,20 @@ def test_the_first_line_of_each_connected_group_stays(spark, items_per_block):
         assert tuples(dedup_lines(documents(spark, texts))) == tuples(by_all_pairs(texts))
 
 
+def test_a_crowded_bucket_is_divided_by_a_draw_and_loses_no_pair(spark, tmp_path):
+    signed = np.random.default_rng(0).integers(0, 2**16, (1_000, 16), np.uint16)
+    signed[:, :2] = 7
+    items = spark.createDataFrame(pa.table({"item": [row.tobytes() for row in signed]}))
+    with overridden(spark, {ITEMS_PER_BLOCK.key: 128}):
+        buckets = _in_buckets(items, str(tmp_path)).groupBy("key").agg(F.collect_list(F.hex("item"))).collect()
+    mates = {}
+    for _, members in buckets:
+        for member in members:
+            mates.setdefault(member, set()).update(members)
+    assert [len(met) for met in mates.values()] == [len(signed)] * len(signed)
+    assert max(len(members) for _, members in buckets) <= 3 * 128
+
+
 def test_very_long_lines_and_very_many_lines_are_handled_whole(spark):
     long = prose("long", 100_000)
     docs = documents(spark, [long, f"top\n{reworded(long, 0, 5)}\nend", "again\n" * 100_000 + "last"], [3, None, 5])
