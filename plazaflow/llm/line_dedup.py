@@ -156,6 +156,12 @@ def _linking_pairs(threshold: float, tile: Tile) -> Pairs:
     return left[linked], right[linked]
 
 
+def _later_occurrences(occurrences: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The ``doc`` and ``line`` of all but the first occurrences. Plain numbers sort far faster than a struct would."""
+    places, first_places = (rows.select("doc.hash", "doc.id", "line") for rows in (occurrences, firsts))
+    return places.join(first_places, places.columns, "left_anti").select(F.struct("id", "hash").alias("doc"), "line")
+
+
 def _repeats(docs: DataFrame, threshold: float) -> DataFrame:
     """Per ``doc`` that loses lines, their numbers as ``lines``."""
     with workspace(docs.sparkSession) as folder:
@@ -183,8 +189,7 @@ def _repeats(docs: DataFrame, threshold: float) -> DataFrame:
         grouped = candidates.join(components, F.col("item") == F.col("node"))
         keepers = grouped.groupBy("component").agg(F.min(place).alias("keeper"))
         near_repeats = attach(grouped, keepers, ["component"]).where(place != F.col("keeper"))
-        exact_repeats = occurrences.join(items, ["doc", "line"], "left_anti")
-        repeats = exact_repeats.select("doc", "line").union(near_repeats.select("doc", "line"))
+        repeats = _later_occurrences(occurrences, items).union(near_repeats.select("doc", "line"))
         return materialize(repeats.groupBy("doc").agg(F.sort_array(F.collect_set("line")).alias("lines")))
 
 
