@@ -1,5 +1,6 @@
 """Streams give their batch results whatever the batches, the arrival order and the failures in between."""
 
+import os
 import random
 import time
 from contextlib import suppress
@@ -121,6 +122,8 @@ def test_a_batch_reads_no_more_after_a_long_history_with_late_rows(spark, tmp_pa
         # Each batch brings one page from the very beginning, and a copy of the first page of all.
         ids = [*range(100 + size * batch, 100 + size * (batch + 1)), batch + 1, 0]
         write_table(tmp_path / table / f"{batch}.parquet", TABLES[table], (makers[table](n, 7) for n in ids))
+        # Streams take files by modification time, and files written this quickly may share one.
+        os.utime(tmp_path / table / f"{batch}.parquet", (1_700_000_000 + batch,) * 2)
 
     opened, listed, read, children = [], [], DataFrameReader.parquet, Location.children
 
