@@ -80,11 +80,11 @@ def cheapest_routes(edges: DataFrame, origins: DataFrame, components: DataFrame)
         zero, no_block = F.lit(0).cast("bigint"), F.lit(-1)
         news = origins.select("node", zero.alias("cost"), zero.alias("hops"), no_block.alias("found_in"))
         for number in count():
-            news = materialize(_best(news, "node"), under=f"{folder}/routes/{number}")
+            news = materialize(news, under=f"{folder}/routes/{number}")
             known = spark.read.schema(news.schema).parquet(f"{folder}/routes", recursiveFileLookup=True)
-            if news.isEmpty():
+            awake = materialize(_unaware_blocks(members, news), under=folder)
+            if awake.isEmpty():
                 return materialize(_best(known, "node").drop("found_in"))
-            awake = members.join(news, "node").where(F.col("found_in") != F.col("block")).select("block").distinct()
             reached = _best(members.join(awake, "block", "left_semi").join(known, "node"), "block", "node")
             news = _extend_in_blocks(edges.join(awake, "block", "left_semi"), reached)
 
@@ -94,6 +94,12 @@ def _best(routes: DataFrame, *keys: str) -> DataFrame:
     return routes.groupBy(*keys).agg(best).select(*keys, "best.*")
 
 
+def _unaware_blocks(members: DataFrame, news: DataFrame) -> DataFrame:
+    """The blocks with a node whose new best route they did not find themselves."""
+    told = members.join(_best(news, "node").drop("found_in"), "node")
+    return told.join(news.withColumnRenamed("found_in", "block"), told.columns, "left_anti").select("block").distinct()
+
+
 def _in_regions(edges: DataFrame, components: DataFrame) -> DataFrame:
     """Share the edges out among blocks of bounded size, keeping edges that lie near each other together.
 
