@@ -2,14 +2,16 @@
 
 A line is *normalised* to its lower-cased runs of letters and digits, with every digit 0 to 9 as 0. Its SimHash over
 those words has twelve blocks of 16 bits. Two lines are candidates if two blocks agree and few bits differ; by the
-pigeonhole principle that includes all whose fingerprints differ in up to ten bits. Candidates are linked if their
-edit similarity reaches the threshold. Of each connected group, the first occurrence stays.
+pigeonhole principle that includes all whose fingerprints differ in up to ten bits. Many similar lines lie further
+apart, so lines are also candidates if the sketches of their character n-grams agree in a band and in enough bins.
+Candidates are linked if their edit similarity reaches the threshold. Of each connected group, the first occurrence
+stays.
 
 Equal normalised lines are one item from the first aggregation on, so a line on every page costs no more than any other.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from plazaflow.functions.text import once
 from plazaflow.llm.arrays import GOLDEN, bytes_of, list_offsets, mix, offsets_of, owners, ranges, row_sums, united
 from plazaflow.llm.corpus import DOC_TYPE, doc_key, free_name, keyed_documents
 from plazaflow.llm.edit_similarity import are_similar
+from plazaflow.llm.line_bands import BAND, BANDS, BINS, band_mates, digests, near_digests, sketches
 from plazaflow.llm.simhash import BLOCK, set_fingerprints
 from plazaflow.llm.tasks import from_text, map_texts, text_slices, whole_groups
 from plazaflow.llm.tiles import ITEMS_PER_BLOCK, Pairs, Tile, link_bucket_mates
@@ -36,20 +39,26 @@ BLOCKS = 8 * FINGERPRINT_LONGS // BLOCK.itemsize
 MAX_DIFFERING_BITS = 40
 # Bucket sizes are estimated from a draw that takes this many items of a full bucket.
 DRAWS_PER_BUCKET = 64
+# All bands are searched, this many at a time, so that few copies of a line's digest are on disk at once.
+BANDS_PER_PASS = 7
 
 
 def normalised(lines: pa.Array) -> pa.Array:
     return pa.array(plain_words(lines, NORMAL_BYTES).joined(b" "), pa.string())
 
 
-def signatures(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the lines with a word, and for each a row of its SimHash and a hash of its words in order."""
-    words = plain_words(lines, NORMAL_BYTES).hashes()
+def _named(words: Hashes) -> tuple[np.ndarray, Hashes, np.ndarray]:
+    """The positions of the lines with a word, their words, and as each one's *name* a hash of its words in order."""
     filled = np.flatnonzero(np.diff(words.offsets))
     words = Hashes(words.values, np.append(words.offsets[filled], len(words.values)))
     in_order = mix(words.values + ranges(0, np.diff(words.offsets)).view(np.uint64) * GOLDEN)
-    columns = set_fingerprints(words, FINGERPRINT_LONGS), row_sums(in_order, words.offsets, np.uint64)
-    return filled, np.column_stack(columns)
+    return filled, words, row_sums(in_order, words.offsets, np.uint64)
+
+
+def signatures(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the lines with a word, and for each a row of its SimHash and a hash of its words in order."""
+    filled, words, names = _named(plain_words(lines, NORMAL_BYTES).hashes())
+    return filled, np.column_stack((set_fingerprints(words, FINGERPRINT_LONGS), names))
 
 
 def are_candidates(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -59,8 +68,26 @@ def are_candidates(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (agreeing_blocks >= 2) & (np.bitwise_count(differing).sum(axis=-1) <= MAX_DIFFERING_BITS)
 
 
+def _near_signatures(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``are_candidates`` for columns of signatures, few of which are near."""
+    differing = left[:FINGERPRINT_LONGS] ^ right[:FINGERPRINT_LONGS]
+    near = np.bitwise_count(differing).sum(axis=0, dtype=np.uint8) <= MAX_DIFFERING_BITS
+    if len(places := np.flatnonzero(near)):
+        near[places] = are_candidates(left.T[places], right.T[places])
+    return near
+
+
 def _signatures_of(items: pa.Array) -> np.ndarray:
-    return bytes_of(items)[0].view(np.uint64).reshape(-1, FINGERPRINT_LONGS + 1)
+    return bytes_of(items)[0].view(np.uint64).reshape(len(items), -1)
+
+
+def _as_binaries(rows: np.ndarray) -> pa.Array:
+    fixed = pa.binary(rows.itemsize * rows.shape[1])
+    return pa.Array.from_buffers(fixed, len(rows), [None, pa.py_buffer(rows.tobytes())]).cast(pa.binary())
+
+
+def _name() -> Column:
+    return F.substring("item", -8, 8).alias("name")
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
@@ -72,13 +99,12 @@ def _occurrences(docs: DataFrame) -> DataFrame:
         signed = [(part.start, *signatures(lines[part])) for part in text_slices(lines)]
         filled = np.concatenate([start + positions for start, positions, _ in signed])
         rows = np.concatenate([rows for *_, rows in signed])
-        items = pa.Array.from_buffers(pa.binary(8 * rows.shape[1]), len(rows), [None, pa.py_buffer(rows.tobytes())])
         doc = owners(offsets)[filled]
         return pa.record_batch(
             {
                 "doc": batch["doc"].take(doc),
                 "line": (filled - offsets[doc]).astype(np.int32),
-                "item": items.cast(pa.binary()),
+                "item": _as_binaries(rows),
                 "bytes": pc.binary_length(lines).take(filled).cast(pa.int32()),
             }
         )
@@ -87,6 +113,57 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     return map_texts(texts, sign, f"doc {DOC_TYPE}, line int, item binary, bytes int")
 
 
+def _sketched(docs: DataFrame, threshold: float) -> DataFrame:
+    """Each ``sketch`` of each distinct normalised line, with its digest and the line's name as ``item``."""
+
+    def sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = plain_words(pc.unique(pc.split_pattern(batch["text"], "\n").flatten()), NORMAL_BYTES)
+        filled, _, names = _named(words.hashes())
+        positions, rows = sketches(pa.array(words.joined(b" "), pa.string()).take(filled), threshold)
+        items = np.column_stack((digests(rows), names[positions]))
+        return pa.record_batch({"item": _as_binaries(items), "sketch": _as_binaries(rows)})
+
+    return map_texts(docs.select("text"), sketch, "item binary, sketch binary").distinct()
+
+
+def _crowded(rows: DataFrame, bucket: Column, folder: str) -> DataFrame:
+    """The ``crowded`` buckets, and the number of ``slices`` that each needs."""
+    full = ITEMS_PER_BLOCK.get(rows.sparkSession)
+    one_in = max(1, full // DRAWS_PER_BUCKET)
+    drawn = rows.where(F.hash("item") % one_in == 0)
+    slices = F.ceil(F.count("*") * one_in / full).alias("slices")
+    return materialize(drawn.groupBy(bucket.alias("crowded")).agg(slices).where(F.col("slices") > 1), under=folder)
+
+
+def _with_slices(rows: DataFrame, bucket: Column, crowded: DataFrame) -> DataFrame:
+    return rows.join(crowded, bucket == F.col("crowded"), "left").fillna(1, ["slices"])
+
+
+def _dealt(rows: DataFrame, bucket: Column, *parts: str) -> DataFrame:
+    """The items, sorted by a ``key`` for each pair of slices of a bucket, which is made of ``item`` and ``parts``."""
+    own = F.pmod(F.xxhash64("item"), F.col("slices"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    pair = F.least(own, "other") * F.col("slices") + F.greatest(own, "other")
+    key = F.xxhash64(bucket, "pair")
+    dealt = rows.select("item", *parts, pair.alias("pair")).repartition(key)
+    return dealt.select("item", key.alias("key")).sortWithinPartitions("key")
+
+
+def _in_bands(sketched: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """Pass by pass, sort the items into buckets of bounded size, such that any two with an equal band share one."""
+
+    def spread(bands: range) -> DataFrame:
+        rows = sketched.withColumn("band", F.explode(F.lit(list(bands))))
+        value = F.substring("sketch", F.col("band") * BAND.itemsize + 1, BAND.itemsize)
+        return rows.select("item", "band", value.alias("value"))
+
+    bucket = F.xxhash64("band", "value")
+    crowded = _crowded(spread(range(BANDS)), bucket, folder)
+    for start in range(0, BANDS, BANDS_PER_PASS):
+        rows = spread(range(BANDS)[start : start + BANDS_PER_PASS])
+        yield _dealt(_with_slices(rows, bucket, crowded), bucket, "band", "value")
+
+
 def _in_buckets(items: DataFrame, folder: str) -> DataFrame:
     """Sort the items into buckets of bounded size, such that any two with two equal blocks share one.
 
@@ -96,43 +173,27 @@ def _in_buckets(items: DataFrame, folder: str) -> DataFrame:
     """
     blocks = [F.substring("item", F.col(name) * BLOCK.itemsize + 1, BLOCK.itemsize) for name in ("first", "second")]
     bucket, first = F.xxhash64("first", "second", *blocks), F.col("first")
-    full = ITEMS_PER_BLOCK.get(items.sparkSession)
-    one_in = max(1, full // DRAWS_PER_BUCKET)
-
-    def with_slices(rows: DataFrame, counted: DataFrame) -> DataFrame:
-        drawn = counted.where(F.hash("item") % one_in == 0)
-        slices = F.ceil(F.count("*") * one_in / full).alias("slices")
-        crowded = drawn.groupBy(bucket.alias("crowded")).agg(slices).where(F.col("slices") > 1)
-        return rows.join(materialize(crowded, under=folder), bucket == F.col("crowded"), "left").fillna(1, ["slices"])
-
     rows = items.select("item", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 2))).alias("first"))
     rows = rows.withColumn("second", first)
     seconds = F.when(F.col("slices") > 1, F.sequence(first + 1, F.lit(BLOCKS - 1))).otherwise(F.array(first))
-    rows = with_slices(rows, rows).select("item", "first", F.explode(seconds).alias("second"))
-    rows = with_slices(rows, rows.where(F.col("second") != first))
-
-    own = F.pmod(F.xxhash64("item"), F.col("slices"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    pair = F.least(own, "other") * F.col("slices") + F.greatest(own, "other")
-    key = F.xxhash64(bucket, "pair")
-    dealt = rows.select("item", "first", "second", pair.alias("pair")).repartition(key)
-    return dealt.select("item", key.alias("key")).sortWithinPartitions("key")
+    rows = _with_slices(rows, bucket, _crowded(rows, bucket, folder))
+    rows = rows.select("item", "first", F.explode(seconds).alias("second"))
+    rows = _with_slices(rows, bucket, _crowded(rows.where(F.col("second") != first), bucket, folder))
+    return _dealt(rows, bucket, "first", "second")
 
 
-def _candidate_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _candidate_groups(are_near: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Narrow buckets down to their connected groups of candidates, each named by its smallest hash."""
     for batch, offsets in whole_groups(batches, "key"):
         order = np.argsort(-np.diff(offsets))
         sizes = np.diff(offsets)[order]
         rows = ranges(offsets[order], sizes)
         signed, roots = _signatures_of(batch["item"])[rows], np.arange(len(rows))
-        longs = np.ascontiguousarray(signed.T[:FINGERPRINT_LONGS])
+        longs = np.ascontiguousarray(signed.T)
         # Each row meets the row that is `gap` further on. The largest buckets come first, so ever fewer rows take part.
         ends = offsets_of(sizes)[np.searchsorted(-sizes, -np.arange(1, sizes[0]))]
         for gap, end in enumerate(ends.tolist(), start=1):
-            differing = np.bitwise_count(longs[:, gap:end] ^ longs[:, : end - gap]).sum(axis=0, dtype=np.uint8)
-            if len(near := np.flatnonzero(differing <= MAX_DIFFERING_BITS)):
-                near = near[are_candidates(signed[near], signed[near + gap])]
+            if len(near := np.flatnonzero(are_near(longs[:, gap:end], longs[:, : end - gap]))):
                 roots = united(roots, near, near + gap)
         names = signed[:, -1].copy()
         np.minimum.at(names, roots, signed[:, -1])
@@ -141,10 +202,36 @@ def _candidate_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch({"bucket": buckets, "item": items})
 
 
+def _candidates(items: DataFrame, sketched: DataFrame, folder: str) -> DataFrame:
+    """The items that have a candidate, with their ``sketches`` and their groups of candidates as ``buckets``."""
+
+    def narrowed(buckets: DataFrame, are_near: Callable) -> DataFrame:
+        groups = buckets.mapInArrow(partial(_candidate_groups, are_near), "bucket bigint, item binary")
+        return materialize(groups.select("bucket", _name()), under=folder)
+
+    found = [narrowed(_in_buckets(items, folder), _near_signatures)]
+    sketched = materialize(sketched, under=folder)
+    found += [narrowed(buckets, near_digests) for buckets in _in_bands(sketched, folder)]
+    groups = reduce(DataFrame.union, found).groupBy("name").agg(F.collect_set("bucket").alias("buckets"))
+    groups = sketched.select(_name(), "sketch").join(materialize(groups, under=folder), "name")
+    groups = groups.groupBy("name").agg(F.first("buckets").alias("buckets"), F.collect_list("sketch").alias("sketches"))
+    return items.withColumn("name", _name()).join(groups, "name").drop("name")
+
+
+def _band_mates_in(tile: Tile) -> Pairs:
+    """The cells of a tile's left-by-right matrix whose lines are candidates by any of their sketches."""
+    sides = tile.rows["sketches"][tile.left], tile.rows["sketches"][tile.right]
+    mates = np.nonzero(band_mates(*(bytes_of(side.flatten())[0].reshape(-1, BINS) for side in sides)))
+    return tuple(owners(list_offsets(side))[found] for side, found in zip(sides, mates, strict=True))
+
+
 def _linking_pairs(threshold: float, tile: Tile) -> Pairs:
     """Enough verified pairs to connect all similar candidates. Lines that are connected already are not compared."""
     signed, lines = _signatures_of(tile.rows["item"]), tile.rows["text"].to_pylist()
-    left, right = tile.pairs(are_candidates(signed[tile.left, None], signed[None, tile.right]))
+    marked = are_candidates(signed[tile.left, None], signed[None, tile.right])
+    if not marked.all():
+        marked[_band_mates_in(tile)] = True
+    left, right = tile.pairs(marked)
     groups, linked = [[line] for line in range(len(lines))], []
     for number, (one, other) in enumerate(zip(left.tolist(), right.tolist(), strict=True)):
         if groups[one] is not groups[other] and are_similar(lines[one], lines[other], threshold):
@@ -168,9 +255,8 @@ def _repeats(docs: DataFrame, threshold: float) -> DataFrame:
         occurrences = materialize(_occurrences(docs), under=folder)
         first = F.min(F.struct("doc", "line", "bytes")).alias("first")
         items = materialize(occurrences.groupBy("item").agg(first).select("item", "first.*"), under=folder)
-        groups = _in_buckets(items, folder).mapInArrow(_candidate_groups, "bucket bigint, item binary")
-        groups = materialize(groups.groupBy("item").agg(F.collect_set("bucket").alias("buckets")), under=folder)
-        candidates = materialize(items.join(groups, "item"), under=folder)
+        with workspace(docs.sparkSession) as search:
+            candidates = materialize(_candidates(items, _sketched(docs, threshold), search), under=folder)
 
         def fetch(wanted: DataFrame) -> DataFrame:
             def texts(lines: Column) -> Column:
@@ -180,7 +266,8 @@ def _repeats(docs: DataFrame, threshold: float) -> DataFrame:
             asked = candidates.join(wanted, "item").groupBy("doc").agg(requests)
             found = docs.select(doc_key().alias("doc"), "text").join(asked, "doc")
             lines = found.select(F.inline(once(F.split("text", "\n"), texts))).select("item", "text")
-            return lines.distinct().withColumns({"text": from_text(normalised, "string"), "copies": F.lit(1)})
+            lines = lines.distinct().join(candidates.select("item", "sketches"), "item")
+            return lines.withColumns({"text": from_text(normalised, "string"), "copies": F.lit(1)})
 
         members = candidates.select(F.explode("buckets").alias("bucket"), "item", "bytes")
         components = connected_components(link_bucket_mates(members, fetch, partial(_linking_pairs, threshold), folder))

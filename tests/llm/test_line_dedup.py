@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from plazaflow.llm import edit_similarity
 from plazaflow.llm.edit_similarity import are_similar, edit_distance
+from plazaflow.llm.line_bands import band_mates, sketches
 from plazaflow.llm.line_dedup import _in_buckets, are_candidates, dedup_lines, normalised, signatures
 from plazaflow.llm.tiles import ITEMS_PER_BLOCK
 from plazaflow.settings import overridden
@@ -23,9 +25,8 @@ def by_all_pairs(texts: list[str]) -> list[tuple[int, str]]:
         return " ".join(re.findall(r"[^\W_]+", re.sub("[0-9]", "0", line.lower())))
 
     lines = sorted({normal(line) for text in texts for line in text.split("\n")} - {""})
-    signed = signatures(pa.array(lines))[1]
-    candidates = ((lines[a], lines[b]) for a, b in np.argwhere(np.triu(are_candidates(signed[:, None], signed), 1)))
-    groups = brute_force.groups_of((a, b) for a, b in candidates if 5 * edit_distance(a, b) <= max(len(a), len(b)))
+    pairs = combinations(lines, 2)
+    groups = brute_force.groups_of((a, b) for a, b in pairs if 5 * edit_distance(a, b) <= max(len(a), len(b)))
     seen, cleaned = set(), []
     for text in texts:
         kept = []
@@ -88,6 +89,28 @@ def test_the_first_line_of_each_connected_group_stays(spark, items_per_block):
         assert tuples(dedup_lines(documents(spark, texts))) == tuples(by_all_pairs(texts))
 
 
+def test_short_reworded_and_misspelt_near_repeats_are_removed(spark):
+    # The lines and their typing errors are made up for the test.
+    def misspelt(line: str) -> str:
+        return "".join("q" if place % 15 == 7 else letter for place, letter in enumerate(line))
+
+    cases = []
+    for words, changes in (5, 1), (8, 1), (15, 1), (30, 4), (100, 15), (3, 0), (30, 0):
+        lines = [prose((words, changes, n), words) for n in range(150)]
+        pairs = [(line, reworded(line, line, changes) if changes else misspelt(line)) for line in lines]
+        cases.append([pair for pair in pairs if are_similar(*pair, 0.8)])
+    texts = ["\n".join(lines) for pairs in cases for lines in zip(*pairs, strict=True)]
+    removed = dict(dedup_lines(documents(spark, texts), count_as="n").select("doc_id", "n").collect())
+    for number, pairs in enumerate(cases):
+        assert removed[2 * number] == 0 and removed[2 * number + 1] >= 0.95 * len(pairs)
+
+
+def test_lines_that_repeat_different_phrases_are_no_band_mates():
+    positions, sketched = sketches(pa.array([f"{prose(n, 4)} " * 30 for n in range(100)]), 0.8)
+    left, right = np.nonzero(band_mates(sketched, sketched))
+    assert np.array_equal(positions[left], positions[right])
+
+
 def test_a_crowded_bucket_is_divided_by_a_draw_and_loses_no_pair(spark, tmp_path):
     signed = np.random.default_rng(0).integers(0, 2**16, (1_000, 16), np.uint16)
     signed[:, :2] = 7
