@@ -6,12 +6,16 @@ item's, which a multi-index search finds without fail, the passage is compared w
 So that the work does not grow with the number of different item lengths, window sizes come from a ladder. An item
 uses the largest size that it fills, at least four fifths of its length, and all its own windows of that size are
 indexed. The comparison is always with the whole item.
+
+No radius holds every trimmed or edited quotation. So each item also has *anchors*: its heaviest shingles, so many that
+the others together stay below the threshold. Every leak holds one, and all passages around an anchor are weighed.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +36,10 @@ WORDS_PER_INDEX = Setting("spark.plazaflow.benchmarkWordsPerIndex", 1_000_000)
 LADDER_STEP = 1.25
 WINDOWS_AT_ONCE = 1 << 15
 SHINGLES_AT_ONCE = 1 << 19
+# A table of this many flags rules out most shingles before they are looked up among the anchors.
+ANCHOR_FLAGS = 1 << 22
+# Similarities are rounded to these decimals, so that the order of a sum cannot push one below the threshold.
+DECIMALS = 12
 LEAKS = "array<struct<item_id: bigint, similarity: double, first_word: bigint, words: bigint>>"
 ITEMS = pa.schema(
     {
@@ -49,7 +57,7 @@ class Matching:
 
     Words are the lower-cased runs of letters and digits, and a shingle is ``shingle`` words. Its weight is its inverse
     frequency among the items, so that a prompt which many items share counts for little. The passage is as long as
-    the item. ``radius`` is in bits, of 64.
+    the item. ``radius`` is in bits, of 64; a leak beyond it is found by its anchors.
     """
 
     shingle: int = 5
@@ -70,6 +78,18 @@ class ItemIndex:
         order = np.argsort(keys)
         self._shingles, self._weights = keys[order], items["weights"].flatten().to_numpy()[order]
         self._totals = np.bincount(item[order], self._weights)
+        self._units = np.rint(self._weights / self._totals[item[order]] * 2**60).astype(np.int64)
+
+        weights, chosen = items["weights"].flatten().to_numpy(), np.zeros(len(item), bool)
+        for start, stop in pairwise(list_offsets(items["shingles"]).tolist()):
+            rising = start + np.argsort(weights[start:stop])
+            held = np.cumsum(weights[rising])
+            chosen[rising] = held / held[-1] >= matching.threshold - 1e-9
+        anchors = items["shingles"].flatten().to_numpy().view(np.uint64)[chosen]
+        order = np.argsort(anchors)
+        self._anchors, self._anchor_items = anchors[order], item[chosen][order]
+        self._flags = np.zeros(ANCHOR_FLAGS, bool)
+        self._flags[anchors & (ANCHOR_FLAGS - 1)] = True
 
         self._ladder, size = {}, matching.shingle
         while size <= self._lengths.max(initial=0):
@@ -101,11 +121,48 @@ class ItemIndex:
         found = found[:, np.lexsort(found)]
         return found[:, np.logical_or.reduce([run_starts(row) for row in found])]
 
+    def _anchored(self, shingles: Hashes, first: int) -> Iterator[np.ndarray]:
+        """Columns of (text, item, start) for the best passages that hold an anchor, for the anchors from ``first`` on."""
+        values, size = shingles.values[first : first + WINDOWS_AT_ONCE], self._matching.shingle
+        probes = np.flatnonzero(self._flags[values & (ANCHOR_FLAGS - 1)])
+        low, high = (np.searchsorted(self._anchors, values[probes], side) for side in ("left", "right"))
+        texts = np.searchsorted(shingles.offsets, first + probes, "right") - 1
+        counts = (high - low) * (first + probes + size <= shingles.offsets[texts + 1])
+        for part in row_slices(offsets_of(counts), SHINGLES_AT_ONCE):
+            item = self._anchor_items[ranges(low[part], counts[part])]
+            hits = np.stack((item, np.repeat(texts[part], counts[part]), first + np.repeat(probes[part], counts[part])))
+            item, text, place = hits[:, np.argsort(item, stable=True)]
+            begin, end = shingles.offsets[text], shingles.offsets[text + 1]
+            length = np.minimum(self._lengths[item], end - begin)
+            earliest, latest = np.maximum(place + size - length, begin), np.minimum(place, end - length)
+            opens = run_starts(item) | run_starts(text) | (earliest > np.roll(latest, 1))
+            stretches = np.stack((item, earliest, latest, length - size + 1))[:, opens]
+            stretches[2], text = latest[np.roll(opens, -1)], text[opens]
+            for some in row_slices(offsets_of(stretches[2] - stretches[1] + stretches[3]), SHINGLES_AT_ONCE):
+                yield np.stack((text[some], stretches[0, some], self._best_starts(shingles, stretches[:, some])))
+
+    def _best_starts(self, shingles: Hashes, stretches: np.ndarray) -> np.ndarray:
+        """For columns of (item, earliest start, latest start, shingles in a passage), the first of the best starts."""
+        item, earliest, latest, span = stretches
+        offsets = offsets_of(latest - earliest + span)
+        stretch = owners(offsets)
+        keys = self._keys(shingles.values[ranges(earliest, np.diff(offsets))], item[stretch])
+        place = np.searchsorted(self._shingles, keys) % len(self._shingles)
+        hit = np.flatnonzero(self._shingles[place] == keys)
+        hit = hit[np.argsort(place[hit], stable=True)]
+        # A shingle counts for the passages in which it is the first of its kind. Whole units add up without error.
+        after_twin = np.where(run_starts(place[hit]), 0, np.roll(hit, 1) + 1)
+        since = np.maximum.reduce((after_twin, hit + 1 - span[stretch[hit]], offsets[stretch[hit]]))
+        steps = np.zeros(len(keys) + 1, np.int64)
+        np.add.at(steps, since, self._units[place[hit]])
+        np.subtract.at(steps, hit + 1, self._units[place[hit]])
+        return earliest + np.lexsort((-np.cumsum(steps[:-1]), stretch))[offsets[:-1]] - offsets[:-1]
+
     def _verified(self, candidates: np.ndarray, shingles: Hashes) -> Iterator[tuple[np.ndarray, ...]]:
         """Text, item, similarity, first word and number of words of the candidates that are leaks."""
         text, item, start = candidates
-        begin = np.maximum(start, shingles.offsets[text])
-        length = np.minimum(start + self._lengths[item], shingles.offsets[text + 1]) - begin
+        length = np.minimum(self._lengths[item], shingles.offsets[text + 1] - shingles.offsets[text])
+        begin = np.clip(start, shingles.offsets[text], shingles.offsets[text + 1] - length)
         counts = length - self._matching.shingle + 1
         for part in row_slices(offsets_of(counts), SHINGLES_AT_ONCE):
             passage = owners(offsets_of(counts[part]))
@@ -114,6 +171,7 @@ class ItemIndex:
             shared = np.sort((passage * len(self._shingles) + place)[self._shingles[place] == keys])
             passage, place = np.divmod(shared[run_starts(shared)], len(self._shingles))
             similarity = np.bincount(passage, self._weights[place], len(item[part])) / self._totals[item[part]]
+            similarity = similarity.round(DECIMALS)
             columns = text[part], item[part], similarity, begin[part] - shingles.offsets[text[part]], length[part]
             yield tuple(column[similarity >= self._matching.threshold] for column in columns)
 
@@ -123,7 +181,8 @@ class ItemIndex:
         shingles = Hashes(running_hashes(words.values, self._matching.shingle), words.offsets)
         best = tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.float64, np.int64, np.int64))
         for first in range(0, len(words.values) if self._ladder else 0, WINDOWS_AT_ONCE):
-            for found in self._verified(self._candidates(words, first), shingles):
+            candidates = np.hstack((self._candidates(words, first), *self._anchored(shingles, first)))
+            for found in self._verified(candidates, shingles):
                 text, item, similarity, start, _ = best = tuple(map(np.concatenate, zip(best, found, strict=True)))
                 order = np.lexsort((start, -similarity, item, text))
                 best = tuple(column[order[run_starts(text[order]) | run_starts(item[order])]] for column in best)

@@ -1,5 +1,9 @@
 """Planted benchmark items, and the fingerprint search against brute force. Items and documents are made up."""
 
+import math
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +19,41 @@ def benchmark(spark, texts, ids=None):
     return documents(spark, texts, ids).withColumnRenamed("doc_id", "item_id")
 
 
+def damaged_quotations(sizes, copies):
+    """Items, some with a common prompt, and texts that quote them trimmed, edited or stuttering. All are made up."""
+    pick, items, texts = random.Random(0), [], []
+    for size in sizes:
+        prompt = prose("prompt", 8).split() if size > 12 and size % 3 == 0 else []
+        words = prompt + prose(size, size - len(prompt)).split()
+        items.append(" ".join(words))
+        for _ in range(copies):
+            cut, at = pick.randint(1, size // 5), pick.randrange(size)
+            edits = [words[:at] + new + words[at + 1 :] for new in (["changed"], [], words[at : at + 6] + [words[at]])]
+            for quoted in words[cut:], words[:-cut], *edits:
+                before, after = (prose(pick.random(), pick.choice((0, 2, 30))) for _ in range(2))
+                texts.append(" ".join((before, *quoted, after)))
+    return items, texts
+
+
+def by_all_passages(items, texts):
+    def shingles(words):
+        return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+    items = [(len(item.split()), shingles(item.split())) for item in items]
+    uses = Counter(shingle for _, own in items for shingle in own)
+
+    def weight(some):
+        return math.fsum(math.log1p(len(items) / uses[shingle]) for shingle in some)
+
+    for doc_id, words in enumerate(map(str.split, texts)):
+        present = shingles(words)
+        for item_id, (size, own) in enumerate(items):
+            starts = range(max(len(words) - size, 0) + 1) if own & present else ()
+            shares = [round(weight(own & shingles(words[at : at + size])) / weight(own), 9) for at in starts]
+            if (best := max(shares, default=0)) >= 0.8:
+                yield doc_id, item_id, pytest.approx(best), shares.index(best), min(size, len(words))
+
+
 @pytest.mark.parametrize("sizes", [[1, 6, 255], [40, 700]])
 def test_running_votes_give_each_windows_own_fingerprint(sizes):
     words = np.random.default_rng(0).integers(0, 2**64, 900, np.uint64).repeat([300, *[1] * 899])
@@ -55,6 +94,12 @@ def test_edited_items_are_found_with_their_exact_similarity(spark):
     assert len(leaks) >= 57 and all(row.doc_id == row.item_id and row.similarity == pytest.approx(0.9) for row in leaks)
 
 
+def test_trimmed_and_edited_items_of_every_length_give_the_leaks_of_all_passages(spark):
+    items, texts = damaged_quotations([*range(5, 62), 300], copies=2)
+    leaks = find_leaks(documents(spark, texts).coalesce(2), benchmark(spark, items))
+    assert sorted(map(tuple, leaks.collect())) == list(by_all_passages(items, texts))
+
+
 def test_a_shared_prompt_scrambled_words_and_an_item_across_two_documents_are_no_leaks(spark):
     prompt, lone = prose("prompt", 60), prose("lone", 40).split()
     items = [f"{prompt} {prose(n, 8)}" for n in range(30)] + [" ".join(lone)]
