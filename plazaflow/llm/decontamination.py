@@ -12,14 +12,14 @@ the others together stay below the threshold. Every leak holds one, and all pass
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plazaflow.llm.arrays import GOLDEN, list_offsets, offsets_of, owners, ranges, row_slices, run_starts, to_lists
@@ -31,8 +31,10 @@ from plazaflow.operators.joins import attach
 from plazaflow.settings import Setting
 from plazaflow.sources.scratch import materialize
 
-# One broadcast holds items with this many words together, or one longer item. A larger benchmark takes several scans.
+# One broadcast holds items with this many words together, and one item more. A larger benchmark takes several scans.
 WORDS_PER_INDEX = Setting("spark.plazaflow.benchmarkWordsPerIndex", 1_000_000)
+# Items are dealt out by hash to shares that are this full on average, so that few of them overflow.
+SHARE_FILL = 0.9
 LADDER_STEP = 1.25
 WINDOWS_AT_ONCE = 1 << 15
 SHINGLES_AT_ONCE = 1 << 19
@@ -212,22 +214,30 @@ def _weighted_items(benchmark: DataFrame, shingle: int) -> DataFrame:
     )
 
 
-def _searches(benchmark: DataFrame, matching: Matching) -> Iterator[Column]:
-    """For each bounded share of the benchmark, at least one, the column of the ``LEAKS`` in a row's text."""
-    spark, limit = benchmark.sparkSession, WORDS_PER_INDEX.get(benchmark.sparkSession)
-
-    def search(items: list[dict]) -> Column:
-        index = PerWorker(spark, partial(ItemIndex, matching), pa.RecordBatch.from_pylist(items, ITEMS))
-        return from_text(lambda texts: index.get().leaks(texts), LEAKS)
-
-    share, words = [], 0
-    for item in materialize(_weighted_items(benchmark, matching.shingle)).toLocalIterator():
-        if share and words + len(item["words"]) > limit:
-            yield search(share)
-            share, words = [], 0
-        share.append(item.asDict())
-        words += len(item["words"])
-    yield search(share)
+def _shares(items: DataFrame) -> list[DataFrame]:
+    """The items in at least one share of bounded size, each stored in the shared folder."""
+    items, limit = materialize(items), WORDS_PER_INDEX.get(items.sparkSession)
+    words = items.agg(F.sum(F.size("words"))).first()[0] or 0
+    if words <= limit:
+        return [items]
+    name = F.xxhash64("item_id", "words")
+    lot = F.pmod(name, F.lit(math.ceil(words / limit / SHARE_FILL)))
+    so_far = F.sum(F.size("words")).over(Window.partitionBy(lot).orderBy(name))
+    share = F.format_string("lot%d-%d", lot, F.ceil(so_far / limit))
+    stored = materialize(items.withColumn("share", share), "share")
+    names = sorted(row.share for row in stored.select("share").distinct().collect())
+    return [stored.where(F.col("share") == one).drop("share") for one in names]
+
+
+def _scan(docs: DataFrame, share: DataFrame, matching: Matching, use: Callable, store: bool) -> DataFrame:
+    """What ``use`` makes of the rows and the column of their ``LEAKS``. Once that is stored, the index is given up."""
+    items = pa.record_batch([column.combine_chunks() for column in share.toArrow().cast(ITEMS).columns], schema=ITEMS)
+    index = PerWorker(docs.sparkSession, partial(ItemIndex, matching), items)
+    rows = use(docs, from_text(lambda texts: index.get().leaks(texts), LEAKS))
+    if store:
+        rows = materialize(rows)
+        index.release()
+    return rows
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -239,15 +249,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     carried along. If either table is empty, so is the result. Texts of any length are searched whole, and other
     columns are ignored.
     """
-    scans = (docs.select("doc_id", leaks.alias("leaks")) for leaks in _searches(benchmark, matching))
-    return reduce(DataFrame.union, scans).select("doc_id", F.inline("leaks"))
+
+    def listed(rows: DataFrame, leaks: Column) -> DataFrame:
+        return rows.select("doc_id", leaks.alias("leaks")).select("doc_id", F.inline("leaks"))
+
+    shares = _shares(_weighted_items(benchmark, matching.shingle))
+    return reduce(DataFrame.union, (_scan(docs, share, matching, listed, share is not shares[-1]) for share in shares))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with their columns unchanged."""
     name = free_name(docs, "leaks")
-    for number, leaks in enumerate(_searches(benchmark, matching)):
-        # Storing the rows between scans keeps all but one index out of a task's memory.
-        docs = materialize(docs) if number else docs
-        docs = docs.withColumn(name, leaks).where(F.size(name) == 0).drop(name)
+
+    def clean(rows: DataFrame, leaks: Column) -> DataFrame:
+        return rows.withColumn(name, leaks).where(F.size(name) == 0).drop(name)
+
+    shares = _shares(_weighted_items(benchmark, matching.shingle))
+    for share in shares:
+        docs = _scan(docs, share, matching, clean, share is not shares[-1])
     return docs

@@ -32,6 +32,10 @@ class PerWorker(Generic[Tool]):
             held["tool"] = self._build(*held["data"])
         return held["tool"]
 
+    def release(self) -> None:
+        """Give the broadcast up, once nothing that uses the tool will run again."""
+        self._shared.destroy()
+
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Slices of whole texts, each of at most ``size`` bytes unless it is a single text."""

@@ -100,6 +100,14 @@ def test_trimmed_and_edited_items_of_every_length_give_the_leaks_of_all_passages
     assert sorted(map(tuple, leaks.collect())) == list(by_all_passages(items, texts))
 
 
+def test_a_benchmark_of_several_shares_keeps_one_index_alive(spark):
+    items = [prose(n, 30) for n in range(12)]
+    with overridden(spark, {WORDS_PER_INDEX.key: 200}):
+        leaks = find_leaks(documents(spark, items).coalesce(1), benchmark(spark, items))
+    assert plan_of(leaks).count("ArrowEvalPython") == 1
+    assert tuples(leaks) == tuples((n, n, 1.0, 0, 30) for n in range(12))
+
+
 def test_a_shared_prompt_scrambled_words_and_an_item_across_two_documents_are_no_leaks(spark):
     prompt, lone = prose("prompt", 60), prose("lone", 40).split()
     items = [f"{prompt} {prose(n, 8)}" for n in range(30)] + [" ".join(lone)]
