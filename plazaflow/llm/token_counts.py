@@ -31,8 +31,6 @@ from plazaflow.llm.tasks import PerWorker, from_text, text_slices, whole_text
 SPACE_SIGN = "\N{LOWER ONE EIGHTH BLOCK}"
 # A key holds a pre-token of up to this many bytes whole, with its length, so a hit is never a mistake.
 KEY_BYTES = 15
-# The sample is counted by this many tasks, each of which reports at most one pre-token per slot of the table.
-SAMPLE_TASKS = 4
 
 
 class Vocabulary(NamedTuple):
@@ -105,11 +103,14 @@ class LengthTable(NamedTuple):
         return self.lengths[slot].astype(np.int32), np.flatnonzero(missed)
 
 
-def frequent_lengths(docs: DataFrame, vocabulary: Vocabulary, slots: int, sample_docs: int) -> LengthTable:
-    """The table of the pre-tokens that are most frequent in about ``sample_docs`` documents drawn from all."""
+def frequent_lengths(docs: DataFrame, vocabulary: Vocabulary, slots: int) -> LengthTable:
+    """The table of the pre-tokens that are most frequent in all documents.
 
-    def most_used(counted: pa.Table, *keys: str) -> pa.Table:
-        totals = counted.group_by(keys, use_threads=False).aggregate([("uses", "sum")])
+    Every task keeps its ``slots`` most used pre-tokens. Their uses are added up, and the most used of a slot gets it.
+    """
+
+    def most_used(counted: pa.Table) -> pa.Table:
+        totals = counted.group_by("pretoken", use_threads=False).aggregate([("uses", "sum")])
         return totals.rename_columns({"uses_sum": "uses"}).sort_by([("uses", "descending")])[:slots]
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,13 +119,15 @@ def frequent_lengths(docs: DataFrame, vocabulary: Vocabulary, slots: int, sample
             for rows in text_slices(batch["text"], LOOKUP_BYTES):
                 counts = pc.value_counts(vocabulary.split(batch["text"][rows])[0])
                 counts = counts.filter(pc.less_equal(pc.binary_length(counts.field(0)), KEY_BYTES))
-                top = most_used(pa.concat_tables([top, pa.table(counts.flatten(), schema=top.schema)]), "pretoken")
-        yield from top.append_column("tokens", vocabulary.counter()(top["pretoken"].combine_chunks())).to_batches()
+                top = most_used(pa.concat_tables([top, pa.table(counts.flatten(), schema=top.schema)]))
+        if len(top):
+            yield from top.append_column("slot", [_keys(top["pretoken"].combine_chunks(), slots)[0]]).to_batches()
 
-    sample = docs.select(whole_text()).sample(min(1.0, sample_docs / max(docs.count(), 1)), seed=0)
-    summaries = sample.repartition(SAMPLE_TASKS).mapInArrow(summarise, "pretoken string, uses bigint, tokens int")
-    top = most_used(summaries.toArrow(), "pretoken", "tokens")
-    return LengthTable.of(top["pretoken"].combine_chunks(), top["tokens"].to_numpy(), slots)
+    summaries = docs.select(whole_text()).mapInArrow(summarise, "pretoken string, uses bigint, slot bigint")
+    totals = summaries.repartition("slot").groupBy("slot", "pretoken").agg(F.sum("uses").alias("uses"))
+    winners = totals.groupBy("slot").agg(F.max(F.struct("uses", "pretoken"))["pretoken"].alias("pretoken"))
+    pretokens = winners.toArrow()["pretoken"].combine_chunks()
+    return LengthTable.of(pretokens, vocabulary.counter()(pretokens).to_numpy(), slots)
 
 
 class TokenCounter:
@@ -142,15 +145,15 @@ class TokenCounter:
         return pa.array(row_sums(lengths, offsets))
 
 
-def count_tokens(docs: DataFrame, tokenizer: str | Path, table_bits: int = 18, sample_docs: int = 5_000) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer: str | Path, table_bits: int = 18) -> DataFrame:
     """Add ``n_bytes`` (UTF-8) and ``n_tokens``, as the library of a ``.json`` or ``.model`` file counts the whole text.
 
-    No begin or end token is added. The broadcast table has ``2 ** table_bits`` slots and is filled from a sample,
-    which decides only which tier answers, never a count. Every row is returned, repeats and null ids included; a null
+    No begin or end token is added. The broadcast table has ``2 ** table_bits`` slots and is filled from all texts;
+    it decides only which tier answers, never a count. Every row is returned, repeats and null ids included; a null
     or empty text has 0 bytes and 0 tokens, and no rows give no rows. Columns that bear the added names are replaced.
     """
     vocabulary = Vocabulary.read(tokenizer)
-    table = frequent_lengths(docs, vocabulary, 1 << table_bits, sample_docs)
+    table = frequent_lengths(docs, vocabulary, 1 << table_bits)
     counter = PerWorker(docs.sparkSession, TokenCounter, vocabulary.model, *table)
     tokens = from_text(lambda texts: counter.get().count(texts), "bigint", LOOKUP_BYTES)
     return docs.withColumns({"n_bytes": F.octet_length(whole_text()).cast("bigint"), "n_tokens": tokens})

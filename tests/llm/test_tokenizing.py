@@ -142,11 +142,18 @@ def test_counting_shuffles_nothing_and_takes_an_empty_table(spark):
 
 def test_the_table_answers_for_frequent_pretokens_only(spark):
     docs = documents(spark, ["the " * 50 + "incomprehensibilities " * 50 + prose(0, 200)])
-    table = frequent_lengths(docs, Vocabulary.read(tokenizer_file(PIECES)), slots=4, sample_docs=10)
+    table = frequent_lengths(docs, Vocabulary.read(tokenizer_file(PIECES)), slots=4)
     lengths, missed = table.look_up(pa.array([" the", " the\0", " incomprehensibilities", " unseen"]))
     assert lengths[0] == 1 and missed.tolist() == [1, 2, 3]
 
 
+def test_the_table_is_filled_from_every_document(spark):
+    rare = {n * 9_973: f" rare{letter}" for n, letter in enumerate("abcdefgh")}
+    docs = documents(spark, [rare.get(n, " the") * 2 for n in range(80_000)])
+    table = frequent_lengths(docs, Vocabulary.read(tokenizer_file(PIECES)), slots=1 << 16)
+    assert table.look_up(pa.array(list(rare.values())))[1].tolist() == []
+
+
 def test_a_cache_stays_within_its_bound_and_keeps_what_is_used_most():
     asked = []
 
