@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from plazaflow.llm import edit_similarity
-from plazaflow.llm.edit_similarity import are_similar, edit_distance
+from plazaflow.llm.edit_similarity import are_similar, connecting_pairs, edit_distance, similar_side_by_side
 from plazaflow.llm.line_bands import band_mates, sketches
 from plazaflow.llm.line_dedup import _in_buckets, are_candidates, dedup_lines, normalised, signatures
-from plazaflow.llm.tiles import ITEMS_PER_BLOCK
+from plazaflow.llm.tiles import ITEMS_PER_BLOCK, connect_bucket_mates
 from plazaflow.settings import overridden
 from tests import brute_force
 from tests.helpers import tuples
@@ -55,6 +55,61 @@ def test_long_lines_with_scattered_edits_are_settled_without_the_quadratic_table
     assert all(are_similar(line, reworded(line, n, 100), 0.8) for n, line in enumerate(lines))
 
 
+@pytest.mark.parametrize("threshold", [0.3, 0.8, 0.9, 1.0])
+@pytest.mark.parametrize("length", [5, 64, 130, 400])
+def test_tables_side_by_side_agree_with_single_ones(length, threshold):
+    pick = random.Random(length)
+    stem = "".join(pick.choices("abcd𝒵 ", k=length))
+    lines = [stem]
+    for cut in (max(1, length // share + step) for share in (5, 10, 20) for step in (-1, 0, 1)):
+        lines += [stem[cut:], stem[:-cut], stem[cut:] + "x" * cut, "x" * cut + stem[:-cut], "x" * cut + stem[cut:]]
+    for _ in range(15):
+        lines.append("".join(pick.choice([*[one] * 20, "", "b", one + "𝒵"]) for one in pick.choice(lines)) or "a")
+    pairs = np.array(np.triu_indices(len(lines), 1))
+    expected = [are_similar(lines[a], lines[b], threshold) for a, b in pairs.T]
+    assert similar_side_by_side(lines, pairs, threshold).tolist() == expected
+    assert [similar_side_by_side(lines, pairs[:, [n]], threshold)[0] for n in range(45)] == expected[:45]
+
+
+@pytest.mark.parametrize("length", [4, 10, 45])
+def test_connecting_pairs_connect_what_all_similar_pairs_do(monkeypatch, length):
+    monkeypatch.setattr(edit_similarity, "CHARACTERS_AT_ONCE", 300)
+    pick = random.Random(length)
+    lines = ["".join(pick.choices("ab𝒵 ", k=length))]
+    for _ in range(90):
+        lines.append("".join(pick.choice([*[one] * 7, "", "b", one + "𝒵"]) for one in pick.choice(lines)) or "a")
+    pairs = [pair for pair in combinations(range(len(lines)), 2) if pick.random() < 0.7]
+    similar = [(a, b) for a, b in pairs if are_similar(lines[a], lines[b], 0.8)]
+    found = connecting_pairs(lines, [None] * len(lines), *np.array(pairs).T, 0.8)
+    assert brute_force.groups_of(np.transpose(found).tolist()) == brute_force.groups_of(similar) != {}
+
+
+def test_two_groups_of_near_copies_are_told_apart_without_a_table_per_pair(monkeypatch):
+    measured, measure = [], edit_similarity.common_lengths
+    monkeypatch.setattr(edit_similarity, "edit_distance", lambda *_: pytest.fail("the table was needed"))
+    monkeypatch.setattr(edit_similarity, "common_lengths", lambda a, b: measured.extend(b) or measure(a, b))
+    lines = [reworded(f"{prose('shared', 40)} {prose(n % 2, 40)}", n) for n in range(200)]
+    left, right = connecting_pairs(lines, [None] * len(lines), *np.triu_indices(len(lines), 1), 0.8)
+    assert len(left) == len(lines) - 2 and np.array_equal(left % 2, right % 2)
+    assert len(measured) <= 2 * len(lines)
+
+
+def test_a_large_group_is_connected_without_tiles_among_its_blocks(spark, tmp_path):
+    items = [number.to_bytes(2) for number in range(600)]
+    rows = spark.createDataFrame(pa.table({"item": items, "text": range(len(items))})).withColumn("copies", F.lit(1))
+
+    def compare(tile):
+        numbers = tile.rows["text"].to_numpy()
+        left, right = numbers[tile.left, None], numbers[tile.right]
+        return tile.pairs((np.maximum(left, right) < 597) | (left * right == 596 * 597) | (left * right == 598 * 599))
+
+    members = rows.select(F.lit(0).alias("bucket"), "item", F.lit(9).alias("bytes"))
+    with overridden(spark, {ITEMS_PER_BLOCK.key: 20}):
+        edges = tuples(connect_bucket_mates(members, rows, compare, str(tmp_path)))
+    assert set(brute_force.groups_of(edges).values()) == {frozenset(items[:598]), frozenset(items[598:])}
+    assert len(edges) <= 2 * len(items)
+
+
 def test_normalising_drops_case_punctuation_and_the_values_of_digits():
     lines = pa.array(["  Page 12, of «ÉTÉ»!\r", "---", "a\xa0b"])
     assert normalised(lines).to_pylist() == ["page 00 of été", "", "a b"]
