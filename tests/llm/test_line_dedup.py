@@ -3,18 +3,20 @@
 import random
 import re
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from plazaflow.llm import edit_similarity
+from plazaflow.llm import edit_similarity, line_dedup, parcels
 from plazaflow.llm.edit_similarity import are_similar, connecting_pairs, edit_distance, similar_side_by_side
 from plazaflow.llm.line_bands import band_mates, sketches
 from plazaflow.llm.line_dedup import _in_buckets, are_candidates, dedup_lines, normalised, signatures
 from plazaflow.llm.tiles import ITEMS_PER_BLOCK, connect_bucket_mates
 from plazaflow.settings import overridden
+from plazaflow.sources.scratch import shared_folder
 from tests import brute_force
 from tests.helpers import tuples
 from tests.llm.texts import clashing_columns_survive, documents, odd_documents, odd_rows, prose, reworded
@@ -180,6 +182,27 @@ def test_a_crowded_bucket_is_divided_by_a_draw_and_loses_no_pair(spark, tmp_path
     assert max(len(members) for _, members in buckets) <= 3 * 128
 
 
+def test_buckets_that_would_overfill_a_shard_lose_no_repeat(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "BLOCKS_PER_SHARD", 1)
+    texts = [f"{reworded(prose(n % 2, 200), n)}\n{reworded(prose(('pair', n // 2), 40), n)}" for n in range(60)]
+    with overridden(spark, {ITEMS_PER_BLOCK.key: 16}):
+        assert tuples(dedup_lines(documents(spark, texts))) == tuples(by_all_pairs(texts))
+
+
+def test_signatures_leave_the_disk_once_the_search_is_over(spark, monkeypatch):
+    stored, connect = [], line_dedup.connected_components
+
+    def measured(links):
+        files = Path(shared_folder(spark)).glob("plazaflow-work-*/*/*.parquet")
+        stored.append(sum(file.stat().st_size for file in files))
+        return connect(links)
+
+    monkeypatch.setattr(line_dedup, "connected_components", measured)
+    lines = [prose(n, 30) for n in range(5_000)]
+    dedup_lines(documents(spark, ["\n".join(lines)]))
+    assert 0 < stored[0] < 8 * len(lines)
+
+
 def test_very_long_lines_and_very_many_lines_are_handled_whole(spark):
     long = prose("long", 100_000)
     docs = documents(spark, [long, f"top\n{reworded(long, 0, 5)}\nend", "again\n" * 100_000 + "last"], [3, None, 5])
