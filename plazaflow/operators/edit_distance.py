@@ -17,7 +17,7 @@ from itertools import combinations_with_replacement, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plazaflow.operators.joins import attach, stacked
+from plazaflow.operators.joins import attach, shuffled, stacked
 from plazaflow.sources.scratch import materialize
 
 MAX_DISTANCE = 2
@@ -50,9 +50,10 @@ def candidate_pairs(probes: DataFrame, targets: DataFrame) -> DataFrame:
     signed = reduce(DataFrame.union, _uncrowded_signatures(long), _deletions(short))
     sides = ("probe", "target")
     left, right = (signed.where(F.col("source") == side).select("signature", F.col("id").alias(side)) for side in sides)
-    pairs = left.join(right, "signature").select(*sides).distinct()
+    pairs = left.join(shuffled(right), "signature").select(*sides).distinct()
     for side in sides:
-        pairs = pairs.withColumnRenamed(side, "id").join(texts.select("id", F.col("text").alias(side)), "id").drop("id")
+        named = texts.select("id", F.col("text").alias(side))
+        pairs = pairs.withColumnRenamed(side, "id").join(shuffled(named), "id").drop("id")
     return pairs.select(*sides)
 
 
@@ -78,12 +79,13 @@ def _uncrowded_signatures(texts: DataFrame) -> Iterator[DataFrame]:
         signed = materialize(_without_pieces(guesses, pieces))
         fewer = F.least(*(F.count_if(F.col("source") == side) for side in ("probe", "target"))).alias("fewer")
         met = signed.groupBy("signature").agg(fewer).where(F.col("fewer") > 0)
-        signed, is_crowded = materialize(attach(signed, met, ["signature"])), F.expr(f"divisible AND fewer > {CROWD}")
+        signed = materialize(attach(signed, shuffled(met), ["signature"]))
+        is_crowded = F.expr(f"divisible AND fewer > {CROWD}")
         yield signed.where(~is_crowded).select("source", "id", "signature")
 
         unsettled = signed.where(is_crowded).groupBy("id").agg(F.collect_list(F.struct(*GUESS)).alias("guesses"))
         guesses = (
-            texts.join(unsettled, "id")
+            texts.join(shuffled(unsettled), "id")
             .select(*texts.columns, F.inline("guesses"))
             .select("*", _each_pair(product((0, 1), repeat=2), "first_half", "second_half"))
             .withColumns({piece: 2 * F.col(piece) + F.col(f"{piece}_half") for piece in ("first", "second")})

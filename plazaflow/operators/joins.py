@@ -19,6 +19,15 @@ def attach(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str
     return rows.join(per_group.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Make the next join of these rows a shuffle, in which neither side passes through the application's memory.
+
+    Spark broadcasts what looks small, and judges by compressed files. That misleads it where rows are exploded on
+    their way to the join, and it adds up where a loop joins tables that grow with the input in every pass.
+    """
+    return rows.hint("merge")
+
+
 def stacked(**tables: DataFrame) -> DataFrame:
     """The rows of several tables in one, each with the name of its table as ``source``."""
     tagged = (rows.withColumn("source", F.lit(name)) for name, rows in tables.items())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plazaflow.functions.plazas import folded_name
 from plazaflow.operators.edit_distance import near_texts
-from plazaflow.operators.joins import attach
+from plazaflow.operators.joins import attach, shuffled
 from plazaflow.plans.merge import same_plaza
 from plazaflow.sources.dataset import Dataset
 from plazaflow.sources.scratch import materialize
@@ -43,7 +43,7 @@ def suggest_entries(listing: DataFrame, revenue: DataFrame) -> DataFrame:
     distinct lower-case names, so a name that many plazas share is compared once.
     """
     entries = listing.select("toll_plaza_num", "toll_plaza_name").dropna().distinct()
-    lost = revenue.select("plaza_num", "plaza_name").distinct().join(entries, same_plaza(), "left_anti")
+    lost = revenue.select("plaza_num", "plaza_name").distinct().join(shuffled(entries), same_plaza(), "left_anti")
     lost = materialize(lost.withColumn("probe", F.lower("plaza_name")))
     entries = entries.withColumn("target", F.lower("toll_plaza_name"))
     near = materialize(near_texts(lost.select("probe").distinct(), entries.select("target").distinct()))
@@ -52,18 +52,19 @@ def suggest_entries(listing: DataFrame, revenue: DataFrame) -> DataFrame:
     nearest = F.min(F.struct("distance", "entry"))
     by_name = entries.groupBy("target").agg(F.count("*").alias("entries"), F.min(entry).alias("entry"))
     any_number = (
-        attach(near, by_name, ["target"])
+        attach(near, shuffled(by_name), ["target"])
         .groupBy("probe")
         .agg(F.sum("entries").alias("candidates"), nearest.alias("any_number"))
     )
     by_number = entries.groupBy(F.col("toll_plaza_num").alias("plaza_num"), "target").agg(F.min(entry).alias("entry"))
     same_number = (
-        attach(lost.join(near, "probe"), by_number, ["plaza_num", "target"])
+        attach(lost.join(shuffled(near), "probe"), shuffled(by_number), ["plaza_num", "target"])
         .groupBy("plaza_num", "plaza_name")
         .agg(nearest.alias("same_number"))
     )
+    lost = lost.join(shuffled(same_number), ["plaza_num", "plaza_name"], "left")
     return (
-        attach(lost.join(same_number, ["plaza_num", "plaza_name"], "left"), any_number, ["probe"], "left")
+        attach(lost, shuffled(any_number), ["probe"], "left")
         .withColumn("best", F.coalesce("same_number", "any_number"))
         .select("plaza_num", "plaza_name", "candidates", "best.entry.*", "best.distance")
         .fillna(0, ["candidates"])

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from plazaflow.operators.crawls import of_crawl
@@ -10,11 +11,12 @@ from plazaflow.operators.joins import attach
 from plazaflow.operators.newest import with_newer_pages
 from plazaflow.plans import fees, insights, listing, pages, states
 from plazaflow.plans.merge import merge
+from plazaflow.plans.name_matching import name_match_suggestions
 from plazaflow.settings import overridden
 from plazaflow.sources import schemas
 from plazaflow.sources.dataset import Dataset
 from plazaflow.sources.tables import conform
-from tests.helpers import plan_of
+from tests.helpers import plan_of, write_dataset
 
 
 @pytest.fixture
@@ -37,6 +39,23 @@ def small_skew_limits(spark):
         yield
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of all steps that are written while the test runs."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
+def broadcast_keys(*plans: str) -> set[str]:
+    return set(re.findall(r"BroadcastHashJoin \[.*?(\w+)#", "".join(plans)))
+
+
 def columns_read(plan: str) -> list[set[str]]:
     return [set(re.findall(r"(\w+):", fields)) for fields in re.findall("ReadSchema: struct<(.*)>", plan)]
 
@@ -103,3 +122,10 @@ def test_a_hot_group_is_split_when_its_own_totals_are_attached(spark):
     attached = attach(rows, rows.groupBy("plaza_num").count(), ["plaza_num"])
     assert len(attached.toArrow()) == 90_000
     assert "SortMergeJoin(skew=true)" in plan_of(attached)
+
+
+def test_name_suggestions_broadcast_neither_signatures_nor_names(spark, tmp_path, stored_plans):
+    entries, read = [{"toll_plaza_num": 1, "toll_plaza_name": "Tavo"}], [{"plaza_num": 1, "plaza_name": "Tavoo"}]
+    suggested = name_match_suggestions(spark, write_dataset(tmp_path, toll_summary=entries, toll_revenue=read))
+    assert suggested.collect() == [(1, "Tavoo", 1, 1, "Tavo", 1)]
+    assert stored_plans and not broadcast_keys(*stored_plans, plan_of(suggested))
