@@ -2,6 +2,7 @@
 
 Both run the same way at every size, neither a hub nor a giant component has to fit in a task, and both cross a long
 chain in far fewer passes than it has links. The passes are written to the shared folder and removed at the end.
+No table of nodes or edges is broadcast.
 """
 
 import math
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plazaflow.operators.graph_blocks import extend_routes
-from plazaflow.operators.joins import attach
+from plazaflow.operators.joins import attach, shuffled
 from plazaflow.settings import EDGES_PER_BLOCK
 from plazaflow.sources.scratch import materialize, workspace
 
@@ -38,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for followed in reversed(passes):
             above = nodes.withColumnRenamed("node", "leader")
             leaders = F.coalesce(F.array_append("leaders", F.col("leader")), F.array("leader"))
-            nodes = followed.join(above, "leader", "left").select("node", leaders.alias("leaders"))
+            nodes = followed.join(shuffled(above), "leader", "left").select("node", leaders.alias("leaders"))
         return materialize(nodes.select("node", F.col("leaders")[0].alias("component"), "leaders"))
 
 
@@ -55,13 +56,13 @@ def _follow_leaders(edges: DataFrame, draw: int) -> DataFrame:
     options = ends.select("node", F.explode(F.array("a", "b")).alias("option"))
     lot = F.xxhash64(F.lit(draw), "option") if draw else F.col("option")
     picks = options.groupBy("node").agg(F.min_by("option", lot).alias("pick"))
-    return attach(picks, picks.toDF("pick", "leader"), ["pick"]).drop("pick")
+    return attach(picks, shuffled(picks.toDF("pick", "leader")), ["pick"]).drop("pick")
 
 
 def _between_leaders(edges: DataFrame, followed: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         leaders = followed.withColumnRenamed("node", end)
-        edges = edges.join(leaders, end).drop(end).withColumnRenamed("leader", end)
+        edges = edges.join(shuffled(leaders), end).drop(end).withColumnRenamed("leader", end)
     return _undirected(edges.where(F.col("a") != F.col("b")))
 
 
@@ -85,7 +86,7 @@ def cheapest_routes(edges: DataFrame, origins: DataFrame, components: DataFrame)
             awake = materialize(_unaware_blocks(members, news), under=folder)
             if awake.isEmpty():
                 return materialize(_best(known, "node").drop("found_in"))
-            reached = _best(members.join(awake, "block", "left_semi").join(known, "node"), "block", "node")
+            reached = _best(members.join(awake, "block", "left_semi").join(shuffled(known), "node"), "block", "node")
             news = _extend_in_blocks(edges.join(awake, "block", "left_semi"), reached)
 
 
@@ -96,8 +97,9 @@ def _best(routes: DataFrame, *keys: str) -> DataFrame:
 
 def _unaware_blocks(members: DataFrame, news: DataFrame) -> DataFrame:
     """The blocks with a node whose new best route they did not find themselves."""
-    told = members.join(_best(news, "node").drop("found_in"), "node")
-    return told.join(news.withColumnRenamed("found_in", "block"), told.columns, "left_anti").select("block").distinct()
+    told = members.join(shuffled(_best(news, "node").drop("found_in")), "node")
+    own_finds = shuffled(news.withColumnRenamed("found_in", "block"))
+    return told.join(own_finds, told.columns, "left_anti").select("block").distinct()
 
 
 def _in_regions(edges: DataFrame, components: DataFrame) -> DataFrame:
@@ -108,7 +110,7 @@ def _in_regions(edges: DataFrame, components: DataFrame) -> DataFrame:
     """
     regions = max(FEWEST_REGIONS, math.ceil(edges.count() / EDGES_PER_BLOCK.get(edges.sparkSession)))
     both_ways = edges.select("a", "b", "cost").union(edges.select("b", "a", "cost"))
-    laid_out = both_ways.join(components.withColumnRenamed("node", "a"), "a")
+    laid_out = both_ways.join(shuffled(components.withColumnRenamed("node", "a")), "a")
     halves = laid_out.repartitionByRange(2 * regions, "leaders", "a", "b").withColumn("half", F.spark_partition_id())
     blocks = F.sequence(F.greatest("half", F.lit(1)), F.least(F.col("half") + 1, F.lit(2 * regions - 1)))
     return _undirected(halves.withColumn("block", F.explode(blocks)), "cost", "block")

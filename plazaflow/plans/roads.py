@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plazaflow.functions.text import first_group, first_match
 from plazaflow.operators.graphs import cheapest_routes, connected_components
-from plazaflow.operators.joins import attach
+from plazaflow.operators.joins import attach, shuffled
 from plazaflow.operators.ordering import Ordering
 from plazaflow.plans.fees import car_fees, latest_fee
 from plazaflow.sources.dataset import Dataset
@@ -48,7 +48,7 @@ def town_links(listing: DataFrame) -> DataFrame:
 
 def _with_neighbours(components: DataFrame, links: DataFrame) -> DataFrame:
     ends = links.select("a", "b").distinct().select(F.explode(F.array("a", "b")).alias("node"))
-    return components.join(ends.groupBy("node").agg(F.count("*").alias("neighbours")), "node")
+    return shuffled(components).join(ends.groupBy("node").agg(F.count("*").alias("neighbours")), "node")
 
 
 def networks(listing: DataFrame) -> DataFrame:
@@ -57,11 +57,12 @@ def networks(listing: DataFrame) -> DataFrame:
     components = connected_components(links)
     sizes = components.groupBy("component").agg(F.min("node").alias("network"), F.count("*").alias("network_towns"))
     plazas = (
-        links.join(components, F.col("a") == F.col("node"))
+        links.join(shuffled(components), F.col("a") == F.col("node"))
         .groupBy("component")
         .agg(F.countDistinct("plaza_num").alias("network_plazas"))
     )
-    return attach(_with_neighbours(components, links), sizes.join(plazas, "component"), ["component"]).select(
+    totals = sizes.join(shuffled(plazas), "component")
+    return attach(_with_neighbours(components, links), shuffled(totals), ["component"]).select(
         F.col("node").alias("town"), "network", "neighbours", "network_towns", "network_plazas"
     )
 
@@ -72,13 +73,13 @@ def least_tolls(listing: DataFrame, fees: DataFrame) -> DataFrame:
     A stretch costs its plaza's latest car fee; a stretch without one is not used.
     """
     paise = (F.min("fee") * PAISE_PER_RUPEE).cast("bigint").alias("cost")
-    priced = attach(town_links(listing), latest_fee(car_fees(fees), ["plaza_num"]), ["plaza_num"])
+    priced = attach(town_links(listing), shuffled(latest_fee(car_fees(fees), ["plaza_num"])), ["plaza_num"])
     links = materialize(priced.groupBy("a", "b").agg(paise))
     components = connected_components(links)
     best_connected = F.min_by("node", F.struct(-F.col("neighbours"), "node")).alias("origin")
     origins = materialize(_with_neighbours(components, links).groupBy("component").agg(best_connected))
     routes = cheapest_routes(links, origins.select(F.col("origin").alias("node")), components)
-    return attach(routes.join(components, "node"), origins, ["component"]).select(
+    return attach(routes.join(shuffled(components), "node"), shuffled(origins), ["component"]).select(
         F.col("node").alias("town"),
         "origin",
         (F.col("cost").cast("decimal(20,0)") / PAISE_PER_RUPEE).cast("decimal(20,2)").alias("least_toll"),

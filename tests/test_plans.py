@@ -12,11 +12,12 @@ from plazaflow.operators.newest import with_newer_pages
 from plazaflow.plans import fees, insights, listing, pages, states
 from plazaflow.plans.merge import merge
 from plazaflow.plans.name_matching import name_match_suggestions
+from plazaflow.plans.roads import cheapest_toll_routes, road_networks
 from plazaflow.settings import overridden
 from plazaflow.sources import schemas
 from plazaflow.sources.dataset import Dataset
 from plazaflow.sources.tables import conform
-from tests.helpers import plan_of, write_dataset
+from tests.helpers import at, plan_of, write_dataset
 
 
 @pytest.fixture
@@ -129,3 +130,13 @@ def test_name_suggestions_broadcast_neither_signatures_nor_names(spark, tmp_path
     suggested = name_match_suggestions(spark, write_dataset(tmp_path, toll_summary=entries, toll_revenue=read))
     assert suggested.collect() == [(1, "Tavoo", 1, 1, "Tavo", 1)]
     assert stored_plans and not broadcast_keys(*stored_plans, plan_of(suggested))
+
+
+@pytest.mark.parametrize("query", [cheapest_toll_routes, road_networks])
+def test_road_queries_broadcast_no_table_of_towns_or_plazas(spark, tmp_path, stored_plans, query):
+    stretches = [{"toll_plaza_num": n, "section_stretch": f"Town {n} - Town {n + 1}"} for n in range(5)]
+    fee = {"fetched_at": at(), "row_index": 0, "vehicle_type": "Car", "single_fee": "10"}
+    tolls = [fee | {"plaza_num": n, "page_id": n} for n in range(5)]
+    towns = query(spark, write_dataset(tmp_path, toll_summary=stretches, toll_fees=tolls))
+    assert len(towns.collect()) == 6
+    assert stored_plans and broadcast_keys(*stored_plans, plan_of(towns)) <= {"block"}
