@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from plazaflow.llm import edit_similarity, line_dedup, parcels
+from plazaflow.llm.alignment import Aligner
+from plazaflow.llm.arrays import range_pairs
 from plazaflow.llm.edit_similarity import are_similar, connecting_pairs, edit_distance, similar_side_by_side
 from plazaflow.llm.line_bands import band_mates, sketches
 from plazaflow.llm.line_dedup import _in_buckets, are_candidates, dedup_lines, normalised, signatures
@@ -73,6 +75,28 @@ def test_tables_side_by_side_agree_with_single_ones(length, threshold):
     assert [similar_side_by_side(lines, pairs[:, [n]], threshold)[0] for n in range(45)] == expected[:45]
 
 
+@pytest.mark.parametrize("masks", [2_000, edit_similarity.MASKS_AT_ONCE])
+def test_pairs_of_all_lengths_are_settled_together_and_alignments_pass_no_false_one(monkeypatch, masks):
+    monkeypatch.setattr(edit_similarity, "MASKS_AT_ONCE", masks)
+    pick, lines = random.Random(0), ["", "a"]
+    for _ in range(300):
+        line, kept = "".join(pick.choices("abcš𝒵 ", k=pick.randint(1, 500))), pick.choice([9, 10, 11, 200])
+        lines += [line, "".join(pick.choice([*[one] * kept, "", "b", one + "𝒵"]) for one in line)]
+    pairs = np.arange(len(lines)).reshape(-1, 2).T
+    expected = np.array([5 * edit_distance(lines[a], lines[b]) <= max(map(len, lines[a : b + 1])) for a, b in pairs.T])
+    assert np.array_equal(similar_side_by_side(lines, pairs, 0.8), expected) and 0.3 < expected.mean() < 0.95
+    aligned = Aligner(lines).aligned(pairs, 0.8)
+    assert expected[aligned].all() and aligned.mean() > 0.15
+
+
+def test_near_copies_are_linked_without_a_call_per_pair(monkeypatch):
+    for name in "_edits_at_most", "edit_distance", "similar_side_by_side":
+        monkeypatch.setattr(edit_similarity, name, lambda *_: pytest.fail("the pairs were not aligned together"))
+    lines = [line for n in range(300) for line in (prose(n, 80), reworded(prose(n, 80), n, 2))]
+    pairs = np.arange(len(lines)).reshape(-1, 2).T
+    assert np.array_equal(connecting_pairs(lines, [None] * len(lines), *pairs, 0.8), pairs)
+
+
 @pytest.mark.parametrize("length", [4, 10, 45])
 def test_connecting_pairs_connect_what_all_similar_pairs_do(monkeypatch, length):
     monkeypatch.setattr(edit_similarity, "CHARACTERS_AT_ONCE", 300)
@@ -112,6 +136,23 @@ def test_a_large_group_is_connected_without_tiles_among_its_blocks(spark, tmp_pa
     assert len(edges) <= 2 * len(items)
 
 
+def test_small_tiles_are_compared_together_and_lose_no_bucket_mates(spark, tmp_path):
+    pairs = [(2 * n, 2 * n + 1) for n in range(400)] + [(0, 2), (0, 4), (7, 8)]
+    items = np.ravel(pairs)
+    members = pa.table({"bucket": np.arange(len(items)) // 2, "item": items, "buckets": np.bincount(items)[items]})
+    texts = spark.range(800).selectExpr("id AS item", "'' AS text", "1 AS copies")
+    calls = spark.sparkContext.accumulator(0)
+
+    def compare(tiles):
+        calls.add(1)
+        return np.hstack(list(range_pairs(*tiles.partners())))
+
+    members = spark.createDataFrame(members).withColumn("bytes", F.lit(9))
+    edges = tuples(connect_bucket_mates(members, texts, compare, str(tmp_path), batched=True))
+    assert brute_force.groups_of(edges) == brute_force.groups_of(pairs)
+    assert 0 < calls.value < len(pairs) // 10
+
+
 def test_normalising_drops_case_punctuation_and_the_values_of_digits():
     lines = pa.array(["  Page 12, of «ÉTÉ»!\r", "---", "a\xa0b"])
     assert normalised(lines).to_pylist() == ["page 00 of été", "", "a b"]
@@ -203,6 +244,24 @@ def test_signatures_leave_the_disk_once_the_search_is_over(spark, monkeypatch):
     assert 0 < stored[0] < 8 * len(lines)
 
 
+def test_lines_get_no_row_each_and_repeats_meet_across_partitions_and_shards(spark, monkeypatch):
+    stored, store = [], line_dedup.materialize
+
+    def counted(rows, **options):
+        rows = store(rows, **options)
+        stored.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(line_dedup, "materialize", counted)
+    bodies = ["\n".join(prose((doc, n), 30) for n in range(100)) for doc in range(30)]
+    texts = [f"Top\n{body}\n{reworded(prose('footer', 80), doc)}" for doc, body in enumerate(bodies)]
+    docs = documents(spark, texts)
+    with overridden(spark, {ITEMS_PER_BLOCK.key: 16}):
+        cleaned = tuples(dedup_lines(docs.union(docs).repartition(5)))
+    assert cleaned == tuples(list(enumerate([texts[0], *bodies[1:]])))
+    assert max(stored) < 1_500
+
+
 def test_very_long_lines_and_very_many_lines_are_handled_whole(spark):
     long = prose("long", 100_000)
     docs = documents(spark, [long, f"top\n{reworded(long, 0, 5)}\nend", "again\n" * 100_000 + "last"], [3, None, 5])
