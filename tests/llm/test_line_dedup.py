@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from plazaflow.llm import edit_similarity, line_dedup, parcels
 from plazaflow.llm.alignment import Aligner
-from plazaflow.llm.arrays import range_pairs
+from plazaflow.llm.arrays import GOLDEN, mix, offsets_of, range_pairs
 from plazaflow.llm.edit_similarity import are_similar, connecting_pairs, edit_distance, similar_side_by_side
 from plazaflow.llm.line_bands import band_mates, sketches
 from plazaflow.llm.line_dedup import _in_buckets, are_candidates, dedup_lines, normalised, signatures
+from plazaflow.llm.simhash import set_fingerprints
 from plazaflow.llm.tiles import ITEMS_PER_BLOCK, connect_bucket_mates
+from plazaflow.llm.words import Hashes, running_hashes
+from plazaflow.operators import joins
 from plazaflow.settings import overridden
 from plazaflow.sources.scratch import shared_folder
 from tests import brute_force
@@ -53,6 +56,22 @@ def test_edit_distance_and_similarity_equal_the_plain_table():
     assert are_similar("abcde", "abcdx", 0.8) and not are_similar("abcd", "abcx", 0.8)
 
 
+@pytest.mark.parametrize("columns", [1, 7, edit_similarity.COLUMNS_AT_ONCE])
+def test_a_band_of_the_table_gives_the_distance_up_to_its_limit(monkeypatch, columns):
+    monkeypatch.setattr(edit_similarity, "COLUMNS_AT_ONCE", columns)
+    pick = random.Random(columns)
+    for _ in range(150):
+        left, moved = "".join(pick.choices("abc𝒵 ", k=pick.randrange(200))), pick.choice([0, 3, 20])
+        right = "".join(pick.choice([*[one] * 30, "", "b", one + "a"]) for one in left[moved:] + left[:moved])
+        distance = brute_force.edit_distance(left, right)
+        for most in 0, distance // 2, max(distance - 1, 0), distance, distance + 1, 500:
+            assert min(edit_distance(left, right, most), most + 1) == min(distance, most + 1)
+
+
+def test_the_table_of_long_unlike_lines_is_given_up_early():
+    assert 100 < edit_distance("ab" * 50_000, "cd" * 50_000, 100) <= 100 + edit_similarity.COLUMNS_AT_ONCE
+
+
 def test_long_lines_with_scattered_edits_are_settled_without_the_quadratic_table(monkeypatch):
     monkeypatch.setattr(edit_similarity, "edit_distance", lambda *_: pytest.fail("the table was needed"))
     lines = [prose(n, 2_000) for n in range(60)]
@@ -158,6 +177,34 @@ def test_normalising_drops_case_punctuation_and_the_values_of_digits():
     assert normalised(lines).to_pylist() == ["page 00 of été", "", "a b"]
 
 
+def test_fingerprints_are_the_majority_of_the_distinct_words():
+    pick = np.random.default_rng(0)
+    distinct = [pick.integers(0, 2**64, size, np.uint64) for size in (1, 2, 14, 15, 16, 255, 256, 3, 511, 4_000, 8)]
+    texts = [pick.permutation(np.append(words, pick.choice(words, 40))) for words in distinct]
+    found = set_fingerprints(Hashes(np.concatenate(texts), offsets_of(list(map(len, texts)))), 3)
+    for words, fingerprint in zip(distinct, found, strict=True):
+        hashes = mix((words >> 32 << 32)[:, None] + np.arange(1, 4, dtype=np.uint64) * GOLDEN)
+        votes = np.unpackbits(hashes.view(np.uint8), axis=1).sum(axis=0)
+        assert np.array_equal(np.packbits(votes > len(words) // 2).view(np.uint64), fingerprint)
+
+
+@pytest.mark.parametrize("count", [0, 3, 40])
+def test_running_hashes_equal_those_of_each_window_alone(count):
+    values = np.random.default_rng(0).integers(0, 2**64, count, np.uint64)
+    for size in range(1, 14):
+        filled, combined = np.append(values, np.zeros(size, np.uint64)), np.zeros(count, np.uint64)
+        for shift in range(size):
+            combined = combined * GOLDEN + filled[shift : shift + count]
+        assert np.array_equal(running_hashes(values, size), mix(combined))
+
+
+def test_a_sketch_does_not_depend_on_the_other_lines():
+    lines = [prose(n, 1 + n * n) + " été 𝒵" * (n % 2) for n in range(20)] + ["a", "é"]
+    positions, sketched = sketches(pa.array(lines), 0.8)
+    for position, line in enumerate(lines):
+        assert np.array_equal(sketched[positions == position], sketches(pa.array([line]), 0.8)[1])
+
+
 def test_fingerprints_within_ten_bits_are_always_candidates():
     pick = np.random.default_rng(0)
     signed = pick.integers(0, 2**64, (3_000, 4), np.uint64)
@@ -262,6 +309,39 @@ def test_lines_get_no_row_each_and_repeats_meet_across_partitions_and_shards(spa
     assert max(stored) < 1_500
 
 
+def test_a_small_search_takes_one_task_a_pass_however_many_partitions_there_are(spark, monkeypatch, as_if_large):
+    tasks, search = [], line_dedup.uncrowded_groups
+
+    def counted(*arguments):
+        groups = search(*arguments)
+        tasks.append(groups.rdd.getNumPartitions())
+        return groups
+
+    monkeypatch.setattr(line_dedup, "uncrowded_groups", counted)
+    texts = [reworded(prose(n // 2, 40), n) for n in range(40)]
+    assert tuples(dedup_lines(documents(spark, texts).repartition(8))) == tuples(by_all_pairs(texts))
+    assert set(tasks) == {1}
+
+
+def test_lines_are_estimated_to_within_a_few_shards_even_if_one_text_has_most(spark):
+    docs = documents(spark, ["one\ntwo\nthree"] * 5_000 + [None, "", "a\n" * 50_000])
+    with overridden(spark, {ITEMS_PER_BLOCK.key: 16}):
+        assert abs(line_dedup._line_count(docs) - 65_000) < 8 * parcels.shard_size(spark)
+
+
+@pytest.mark.parametrize(("words", "most"), [(1, 5_000), (joins.SIEVE_WORDS, 250)])
+def test_a_sieve_of_any_size_keeps_every_wanted_row_once(spark, monkeypatch, words, most):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    kept = [row.id for row in joins.sifted(spark.range(5_000), F.col("id"), spark.range(0, 5_000, 50)).collect()]
+    assert set(kept) >= set(range(0, 5_000, 50)) and len(set(kept)) == len(kept) <= most
+
+
+def test_every_bit_of_a_sieve_reaches_the_rows_of_its_key(spark):
+    marked = spark.range(3_000).selectExpr("id", "id + 1")
+    marks = dict(joins.with_marks(spark.range(9_000), F.col("id"), marked).collect())
+    assert all(marks[key] >> (key + 1) % 64 & 1 for key in range(3_000)) and -(2**63) in marks.values()
+
+
 def test_very_long_lines_and_very_many_lines_are_handled_whole(spark):
     long = prose("long", 100_000)
     docs = documents(spark, [long, f"top\n{reworded(long, 0, 5)}\nend", "again\n" * 100_000 + "last"], [3, None, 5])
